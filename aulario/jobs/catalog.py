@@ -1,0 +1,189 @@
+"""Walking the current-layout catalogues for one enrolment year, into courses and teachings."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aulario.extract import course, teaching
+from aulario.extract.facts import page_index
+from aulario.fields import FIELD_HEADINGS
+from aulario.functions.arrays import pair, pairs_or_empty
+from aulario.operators.dedupe import earliest, latest
+from aulario.operators.wide import label_panels, spread
+from aulario.plans import walk
+from aulario.plans.exports import (
+    COURSE,
+    COURSE_KEY,
+    TEACHING_KEY,
+    WRITE_ORDER,
+    read_teaching_lines,
+)
+from aulario.plans.teachings import TEACHING_COLUMNS, look_up_records
+from aulario.session import overridden
+from aulario.sources.folders import scratch_folder, stage
+from aulario.sources.outputs import Table, Versions
+from aulario.sources.tables import read_crawl
+
+log = logging.getLogger(__name__)
+
+DEFAULT_YEAR_POSITION = 2
+COURSE_TABLE_FACTS = (*walk.COURSE_FACTS, course.general_info, course.programme)
+TEACHING_TABLE_FACTS = (*walk.COURSE_FACTS, *walk.CARD_FACTS, teaching.record)
+
+
+def departments_of(sites: DataFrame, pages: DataFrame, year_positions: Sequence[int]) -> DataFrame:
+    """The department links of the current-layout sites for the given years."""
+    years = walk.walk_years(sites.where("layout = 'cards'"), pages)
+    return walk.walk_departments(years.where(F.col("year_pos").isin(*year_positions)), pages)
+
+
+def course_table(courses: DataFrame) -> DataFrame:
+    """One record per site, course and department, from the first link that leads to it."""
+    attrs = F.transform(
+        "general_info", lambda item: pair(F.concat(F.lit("corso_"), item["label"]), item["val"])
+    )
+    path = walk.COURSE_PATH[1:]
+    records = courses.where("status = 'ok'").select(
+        *COURSE_KEY,
+        *path,
+        "titolo_corso",
+        "anno_immatricolazione",
+        pairs_or_empty(attrs).alias("attrs"),
+        "programme.*",
+    )
+    return earliest(records, COURSE_KEY, path).drop(*path)
+
+
+def teaching_links(courses: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each course's distinct teaching URLs, with the number of links that lead to each."""
+    links = (
+        walk.follow(courses.where("status = 'ok'"), "list_url", walk.card_teachings(pages), "inner")
+        .groupBy(*COURSE, F.col("teaching_url").alias("source_url"))
+        .agg(F.count("*").alias("n_links"))
+    )
+    return stage(links, "teaching-links")
+
+
+def teaching_table(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """One flat record or error row per site, course and teaching URL."""
+    return look_up_records(links, pages, COURSE).select("site_id", *TEACHING_COLUMNS)
+
+
+def _counts_per_course(links: DataFrame, pages: DataFrame) -> DataFrame:
+    titles = pages.select("url", "record.title")
+    return (
+        walk.follow(links, "source_url", titles, spread_by=COURSE)
+        .groupBy(*COURSE)
+        .agg(
+            F.sum("n_links").alias("n_links"),
+            F.count("title").alias("n_records"),
+            F.count_if(F.col("title").isNull()).alias("n_errors"),
+        )
+    )
+
+
+def quarantine(rejects: DataFrame, path: str) -> None:
+    """Add rejected rows to the table at ``path``, unless they are there already."""
+    added = Table.like(rejects, path).append_new(rejects, rejects.columns)
+    log.info("%d rows quarantined in %s", added, path)
+
+
+def _export_course_csv(courses: DataFrame, path: str) -> None:
+    """Publish the course table as CSV, unless the last export already has all its rows.
+
+    New courses can bring new labels, so the files are replaced as a whole: appending under an
+    older header would shift values into the wrong columns.
+    """
+    flags = F.initcap(F.col("programma_disponibile").cast("string"))
+    rows, n_rows = courses.withColumn("programma_disponibile", flags), courses.count()
+    # Labels that differ only in case are different columns.
+    with overridden(courses.sparkSession, {"spark.sql.caseSensitive": "true"}):
+        for number, labels in enumerate(label_panels(rows, "attrs"), start=1):
+            wide = spread(rows, "attrs", labels, labels)
+            export = Versions(Table.like(wide, f"{path}/panel{number}", file_format="csv"))
+            if not export.current().exists() or export.current().read().count() != n_rows:
+                export.upcoming().append(wide)
+
+
+def catalog_courses_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year_position: int = DEFAULT_YEAR_POSITION,
+) -> DataFrame:
+    """Store the courses of one enrolment year, and export them with one CSV column per label.
+
+    Writes ``courses``, ``courses_csv`` and, for links that lead to no usable page,
+    ``link_quarantine``. Courses that are stored already are left as they are.
+    """
+    output_dir = output_dir or scratch_folder(spark, "courses")
+    sites, captures = read_crawl(spark, data_dir)
+    pages = page_index(captures, *COURSE_TABLE_FACTS)
+    departments = departments_of(sites, pages, [year_position])
+    courses = stage(walk.walk_courses(departments, pages, "general_info", "programme"), "courses")
+    quarantine(walk.dead_ends(departments, courses), f"{output_dir}/link_quarantine")
+
+    records = course_table(courses)
+    table = Table.like(records, f"{output_dir}/courses")
+    log.info("%d courses written to %s", table.append_new(records, COURSE_KEY), table.path)
+    _export_course_csv(table.read(), f"{output_dir}/courses_csv")
+    return table.read()
+
+
+def _crawl_teachings(
+    spark: SparkSession, data_dir: str, year_position: int
+) -> tuple[DataFrame, DataFrame]:
+    sites, captures = read_crawl(spark, data_dir)
+    pages = page_index(captures, *TEACHING_TABLE_FACTS)
+    courses = walk.walk_courses(departments_of(sites, pages, [year_position]), pages)
+    return teaching_links(courses, pages), pages
+
+
+def catalog_teachings_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year_position: int = DEFAULT_YEAR_POSITION,
+) -> DataFrame:
+    """Export the teachings and modules of one enrolment year as CSV, error rows included.
+
+    Writes ``teachings_csv``, without the rows that it has already, and a new version of
+    ``course_counts``: the links, records and errors of each course.
+    """
+    output_dir = output_dir or scratch_folder(spark, "teachings")
+    links, pages = _crawl_teachings(spark, data_dir, year_position)
+    records = teaching_table(links, pages)
+    path = f"{output_dir}/teachings_csv"
+    table = Table.like(records, path, file_format="csv", headings=FIELD_HEADINGS)
+    log.info("%d teachings written to %s", table.append_new(records, TEACHING_KEY), path)
+
+    counts = _counts_per_course(links, pages)
+    report = Versions(Table.like(counts, f"{output_dir}/course_counts")).upcoming()
+    log.info("links and records of %d courses reported in %s", report.append(counts), report.path)
+    return table.read()
+
+
+def catalog_incremental_append(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year_position: int = DEFAULT_YEAR_POSITION,
+) -> DataFrame:
+    """Add a new crawl's teachings to what earlier runs stored; stored rows never change.
+
+    ``teaching_archive`` starts with the last line that those runs exported for each teaching.
+    """
+    output_dir = output_dir or scratch_folder(spark, "archive")
+    earlier = latest(read_teaching_lines(spark, data_dir), TEACHING_KEY, WRITE_ORDER).select(
+        "site_id", *TEACHING_COLUMNS, F.lit("stored").alias("origin")
+    )
+    table = Table.like(earlier, f"{output_dir}/teaching_archive")
+    log.info("%d exported teachings taken over", table.append_new(earlier, TEACHING_KEY))
+
+    crawled = teaching_table(*_crawl_teachings(spark, data_dir, year_position))
+    added = table.append_new(crawled.withColumn("origin", F.lit("new")), TEACHING_KEY)
+    log.info("%d new teachings added to %s", added, table.path)
+    is_error = F.col("error").isNotNull().alias("is_error")
+    return table.read().select(*TEACHING_KEY, "origin", "id_insegnamento", "title", "cfu", is_error)
