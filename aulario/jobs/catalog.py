@@ -71,15 +71,14 @@ def teaching_table(links: DataFrame, pages: DataFrame) -> DataFrame:
     return look_up_records(links, pages, COURSE).select("site_id", *TEACHING_COLUMNS)
 
 
-def _counts_per_course(links: DataFrame, pages: DataFrame) -> DataFrame:
-    titles = pages.select("url", "record.title")
+def _counts_per_course(links: DataFrame, usable_pages: DataFrame) -> DataFrame:
     return (
-        walk.follow(links, "source_url", titles, spread_by=COURSE)
+        walk.follow(links, "source_url", usable_pages.select("url", "page_id"), spread_by=COURSE)
         .groupBy(*COURSE)
         .agg(
             F.sum("n_links").alias("n_links"),
-            F.count("title").alias("n_records"),
-            F.count_if(F.col("title").isNull()).alias("n_errors"),
+            F.count("page_id").alias("n_records"),
+            F.count_if(F.col("page_id").isNull()).alias("n_errors"),
         )
     )
 
@@ -141,6 +140,16 @@ def _crawl_teachings(
     return teaching_links(courses, pages), pages
 
 
+def course_teaching_counts(
+    spark: SparkSession, data_dir: str, year_position: int = DEFAULT_YEAR_POSITION
+) -> DataFrame:
+    """Per course of one enrolment year: its teaching links, and the records and errors they give."""
+    sites, captures = read_crawl(spark, data_dir)
+    pages = page_index(captures, *walk.COURSE_FACTS, *walk.CARD_FACTS, teaching.is_usable)
+    courses = walk.walk_courses(departments_of(sites, pages, [year_position]), pages)
+    return _counts_per_course(teaching_links(courses, pages), pages.where("is_usable"))
+
+
 def catalog_teachings_export(
     spark: SparkSession,
     data_dir: str,
@@ -159,7 +168,7 @@ def catalog_teachings_export(
     table = Table.like(records, path, file_format="csv", headings=FIELD_HEADINGS)
     log.info("%d teachings written to %s", table.append_new(records, TEACHING_KEY), path)
 
-    counts = _counts_per_course(links, pages)
+    counts = _counts_per_course(links, pages.where("record.title IS NOT NULL"))
     report = Versions(Table.like(counts, f"{output_dir}/course_counts")).upcoming()
     log.info("links and records of %d courses reported in %s", report.append(counts), report.path)
     return table.read()
