@@ -1 +1,19 @@
-"""Course catalogues as tables, on Spark."""
+"""Turns captured university course catalogues into clean tables, on Spark.
+
+The names here are the steps that callers most often apply to DataFrames of their own. Complete
+queries and jobs are listed in ``aulario.queries``.
+"""
+
+from aulario.fields import FIELDS, SYNONYMS, SYNONYMS_WITH_APOSTROPHES
+from aulario.plans.sections import flatten_sections
+from aulario.plans.teachings import extract_teachings
+from aulario.session import build_session
+
+__all__ = [
+    "FIELDS",
+    "SYNONYMS",
+    "SYNONYMS_WITH_APOSTROPHES",
+    "build_session",
+    "extract_teachings",
+    "flatten_sections",
+]

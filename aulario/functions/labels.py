@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aulario.fields import SYNONYMS
-from aulario.functions.arrays import constant_map, let
+from aulario.functions.arrays import constant_array, constant_map, let
 
 _APOSTROPHES = "'’`"
 # Later planes hold ideographs, tags and private characters: no Latin letter, digit or accent.
@@ -30,6 +30,17 @@ def _folds() -> dict[str, str]:
     return folds
 
 
+def _translate(text: Column, folds: Mapping[str, str]) -> Column:
+    """Apply the folds that replace a character by one other, or by nothing."""
+    single = {character: to for character, to in folds.items() if len(to) == 1}
+    dropped = [character for character, to in folds.items() if not to]
+    return F.translate(text, "".join([*single, *dropped]), "".join(single.values()))
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
 def canonical(label: Column) -> Column:
     """Reduce a label to lower-case ASCII words: ``Modalità  d'esame:`` is ``modalita desame``.
 
@@ -38,17 +49,22 @@ def canonical(label: Column) -> Column:
     stand for several letters (``ﬁ``, ``½``) are looked up afterwards.
     """
     folds = _folds()
-    single = {character: to for character, to in folds.items() if len(to) == 1}
-    dropped = [character for character, to in folds.items() if not to]
-    several = constant_map({character: to for character, to in folds.items() if len(to) > 1})
+    of_ascii = {character: to for character, to in folds.items() if character.isascii()}
+    several = {character: to for character, to in folds.items() if len(to) > 1}
+
+    def spell_out(character: Column) -> Column:
+        position = F.instr(F.lit("".join(several)), character) - 1
+        return F.coalesce(F.get(constant_array(several.values()), position), character)
 
     def expand(text: Column) -> Column:
-        letters = F.transform(F.split(text, ""), lambda c: F.coalesce(several[c], c))
-        is_ascii = F.octet_length(text) == F.length(text)
-        return F.when(is_ascii, text).otherwise(F.array_join(letters, ""))
+        letters = F.transform(F.split(text, ""), spell_out)
+        return F.when(_is_ascii(text), text).otherwise(F.array_join(letters, ""))
+
+    def fold(text: Column) -> Column:
+        any_text = let(_translate(text, folds), expand)
+        return F.when(_is_ascii(text), _translate(text, of_ascii)).otherwise(any_text)
 
-    translated = F.translate(label, "".join([*single, *dropped]), "".join(single.values()))
-    return F.trim(F.regexp_replace(let(translated, expand), "[^a-z0-9]+", " "))
+    return F.trim(F.regexp_replace(let(label, fold), "[^a-z0-9]+", " "))
 
 
 def field_of(canonical_label: Column, synonyms: Mapping[str, str] = SYNONYMS) -> Column:

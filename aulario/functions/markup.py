@@ -14,9 +14,11 @@ formatting elements or moves stray content out of tables.
 
 import re
 import sys
+from bisect import bisect_left
+from collections.abc import Set
 from html import unescape
 from html.entities import html5
-from itertools import chain
+from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ def _names(text: str) -> frozenset[str]:
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _LINE_BREAKS = _HEADINGS | _names("p div li br dt dd dl ul ol tr")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
+_FRAME = _names("html head body")
 _BEFORE_BODY = _names("html head base link meta noscript script style template title")
 _FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
 _ROW_GROUPS = _names("caption colgroup thead tbody tfoot")
@@ -86,18 +89,28 @@ _TOKEN = re.compile(
 _NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _REFERENCE = re.compile(r"&(#\w+;?|\w++(?:;|(?!=)))", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 _CLASS_GAP = re.compile(r"\s+", re.ASCII)
 
 _NUMBERS = ("pos", "parent", "previous", "next_dd", "last", "text_from", "text_to")
-_PARENT, _PREVIOUS, _NEXT_DD, _LAST, _TEXT_TO = 1, 2, 3, 4, 6
+_POS, _PARENT, _PREVIOUS, _NEXT_DD, _LAST, _TEXT_FROM, _TEXT_TO = range(len(_NUMBERS))
 _STRINGS = ("tag", "id", "classes", "href", "title", "selected")
 _ELEMENT = [f"{name}:int" for name in _NUMBERS] + [f"{name}:string" for name in _STRINGS]
 PAGE_TYPE = f"struct<texts:array<string>,elements:array<struct<{','.join(_ELEMENT)}>>>"
 
 
+def _decode(text: str) -> str:
+    """Decode character references; eight digits are enough to tell that a number is too large."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
 def _decode_attribute(value: str) -> str:
     """Unlike in text, ``&copy=1`` and ``&region`` are parts of a query string here."""
-    return _REFERENCE.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
+
+    def decode(found: re.Match) -> str:
+        return _decode(found[0]) if found[1].startswith("#") or found[1] in html5 else found[0]
+
+    return _REFERENCE.sub(decode, value)
 
 
 class _Tags(dict):
@@ -109,7 +122,7 @@ class _Tags(dict):
 
     def __missing__(self, source: str) -> tuple:
         written = _NAME.match(source)
-        name, opens = written[1].lower(), source[0] != "/"
+        name, opens = sys.intern(written[1].lower()), source[0] != "/"
         given = {}
         for key, *value in _ATTRIBUTE.findall(source, written.end()):
             given.setdefault(key.lower(), _decode_attribute("".join(value)))
@@ -126,74 +139,89 @@ class _Tags(dict):
         return self[source]
 
 
-def _read_page(html: str, tags: _Tags) -> tuple[list, list]:
-    """The texts of one page, and per element its numbers followed by the number of its tag."""
-    texts, elements, names, stack = [], [], [], []
-    previous, in_body = -1, False
+class _Outline:
+    """The texts and elements of one page so far. An element is its numbers, then that of its tag."""
+
+    def __init__(self) -> None:
+        self.texts: list[str | None] = []
+        self.elements: list[list[int]] = []
+        self.stack: list[tuple] = []  # open elements, with their name and enclosing namesake
+        self.innermost: dict[str, int] = {}  # per name that is open, the position of the deepest
+        self.previous = -1
 
-    def start(name: str, tag_no: int) -> None:
-        nonlocal previous
-        pos, sibling = len(elements), previous
+    def start(self, name: str, tag_no: int) -> None:
+        elements, sibling = self.elements, self.previous
+        pos, offset = len(elements), len(self.texts)
+        parent = self.stack[-1][0][_POS] if self.stack else -1
+        elements.append([pos, parent, sibling, -1, pos, offset, offset, tag_no])
         while name == "dd" and sibling >= 0 and elements[sibling][_NEXT_DD] < 0:
             elements[sibling][_NEXT_DD] = pos
             sibling = elements[sibling][_PREVIOUS]
-        parent = stack[-1] if stack else -1
-        elements.append([pos, parent, previous, -1, pos, len(texts), len(texts), tag_no])
-        names.append(name)
         if name in _VOID:
-            previous = pos
+            self.previous = pos
         else:
-            previous = -1
-            stack.append(pos)
-
-    def end(depth: int) -> None:
-        nonlocal previous
-        # A formatting element that ends too early leaves the blocks inside it open.
-        if names[stack[depth]] in _FORMATTING and any(names[p] in _SPECIAL for p in stack[depth:]):
-            ended = [stack.pop(depth)]
-            elements[stack[depth]][_PARENT] = elements[ended[0]][_PARENT]
+            self.stack.append((elements[pos], name, self.innermost.get(name)))
+            self.innermost[name], self.previous = pos, -1
+
+    def end(self, depth: int = -1) -> int:
+        element, name, namesake = self.stack.pop(depth)
+        element[_LAST], element[_TEXT_TO] = len(self.elements) - 1, len(self.texts)
+        if namesake is None:
+            del self.innermost[name]
         else:
-            ended, previous = stack[depth:], stack[depth]
-            del stack[depth:]
-        for pos in ended:
-            elements[pos][_LAST], elements[pos][_TEXT_TO] = len(elements) - 1, len(texts)
-
-    def close(rules: list) -> None:
-        for wanted, barriers in rules:
-            depth = len(stack) - 1
-            while depth >= 0:
-                name = names[stack[depth]]
-                if name in wanted:
-                    end(depth)
-                    break
-                depth = -1 if name in barriers else depth - 1
-
-    pieces = iter([*_TOKEN.split(html), None, None, None])
-    for text, source, _, raw_text in zip(pieces, pieces, pieces, pieces):
+            self.innermost[name] = namesake
+        return element[_POS]
+
+    def close(self, wanted: Set[str], barriers: Set[str]) -> None:
+        """End the innermost open element that is wanted, unless a barrier is open inside it."""
+        pos, name = max((pos, name) for name, pos in self.innermost.items() if name in wanted)
+        inside = [other for other, other_pos in self.innermost.items() if other_pos > pos]
+        if not barriers.isdisjoint(inside):
+            return
+        if name in _FORMATTING and not _SPECIAL.isdisjoint(inside):
+            # A formatting element that ends too early leaves the blocks inside it open.
+            depth = bisect_left(self.stack, pos, key=lambda entry: entry[0][_POS])
+            self.end(depth)
+            self.stack[depth][0][_PARENT] = self.elements[pos][_PARENT]
+            return
+        while self.previous != pos:
+            self.previous = self.end()
+
+
+def _read_page(html: str, tags: _Tags) -> _Outline:
+    page, in_body = _Outline(), False
+    texts, stack, innermost = page.texts, page.stack, page.innermost
+    pieces = _TOKEN.split(html)
+    for text, source, raw_text in zip_longest(pieces[::4], pieces[1::4], pieces[3::4]):
         if not in_body:
-            text = text.lstrip("\ufeff \t\n\f\r")
+            text = text.lstrip("\N{BOM} \t\n\f\r")
             name, opens, _, tag_no = tags[source or "html"]
-            if text or (opens and name not in _BEFORE_BODY):
-                close([({"head"}, ())])
-                start("body", tag_no if name == "body" else tags["body"][-1])
-                in_body = True
+            in_body = bool(text) or (opens and name not in _BEFORE_BODY)
+            if in_body and "head" in innermost:
+                page.close({"head"}, set())
+            if in_body:
+                page.start("body", tag_no if name == "body" else tags["body"][-1])
         if text:
-            texts.append(unescape(text) if "&" in text else text)
+            texts.append(_decode(text) if "&" in text else text)
         if source is None:
             continue
         name, opens, closes, tag_no = tags[source]
-        close(closes)
+        if not opens and closes and stack and stack[-1][1] == name:
+            page.previous = page.end()
+        else:
+            for wanted, barriers in closes:
+                if not wanted.isdisjoint(innermost):
+                    page.close(wanted, barriers)
         if name in _LINE_BREAKS:
             texts.append(None)
-        if name in _TABLE_PARTS:
-            opens = opens and any(names[pos] == "table" for pos in reversed(stack))
-        if opens and not (in_body and name in ("html", "head", "body")):
-            start(name, tag_no)
+        if opens and not (in_body and name in _FRAME):
+            if name not in _TABLE_PARTS or "table" in innermost:
+                page.start(name, tag_no)
             if raw_text and name in ("title", "textarea"):
-                texts.append(unescape(raw_text))
+                texts.append(_decode(raw_text))
     while stack:
-        end(len(stack) - 1)
-    return texts, elements
+        page.end()
+    return page
 
 
 def read_pages(htmls: pa.Array) -> pa.Array:
@@ -201,11 +229,11 @@ def read_pages(htmls: pa.Array) -> pa.Array:
     tags = _Tags()
     texts, numbers, text_ends, element_ends = [], [np.empty(0, np.int32)], [0], [0]
     for html in htmls:
-        page_texts, elements = _read_page(html.as_py(), tags) if html.is_valid else ([], [])
-        texts += page_texts
-        numbers.append(np.fromiter(chain.from_iterable(elements), np.int32))
+        page = _read_page(str(html.as_buffer() or b"", "utf-8", "replace"), tags)
+        texts += page.texts
+        numbers.append(np.fromiter(chain.from_iterable(page.elements), np.int32))
         text_ends.append(len(texts))
-        element_ends.append(element_ends[-1] + len(elements))
+        element_ends.append(element_ends[-1] + len(page.elements))
     *columns, tag_no = np.concatenate(numbers).reshape(-1, len(_NUMBERS) + 1).T
     for column in range(len(_STRINGS)):
         columns.append(pa.array([row[column] for row in tags.strings], pa.string()).take(tag_no))

@@ -5,23 +5,21 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space plus the separators U+001C to U+001F, split by whether they end a line.
-_LINE_ENDS = "\n\x0b\x0c\r\x1c\x1d\x1e\x85\u2028\u2029"
-_SPACES = " \t\x1f\xa0\u1680\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+from aulario.functions.arrays import let
 
-
-def _any_of(characters: str) -> str:
-    return "[" + "".join(f"\\u{ord(character):04x}" for character in characters) + "]"
-
-
-_SPACE, _LINE_END = _any_of(_SPACES), _any_of(_LINE_ENDS)
+# White space is Unicode White_Space, which ends at U+3000, plus the separators U+001C to U+001F.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_SPACE, _LINE_END = r"[\t\x1f\p{Zs}]", r"[\x1c\x1d\x1e\v]"
 # The look-behind lets a run of spaces be tried once instead of from each of its characters.
 _PADDED_LINE_END = rf"(?:(?<!{_SPACE}){_SPACE}++)?(?:\r\n|{_LINE_END}){_SPACE}*+"
+# Two quick scans that most texts pass: no white space but space and LF, and no runs to shorten.
+_MAYBE_ODD_SPACE = r"[\t\x0b\f\r\x1c\x1d\x1e\x1f\x85\xa0\x{1680}-\x{3000}]"
+_LONG_GAP = r"[ \n][ \n](?:(?<!\n\n)|\n)"
 
 
 def strip(text: Column) -> Column:
     """Remove every kind of Unicode white space from both ends (``trim`` only knows U+0020)."""
-    return F.btrim(text, F.lit(_SPACES + _LINE_ENDS))
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def is_filled(text: Column) -> Column:
@@ -35,9 +33,15 @@ def normalize(text: Column) -> Column:
     Lines are stripped and end in LF, runs of spaces, tabs and no-break spaces become one space,
     and runs of empty lines become one.
     """
-    spaced = F.regexp_replace(text, r"[ \t\xa0]{2,}|[\t\xa0]", " ")
-    lines = F.regexp_replace(spaced, _PADDED_LINE_END, "\n")
-    return strip(F.regexp_replace(lines, r"\n{3,}", "\n\n"))
+
+    def tidy(raw: Column) -> Column:
+        spaced = F.regexp_replace(raw, r"[ \t\xa0]{2,}|[\t\xa0]", " ")
+        lines = F.regexp_replace(spaced, _PADDED_LINE_END, "\n")
+        paragraphs = strip(F.regexp_replace(lines, r"\n\n\n+", "\n\n"))
+        untidy = raw.rlike(_LONG_GAP) | raw.rlike(_MAYBE_ODD_SPACE)
+        return F.when(untidy, paragraphs).otherwise(F.btrim(raw, F.lit(" \n")))
+
+    return let(text, tidy)
 
 
 def ascii_lower(text: Column) -> Column:

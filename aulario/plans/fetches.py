@@ -133,6 +133,10 @@ def approx_hot_urls(spark: SparkSession, data_dir: str, share: float = 0.001) ->
         .groupBy(F.col("candidate").alias("address"))
         .agg(F.count("*").alias("est_requests"))
     )
-    total = counts.agg(F.sum("est_requests")).scalar()
-    is_hot = F.col("est_requests") / total >= share
-    return counts.where(F.col("address").isNotNull() & is_hot)
+    counted = F.collect_list(F.struct("address", "est_requests")).alias("counted")
+    return (
+        counts.agg(F.sum("est_requests").alias("total"), counted)
+        .select("total", F.inline("counted"))
+        .where(F.col("address").isNotNull() & (F.col("est_requests") / F.col("total") >= share))
+        .drop("total")
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aulario.plans.exports import RUN
 from aulario.plans.fetches import MAX_ATTEMPTS, distinct_attempts
+from aulario.sources.tables import read_table
 from aulario.streaming.runner import keep_totals, read_inbox, replay
 
 
@@ -82,14 +83,17 @@ def track_runs(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
 
 def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all requests and attempts through ``track_requests``."""
-    return replay(spark, data_dir, track_requests, ["teaching_requests", "fetch_log"])
+    requests = read_table(spark, data_dir, "teaching_requests")
+    attempts = read_table(spark, data_dir, "fetch_log")
+    return replay(spark, track_requests, teaching_requests=requests, fetch_log=attempts)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all attempts through ``track_hosts``."""
-    return replay(spark, data_dir, track_hosts, ["fetch_log"])
+    return replay(spark, track_hosts, fetch_log=read_table(spark, data_dir, "fetch_log"))
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all exported teaching lines through ``track_runs``."""
-    return replay(spark, data_dir, track_runs, ["teaching_exports"])
+    lines = read_table(spark, data_dir, "teaching_exports")
+    return replay(spark, track_runs, teaching_exports=lines)

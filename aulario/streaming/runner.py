@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from aulario.session import overridden
 from aulario.sources.folders import scratch_folder
 from aulario.sources.outputs import KeyedTable, Table
-from aulario.sources.tables import SCHEMAS, read_table
+from aulario.sources.tables import SCHEMAS
 
 COMPACT_EVERY = 50
 BYTES_PER_CORE_AND_BATCH = 512 * 2**20
@@ -66,7 +66,7 @@ def keep_totals(totals: DataFrame, key: Sequence[str], path: str) -> DataFrame:
 
 
 def replay(
-    spark: SparkSession, data_dir: str, job: StreamJob, tables: Sequence[str], deliveries: int = 2
+    spark: SparkSession, job: StreamJob, deliveries: int = 2, **tables: DataFrame
 ) -> DataFrame:
     """Rebuild a streaming job's table from archived input, in a scratch folder.
 
@@ -75,8 +75,7 @@ def replay(
     """
     folder = scratch_folder(spark, "replay")
     for delivery in range(deliveries):
-        for table in tables:
-            rows = read_table(spark, data_dir, table)
+        for table, rows in tables.items():
             due = F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries)) == delivery
             rows.where(due).write.parquet(f"{folder}/inbox/{table}", mode="append")
         result = job(spark, f"{folder}/inbox", f"{folder}/output")

@@ -95,7 +95,9 @@ class Maker(random.Random):
         general = f"<dt><div>Informazioni generali</div><dd>{credits}{self.content()}</dd>"
 
         def accordion():
-            return self.classed("dl", "accordion", self.choice([general, ""]) + self.terms(HEADERS, 2))
+            terms = self.terms(HEADERS, 2)
+            inner = self.choice([terms, general + terms, terms + general, terms + general])
+            return self.classed("dl", "accordion", inner)
 
         return self.mostly(accordion(), "", accordion() + accordion(), accordion() + accordion())
 
@@ -116,7 +118,8 @@ class Maker(random.Random):
         return name + self.tag("div", links, 'id="main-content"') + self.anchor("c", 6)
 
     def course(self):
-        tabs = self.several(lambda: self.tag("li", self.anchor("l", 5)), self.mostly(2, 1), 3)
+        count = self.mostly(2, 1, 3)
+        tabs = self.several(lambda: self.tag("li", self.anchor("l", 5)), count, count)
         heading = self.classed("h1", "u-filetto", self.choice(HEADINGS))
         return heading + self.tag("ul", self.classed("li", "active", "Info") + tabs) + self.accordions()
 
@@ -143,7 +146,7 @@ class Maker(random.Random):
     # Tables
 
     def catalog_sites(self):
-        layouts = ["cards", "plain", "cards", "plain", "cards", "other", "cards"]
+        layouts = [*["cards", "plain"] * 12, "other", "cards"]
         return [(n, f"https://s{n}.example/", layout, None) for n, layout in enumerate(layouts)]
 
     def catalog_pages(self):
@@ -151,7 +154,7 @@ class Maker(random.Random):
         kinds |= {"t": (self.teaching, 10), "?anno=": (self.home, 4)}
         paths = [(f"{kind}{n}", make) for kind, (make, count) in kinds.items() for n in range(count)]
         rows = []
-        for host in (f"s{n}.example" for n in range(6)):
+        for host in (f"s{n}.example" for n in range(25)):
             for path, make in [("", self.home), *paths]:
                 for _ in range(self.choice([1, 1, 2, 3])):
                     html = make()

@@ -341,6 +341,14 @@ class Crawl:
             if self.sites[site_id]["layout"] == "plain":
                 yield from ((site_id, seq, *row[1:]) for seq, row in enumerate(group))
 
+    def unreadable_teachings(self):
+        links = Counter(
+            (c.site, c.year_pos, link[2])
+            for c in self._courses("plain")
+            for link in self._ungated(self.at(c.list_url))
+        )
+        return [(*link, count) for link, count in links.items() if self.at(link[2]).legacy is None]
+
     def prototype_catalog_sheet(self):
         return self.legacy_catalog_sheet(overlaid=True)
 
