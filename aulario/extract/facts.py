@@ -20,7 +20,7 @@ from aulario.sources.folders import stage
 CAPTURE_ORDER = ("captured_at", "page_id")
 
 # A numeric reference to a hyphen or an ASCII letter, which could spell out part of a class name.
-_ENCODED_LETTER = r"(?i)&#(?:0*(?:45|[6-9]\d|1[0-2]\d)(?!\d)|x0*(?:2d|[4-7]\p{XDigit})(?!\p{XDigit}))"
+_ENCODED_LETTER = r"(?i)&#(?:0*(?:45|[6-9]\d|1[0-2]\d)(?!\d)|x0*(?:2d|[4-7][\da-f])(?![\da-f]))"
 
 
 @dataclass(frozen=True)

@@ -11,12 +11,14 @@ _IN_QUOTES = '(?:[^"]++|"")*+'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 # A quote counts only at the start of a field. One that never closes runs to the end of the text.
 _FIELD = f'(?:"{_IN_QUOTES}"?)?+{_BARE}'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_QUOTED_AND_REST = f'(?s)"({_IN_QUOTES})"?(.*)'
 
 
 def csv_records(text: Column) -> Column:
     """The raw text of each record, without byte order mark, line ends and empty lines."""
     without_mark = F.regexp_replace(text, r"\A\x{FEFF}", "")
-    records = F.regexp_extract_all(without_mark, F.lit(rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"), 1)
+    records = F.regexp_extract_all(without_mark, F.lit(_RECORD), 1)
     return F.array_remove(records, "")
 
 
@@ -24,7 +26,7 @@ def csv_fields(record: Column) -> Column:
     """The values of one record, with their quoting undone."""
 
     def unquote(field: Column) -> Column:
-        quoted, trailing = (F.regexp_extract(field, f'(?s)"({_IN_QUOTES})"?(.*)', n) for n in (1, 2))
+        quoted, trailing = (F.regexp_extract(field, _QUOTED_AND_REST, n) for n in (1, 2))
         plain = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), trailing)
         return F.when(field.startswith('"'), plain).otherwise(field)
 

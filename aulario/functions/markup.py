@@ -140,7 +140,7 @@ class _Tags(dict):
 
 
 class _Outline:
-    """The texts and elements of one page so far. An element is its numbers, then that of its tag."""
+    """One page as far as it is read. An element is its ``_NUMBERS``, then that of its tag."""
 
     def __init__(self) -> None:
         self.texts: list[str | None] = []

@@ -54,6 +54,11 @@ def collapse_spaces(text: Column) -> Column:
     return F.regexp_replace(text, r"[ \t\r\n]+", " ")
 
 
+def spelled_flag(flag: Column) -> Column:
+    """A boolean as exported files spell it: ``True`` or ``False``."""
+    return F.when(flag, "True").when(~flag, "False")
+
+
 def heading_code(heading: Column) -> Column:
     """The ``CODE`` of ``[CODE] Name``; all of a heading that has no closing bracket."""
     return F.btrim(F.substring_index(heading, "]", 1), F.lit("["))

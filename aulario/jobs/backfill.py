@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.extract.facts import current_pages
-from aulario.jobs import catalog
-from aulario.plans import walk
+from aulario.plans import catalog, walk
 from aulario.plans.exports import COURSE, COURSE_KEY, TEACHING_KEY
 from aulario.sources.folders import scratch_folder, stage
 from aulario.sources.outputs import Table, Versions
@@ -51,7 +50,7 @@ def load_years(
         return []
 
     departments = catalog.departments_of(sites, pages, pending)
-    links = stage(walk.walk_courses(departments, pages, "general_info", "programme"), "courses")
+    links = stage(walk.walk_courses(departments, pages, *catalog.COURSE_DETAILS), "courses")
     courses = catalog.course_table(links)
     teachings = catalog.teaching_table(catalog.teaching_links(links, pages), pages)
     n_courses = Table.like(courses, f"{output_dir}/courses").append_new(courses, COURSE_KEY)

@@ -14,7 +14,7 @@ from aulario.plans.exports import read_teaching_lines
 from aulario.plans.teachings import TEACHING_COLUMNS
 from aulario.sources.folders import scratch_folder, stage
 from aulario.sources.outputs import Table
-from aulario.sources.tables import read_table
+from aulario.sources.tables import on_all_cores, read_table
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +41,10 @@ def read_course_csv(files: DataFrame) -> DataFrame:
     ``status`` is ``ok`` or tells why the record cannot be trusted; its course columns are then
     null, and ``raw_text`` is all there is to go by.
     """
-    files = compute_once(files.select("file_id", "csv_text"), records=csv_records(F.col("csv_text")))
+    split = compute_once(files, records=csv_records(F.col("csv_text")))
     header = let(csv_fields(first(F.col("records"))), lambda h: F.when(h[0] == "id_corso", h))
     records = (
-        compute_once(files, header=header)
+        compute_once(split, header=header)
         .select("file_id", "header", F.posexplode("records").alias("line", "raw_text"))
         .withColumn("record_no", F.col("line") - F.col("header").isNotNull().cast("int"))
         .where("record_no >= 0")
@@ -56,13 +56,11 @@ def read_course_csv(files: DataFrame) -> DataFrame:
         .when(_cell("programma_disponibile").isin("True", "False"), "ok")
         .otherwise("shifted")
     )
-    attributes = F.filter(
-        "fields",
-        lambda value, i: (value != "") & ~F.array_contains(constant_array(_FIXED), F.get("header", i)),
-    )
+    attributes = F.filter("fields", lambda v, i: (v != "") & ~F.get("header", i).isin(*_FIXED))
     columns = {name: _cell(name) for name in _FIXED} | {"n_attrs": F.size(attributes)}
     columns["programma_disponibile"] = _cell("programma_disponibile") == "True"
-    trusted = (F.when(F.col("status") == "ok", value).alias(name) for name, value in columns.items())
+    is_ok = F.col("status") == "ok"
+    trusted = (F.when(is_ok, value).alias(name) for name, value in columns.items())
     return (
         compute_once(records, fields=csv_fields(F.col("raw_text")))
         .withColumn("status", status)
@@ -78,9 +76,10 @@ def course_csv_import(
     Records that later appends shifted or cut go to ``csv_quarantine`` with their raw text.
     """
     output_dir = output_dir or scratch_folder(spark, "csv-import")
-    records = stage(read_course_csv(read_table(spark, data_dir, "course_csv_files")), "csv-records")
+    files = on_all_cores(read_table(spark, data_dir, "course_csv_files"))
+    records = stage(read_course_csv(files), "csv-records")
     good = records.where("status = 'ok'").drop("status", "raw_text")
-    bad = records.where("status != 'ok'").select(*_RECORD, F.col("status").alias("reason"), "raw_text")
+    bad = records.where("status != 'ok'").selectExpr(*_RECORD, "status AS reason", "raw_text")
     n_good = Table.like(good, f"{output_dir}/imported_courses").append_new(good, _RECORD)
     n_bad = Table.like(bad, f"{output_dir}/csv_quarantine").append_new(bad, _RECORD)
     log.info("%d course records imported, %d quarantined", n_good, n_bad)
@@ -99,5 +98,6 @@ def teaching_csv_roundtrip(
     path = f"{output_dir}/teaching_lines_csv"
     table = Table.like(lines.select(*columns), path, file_format="csv", headings=FIELD_HEADINGS)
     for batch in run_batches(lines, batches):
-        log.info("%d lines appended to %s", table.append(batch.select(*columns)), path)
+        n_lines = table.append(batch.select(*columns))
+        log.info("%d lines appended to %s", n_lines, path)
     return table.read()

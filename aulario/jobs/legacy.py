@@ -1,10 +1,11 @@
-"""Walking the older-layout catalogues into one sheet of year, department, course and teaching rows."""
+"""Walking the older-layout catalogues into sheets of year, department, course and teaching rows."""
 
 import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,111 +14,117 @@ from aulario.extract import course, legacy
 from aulario.extract.facts import Fact, capture_facts, page_index
 from aulario.fields import NO_SECTIONS
 from aulario.functions.arrays import last_wins, pair, pairs_or_empty
-from aulario.functions.text import course_title, heading_code
-from aulario.jobs.catalog import quarantine
+from aulario.functions.text import course_title, heading_code, spelled_flag
 from aulario.operators.ordered import running_sum, scan_in_order
+from aulario.operators.wide import PANEL_WIDTH, filled_cells, label_panels, spread
 from aulario.plans import walk
+from aulario.session import exact_names
 from aulario.sources.folders import scratch_folder, stage
-from aulario.sources.outputs import Table, publish
+from aulario.sources.outputs import Table, publish, quarantine
 from aulario.sources.tables import read_captures, read_crawl
 
 log = logging.getLogger(__name__)
 
 # A row's place in its site. Deeper positions are null on a parent, which so sorts first.
 _PLACE = ("dept_pos", "course_pos", "link_pos", "module_pos")
-_READABLE = ("ok", "no_data")
+_RECORD_FACTS = (legacy.legacy_status, legacy.legacy_record)
+_IS_READABLE = "status IN ('ok', 'no_data')"
 
 
 @dataclass(frozen=True)
 class _SheetStyle:
-    """How a sheet fills its rows. ``teaching`` sees the structs ``course`` and ``legacy_record``."""
+    """How rows are filled. ``teaching_row`` sees the structs ``course`` and ``legacy_record``."""
 
     course_facts: Sequence[Fact]
     course_cells: Column
-    teaching: Column
+    teaching_row: Column
 
 
 def _labelled_style() -> _SheetStyle:
+    """Courses have their general information and programme; teachings have their own record."""
+
     def with_link(item: Column) -> Column:
         label = F.concat(F.lit("generali_"), item["label"])
+        value = pair(label, item["val"])
         link = pair(F.concat(label, F.lit("_url")), item["link_url"])
-        return F.array_compact(F.array(pair(label, item["val"]), F.when(link["val"].isNotNull(), link)))
+        return F.when(item["link_url"].isNull(), F.array(value)).otherwise(F.array(value, link))
 
-    flag = F.initcap(F.col("programme.programma_disponibile").cast("string"))
-    programme = F.array(
-        pair(F.lit("programma_disponibile"), flag),
-        pair(F.lit("programma_testo"), F.col("programme.corso_descrizione")),
+    programme = F.col("programme")
+    closing = F.array(
+        pair(F.lit("programma_disponibile"), spelled_flag(programme["programma_disponibile"])),
+        pair(F.lit("programma_testo"), programme["corso_descrizione"]),
     )
-    general = pairs_or_empty(F.flatten(F.transform("general_info", with_link)))
-    facts = course.general_info, course.programme
-    return _SheetStyle(facts, F.concat(general, programme), F.col("legacy_record"))
+    cells = F.concat(pairs_or_empty(F.flatten(F.transform("general_info", with_link))), closing)
+    return _SheetStyle([course.general_info, course.programme], cells, F.col("legacy_record"))
 
 
 def _overlaid_style() -> _SheetStyle:
+    """Courses have cells picked by position; a teaching is its course with its own cells on top."""
     overlaid = last_wins(F.concat("course.cells", "legacy_record.cells"))
-    cells = pairs_or_empty(F.col("positional_cells"))
-    return _SheetStyle([course.positional_cells], cells, F.col("course").withField("cells", overlaid))
+    return _SheetStyle(
+        [course.positional_cells],
+        pairs_or_empty(F.col("positional_cells")),
+        F.col("course").withField("cells", overlaid),
+    )
 
 
-def _build_sheet(spark: SparkSession, data_dir: str, output_dir: str, style: _SheetStyle) -> DataFrame:
-    """The rows of every older-layout site in depth-first order; unusable pages go to quarantine."""
-    sites, captures = read_crawl(spark, data_dir)
-    teaching_facts = legacy.legacy_status, legacy.legacy_record
-    pages = page_index(
-        captures, *walk.COURSE_FACTS, *walk.LIST_FACTS, *teaching_facts, *style.course_facts
-    )
-    years = walk.walk_years(sites.where("layout = 'plain'"), pages).where("is_selected")
-    departments = stage(walk.walk_departments(years, pages), "departments")
+def _walk_courses(departments: DataFrame, pages: DataFrame, style: _SheetStyle) -> DataFrame:
     heading = F.col("titolo_corso")
-    course_row = F.struct(
+    row = F.struct(
         heading_code(heading).alias("code"),
         course_title(heading).alias("title"),
         style.course_cells.alias("cells"),
     )
-    courses = stage(
-        walk.walk_courses(departments, pages, *(fact.name for fact in style.course_facts)).select(
-            *walk.COURSE_PATH, "course_url", "status", "list_url", course_row.alias("course")
-        ),
-        "courses",
-    )
-    good_courses = courses.where("status = 'ok'").drop("status")
-    links = walk.follow(good_courses, "list_url", walk.listed_teachings(pages), "inner")
+    links = walk.walk_courses(departments, pages, *style.course_facts)
+    return links.select(*walk.COURSE_PATH, "course_url", "status", "list_url", row.alias("course"))
+
+
+def _walk_teachings(courses: DataFrame, pages: DataFrame, style: _SheetStyle) -> DataFrame:
+    links = walk.follow(courses.drop("status"), "list_url", walk.listed_teachings(pages), "inner")
     records = pages.select("url", "legacy_status", "legacy_record")
     status = F.coalesce("legacy_status", F.lit("no_data"))
-    teachings = stage(
-        walk.follow(links, "teaching_url", records).select(
-            "site_id",
-            "year_pos",
-            *_PLACE,
-            "teaching_url",
-            status.alias("status"),
-            F.when(status == "ok", style.teaching).alias("row"),
-        ),
-        "teachings",
+    return (
+        walk.follow(links, "teaching_url", records, spread_by=walk.COURSE_PATH)
+        .withColumns({"status": status, "row": F.when(status == "ok", style.teaching_row)})
+        .select("site_id", "year_pos", *_PLACE, "teaching_url", "status", "row")
     )
-    readable = F.col("status").isin(*_READABLE)
-    unreadable = walk.rejected(teachings.where(~readable), "teaching", "teaching_url")
-    quarantine(walk.dead_ends(departments, courses).union(unreadable), f"{output_dir}/link_quarantine")
-
-    no_data = F.col("status") == "no_data"
-    sheet = teachings.where(readable).select(
-        "site_id",
-        *_PLACE,
-        F.when(no_data, "no_data").otherwise("teaching").alias("kind"),
-        F.when(no_data, F.col("teaching_url")).alias("url"),
-        "row.*",
+
+
+def _depth_first(*levels: DataFrame) -> DataFrame:
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
+    numbered = scan_in_order(rows, ["site_id"], _PLACE, nth=running_sum(F.lit(1)))
+    return numbered.selectExpr("site_id", "nth - 1 AS seq", "kind", "code", "title", "url", "cells")
+
+
+def _sheet(spark: SparkSession, data_dir: str, output_dir: str, style: _SheetStyle) -> DataFrame:
+    """The rows of every older-layout site in walking order; unusable pages go to quarantine."""
+    sites, captures = read_crawl(spark, data_dir)
+    pages = page_index(
+        captures, *walk.COURSE_FACTS, *walk.LIST_FACTS, *_RECORD_FACTS, *style.course_facts
     )
-    for markers in (
+    years = walk.walk_years(sites.where("layout = 'plain'"), pages).where("is_selected")
+    departments = stage(walk.walk_departments(years, pages), "departments")
+    courses = stage(_walk_courses(departments, pages, style), "courses")
+    teachings = stage(_walk_teachings(courses, pages, style), "teachings")
+
+    unreadable = walk.rejected(teachings.where(f"NOT {_IS_READABLE}"), "teaching", "teaching_url")
+    rejects = walk.dead_ends(departments, courses).union(unreadable)
+    quarantine(rejects, f"{output_dir}/link_quarantine")
+    return _depth_first(
         years.selectExpr("site_id", "'year' AS kind", "anno_immatricolazione AS title"),
         departments.where("status = 'ok'").selectExpr(
             "site_id", "dept_pos", "'department' AS kind", "dipartimento AS title"
         ),
-        good_courses.selectExpr("site_id", "dept_pos", "course_pos", "'course' AS kind", "course.*"),
-    ):
-        sheet = sheet.unionByName(markers, allowMissingColumns=True)
-    numbered = scan_in_order(sheet, ["site_id"], _PLACE, nth=running_sum(F.lit(1)))
-    seq = (F.col("nth") - 1).alias("seq")
-    return numbered.select("site_id", seq, "kind", "code", "title", "url", "cells")
+        courses.where("status = 'ok'").selectExpr(
+            "site_id", "dept_pos", "course_pos", "'course' AS kind", "course.*"
+        ),
+        teachings.where("status = 'ok'").selectExpr(
+            "site_id", *_PLACE, "'teaching' AS kind", "row.*"
+        ),
+        teachings.where("status = 'no_data'").selectExpr(
+            "site_id", *_PLACE, "'no_data' AS kind", "teaching_url AS url"
+        ),
+    )
 
 
 def legacy_catalog_sheet(
@@ -125,22 +132,63 @@ def legacy_catalog_sheet(
 ) -> DataFrame:
     """Append the older-layout catalogues to the table ``sheet``; returns the rows of this run."""
     output_dir = output_dir or scratch_folder(spark, "sheet")
-    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    rows = _build_sheet(spark, data_dir, output_dir, _labelled_style()).withColumn("run", F.lit(run))
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    rows = _sheet(spark, data_dir, output_dir, _labelled_style()).withColumn("run", F.lit(run))
     table = Table.like(rows, f"{output_dir}/sheet")
-    log.info("%d rows appended to %s as run %s", table.append(rows), table.path, run)
+    n_rows = table.append(rows)
+    log.info("%d rows appended to %s as run %s", n_rows, table.path, run)
     return table.read().where(F.col("run") == run).drop("run")
 
 
 def prototype_catalog_sheet(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace ``overlaid_sheet``, in which a teaching row is its course's row plus its own cells."""
+    """Replace ``overlaid_sheet``, where a teaching row is its course's row plus its own cells."""
+    output_dir = output_dir or scratch_folder(spark, "sheet")
+    rows = _sheet(spark, data_dir, output_dir, _overlaid_style())
+    return publish(rows, f"{output_dir}/overlaid_sheet")
+
+
+def _spreadsheet_cells() -> Column:
+    """A sheet row's cells, led by its code, title or address under the heading for its kind."""
+    code, title = F.col("code"), F.col("title")
+    leading = {
+        "year": {"anno_immatricolazione": title},
+        "department": {"dipartimento": title},
+        "course": {"id_corso": code, "titolo_corso": title},
+        "teaching": {"id_insegnamento": code, "titolo_insegnamento": title},
+        "no_data": {"dati_presenti": "False", "motivo": NO_SECTIONS, "url": F.col("url")},
+    }
+    own = [
+        F.when(F.col("kind") == kind, pair(F.lit(label), F.lit(value)))
+        for kind, values in leading.items()
+        for label, value in values.items()
+    ]
+    return F.concat(F.array_compact(F.array(*own)), pairs_or_empty(F.col("cells")))
+
+
+def legacy_sheet_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = PANEL_WIDTH
+) -> DataFrame:
+    """Export the older-layout catalogues for a spreadsheet; returns the filled cells as read back.
+
+    ``sheet_csv`` has one column per label, in the order first seen, after the row's site and
+    number. Beyond ``width`` labels it continues in further panels.
+    """
     output_dir = output_dir or scratch_folder(spark, "sheet")
-    rows = _build_sheet(spark, data_dir, output_dir, _overlaid_style())
-    sheet, n_rows = publish(rows, f"{output_dir}/overlaid_sheet")
-    log.info("%d rows written to %s/overlaid_sheet", n_rows, output_dir)
-    return sheet
+    sheet = _sheet(spark, data_dir, output_dir, _labelled_style())
+    row = ["site_id", "seq"]
+    rows = stage(sheet.select(*row, _spreadsheet_cells().alias("cells")), "cells")
+    panels = []
+    with exact_names(spark):
+        for number, labels in enumerate(label_panels(rows, "cells", width, row), start=1):
+            # Labels never end in a space, so one sets them apart from the leading columns.
+            names = [f"{label} " if label in row else label for label in labels]
+            wide = spread(rows.orderBy(*row), "cells", labels, names)
+            stored = publish(wide, f"{output_dir}/sheet_csv/panel{number}", file_format="csv")
+            # Staged, because the file can be read only while names are exact.
+            panels.append(stage(filled_cells(stored, dict(zip(names, labels)), row), "cells"))
+    return reduce(DataFrame.union, panels)
 
 
 def legacy_teaching_records(
@@ -151,12 +199,12 @@ def legacy_teaching_records(
     Pages that have sections but no heading or accordion go to ``page_quarantine`` instead.
     """
     output_dir = output_dir or scratch_folder(spark, "legacy-records")
-    facts = capture_facts(read_captures(spark, data_dir), legacy.legacy_status, legacy.legacy_record)
-    pages = stage(facts.withColumnRenamed("legacy_status", "reason"), "legacy-pages")
-    readable, has_data = F.col("reason").isin(*_READABLE), F.col("reason") == "ok"
-    rejects = pages.where(~readable).select("page_id", "url", "reason")
+    facts = capture_facts(read_captures(spark, data_dir), *_RECORD_FACTS)
+    pages = stage(facts.withColumnRenamed("legacy_status", "status"), "legacy-pages")
+    rejects = pages.where(f"NOT {_IS_READABLE}").selectExpr("page_id", "url", "status AS reason")
     quarantine(rejects, f"{output_dir}/page_quarantine")
-    return pages.where(readable).select(
+    has_data = F.col("status") == "ok"
+    return pages.where(_IS_READABLE).select(
         "page_id",
         "url",
         has_data.alias("dati_presenti"),

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.functions.arrays import last_wins, pair
@@ -29,13 +29,14 @@ _COURSE_TAIL = ("programma_disponibile", "corso_descrizione")
 def teaching_export_dedupe(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write ``teaching_lines``: each run's teachings once, as first written, with their copies counted."""
+    """Write ``teaching_lines``: each run's teachings as first written, with a count of copies."""
     output_dir = output_dir or scratch_folder(spark, "teaching-lines")
     lines = read_teaching_lines(spark, data_dir).drop("flush_no", "written_at")
     kept = earliest(lines, [*TEACHING_KEY, "run_id"], ["row_id"], F.count("*").alias("n_copies"))
-    columns = *RUN, "row_id", "n_copies", *TEACHING_COLUMNS
-    table, n_kept = publish(kept.select(*columns), f"{output_dir}/teaching_lines")
-    log.info("%d rows read, %d kept", table.agg(F.sum("n_copies")).first()[0] or 0, n_kept)
+    tally, totals = Observation(), (F.sum("n_copies").alias("read"), F.count("*").alias("kept"))
+    rows = kept.select(*RUN, "row_id", "n_copies", *TEACHING_COLUMNS).observe(tally, *totals)
+    table = publish(rows, f"{output_dir}/teaching_lines")
+    log.info("%d rows read, %d kept", tally.get["read"] or 0, tally.get["kept"])
     return table
 
 
@@ -52,8 +53,10 @@ def merge_teachings(lines: DataFrame, output_dir: str) -> KeyedTable:
     )
     n_errors = Table.like(errors, f"{output_dir}/teaching_errors").append_new(errors, ["row_id"])
     good = lines.where("error IS NULL").select(*RUN, *WRITE_ORDER, *TEACHING_COLUMNS).drop("error")
-    table = KeyedTable(Table.like(good, f"{output_dir}/current_teachings"), TEACHING_KEY, WRITE_ORDER)
-    log.info("%d teachings inserted or updated, %d errors noted", table.upsert(good), n_errors)
+    stored = Table.like(good, f"{output_dir}/current_teachings")
+    table = KeyedTable(stored, TEACHING_KEY, WRITE_ORDER)
+    n_changed = table.upsert(good)
+    log.info("%d teachings inserted or updated, %d errors noted", n_changed, n_errors)
     return table
 
 
@@ -79,7 +82,8 @@ def merge_courses(lines: DataFrame, output_dir: str) -> KeyedTable:
     parts = fixed.unionByName(attributes, allowMissingColumns=True)
     stored = Table.like(parts, f"{output_dir}/current_courses")
     table = KeyedTable(stored, [*COURSE_KEY, "label"], WRITE_ORDER)
-    log.info("%d courses and attributes inserted or updated", table.upsert(parts))
+    n_changed = table.upsert(parts)
+    log.info("%d courses and attributes inserted or updated", n_changed)
     return table
 
 

@@ -1,7 +1,5 @@
 """The work list for a restarted crawl."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aulario.plans.fetches import addresses_to_refetch
@@ -9,14 +7,10 @@ from aulario.sources.folders import scratch_folder
 from aulario.sources.outputs import publish
 from aulario.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def refetch_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace ``refetch_queue`` by the requested addresses that are untried or failed last time."""
     output_dir = output_dir or scratch_folder(spark, "refetch")
     requests = read_table(spark, data_dir, "teaching_requests")
     addresses = addresses_to_refetch(requests, read_table(spark, data_dir, "fetch_log"))
-    queue, length = publish(addresses, f"{output_dir}/refetch_queue")
-    log.info("%d addresses queued in %s/refetch_queue", length, output_dir)
-    return queue
+    return publish(addresses, f"{output_dir}/refetch_queue")

@@ -1,6 +1,5 @@
 """The wide course table: one column for every attribute label that the courses use."""
 
-import logging
 import re
 from functools import reduce
 
@@ -9,13 +8,11 @@ from pyspark.sql import functions as F
 
 from aulario.functions.arrays import constant_array
 from aulario.operators.dedupe import latest
-from aulario.operators.wide import PANEL_WIDTH, label_panels, spread
+from aulario.operators.wide import PANEL_WIDTH, filled_cells, label_panels, spread
 from aulario.plans.exports import COURSE_KEY, WRITE_ORDER, read_course_lines
 from aulario.sources.folders import scratch_folder, stage
 from aulario.sources.outputs import publish
 
-log = logging.getLogger(__name__)
-
 
 def widen(courses: DataFrame, labels: list[str]) -> DataFrame:
     """The fixed course columns, then one per label, with the exact label in its metadata.
@@ -32,17 +29,15 @@ def widen(courses: DataFrame, labels: list[str]) -> DataFrame:
 def describe_attributes(wide: DataFrame) -> DataFrame:
     """For each attribute column of a wide table: its label, filled cells and distinct values."""
     labels = {f.name: f.metadata["label"] for f in wide.schema if "label" in f.metadata}
-    row = F.expr(f"CAST(array({', '.join(labels)}) AS array<string>)")
     filled = (
-        wide.select(F.posexplode(row).alias("column", "cell"))
-        .where("cell != ''")
-        .groupBy("column")
-        .agg(F.count("*").alias("n_filled"), F.count_distinct("cell").alias("n_values"))
+        filled_cells(wide, labels)
+        .groupBy("label")
+        .agg(F.count("*").alias("n_filled"), F.count_distinct("val").alias("n_values"))
     )
-    columns = wide.agg(F.count("*").alias("n_rows")).select(
-        "n_rows", F.posexplode(constant_array(labels.values())).alias("column", "label")
+    columns = wide.agg(F.count("*").alias("n_rows")).withColumn(
+        "label", F.explode(constant_array(labels.values()))
     )
-    described = columns.join(filled, "column", "left").fillna(0)
+    described = columns.join(filled, "label", "left").fillna(0)
     return described.select("label", "n_filled", "n_values", "n_rows")
 
 
@@ -56,10 +51,8 @@ def course_wide_table(
     output_dir = output_dir or scratch_folder(spark, "courses-wide")
     lines = read_course_lines(spark, data_dir).drop("run_id", "flush_no")
     courses = stage(latest(lines, COURSE_KEY, WRITE_ORDER).drop(*WRITE_ORDER), "courses")
-    descriptions = []
-    for number, labels in enumerate(label_panels(courses, "attrs", width), start=1):
-        path = f"{output_dir}/courses_wide/panel{number}"
-        panel, n_rows = publish(widen(courses, labels), path)
-        log.info("%d courses with %d attribute columns written to %s", n_rows, len(labels), path)
-        descriptions.append(describe_attributes(panel))
-    return reduce(DataFrame.union, descriptions)
+    panels = [
+        publish(widen(courses, labels), f"{output_dir}/courses_wide/panel{number}")
+        for number, labels in enumerate(label_panels(courses, "attrs", width), start=1)
+    ]
+    return reduce(DataFrame.union, map(describe_attributes, panels))

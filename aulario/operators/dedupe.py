@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def _pick(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], by: Callable, totals: Sequence[Column]
+    by: Callable, rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column
 ) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in key))
     picked = rows.groupBy(*key).agg(by(rest, F.struct(*order)).alias("_picked"), *totals)
@@ -21,11 +21,11 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: C
     This is an aggregate, not a window: each task sends one candidate per key into the shuffle,
     however many rows the key has.
     """
-    return _pick(rows, key, order, F.max_by, totals)
+    return _pick(F.max_by, rows, key, order, *totals)
 
 
 def earliest(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column
 ) -> DataFrame:
     """Like ``latest``, for the row that is least in ``order``."""
-    return _pick(rows, key, order, F.min_by, totals)
+    return _pick(F.min_by, rows, key, order, *totals)

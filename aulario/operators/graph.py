@@ -1,5 +1,7 @@
-"""Reachability and connected components. Every step is staged, so plans stay short and a lost
-executor costs one step at most."""
+"""Reachability and connected components.
+
+Every step is written to shared storage, so plans stay short and a lost executor costs one step.
+"""
 
 from collections.abc import Sequence
 from itertools import count
@@ -10,29 +12,58 @@ from pyspark.sql import functions as F
 from aulario.operators.joins import salted_join
 from aulario.sources.folders import scratch_folder, stage, write_counted
 
+# Catalogues are shallower than this. A search that gets deeper is following chains of pages.
+LONG_SEARCH_DEPTH = 12
+MAX_SHORTCUTS = 10_000_000
+
+
+def _twice_as_long(jumps: DataFrame, behind: DataFrame | None) -> DataFrame | None:
+    """Two jumps in one, avoiding the nodes ``behind``; None if there would be too many."""
+    if behind is not None:
+        for end in ("src", "dst"):
+            jumps = jumps.join(behind.toDF(end), end, "left_anti")
+        jumps = stage(jumps, "jumps")
+    ends = jumps.select(F.posexplode(F.array("dst", "src")).alias("leaves", "node"))
+    through = ends.groupBy("node").agg(
+        (F.sum("leaves").cast("double") * F.sum(1 - F.col("leaves"))).alias("paths")
+    )
+    if (through.agg(F.sum("paths")).first()[0] or 0) > MAX_SHORTCUTS:
+        return None
+    first, second = jumps.selectExpr("src", "dst AS via"), jumps.selectExpr("src AS via", "dst")
+    return stage(first.join(second, "via").drop("via").distinct(), "jumps")
+
 
 def breadth_first(starts: DataFrame, edges: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The least number of edges (``src``, ``dst``) from ``starts`` to each ``node`` reached.
 
     With ``per``, each distinct value of those columns of ``starts`` is a search of its own.
     Returns ``per``, ``node`` and ``depth``. Each step writes only the nodes that it reaches first,
-    and the search ends with the first step that finds none.
+    and the search ends with the first step that finds none. A long search doubles the number of
+    levels per step whenever the shortcuts for that are few enough; the depths are exact either way.
     """
-    spark, key = starts.sparkSession, [*per, "node"]
-    folder = scratch_folder(spark, "levels")
-    schema = starts.select(*key).schema
-
-    def visited() -> DataFrame:
-        return spark.read.schema(f"{schema.toDDL()}, depth int").parquet(folder)
-
-    frontier = starts.select(*key).distinct()
-    for depth in count():
-        level = f"{folder}/depth={depth}"
-        if not write_counted(frontier, level):
-            return visited()
-        here = spark.read.schema(schema).parquet(level).withColumnRenamed("node", "src")
-        reached = here.join(edges, "src").select(*per, F.col("dst").alias("node")).distinct()
-        frontier = reached.join(visited(), key, "left_anti")
+    key, folder = [*per, "node"], scratch_folder(starts.sparkSession, "search")
+    found = starts.select(*key).distinct().withColumn("depth", F.lit(0))
+    reader = starts.sparkSession.read.schema(found.schema).option("recursiveFileLookup", True)
+    jumps, stride, depth, speed_up_at = edges, 1, 0, LONG_SEARCH_DEPTH
+    for step in count():
+        n_found = write_counted(found, f"{folder}/step{step}")
+        visited = reader.parquet(folder)
+        if not n_found:
+            return visited
+        if depth >= speed_up_at:
+            behind = visited.where(F.col("depth") <= depth - 2 * stride).select("node")
+            longer = _twice_as_long(jumps, None if per else behind)
+            if longer is not None:
+                jumps, stride = longer, 2 * stride
+            speed_up_at = 2 * depth if longer is None else depth + stride
+        found = (
+            visited.where(F.col("depth") > depth - stride)
+            .join(jumps, F.col("node") == F.col("src"))
+            .groupBy(*per, F.col("dst").alias("node"))
+            .agg((F.min("depth") + stride).alias("depth"))
+            .join(visited.select(*key), key, "left_anti")
+        )
+        depth += stride
 
 
 def _hang_on_least(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Spreading lists of labelled values into one column per label."""
+"""Spreading lists of labelled values into one column per label, and gathering them again."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -12,14 +12,23 @@ from aulario.operators.project import compute_once
 PANEL_WIDTH = 1_000
 
 
-def label_panels(rows: DataFrame, pairs: str, width: int = PANEL_WIDTH) -> Iterator[list[str]]:
-    """The distinct labels of the column ``pairs`` in sorted order, ``width`` at a time.
+def label_panels(
+    rows: DataFrame, pairs: str, width: int = PANEL_WIDTH, first_seen_by: Sequence[str] = ()
+) -> Iterator[list[str]]:
+    """The distinct labels of the column ``pairs``, ``width`` at a time.
 
-    Labels come from the data, so there can be more than one table can have columns. Each panel
-    becomes a table of its own; there is always a first one, if only an empty one.
+    They are sorted, or come as first seen when the rows are ordered by ``first_seen_by``. Labels
+    come from the data, so there can be more than one table can have columns. Each panel becomes a
+    table of its own; there is always a first one, if only an empty one.
     """
-    distinct = rows.select(F.explode(f"{pairs}.label").alias("label")).dropna().distinct()
-    labels = (row.label for row in distinct.orderBy("label").toLocalIterator())
+    place = F.struct(*first_seen_by, "position") if first_seen_by else F.lit(0)
+    distinct = (
+        rows.select(*first_seen_by, F.posexplode(f"{pairs}.label").alias("position", "label"))
+        .where("label IS NOT NULL")
+        .groupBy("label")
+        .agg(F.min(place).alias("place"))
+    )
+    labels = (row.label for row in distinct.orderBy("place", "label").toLocalIterator())
     yield list(islice(labels, width))
     while panel := list(islice(labels, width)):
         yield panel
@@ -38,3 +47,11 @@ def spread(rows: DataFrame, pairs: str, labels: Sequence[str], names: Sequence[s
     fixed = [name for name in rows.columns if name != pairs]
     columns = (f"_cells[{position}]" for position in range(len(labels)))
     return compute_once(rows, _cells=cells).selectExpr(*fixed, *columns).toDF(*fixed, *names)
+
+
+def filled_cells(wide: DataFrame, labels: Mapping[str, str], key: Sequence[str] = ()) -> DataFrame:
+    """``key``, ``label`` and ``val`` of each non-empty cell; ``labels`` is keyed by column name."""
+    quoted = ", ".join("`" + name.replace("`", "``") + "`" for name in labels)
+    cells = F.posexplode(F.expr(f"CAST(array({quoted}) AS array<string>)")).alias("column", "val")
+    label = constant_array(labels.values())[F.col("column")].alias("label")
+    return wide.select(*key, cells).where("val != ''").select(*key, label, "val")

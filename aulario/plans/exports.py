@@ -153,8 +153,10 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field is filled per site; a low rate points to a label that is not known."""
     good = read_teaching_lines(spark, data_dir).where("error IS NULL")
     flags = F.transform(F.array(*FIELDS), is_filled).alias("filled")
-    counts = (F.expr(f"named_struct('field', '{field}', 'n_filled', count_if(filled[{position}]))")
-              for position, field in enumerate(FIELDS))
+    counts = (
+        F.expr(f"struct('{field}' AS field, count_if(filled[{position}]) AS n_filled)")
+        for position, field in enumerate(FIELDS)
+    )
     return (
         _last_written(good, TEACHING_KEY, flags)
         .groupBy("site_id")

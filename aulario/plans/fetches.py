@@ -43,10 +43,10 @@ def settle(attempts: DataFrame, *totals: Column) -> DataFrame:
 
 def attempt_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """One outcome per request, with the time that its failed attempts spent backing off."""
-    attempts = distinct_attempts(read_table(spark, data_dir, "fetch_log").drop("host", "elapsed_ms"))
+    log = read_table(spark, data_dir, "fetch_log").drop("host", "elapsed_ms")
     pause = F.when(F.col("ok"), 0).otherwise(BACKOFF_STEP_MS * (F.col("attempt").cast("long") + 1))
     error = F.when(~F.col("ok"), F.coalesce("error", F.lit(UNKNOWN_ERROR))).alias("error")
-    return settle(attempts, F.sum(pause).alias("backoff_ms")).select(
+    return settle(distinct_attempts(log), F.sum(pause).alias("backoff_ms")).select(
         "request_id", "attempt_id", "url", "ok", "page_id", error, "n_attempts", "backoff_ms"
     )
 
@@ -59,19 +59,20 @@ def addresses_to_refetch(requests: DataFrame, log: DataFrame) -> DataFrame:
     unredeemed = salted_join(failures, successes, ["address"], ["attempt_id"]).where(
         F.col("success").isNull() | (turn > F.col("success"))
     )
-    failing = latest(unredeemed.drop("success"), ["address"], ATTEMPT_ORDER, F.count("*").alias("n"))
+    n_failures = F.count("*").alias("n_failures")
+    failing = latest(unredeemed.drop("success"), ["address"], ATTEMPT_ORDER, n_failures)
     return (
         _with_address(requests)
         .groupBy("address")
         .agg(F.count("*").alias("n_requests"), F.count_distinct("id_corso").alias("n_courses"))
         .join(successes, "address", "left")
         .join(failing, "address", "left")
-        .where("n IS NOT NULL OR success IS NULL")
+        .where("n_failures IS NOT NULL OR success IS NULL")
         .select(
             "address",
             "n_requests",
             "n_courses",
-            F.coalesce("n", F.lit(0)).alias("n_failures"),
+            F.coalesce("n_failures", F.lit(0)).alias("n_failures"),
             F.col("started_at").alias("last_tried_at"),
             F.col("error").alias("last_error"),
         )

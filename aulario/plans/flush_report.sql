@@ -1,6 +1,7 @@
 -- The rows of each write, and those that the run had not written before.
 WITH lines AS (
-    SELECT site_id, run_id, flush_no, true AS is_course, id_corso, dipartimento AS item, NULL AS error
+    SELECT site_id, run_id, flush_no, true AS is_course, id_corso, dipartimento AS item,
+        NULL AS error
     FROM course_exports
     UNION ALL
     SELECT site_id, run_id, flush_no, false, id_corso, source_url, error FROM teaching_exports

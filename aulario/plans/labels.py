@@ -15,7 +15,9 @@ from aulario.sources.tables import read_captures, read_table
 
 def label_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a label, with its canonical form and its number of uses."""
-    uses = F.transform("sections", lambda s: F.coalesce(s["entries"]["label"], F.array(s["header"])))
+    uses = F.transform(
+        "sections", lambda item: F.coalesce(item["entries"]["label"], F.array(item["header"]))
+    )
     spellings = (
         read_table(spark, data_dir, "section_sets")
         .select(F.explode(F.flatten(uses)).alias("label"))
@@ -71,7 +73,7 @@ def unmapped() -> Column:
 
 
 def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels on current teaching pages that no field takes, and how much text goes with them."""
+    """The labels on current teaching pages that no field takes, and the text lost with them."""
     return (
         current_pages(read_captures(spark, data_dir), unmapped)
         .select("page_id", "host", F.inline("unmapped"))

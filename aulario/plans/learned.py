@@ -42,7 +42,7 @@ def _propose(name: str, texts: DataFrame, key: Sequence[str], fold: Column) -> D
     predicted = unseen.select(*key, "label").join(classify(training, unseen, key), list(key))
     predictions = stage(predicted, "predictions")
     log.info("%s: %s", name, evaluate(training, predictions).asDict())
-    return predictions.withColumnsRenamed({"label": f"known_{name}", "predicted": f"predicted_{name}"})
+    return predictions.toDF(*key, f"known_{name}", f"predicted_{name}", "confidence")
 
 
 def learned_section_field(spark: SparkSession, data_dir: str) -> DataFrame:

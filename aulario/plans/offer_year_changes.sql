@@ -12,7 +12,8 @@ WITH courses AS (
     LEFT JOIN (SELECT * FROM teaching_exports WHERE error IS NULL) USING (site_id, id_corso)
     GROUP BY ALL
 ), compared AS (
-    SELECT *, lag(anno_immatricolazione) OVER course AS previous_year, lag(offer) OVER course AS past
+    SELECT *, lag(anno_immatricolazione) OVER course AS previous_year,
+        lag(offer) OVER course AS past
     FROM editions
     WINDOW course AS (PARTITION BY site_id, code ORDER BY anno_immatricolazione)
 )

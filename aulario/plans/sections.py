@@ -17,7 +17,11 @@ from aulario.functions.sections import (
 )
 from aulario.functions.text import credits_in, normalize, strip
 from aulario.operators.project import compute_once
-from aulario.sources.tables import read_table
+from aulario.sources.tables import on_all_cores, read_table
+
+
+def _read_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "section_sets").select("set_id", "sections"))
 
 
 def _values() -> Column:
@@ -36,20 +40,20 @@ def flatten_sections(rows: DataFrame, synonyms: Mapping[str, str] = SYNONYMS) ->
 
 def sections_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28 fixed fields of each set of sections."""
-    return flatten_sections(read_table(spark, data_dir, "section_sets").drop("source_url"))
+    return flatten_sections(_read_sets(spark, data_dir))
 
 
 def sections_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each set of sections with repeated headers and labels merged."""
     merged = merge_repeats(F.col("sections")).alias("sections")
-    return read_table(spark, data_dir, "section_sets").select("set_id", merged)
+    return _read_sets(spark, data_dir).select("set_id", merged)
 
 
 def text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The body of every section with tidy white space and its paragraphs kept."""
     normalized = F.coalesce(normalize(F.col("body")), F.lit("")).alias("normalized")
     return (
-        read_table(spark, data_dir, "section_sets")
+        _read_sets(spark, data_dir)
         .select("set_id", F.posexplode("sections.body").alias("section_pos", "body"))
         .select("set_id", "section_pos", normalized)
     )
@@ -58,7 +62,7 @@ def text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def credits_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credits that each set of sections states, as written and as a number."""
     stated = credits_text(merge_repeats(F.col("sections"))).alias("credits_text")
-    sets = read_table(spark, data_dir, "section_sets").select("set_id", stated)
+    sets = _read_sets(spark, data_dir).select("set_id", stated)
     return sets.withColumn("cfu", credits_in(F.col("credits_text")))
 
 
@@ -75,7 +79,7 @@ def field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     winner, values = F.col("rivals")[0], F.col("vals")
     equally_long = F.filter(values, lambda value: F.length(value) == winner["length"])
     return (
-        read_table(spark, data_dir, "section_sets")
+        _read_sets(spark, data_dir)
         .select("set_id", F.explode(let(candidates(_values()), contested)).alias("rivals"))
         .withColumn("vals", F.array_distinct(F.transform("rivals.val", strip)))
         .where(F.size(values) > 1)
@@ -102,5 +106,5 @@ def flatten_apostrophe_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     compared = F.inline(let(_values(), side_by_side)).alias("field", "old_val", "new_val")
-    sets = read_table(spark, data_dir, "section_sets")
+    sets = _read_sets(spark, data_dir)
     return sets.select("set_id", compared).where("NOT old_val <=> new_val")

@@ -10,6 +10,7 @@ WITH cells AS (
     WHERE cell.label IS NOT NULL
     GROUP BY ALL
 )
-SELECT log_id, label, (row_number() OVER (PARTITION BY log_id ORDER BY place) - 1)::INT AS column_pos,
+SELECT log_id, label,
+    (row_number() OVER (PARTITION BY log_id ORDER BY place) - 1)::INT AS column_pos,
     first_kind, n_filled
 FROM columns_seen

@@ -60,7 +60,10 @@ def teachings_union(spark: SparkSession, data_dir: str) -> DataFrame:
         *("id_insegnamento", "id_corso", "title", "source_url", *FIELDS, "error"),
     )
     log = read_table(spark, data_dir, "marker_log")
-    rows = fill_down(log, {"id_corso": "course"}).where(F.col("kind").isin("teaching", "no_data"))
+    row, is_record = ["log_id", "seq"], F.col("kind").isin("teaching", "no_data")
+    # The cells stay out of the ordered scan, and so are shuffled only once.
+    courses = fill_down(log.drop("cells"), {"id_corso": "course"}).select(*row, "id_corso")
+    rows = log.where(is_record).dropDuplicates(row).join(courses, row)
     failed, cells = F.col("kind") == "no_data", F.col("cells")
     legacy = compute_once(rows, fields=F.when(~failed, field_values(last_wins(cells)))).select(
         F.lit("legacy").alias("origin"),

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulario.extract import document
-from aulario.extract.facts import capture_facts
+from aulario.extract import course, document, legacy, navigation, teaching
+from aulario.extract.facts import capture_facts, fact
 from aulario.operators.graph import connected_components
 from aulario.operators.joins import salted_join
 from aulario.sources.folders import stage, stage_counted
@@ -17,6 +17,24 @@ FRAME_SHARE = 0.9
 _BANDS = 16
 
 
+@fact()
+def read_as() -> Column:
+    """The kind of page whose selectors find what they need here; null if no kind's do."""
+
+    def finds_any(links: Column) -> Column:
+        return F.array_size(links) > 0
+
+    return (
+        F.when(teaching.is_usable.column(), "teaching")
+        .when(finds_any(navigation.years.column()), "home")
+        .when(navigation.department_name.column().isNotNull(), "department")
+        .when(course.course_page.column()["list_url"].isNotNull(), "course")
+        .when(finds_any(navigation.cards.column()), "card_list")
+        .when(finds_any(navigation.listed_urls.column()), "plain_list")
+        .when(legacy.legacy_status.column() == "ok", "legacy_teaching")
+    )
+
+
 def _buckets(steps: str) -> Column:
     def min_hash(band: Column, row: int) -> Column:
         return F.array_min(F.transform(steps, lambda step: F.xxhash64(band, F.lit(row), step)))
@@ -26,7 +44,7 @@ def _buckets(steps: str) -> Column:
 
 
 def _shapes(pages: DataFrame, n_pages: int) -> DataFrame:
-    """The distinct structures: ``steps`` beyond the frame, and a ``node`` that sorts by frequency."""
+    """The distinct structures: ``steps`` beyond the frame, and a ``node``, commonest first."""
     frame = (
         pages.select(F.explode("structure").alias("step"))
         .groupBy("step")
@@ -36,7 +54,9 @@ def _shapes(pages: DataFrame, n_pages: int) -> DataFrame:
         .scalar()
     )
     node = F.struct((-F.count("*")).alias("rarity"), F.min("page_id").alias("page_id"))
-    shapes = pages.groupBy("shape").agg(node.alias("node"), F.first("structure").alias("steps"))
+    shapes = pages.groupBy("shape").agg(
+        node.alias("node"), F.first("structure").alias("steps"), F.count("read_as").alias("n_read")
+    )
     return stage(shapes.withColumn("steps", F.array_except("steps", frame)), "shapes")
 
 
@@ -61,7 +81,8 @@ def cluster_templates(pages: DataFrame) -> DataFrame:
     Equal structures are merged first. Each then climbs to a commoner, similar one, found through
     min-hash buckets, until it reaches a peak. A rare hybrid joins one peak and cannot bridge two,
     and the number of clusters is not set beforehand. ``cluster_id`` is the first page of the peak
-    and ``landmarks`` are that page's telling steps.
+    and ``landmarks`` are that page's telling steps. ``fit_rate`` is the share of the cluster that
+    has a ``read_as``, which plays no part in the grouping.
     """
     shape = F.unhex(F.sha2(F.to_json("structure"), 256))
     pages, n_pages = stage_counted(pages.withColumn("shape", shape), "structures")
@@ -69,14 +90,21 @@ def cluster_templates(pages: DataFrame) -> DataFrame:
     climbed = shapes.join(connected_components(_uphill(shapes)), "node", "left").withColumn(
         "cluster_id", F.coalesce("root", "node")["page_id"]
     )
+    size = -F.sum("node.rarity")
     clusters = climbed.groupBy("cluster_id").agg(
-        (-F.sum("node.rarity")).alias("cluster_size"), F.min_by("steps", "node").alias("landmarks")
+        size.alias("cluster_size"),
+        (F.sum("n_read") / size).alias("fit_rate"),
+        F.min_by("steps", "node").alias("landmarks"),
     )
-    assigned = salted_join(climbed.select("shape", "cluster_id"), clusters, ["cluster_id"], ["shape"])
+    members = climbed.select("shape", "cluster_id")
+    assigned = salted_join(members, clusters, ["cluster_id"], ["shape"])
     return salted_join(pages.drop("structure"), assigned, ["shape"], ["page_id"]).drop("shape")
 
 
 def page_template_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each capture with the cluster of pages that are built like it."""
-    pages = capture_facts(read_captures(spark, data_dir), document.structure)
-    return cluster_templates(pages.select("page_id", "url", "structure"))
+    """Each capture with the cluster of pages that are built like it.
+
+    A large cluster with a low ``fit_rate`` is a kind of page, or a redesign, that no job can read.
+    """
+    pages = capture_facts(read_captures(spark, data_dir), document.structure, read_as)
+    return cluster_templates(pages.select("page_id", "url", "read_as", "structure"))

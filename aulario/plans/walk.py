@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.extract import course, navigation
-from aulario.extract.facts import current_pages, page_index
+from aulario.extract.facts import Fact, current_pages, page_index
 from aulario.functions.ids import course_id
 from aulario.functions.urls import address
 from aulario.operators.joins import salted_join
@@ -79,7 +79,7 @@ def walk_departments(years: DataFrame, pages: DataFrame) -> DataFrame:
     return follow(links, "dept_url", names).withColumn("status", status).drop("page_id")
 
 
-def walk_courses(departments: DataFrame, pages: DataFrame, *facts: str) -> DataFrame:
+def walk_courses(departments: DataFrame, pages: DataFrame, *facts: Fact) -> DataFrame:
     """One row per link from a department to a course, with its status and any further facts."""
     named = departments.where(F.col("dipartimento").isNotNull()).drop("status")
     links = (
@@ -101,7 +101,7 @@ def walk_courses(departments: DataFrame, pages: DataFrame, *facts: str) -> DataF
         "id_corso": course_id(heading, F.col("anno_immatricolazione")),
         "list_url": F.when(page["has_accordion"], page["list_url"]),
     }
-    targets = pages.select("url", "page_id", "course_page", *facts)
+    targets = pages.select("url", "page_id", "course_page", *(fact.name for fact in facts))
     return follow(links, "course_url", targets).withColumns(described).drop("course_page")
 
 
@@ -218,20 +218,25 @@ def catalog_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     sites, captures = read_crawl(spark, data_dir)
     pages = page_index(captures, *COURSE_FACTS, *CARD_FACTS, navigation.listed_urls)
     courses = _all_courses(sites, pages).where("status = 'ok'")
-    lists = pages.select("url", F.col("cards.card_url").alias("card_urls"), "listed_urls")
-    links = F.when(F.col("layout") == "cards", F.array_compact("card_urls")).otherwise(
-        F.col("listed_urls")
-    )
-    teachings = follow(courses, "list_url", lists, "inner").select(
-        "*", F.posexplode(links).alias("teaching_pos", "teaching_url")
+
+    def entries(urls: Column, carded: bool) -> DataFrame:
+        links = F.posexplode(urls).alias("teaching_pos", "teaching_url")
+        return pages.select("url", F.lit(carded).alias("carded"), links)
+
+    on_cards = entries(F.array_compact("cards.card_url"), True)
+    teachings = on_cards.union(entries(F.col("listed_urls"), False))
+    branches = (
+        follow(teachings, "teaching_url", _having(pages, "modules"), spread_by=["url"])
+        .select("*", F.posexplode_outer("modules.urls").alias("module_pos", "module_url"))
+        .fillna({"module_pos": 0})
     )
     return (
-        follow(teachings, "teaching_url", _having(pages, "modules"))
-        .select("*", F.posexplode_outer("modules.urls").alias("module_pos", "module_url"))
+        follow(courses, "list_url", branches, "inner")
+        .where(F.col("carded") == (F.col("layout") == "cards"))
         .select(
             *COURSE_PATH,
             "teaching_pos",
-            F.coalesce("module_pos", F.lit(0)).alias("module_pos"),
+            "module_pos",
             "anno_immatricolazione",
             "dipartimento",
             "id_corso",

@@ -5,8 +5,9 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from aulario.jobs import backfill, catalog, csv_files, legacy, merge, refetch, wide
+from aulario.jobs import backfill, crawl, csv_files, legacy, merge, refetch, wide
 from aulario.plans import (
+    catalog,
     exports,
     fetches,
     history,
@@ -27,15 +28,16 @@ Query = Callable[..., DataFrame]
 
 _ALL = (
     backfill.catalog_backfill_resume,
-    catalog.catalog_courses_export,
-    catalog.catalog_teachings_export,
-    catalog.catalog_incremental_append,
+    crawl.catalog_courses_export,
+    crawl.catalog_teachings_export,
+    crawl.catalog_incremental_append,
     catalog.course_teaching_counts,
     csv_files.course_csv_import,
     csv_files.teaching_csv_roundtrip,
     legacy.legacy_teaching_records,
     legacy.legacy_catalog_sheet,
     legacy.prototype_catalog_sheet,
+    legacy.legacy_sheet_csv,
     merge.teaching_export_dedupe,
     merge.teaching_upsert,
     merge.course_upsert,

@@ -1,7 +1,7 @@
 """Spark session settings that the jobs are tuned for."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +36,8 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def exact_names(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside this block, column names that differ only in case are different columns."""
+    return overridden(spark, {"spark.sql.caseSensitive": "true"})

@@ -3,6 +3,7 @@
 Each kind can be written again after a crash at any point. One job writes to a table at a time.
 """
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from aulario.operators.dedupe import latest
 from aulario.sources.folders import children, exists, write_counted
 
+log = logging.getLogger(__name__)
+
 # RFC 4180 in UTF-8. Naming the line separator keeps CR and CRLF inside quoted values untouched.
 _CSV = {
     "header": True,
@@ -112,11 +115,18 @@ class Versions:
         return self.upcoming()
 
 
-def publish(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Make the rows the current version at ``path``; returns them as read back, and their number."""
-    version = Versions(Table.like(rows, path)).upcoming()
-    count = version.append(rows)
-    return version.read(), count
+def publish(rows: DataFrame, path: str, **layout) -> DataFrame:
+    """Make the rows the current version at ``path``; returns them as read back."""
+    version = Versions(Table.like(rows, path, **layout)).upcoming()
+    n_rows = version.append(rows)
+    log.info("%d rows written to %s", n_rows, version.path)
+    return version.read()
+
+
+def quarantine(rejects: DataFrame, path: str) -> None:
+    """Add rejected rows to the table at ``path``, unless they are there already."""
+    n_rows = Table.like(rejects, path).append_new(rejects, rejects.columns)
+    log.info("%d rows quarantined in %s", n_rows, path)
 
 
 @dataclass(frozen=True)
@@ -145,7 +155,8 @@ class KeyedTable:
         stored = Versions(self.table).current()
         rows = latest(batch, self.key, self.order)
         if stored.exists():
-            new, old = (F.struct(*(f"{side}.{c}" for c in self.order)) for side in ("new", "stored"))
+            new = F.struct(*(f"new.{name}" for name in self.order))
+            old = F.struct(*(f"stored.{name}" for name in self.order))
             known = stored.read().select(*self.key, *self.order).alias("stored")
             rows = rows.alias("new").join(known, _same(self.key) & (old >= new), "left_anti")
         return stored.append(rows)

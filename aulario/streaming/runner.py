@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aulario.session import overridden
-from aulario.sources.folders import scratch_folder
+from aulario.sources.folders import scratch_folder, write_counted
 from aulario.sources.outputs import KeyedTable, Table
 from aulario.sources.tables import SCHEMAS
 
 COMPACT_EVERY = 50
 BYTES_PER_CORE_AND_BATCH = 512 * 2**20
+MIN_ROWS_PER_STATE_STORE = 5_000
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,7 +44,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:
 def keep_current(
     changes: DataFrame, table: KeyedTable, prepare: Callable[[DataFrame, int], DataFrame]
 ) -> None:
-    """Put each prepared batch into the table. A batch that is run again after a crash is harmless."""
+    """Put each prepared batch into the table. Running a batch again after a crash is harmless."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.put(prepare(batch, batch_id))
@@ -74,9 +75,14 @@ def replay(
     after each delivery and starts again from its saved progress.
     """
     folder = scratch_folder(spark, "replay")
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for delivery in range(deliveries):
+        n_rows = 0
         for table, rows in tables.items():
             due = F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries)) == delivery
-            rows.where(due).write.parquet(f"{folder}/inbox/{table}", mode="append")
-        result = job(spark, f"{folder}/inbox", f"{folder}/output")
+            n_rows += write_counted(rows.where(due), f"{folder}/inbox/{table}")
+        # Stateful streams do not merge small partitions, and each opens a state store of its own.
+        partitions = min(most, 2 + n_rows // MIN_ROWS_PER_STATE_STORE)
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            result = job(spark, f"{folder}/inbox", f"{folder}/output")
     return result

@@ -341,6 +341,18 @@ class Crawl:
             if self.sites[site_id]["layout"] == "plain":
                 yield from ((site_id, seq, *row[1:]) for seq, row in enumerate(group))
 
+    def legacy_sheet_csv(self):
+        for site_id, seq, kind, code, title, url, cells in self.legacy_catalog_sheet():
+            leading = {
+                "year": {"anno_immatricolazione": title},
+                "department": {"dipartimento": title},
+                "course": {"id_corso": code, "titolo_corso": title},
+                "teaching": {"id_insegnamento": code, "titolo_insegnamento": title},
+                "no_data": {"dati_presenti": "False", "motivo": NO_SECTIONS, "url": url},
+            }
+            row = leading[kind] | dict(cells or [])
+            yield from ((site_id, seq, label, value) for label, value in row.items() if value)
+
     def unreadable_teachings(self):
         links = Counter(
             (c.site, c.year_pos, link[2])

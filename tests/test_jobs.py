@@ -8,7 +8,7 @@ import pytest
 
 from aulario import extract_teachings
 from aulario.fields import FIELD_HEADINGS
-from aulario.jobs import backfill, catalog, csv_files, legacy, merge, wide
+from aulario.jobs import backfill, crawl, csv_files, legacy, merge, wide
 from aulario.plans.exports import read_course_lines, read_teaching_lines
 from aulario.sources.outputs import Table
 from aulario.sources.tables import read_captures
@@ -33,7 +33,7 @@ def reports(caplog):
 
 def csv_records(folder):
     records = []
-    for path in folder.rglob("*.csv"):
+    for path in sorted(folder.rglob("*.csv")):
         with path.open(encoding="utf-8", newline="") as file:
             records += csv.DictReader(file)
     return records
@@ -42,7 +42,7 @@ def csv_records(folder):
 def test_course_export_grows_by_year_and_not_by_rerun(
     spark, awkward_dir, tmp_path, model, stored, caplog
 ):
-    export = partial(catalog.catalog_courses_export, spark, awkward_dir, str(tmp_path))
+    export = partial(crawl.catalog_courses_export, spark, awkward_dir, str(tmp_path))
     courses = list(model.catalog_courses_export(1))
     export(1)
     assert_same_rows(export(1), courses)
@@ -65,7 +65,7 @@ def test_course_export_grows_by_year_and_not_by_rerun(
 def test_teaching_export_has_fixed_headings_and_adds_nothing_twice(
     spark, awkward_dir, tmp_path, model, stored
 ):
-    export = partial(catalog.catalog_teachings_export, spark, awkward_dir, str(tmp_path))
+    export = partial(crawl.catalog_teachings_export, spark, awkward_dir, str(tmp_path))
     export()
     assert_same_rows(export(), model.catalog_teachings_export())
     assert list(csv_records(tmp_path / "teachings_csv")[0])[6:-1] == list(FIELD_HEADINGS.values())
@@ -73,7 +73,7 @@ def test_teaching_export_has_fixed_headings_and_adds_nothing_twice(
 
 
 def test_appending_the_same_crawl_again_adds_nothing(spark, sample_dir, tmp_path, caplog):
-    append = partial(catalog.catalog_incremental_append, spark, sample_dir, str(tmp_path))
+    append = partial(crawl.catalog_incremental_append, spark, sample_dir, str(tmp_path))
     assert bag(append()) == bag(append())
     assert caplog.text.count(" 0 new teachings added") == 1
 
@@ -115,6 +115,15 @@ def test_overlaid_sheet_is_replaced(spark, awkward_dir, tmp_path, stored):
     assert bag(run()) == bag(run()) == bag(stored("overlaid_sheet/v2"))
 
 
+def test_spreadsheet_has_rows_in_order_and_columns_as_first_seen(spark, sample_dir, tmp_path):
+    legacy.legacy_sheet_csv(spark, sample_dir, str(tmp_path))
+    lines = csv_records(tmp_path / "sheet_csv")
+    places = [(int(line["site_id"]), int(line["seq"])) for line in lines]
+    assert places == sorted(places)
+    leading = ["anno_immatricolazione", "dipartimento", "id_corso", "titolo_corso"]
+    assert list(lines[0])[2:6] == leading
+
+
 def test_unreadable_legacy_pages_are_quarantined(spark, awkward_dir, tmp_path, model, stored):
     legacy.legacy_teaching_records(spark, awkward_dir, str(tmp_path))
     expected = [(page.id,) for page in model.pages if page.legacy is None]

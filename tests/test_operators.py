@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from aulario.operators import graph
 from aulario.operators.dedupe import earliest, latest
 from aulario.operators.graph import breadth_first, connected_components
 from aulario.operators.joins import narrow_to, salted_join
@@ -92,6 +93,25 @@ def test_breadth_first_finds_shortest_paths_despite_loops(spark):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(("length", "max_shortcuts"), [(300, 10**7), (14, 0)])
+def test_breadth_first_along_paginated_lists(spark, monkeypatch, length, max_shortcuts):
+    """Each page links to the next, the previous and the first; a few skip ahead."""
+    monkeypatch.setattr(graph, "LONG_SEARCH_DEPTH", 3)
+    monkeypatch.setattr(graph, "MAX_SHORTCUTS", max_shortcuts)
+    links = {n: [n + 1, max(n - 1, 0), 0, n + 5 * (n % 37 == 6)] for n in range(length)}
+    edges = spark.createDataFrame([(a, b) for a in links for b in links[a]], ["src", "dst"])
+    found = breadth_first(spark.range(1).toDF("node"), edges)
+    assert_same_rows(found, distances([0], lambda node: links.get(node, [])).items())
+    assert len({file.rpartition("/")[0] for file in found.inputFiles()}) < 15
+
+
+def test_separate_searches_along_one_chain(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LONG_SEARCH_DEPTH", 1)
+    ring = spark.range(40).selectExpr("id AS src", "(id + 1) % 40 AS dst")
+    found = breadth_first(ring.selectExpr("src AS origin", "src AS node"), ring, ["origin"])
+    assert_same_rows(found, [(a, b, (b - a) % 40) for a in range(40) for b in range(40)])
+
+
 def test_connected_components_of_a_long_chain_a_star_and_noise(spark):
     chance = random.Random(2)
     chain = chance.sample(range(200), 200)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from aulario.extract import teaching
 from aulario.extract.facts import captures_with, current_pages
-from aulario.jobs.catalog import TEACHING_TABLE_FACTS
 from aulario.plans import exports, sections, walk
+from aulario.plans.catalog import TEACHING_TABLE_FACTS
 from aulario.queries import QUERIES
 from aulario.session import overridden
 from aulario.sources.folders import stage
