@@ -28,7 +28,16 @@ def _export_course_csv(courses: DataFrame, path: str) -> None:
     New courses can bring new labels, so the files are replaced as a whole: appending under an
     older header would shift values into the wrong columns.
     """
-    rows = courses.withColumn("programma_disponibile", spelled_flag(F.col("programma_disponibile")))
+    rows = courses.select(
+        "id_corso",
+        "titolo_corso",
+        "anno_immatricolazione",
+        "dipartimento",
+        "attrs",
+        spelled_flag(F.col("programma_disponibile")).alias("programma_disponibile"),
+        "corso_descrizione",
+        "site_id",
+    )
     with exact_names(courses.sparkSession):
         for number, labels in enumerate(label_panels(rows, "attrs"), start=1):
             wide = spread(rows, "attrs", labels, labels)

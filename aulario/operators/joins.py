@@ -1,4 +1,4 @@
-"""Joins for keys that may be very popular."""
+"""Joins that stay safe when a key is very popular or a side is larger than it looks."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join with these rows shuffle both of its sides.
+
+    Spark sizes a table by counting each list as one element and each exploded row once, so it can
+    take a table of long lists for small enough to broadcast when it is fifty times that.
+    """
+    return rows.hint("merge")
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -22,8 +31,8 @@ def salted_join(
     salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = many.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     in_use = salted.select(*on, "_salt").distinct()
-    copies = few.join(in_use, list(on), "left" if how == "right" else "inner")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    copies = few.join(never_broadcast(in_use), list(on), "left" if how == "right" else "inner")
+    return salted.join(never_broadcast(copies), [*on, "_salt"], how).drop("_salt")
 
 
 def narrow_to(

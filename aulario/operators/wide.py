@@ -44,9 +44,11 @@ def spread(rows: DataFrame, pairs: str, labels: Sequence[str], names: Sequence[s
         F.map_from_entries(labelled),
         lambda values: F.transform(constant_array(labels), lambda label: values[label]),
     )
-    fixed = [name for name in rows.columns if name != pairs]
+    at = rows.columns.index(pairs)
+    before, after = rows.columns[:at], rows.columns[at + 1 :]
     columns = (f"_cells[{position}]" for position in range(len(labels)))
-    return compute_once(rows, _cells=cells).selectExpr(*fixed, *columns).toDF(*fixed, *names)
+    wide = compute_once(rows, _cells=cells).selectExpr(*before, *columns, *after)
+    return wide.toDF(*before, *names, *after)
 
 
 def filled_cells(wide: DataFrame, labels: Mapping[str, str], key: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from aulario.fields import FIELDS
 from aulario.functions.arrays import constant_array
 from aulario.functions.text import heading_code, strip
 from aulario.operators.dedupe import latest
-from aulario.operators.joins import salted_join
+from aulario.operators.joins import never_broadcast, salted_join
 from aulario.operators.ordered import running_sum, scan_in_order, seen_before
 from aulario.plans.exports import (
     COURSE,
@@ -47,7 +47,7 @@ def teaching_history(spark: SparkSession, data_dir: str) -> DataFrame:
     differing = F.filter(
         constant_array(_TRACKED), lambda _, i: ~F.get("old", i).eqNullSafe(F.get("new", i))
     )
-    contents = lines.select("row_id", "vals")
+    contents = never_broadcast(lines.select("row_id", "vals"))
     changes = (
         successors.join(contents.toDF("replaces", "old"), "replaces")
         .join(contents.toDF("row_id", "new"), "row_id")

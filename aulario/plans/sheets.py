@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aulario.fields import FIELDS, UNKNOWN_ERROR
 from aulario.functions.arrays import last_val, last_wins
 from aulario.functions.sections import field_columns, field_values
+from aulario.operators.joins import never_broadcast
 from aulario.operators.ordered import last_seen, running_sum, scan_in_order
 from aulario.operators.project import compute_once
 from aulario.sources.tables import read_table
@@ -63,7 +64,7 @@ def teachings_union(spark: SparkSession, data_dir: str) -> DataFrame:
     row, is_record = ["log_id", "seq"], F.col("kind").isin("teaching", "no_data")
     # The cells stay out of the ordered scan, and so are shuffled only once.
     courses = fill_down(log.drop("cells"), {"id_corso": "course"}).select(*row, "id_corso")
-    rows = log.where(is_record).dropDuplicates(row).join(courses, row)
+    rows = never_broadcast(log.where(is_record).dropDuplicates(row)).join(courses, row)
     failed, cells = F.col("kind") == "no_data", F.col("cells")
     legacy = compute_once(rows, fields=F.when(~failed, field_values(last_wins(cells)))).select(
         F.lit("legacy").alias("origin"),

@@ -5,7 +5,7 @@ come from short lists, so that ties, repeats, nulls and dead links are the rule.
 """
 
 import random
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 from aulario.fields import FIELDS
 
@@ -25,7 +25,13 @@ VALUES = [
     *("abc", "xyz", " abc ", "ab📚", "", " \n", "a\r\n\r\n\r\nb", "a \x85 b\N{EM SPACE}c\t d"),
     *('say "hi", \\ there', "NULL", "lone\rreturn", "\N{ZERO WIDTH SPACE}", "#x", '"', "end\\"),
 ]
-WORDS = ["6 CFU", "3 CFU", "9 cfu", "abc", " xyz\n", "", " ", "a&nbsp; b", "&lt;p&gt;", "1 < 2", "&#224;"]
+WORDS = [
+    *("6 CFU", "3 CFU", "9 cfu", "abc", " xyz\n", "", " "),
+    *("a&nbsp; b", "&lt;p&gt;", "1 < 2", "&#224;"),
+]
+CARD_CREDITS = ["9 CFU", "12\n cfu", "19 CFU", "9CFU", "12<br>CFU", "9&nbsp;CFU", "6"]
+NOTICES = ["DIVISO in <b>moduli</b>", "diviso\n in moduli", "diviso<br>in moduli", ""]
+ODD_URLS = [None, "", "no-scheme/x", "https://w.example", "https://w.example/a/b?q#f", "file:///x"]
 HEADINGS = ["[A1] Uno", " [[A1 ] Uno - Due - Tre", "[B-2] - Due] x", "senza codice", "[C3]", ""]
 
 
@@ -40,7 +46,7 @@ class Maker(random.Random):
         return usual if self.random() < 0.85 else self.choice(rare)
 
     def instant(self):
-        return datetime(2024, 2, 28, 23, tzinfo=timezone.utc) + timedelta(minutes=20 * self.randrange(9))
+        return datetime(2024, 2, 28, 23, tzinfo=UTC) + timedelta(minutes=20 * self.randrange(9))
 
     def pairs(self):
         def pair():
@@ -64,7 +70,8 @@ class Maker(random.Random):
     def anchor(self, kind, count):
         page = f"{kind}{self.randrange(count + 1)}"
         good = f"/{page}", page, f"./x/../{page}#top", f" {page} ", f"//s0.example/{page}"
-        href = self.mostly(f'href="{self.choice(good)}"', 'href=" "', "", "href=mailto:x", "href=?a")
+        odd = 'href=" "', "", "href=mailto:x", "href=?a"
+        href = self.mostly(f'href="{self.choice(good)}"', *odd)
         return self.tag("a", self.choice(WORDS), href)
 
     def content(self, depth=2):
@@ -83,7 +90,8 @@ class Maker(random.Random):
     def terms(self, labels, depth):
         def item():
             label = self.choice(labels)
-            shown = self.choice([label, self.classed("div", "flex-container", self.mostly(label, ""))])
+            caption = self.classed("div", "flex-container", self.mostly(label, ""))
+            shown = self.choice([label, caption])
             title = self.mostly("", f'title="{self.choice(["", " ", "Sede", "Cred&#105;ti"])}"')
             value = self.mostly(self.tag("dd", self.content(depth)), "", "<dd>1</dd><dd>2</dd>")
             return self.tag("dt", shown + self.mostly("", "<br>bis"), title) + value
@@ -121,23 +129,30 @@ class Maker(random.Random):
         count = self.mostly(2, 1, 3)
         tabs = self.several(lambda: self.tag("li", self.anchor("l", 5)), count, count)
         heading = self.classed("h1", "u-filetto", self.choice(HEADINGS))
-        return heading + self.tag("ul", self.classed("li", "active", "Info") + tabs) + self.accordions()
+        menu = self.tag("ul", self.classed("li", "active", "Info") + tabs)
+        return heading + menu + self.accordions()
 
     def listing(self):
         def card():
-            shown = self.choice(["9 CFU", "12\n cfu", "19 CFU", "9CFU", "12<br>CFU", "9&nbsp;CFU", "6"])
+            shown = self.choice(CARD_CREDITS)
             boxes = self.several(lambda: self.classed("div", "card-insegnamento-cfu", shown), 0, 2)
             inner = self.anchor("t", 10) + self.classed("div", "card-insegnamento-footer", boxes)
             return self.classed("div", "card-insegnamento-right", inner + self.anchor("t", 10))
 
-        plain = self.several(lambda: self.classed("div", "flex-container", self.anchor("t", 10)), 0, 4)
+        def entry():
+            return self.classed("div", "flex-container", self.anchor("t", 10))
+
+        plain = self.several(entry, 0, 4)
         return self.several(card, 0, 5) + self.classed("div", "flex-container", plain)
 
     def teaching(self):
-        titles = self.several(lambda: self.classed("h1", "corso-title", self.choice(HEADINGS)), 1, 2)
+        def title():
+            return self.classed("h1", "corso-title", self.choice(HEADINGS))
+
+        titles = self.several(title, 1, 2)
         banner = self.classed("div", "pageTitle", self.tag("h1", self.choice(WORDS)) + titles)
         older = self.several(lambda: self.classed("h2", "u-filetto", self.choice(HEADINGS)), 0, 2)
-        notice = self.choice(["DIVISO in <b>moduli</b>", "diviso\n in moduli", "diviso<br>in moduli", ""])
+        notice = self.choice(NOTICES)
         modules = self.tag("ul", self.several(lambda: self.tag("li", self.anchor("t", 10)), 0, 3))
         links = self.classed("div", "insegnamento-links", self.tag("p", notice) + modules)
         sections = self.classed("div", "insegnamento-accordion", self.accordions())
@@ -152,7 +167,7 @@ class Maker(random.Random):
     def catalog_pages(self):
         kinds = {"d": (self.department, 3), "c": (self.course, 6), "l": (self.listing, 5)}
         kinds |= {"t": (self.teaching, 10), "?anno=": (self.home, 4)}
-        paths = [(f"{kind}{n}", make) for kind, (make, count) in kinds.items() for n in range(count)]
+        paths = [(f"{k}{n}", make) for k, (make, count) in kinds.items() for n in range(count)]
         rows = []
         for host in (f"s{n}.example" for n in range(25)):
             for path, make in [("", self.home), *paths]:
@@ -164,8 +179,7 @@ class Maker(random.Random):
         return rows + self.sample(rows, 30)
 
     def pages(self):
-        urls = [None, "", "no-scheme/x", "https://w.example", "https://w.example/a/b?q#f", "file:///x"]
-        return [(n, self.choice(urls), row[-1]) for n, row in enumerate(self.catalog_pages()[:80])]
+        return [(row[0], self.choice(ODD_URLS), row[-1]) for row in self.catalog_pages()[:80]]
 
     def url(self):
         url = f"https://s{self.randrange(2)}.example/t{self.randrange(11)}"
@@ -173,14 +187,24 @@ class Maker(random.Random):
 
     def teaching_requests(self):
         courses = ["C-1", "C-2", "", None]
-        return [(n, self.choice(courses), self.mostly(self.url(), None), self.instant()) for n in range(90)]
+        return [
+            (n, self.choice(courses), self.mostly(self.url(), None), self.instant())
+            for n in range(90)
+        ]
 
     def fetch_log(self):
         rows = [
             (
-                *(n, self.randrange(100), self.url(), self.choice(["a", "A", ""]), self.randrange(3)),
-                *(self.instant(), self.choice([None, 0, 5, 900, 20_000, 20_001]), self.random() < 0.4),
-                *(self.mostly(self.randrange(350), None), self.choice([None, "", "timeout\nagain"])),
+                n,
+                self.randrange(100),
+                self.url(),
+                self.choice(["a", "A", ""]),
+                self.randrange(3),
+                self.instant(),
+                self.choice([None, 0, 5, 900, 20_000, 20_001]),
+                self.random() < 0.4,
+                self.mostly(self.randrange(350), None),
+                self.choice([None, "", "timeout\nagain"]),
             )
             for n in range(240)
         ]
@@ -199,9 +223,14 @@ class Maker(random.Random):
     def course_exports(self):
         return [
             (
-                *(*self.line(n), f"C-{self.randrange(8)}", self.choice([*HEADINGS, None])),
-                *(self.choice(["2021", "2022", "2024", "", None]), self.choice(["D", "d", "", None])),
-                *(self.pairs(), self.random() < 0.5, self.choice(VALUES)),
+                *self.line(n),
+                f"C-{self.randrange(8)}",
+                self.choice([*HEADINGS, None]),
+                self.choice(["2021", "2022", "2024", "", None]),
+                self.choice(["D", "d", "", None]),
+                self.pairs(),
+                self.random() < 0.5,
+                self.choice(VALUES),
             )
             for n in self.sample(range(1000), 120)
         ]
@@ -226,7 +255,7 @@ class Maker(random.Random):
             "\n\nid_corso,titolo_corso\n",
             "",
         ]
-        pieces = ["C-1,,True\n", 'C-2,"a,\r\n""b""",False\r\n', ',x"y,True,z\n', ",", '"', "\n", "\r", "q"]
+        pieces = ["C-1,,True\n", 'C-2,"a,\r\n""b""",False\r\n', ',x"y,True,z\n', *',"\n\rq']
 
         def text():
             return self.choice(headers) + self.several(lambda: self.choice(pieces), 0, 9)
@@ -236,8 +265,8 @@ class Maker(random.Random):
     def marker_log(self):
         kinds = ["year", "department", "course", "teaching", "teaching", "no_data", "Course", None]
         rows = [
-            (self.mostly(0, 1, 2), seq, self.choice(kinds), self.mostly(f"v{seq}", None), self.pairs())
-            for seq in self.sample(range(-(10**12), 10**12), 300)
+            (self.mostly(0, 1, 2), n, self.choice(kinds), self.mostly(f"v{n}", None), self.pairs())
+            for n in self.sample(range(-(10**12), 10**12), 300)
         ]
         return rows + self.choices(rows, k=40)
 

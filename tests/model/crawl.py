@@ -128,7 +128,8 @@ class Crawl:
             for old, new in zip(pages, pages[1:]):
                 for field, a, b in zip(("title", "cfu", *FIELDS), old.record[1:], new.record[1:]):
                     if a != b:
-                        yield new.id, field, url, old.id, *(v if v is None else str(v) for v in (a, b))
+                        shown = (None if value is None else str(value) for value in (a, b))
+                        yield new.id, field, url, old.id, *shown
 
     # The walk
 
@@ -171,16 +172,16 @@ class Crawl:
 
     def _courses(self, layout, year_pos=None):
         good = (c for c in self.course_links() if c.status == "ok")
-        return [
-            c for c in good if self.sites[c.site]["layout"] == layout and year_pos in (None, c.year_pos)
-        ]
+        of_year = (c for c in good if year_pos in (None, c.year_pos))
+        return [c for c in of_year if self.sites[c.site]["layout"] == layout]
 
     def teaching_cards(self):
         for url, page in self.current.items():
             yield from ((url, pos, *card) for pos, card in enumerate(page.cards))
 
     def module_links(self):
-        return [(url, p.id, p.modules()) for url, p in self.current.items() if p.modules() is not None]
+        rows = [(url, page.id, page.modules()) for url, page in self.current.items()]
+        return [row for row in rows if row[2] is not None]
 
     @staticmethod
     def _expand(pos, url, modules):
@@ -305,8 +306,9 @@ class Crawl:
         lines = self.rows_of("teaching_exports")
         for line in sorted(lines, key=lambda line: (line["written_at"], line["row_id"])):
             digits = (line["cfu"] or "").removesuffix(".0")
-            cfu = int(digits) if digits.isascii() and digits.isdigit() and len(digits) < 10 else None
-            stored = "stored", line["id_insegnamento"], line["title"], cfu, line["error"] is not None
+            cfu = int(digits) if digits.encode().isdigit() and len(digits) < 10 else None
+            failed = line["error"] is not None
+            stored = "stored", line["id_insegnamento"], line["title"], cfu, failed
             table[line["site_id"], line["id_corso"], line["source_url"]] = stored
         return [(*key, *row) for key, row in table.items()]
 
@@ -378,7 +380,7 @@ class Crawl:
         tries = grouped((log[turn] for turn in sorted(log)), lambda a: a["request_id"])
         for r in (r for r in self._requests() if r["request_id"] in tries):
             attempts = tries[r["request_id"]]
-            loaded = [self.by_id.get(a["page_id"], MISSING) if a["ok"] else MISSING for a in attempts]
+            loaded = [self.by_id.get(a["page_id"] if a["ok"] else None, MISSING) for a in attempts]
             wins = ((n, page) for n, page in enumerate(loaded, start=1) if page.record)
             n, page = next(wins, (len(attempts), MISSING))
             error = "Unknown error" if attempts[-1]["error"] is None else attempts[-1]["error"]

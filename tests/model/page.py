@@ -33,7 +33,7 @@ class Page:
     def sections(self):
         def entries(content):
             terms = [t for t in content.all("dt") if t.parent.tag == "dl" or "title" in t.attrs]
-            labels = [text.tidy(t.attrs["title"]) if t.attrs.get("title") else t.text for t in terms]
+            labels = [text.tidy(t.attrs.get("title") or t.text) for t in terms]
             values = [t.next_dd().text if t.next_dd() else "" for t in terms]
             return {label: value for label, value in zip(labels, values) if label}
 
@@ -42,7 +42,10 @@ class Page:
 
         terms = self.dom.all(".insegnamento-accordion dl.accordion > dt")
         contents = {header(t): t.next_dd() for t in terms if header(t) and t.next_dd()}
-        return {h: (None, entries(c)) if entries(c) else (c.text, None) for h, c in contents.items()}
+        return {
+            name: (None, entries(content)) if entries(content) else (content.text, None)
+            for name, content in contents.items()
+        }
 
     @cached_property
     def record(self):
@@ -85,7 +88,8 @@ class Page:
     @cached_property
     def general(self):
         """Label -> (value, link)."""
-        named = [t for t in self._terms() for d in t.all("div") if "Informazioni generali" in d.text]
+        captions = [(term, div.text) for term in self._terms() for div in term.all("div")]
+        named = [term for term, caption in captions if "Informazioni generali" in caption]
         content = named and named[0].next_dd()
         blocks = [block for block in content.all("dl") if block.one("dt")] if content else []
         found = {}

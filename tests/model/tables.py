@@ -8,7 +8,8 @@ from tests.model import text
 from tests.model.crawl import distances, grouped
 
 COURSE_COLUMNS = (
-    "id_corso titolo_corso anno_immatricolazione dipartimento programma_disponibile corso_descrizione"
+    "id_corso titolo_corso anno_immatricolazione dipartimento "
+    "programma_disponibile corso_descrizione"
 ).split()
 
 
@@ -85,8 +86,10 @@ class Tables:
     def label_canonical(self):
         uses = Counter()
         for section in (s for sections in self.raw.values() for s in sections or [] if s):
-            entries = section["entries"]
-            uses.update([section["header"]] if entries is None else (e and e["label"] for e in entries))
+            if section["entries"] is None:
+                uses[section["header"]] += 1
+            else:
+                uses.update(entry["label"] for entry in section["entries"] if entry)
         return [(label, text.canonical(label), n) for label, n in uses.items() if label is not None]
 
     def synonym_lookup(self):

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -18,7 +18,7 @@ from tests.support import read_rows, write_tables
 @pytest.fixture(scope="module")
 def busy_dir(spark, tmp_path_factory):
     """A log that is large enough for the sketches to be approximate, plus the awkward rows."""
-    chance, start = random.Random(0), datetime(2024, 1, 1, tzinfo=timezone.utc)
+    chance, start = random.Random(0), datetime(2024, 1, 1, tzinfo=UTC)
     log, requests = awkward_rows("fetch_log"), awkward_rows("teaching_requests")
     for n in range(1000, 91_000):
         url = f"u{int(chance.paretovariate(0.08))}" + chance.choice(["", "", "#x"])
@@ -34,7 +34,8 @@ def test_site_coverage_is_within_five_percent(spark, busy_dir):
     for row in read_rows(busy_dir, "fetch_log"):
         for period in ("all", row["started_at"].date().isoformat()):
             groups[row["host"], period].append(row)
-    estimates = {row[:2]: row[2:] for row in fetches.approx_site_coverage(spark, busy_dir).collect()}
+    results = fetches.approx_site_coverage(spark, busy_dir).collect()
+    estimates = {row[:2]: row[2:] for row in results}
     assert estimates.keys() == groups.keys()
     for key, rows in groups.items():
         exact = len({row["url"] for row in rows}), len({row["url"] for row in rows if row["ok"]})
@@ -126,7 +127,7 @@ def test_a_redesign_gets_a_cluster_of_its_own(spark, tmp_path):
         return "".join(f'<div class="{prefix}{n}"><p>x</p></div>' for n in range(5)) + extra
 
     designs = [[page("old")] * 5 + [page("old", '<b class="x">')], [page("new")] * 2, [None, ""]]
-    htmls = [(design, html) for design, group in enumerate(designs) for html in group]
-    rows = [{"page_id": n, "url": str(design), "html": html} for n, (design, html) in enumerate(htmls)]
+    htmls = [(str(design), html) for design, group in enumerate(designs) for html in group]
+    rows = [{"page_id": n, "url": url, "html": html} for n, (url, html) in enumerate(htmls)]
     found = templates.page_template_clusters(spark, write_tables(tmp_path, catalog_pages=rows * 2))
     assert {(row.url, row.cluster_id) for row in found.collect()} == {("0", 0), ("1", 6), ("2", 8)}

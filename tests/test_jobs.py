@@ -49,7 +49,7 @@ def test_course_export_grows_by_year_and_not_by_rerun(
     assert f" {len(courses)} courses written" in caplog.text and " 0 courses written" in caplog.text
 
     lines = csv_records(tmp_path / "courses_csv")
-    by_key = {(int(line["site_id"]), line["id_corso"], line["dipartimento"]): line for line in lines}
+    by_key = {(int(row["site_id"]), row["id_corso"], row["dipartimento"]): row for row in lines}
     assert len(lines) == len(courses) > 0
     for course in courses:
         assert by_key[course[:3]].items() >= {*course[5], ("programma_disponibile", str(course[6]))}
@@ -138,7 +138,8 @@ def test_merges_do_not_depend_on_batches(spark, awkward_dir, tmp_path, stored, c
         teaching_table = merge.merge_teachings(teachings[batch], str(tmp_path))
         course_table = merge.merge_courses(courses[batch], str(tmp_path))
     assert [record.args for record in caplog.records] == [(0, 0), (0,)]
-    assert_same_rows(teaching_table.read().drop("row_id"), merge.teaching_upsert(spark, awkward_dir))
+    merged = teaching_table.read().drop("row_id")
+    assert_same_rows(merged, merge.teaching_upsert(spark, awkward_dir))
     assembled = merge.assemble_courses(course_table.read())
     assert_same_rows(assembled, merge.course_upsert(spark, awkward_dir))
     failed = read_teaching_lines(spark, awkward_dir).where("error IS NOT NULL")

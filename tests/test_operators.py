@@ -43,7 +43,7 @@ def test_latest_and_earliest_keep_whole_rows(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "right"])
 def test_salted_join_equals_the_plain_join(spark, unmerged, how):
     many = spark.range(300).selectExpr("id", "IF(id < 200, 0, nullif(id % 7, 3)) AS key")
-    few = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (99, "d"), (None, "e")], ["key", "v"])
+    few = spark.createDataFrame(zip([0, 0, 1, 99, None], "abcde"), ["key", "v"])
     expected = many.join(few, "key", how)
     assert_same_rows(salted_join(many, few, ["key"], ["id"], how), expected)
 

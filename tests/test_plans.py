@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from aulario.extract import teaching
 from aulario.extract.facts import captures_with, current_pages
-from aulario.plans import exports, sections, walk
+from aulario.operators.joins import salted_join
+from aulario.plans import exports, history, sections, walk
 from aulario.plans.catalog import TEACHING_TABLE_FACTS
 from aulario.queries import QUERIES
 from aulario.session import overridden
@@ -49,6 +50,13 @@ def test_reports_do_not_read_the_long_texts(spark, awkward_dir, query):
     assert "contenuti" not in plan_of(query(spark, awkward_dir))
 
 
+def test_long_texts_are_not_broadcast_on_a_size_estimate(spark, awkward_dir):
+    plan = plan_of(history.teaching_history(spark, awkward_dir))
+    assert "SortMergeJoin [replaces" in plan and "BroadcastHashJoin [replaces" not in plan
+    small = spark.range(10).withColumn("key", F.col("id") % 2)
+    assert "Broadcast" not in plan_of(salted_join(small, small.select("key"), ["key"], ["id"]))
+
+
 def test_adaptive_execution_splits_a_page_that_most_links_lead_to(spark):
     url = F.when(F.col("id") % 2 == 0, "7").otherwise(F.col("id").cast("string"))
     links = spark.range(200_000, numPartitions=8).withColumn("link", url)
