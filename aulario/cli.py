@@ -26,6 +26,7 @@ _OPTIONS = {
     "year_position": ("--year-position", {"type": int, "help": "place in the year list, from 0"}),
     "year_positions": ("--year-positions", {"type": int, "nargs": "+", "help": "default: all"}),
     "stop_after": ("--stop-after", {"type": int, "help": "years to load before stopping"}),
+    "years_per_step": ("--years-per-step", {"type": int, "help": "years between saves"}),
     "batches": ("--batches", {"type": int, "help": "number of batches to write in"}),
     "width": ("--width", {"type": int, "help": "attribute columns per table"}),
     "max_distance": ("--max-distance", {"type": int, "help": "edits that a suggestion may need"}),

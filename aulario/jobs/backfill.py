@@ -25,39 +25,48 @@ def _saved_pages(captures: DataFrame, path: str) -> DataFrame:
     return index.read()
 
 
+def _store_years(sites: DataFrame, pages: DataFrame, years: list[int], output_dir: str) -> None:
+    departments = catalog.departments_of(sites, pages, years)
+    links = stage(walk.walk_courses(departments, pages, *catalog.COURSE_DETAILS), "courses")
+    courses = catalog.course_table(links)
+    teachings = catalog.teaching_table(catalog.teaching_links(links, pages), pages)
+    n_courses = Table.like(courses, f"{output_dir}/courses").append_new(courses, COURSE_KEY)
+    n_rows = Table.like(teachings, f"{output_dir}/teachings").append_new(teachings, TEACHING_KEY)
+    log.info("years %s: %d courses and %d teachings added", years, n_courses, n_rows)
+
+
 def load_years(
     spark: SparkSession,
     data_dir: str,
     output_dir: str,
     year_positions: Sequence[int] | None = None,
     stop_after: int | None = None,
+    years_per_step: int = 5,
 ) -> list[int]:
     """Load the year positions (default: all) that are not finished yet; returns those it loaded.
 
-    Writes ``courses`` and ``teachings``, from the captures as they were at the first start. A year
-    is noted in ``backfill/finished`` after its rows are stored, and rows are stored by key, so the
-    job may be killed anywhere. ``stop_after`` ends it in good order after that many years.
+    Writes ``courses`` and ``teachings``, from the captures as they were at the first start. The
+    years of a step are noted in ``backfill/finished`` after their rows are stored, and rows are
+    stored by key, so the job may be killed anywhere and repeats one step at most. ``stop_after``
+    ends it in good order after that many years.
     """
     sites, captures = read_crawl(spark, data_dir)
     pages = _saved_pages(captures, f"{output_dir}/backfill/pages")
-    years = walk.walk_years(sites.where("layout = 'cards'"), pages).select("year_pos").distinct()
+    years = walk.walk_years(sites.where("layout = 'cards'"), pages).select("year_pos")
     if year_positions is not None:
         years = years.where(F.col("year_pos").isin(*year_positions))
     finished = Table.like(years, f"{output_dir}/backfill/finished")
+    if finished.exists():
+        years = years.join(finished.read(), "year_pos", "left_anti")
     # Positions in a drop-down list: as many as the longest home page has options.
-    pending = sorted(row.year_pos for row in years.subtract(finished.read()).collect())[:stop_after]
-    if not pending and finished.exists():
-        return []
+    pending = sorted(row.year_pos for row in years.distinct().collect())[:stop_after]
+    if not pending and not finished.exists():
+        _store_years(sites, pages, [], output_dir)  # readers expect tables, if only empty ones
 
-    departments = catalog.departments_of(sites, pages, pending)
-    links = stage(walk.walk_courses(departments, pages, *catalog.COURSE_DETAILS), "courses")
-    courses = catalog.course_table(links)
-    teachings = catalog.teaching_table(catalog.teaching_links(links, pages), pages)
-    n_courses = Table.like(courses, f"{output_dir}/courses").append_new(courses, COURSE_KEY)
-    n_rows = Table.like(teachings, f"{output_dir}/teachings").append_new(teachings, TEACHING_KEY)
-    loaded = F.explode(F.lit(pending).cast("array<int>")).alias("year_pos")
-    finished.append(spark.range(1, numPartitions=1).select(loaded))
-    log.info("years %s finished: %d courses, %d teachings added", pending, n_courses, n_rows)
+    for start in range(0, len(pending), years_per_step):
+        step = pending[start : start + years_per_step]
+        _store_years(sites, pages, step, output_dir)
+        finished.append(spark.sql("SELECT explode(:step) AS year_pos", {"step": F.lit(step)}))
     return pending
 
 

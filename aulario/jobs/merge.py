@@ -67,7 +67,7 @@ def teaching_upsert(
     output_dir = output_dir or scratch_folder(spark, "teachings")
     for batch in run_batches(read_teaching_lines(spark, data_dir), batches):
         table = merge_teachings(batch, output_dir)
-    return table.read().drop("row_id")
+    return table.compact().drop("row_id")
 
 
 def merge_courses(lines: DataFrame, output_dir: str) -> KeyedTable:
@@ -104,4 +104,4 @@ def course_upsert(
     output_dir = output_dir or scratch_folder(spark, "courses")
     for batch in run_batches(read_course_lines(spark, data_dir), batches):
         table = merge_courses(batch, output_dir)
-    return assemble_courses(table.read())
+    return assemble_courses(table.compact())

@@ -161,6 +161,6 @@ class KeyedTable:
             rows = rows.alias("new").join(known, _same(self.key) & (old >= new), "left_anti")
         return stored.append(rows)
 
-    def compact(self) -> int:
-        """Rewrite the table with its current rows only; returns their number."""
-        return Versions(self.table).upcoming().append(self.read())
+    def compact(self) -> DataFrame:
+        """Rewrite the table with its current rows only; returns them as read back."""
+        return publish(self.read(), self.table.path)

@@ -1,20 +1,23 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
+from aulario.queries import QUERIES
 from aulario.session import build_session
 from aulario.sources.tables import SCHEMAS
 from tests.awkward import awkward_rows
 from tests.model.crawl import Crawl
-from tests.support import read_rows, write_tables
+from tests.support import plan_of, read_rows, write_tables
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="awkward,sf0.01",
-        help="table sets to check results on: folders of TEST_DATA_DIR, or awkward[:seed]",
+        default="empty,awkward,sf0.01",
+        help="table sets to check results on: empty, awkward[:seed] or folders of TEST_DATA_DIR",
     )
 
 
@@ -29,6 +32,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The tests run many short plans, which the optimising compiler would never pay back.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.sql.shuffle.partitions": "8",
         # Results must not depend on the session's time zone, not even on a half-hour one.
         "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -58,6 +63,8 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def data_dir(request, spark, tmp_path_factory):
     name, _, seed = request.param.partition(":")
+    if name == "empty":
+        return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
     if name == "awkward":
         return _write_awkward(tmp_path_factory, int(seed or 0))
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -66,3 +73,23 @@ def data_dir(request, spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def crawl(data_dir):
     return Crawl(partial(read_rows, data_dir))
+
+
+@pytest.fixture(scope="session")
+def results(request, spark, data_dir):
+    """The selected queries, run side by side: on small tables each mostly waits for planning."""
+
+    def run(name):
+        result = QUERIES[name](spark.newSession(), data_dir)
+        return SimpleNamespace(plan=plan_of(result), table=result.toArrow())
+
+    cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    names = dict.fromkeys(case["query_name"] for case in cases if "query_name" in case)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture
+def result(results, query_name):
+    """The ``plan`` and the Arrow ``table`` of one query."""
+    return results[query_name].result()

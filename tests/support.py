@@ -29,6 +29,10 @@ def read_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _comparable(value):
     if isinstance(value, dict):
         value = list(value.values())
@@ -40,9 +44,11 @@ def _comparable(value):
 
 
 def bag(rows):
-    """The rows of a DataFrame or of any iterable, without their order."""
+    """The rows of a DataFrame, an Arrow table or any iterable, without their order."""
     if hasattr(rows, "toArrow"):
-        rows = rows.toArrow().to_pylist()
+        rows = rows.toArrow()
+    if isinstance(rows, pa.Table):
+        rows = rows.to_pylist()
     return Counter(map(_comparable, rows))
 
 

@@ -10,12 +10,11 @@ from tests.model.tables import Tables
 from tests.support import assert_same_rows, read_rows
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(Crawl, name)])
-def test_query_over_captures(spark, data_dir, crawl, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), getattr(crawl, name)())
+@pytest.mark.parametrize("query_name", [name for name in QUERIES if hasattr(Crawl, name)])
+def test_query_over_captures(result, crawl, query_name):
+    assert_same_rows(result.table, getattr(crawl, query_name)())
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(Tables, name)])
-def test_query_over_tables(spark, data_dir, name):
-    expected = getattr(Tables(partial(read_rows, data_dir)), name)()
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+@pytest.mark.parametrize("query_name", [name for name in QUERIES if hasattr(Tables, name)])
+def test_query_over_tables(result, data_dir, query_name):
+    assert_same_rows(result.table, getattr(Tables(partial(read_rows, data_dir)), query_name)())

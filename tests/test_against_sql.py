@@ -7,13 +7,14 @@ from aulario.queries import QUERIES, equivalent_sql
 from aulario.sources.tables import SCHEMAS
 from tests.support import assert_same_rows
 
+STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := equivalent_sql(query))}
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if equivalent_sql(query)])
-def test_query_matches_its_sql(spark, data_dir, name):
+
+@pytest.mark.parametrize("query_name", STATEMENTS)
+def test_query_matches_its_sql(result, data_dir, query_name):
     database = duckdb.connect()
     for table in SCHEMAS:
         database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-    expected = database.sql(equivalent_sql(QUERIES[name]))
-    actual = QUERIES[name](spark, data_dir)
-    assert actual.columns == list(expected.columns)
-    assert_same_rows(actual, expected.fetchall())
+    expected = database.sql(STATEMENTS[query_name])
+    assert result.table.column_names == list(expected.columns)
+    assert_same_rows(result.table, expected.fetchall())

@@ -93,7 +93,7 @@ def test_backfill_survives_being_killed(
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "append", dying)
         load()
-    assert 1 not in load()
+    assert 1 not in load(years_per_step=3)
     assert load() == []
     assert_same_rows(stored("teachings"), model.catalog_teachings_export(None))
     assert_same_rows(backfill.stored_totals(spark, str(tmp_path)), model.catalog_backfill_resume())

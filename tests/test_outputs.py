@@ -60,7 +60,7 @@ def test_keyed_table_keeps_the_newest_row_through_compaction(spark, tmp_path):
     table = KeyedTable(stored, ["key"], ["at"])
     assert table.upsert(batch(("a", 2, "x"), ("a", 1, "old"), (None, 1, "y"))) == 2
     assert table.upsert(batch(("a", 2, "x"), ("a", 0, "late"), (None, 3, None))) == 1
-    assert table.compact() == Versions(stored).current().read().count() == 2
+    assert table.compact().count() == Versions(stored).current().read().count() == 2
     table.put(batch(("a", 1, "late"), ("b", 1, "z")))
     assert_same_rows(table.read(), [("a", 2, "x"), (None, 3, None), ("b", 1, "z")])
 

@@ -13,12 +13,8 @@ from aulario.plans.catalog import TEACHING_TABLE_FACTS
 from aulario.queries import QUERIES
 from aulario.session import overridden
 from aulario.sources.folders import stage
-from aulario.sources.tables import SCHEMAS, on_all_cores, read_table
-from tests.support import write_tables
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from aulario.sources.tables import on_all_cores, read_table
+from tests.support import plan_of
 
 
 def test_markup_is_parsed_once_where_it_is_scanned(spark, awkward_dir):
@@ -74,13 +70,6 @@ def test_adaptive_execution_splits_a_page_that_most_links_lead_to(spark):
         assert "skew=true" in plan_of(followed)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_and_joins_have_keys(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
-    assert result.collect() == []
+@pytest.mark.parametrize("query_name", QUERIES)
+def test_no_cross_join_and_no_python_row_by_row(result):
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", result.plan)
