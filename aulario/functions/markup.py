@@ -225,11 +225,11 @@ def _read_page(html: str, tags: _Tags) -> _Outline:
 
 
 def read_pages(htmls: pa.Array) -> pa.Array:
-    """Read one Arrow batch of pages; null stays null."""
-    tags = _Tags()
+    """Read one Arrow batch of pages, each distinct one once; null stays null."""
+    tags, copies = _Tags(), htmls.dictionary_encode()
     texts, numbers, text_ends, element_ends = [], [np.empty(0, np.int32)], [0], [0]
-    for html in htmls:
-        page = _read_page(str(html.as_buffer() or b"", "utf-8", "replace"), tags)
+    for html in copies.dictionary:
+        page = _read_page(str(html.as_buffer(), "utf-8", "replace"), tags)
         texts += page.texts
         numbers.append(np.fromiter(chain.from_iterable(page.elements), np.int32))
         text_ends.append(len(texts))
@@ -242,7 +242,7 @@ def read_pages(htmls: pa.Array) -> pa.Array:
         pa.ListArray.from_arrays(text_ends, pa.array(texts, pa.string())),
         pa.ListArray.from_arrays(element_ends, elements),
     ]
-    return pa.StructArray.from_arrays(lists, ["texts", "elements"], mask=htmls.is_null())
+    return pa.StructArray.from_arrays(lists, ["texts", "elements"]).take(copies.indices)
 
 
 def parse_html(html: Column) -> Column:

@@ -30,6 +30,8 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Versions rely on the marker file, which some clusters switch off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _same(key: Sequence[str]) -> Column:
@@ -76,7 +78,7 @@ class Table:
         if rows.columns != names:
             rows = rows.to(self.schema.toNullable())
         rows = rows.withColumnsRenamed(dict(self.headings))
-        return write_counted(rows, self.path, self.file_format, **self._options)
+        return write_counted(rows, self.path, self.file_format, **self._options, **_MARK_SUCCESS)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add those rows, one per key, whose key is not stored yet. Null is a key value."""

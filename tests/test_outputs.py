@@ -48,7 +48,8 @@ def test_readers_never_see_an_unfinished_version(spark, tmp_path):
     publish(spark.range(2), str(tmp_path))
     (tmp_path / "v2" / "_SUCCESS").unlink()
     assert versions.current().read().count() == 1
-    publish(spark.range(3), str(tmp_path))
+    with overridden(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        publish(spark.range(3), str(tmp_path))
     assert versions.current().read().count() == 3
 
 
