@@ -83,20 +83,22 @@ def sections() -> Column:
 
         return dom.find_all(starts_section, accordion)
 
-    def read(term: Column) -> Column:
+    def headed(term: Column) -> Column:
         caption = dom.text(dom.find(match(cls="flex-container"), term))
         header = let(caption, lambda text: F.when(text != "", text).otherwise(dom.text(term)))
-        content = dom.next_dd(term)
+        return F.struct(header.alias("header"), dom.next_dd(term).alias("content"))
 
+    def read(winner: Column) -> Column:
         def table_or_text(entries: Column) -> Column:
             is_table = F.size(entries) > 0
-            return section(header, F.when(~is_table, dom.text(content)), F.when(is_table, entries))
+            body = F.when(~is_table, dom.text(winner["content"]))
+            return section(winner["header"], body, F.when(is_table, entries))
 
-        return let(_entries(content), table_or_text)
+        return let(_entries(winner["content"]), table_or_text)
 
     in_page_order = F.sort_array(F.flatten(F.transform(_accordions(), terms)))
-    titled = F.filter(F.transform(in_page_order, read), lambda found: found["header"] != "")
-    return last_wins(titled, "header")
+    titled = F.filter(F.transform(in_page_order, headed), lambda found: found["header"] != "")
+    return F.transform(last_wins(titled, "header"), read)
 
 
 @fact("corso-title")

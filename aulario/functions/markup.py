@@ -1,4 +1,4 @@
-"""Reads HTML into a flat list of elements. This is the library's only Python function on rows.
+"""Reads HTML into a flat list of elements: the one place where Python works row by row.
 
 Nesting needs a stack, which Spark expressions do not have; everything that gives elements a
 meaning is done in ``dom`` and ``aulario.extract``. A page becomes two lists:

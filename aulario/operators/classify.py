@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aulario.operators.joins import salted_join
+from aulario.operators.joins import join_usually_small, salted_join
 from aulario.sources.folders import stage
 
 # A word speaks for a label if it occurs with it this many standard deviations more than by chance.
@@ -67,7 +67,7 @@ def classify(examples: DataFrame, unseen: DataFrame, key: Sequence[str]) -> Data
     default = {"label": F.lit(commonest.label), "size": F.lit(commonest.size), "evidence": F.lit(0)}
     words = unseen.select(*key, F.explode(_words()).alias("word"))
     scores = (
-        salted_join(words, model, ["word"], key, "inner")
+        join_usually_small(words, model, ["word"], key)
         .drop("word")
         .unionByName(unseen.select(*key).withColumns(default))
         .groupBy(*key, "label", "size")

@@ -1,7 +1,8 @@
 """Picking one row per key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,20 @@ def earliest(
 ) -> DataFrame:
     """Like ``latest``, for the row that is least in ``order``."""
     return _pick(F.min_by, rows, key, order, *totals)
+
+
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of a stream per key, for as long as the stream's state lives.
+
+    On a stream, ``dropDuplicates`` has no map-side step and would send every copy of a row to the
+    same task, so the copies within each Arrow batch are dropped first.
+    """
+    key = list(key)
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", [range(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(key)

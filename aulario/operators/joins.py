@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulario.session import shuffle_partitions
+from aulario.sources.folders import stage
+
 # Two million 64-bit hashes make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -28,13 +32,32 @@ def salted_join(
     hot keys need not be known beforehand. The salt is a pure function of the row, which keeps
     retried tasks consistent. ``how`` is ``left``, ``inner`` or ``right``.
     """
-    salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(many.sparkSession)
     salted = many.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     in_use = salted.select(*on, "_salt").distinct()
     copies = few.join(never_broadcast(in_use), list(on), "left" if how == "right" else "inner")
     return salted.join(never_broadcast(copies), [*on, "_salt"], how).drop("_salt")
 
 
+def join_usually_small(
+    many: DataFrame,
+    few: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """An inner join with a side that is likely, but not certain, to be small.
+
+    That side is written down and measured. Up to ``max_bytes`` it is broadcast, which spares
+    ``many`` its shuffle; beyond that the join is salted.
+    """
+    few = stage(few, "lookup")
+    size = few.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size > max_bytes:
+        return salted_join(many, few, on, spread_by, "inner")
+    return many.join(F.broadcast(few), list(on))
+
+
 def narrow_to(
     rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aulario.session import shuffle_partitions
 from aulario.sources.folders import stage
 
 
@@ -57,10 +58,12 @@ def scan_in_order(
     state = [spec.aggregate(spec.value).over(through_row).alias(n) for n, spec in columns.items()]
     ends_range = F.lead(F.lit(True)).over(in_range).isNull()
 
+    n_ranges = shuffle_partitions(rows.sparkSession)
     # Range bounds are sampled, so the ranges are written down before two readers rely on them.
     scanned = stage(
         rows.repartitionByRange(*key, *order)
         .withColumn("_range", F.spark_partition_id())
+        .repartitionById(n_ranges, "_range")  # hashing would put several ranges into one task
         .withColumns({**local, "_state": F.when(ends_range, F.struct(*state))}),
         "ranges",
     )

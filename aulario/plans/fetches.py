@@ -17,9 +17,13 @@ BACKOFF_STEP_MS = 500
 TIMEOUT_MS = 20_000
 
 
-def distinct_attempts(log: DataFrame) -> DataFrame:
-    """The fetch log without the rows that were delivered more than once."""
-    return log.dropDuplicates(["attempt_id"])
+def distinct_attempts(log: DataFrame, *columns: str) -> DataFrame:
+    """Each attempt's id and ``columns`` once, however often its row was delivered.
+
+    Copies are equal in every column. Saying so with ``distinct`` lets Spark skip this shuffle for
+    any reader that repeats cannot affect.
+    """
+    return log.select("attempt_id", *columns).distinct()
 
 
 def _with_address(rows: DataFrame) -> DataFrame:
@@ -43,10 +47,11 @@ def settle(attempts: DataFrame, *totals: Column) -> DataFrame:
 
 def attempt_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """One outcome per request, with the time that its failed attempts spent backing off."""
-    log = read_table(spark, data_dir, "fetch_log").drop("host", "elapsed_ms")
+    columns = "request_id", "started_at", "attempt", "url", "ok", "page_id", "error"
+    attempts = distinct_attempts(read_table(spark, data_dir, "fetch_log"), *columns)
     pause = F.when(F.col("ok"), 0).otherwise(BACKOFF_STEP_MS * (F.col("attempt").cast("long") + 1))
     error = F.when(~F.col("ok"), F.coalesce("error", F.lit(UNKNOWN_ERROR))).alias("error")
-    return settle(distinct_attempts(log), F.sum(pause).alias("backoff_ms")).select(
+    return settle(attempts, F.sum(pause).alias("backoff_ms")).select(
         "request_id", "attempt_id", "url", "ok", "page_id", error, "n_attempts", "backoff_ms"
     )
 
@@ -55,7 +60,7 @@ def addresses_to_refetch(requests: DataFrame, log: DataFrame) -> DataFrame:
     """The requested addresses that were never tried or whose last attempt failed."""
     log, turn = _with_address(log), F.struct(*ATTEMPT_ORDER)
     successes = log.where("ok").groupBy("address").agg(F.max(turn).alias("success"))
-    failures = distinct_attempts(log.where("NOT ok").select("address", *ATTEMPT_ORDER, "error"))
+    failures = distinct_attempts(log.where("NOT ok"), "address", "started_at", "error")
     unredeemed = salted_join(failures, successes, ["address"], ["attempt_id"]).where(
         F.col("success").isNull() | (turn > F.col("success"))
     )
@@ -107,7 +112,7 @@ def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load-time percentiles per host, within 0.1% in rank, to judge the page timeout by."""
     timed = read_table(spark, data_dir, "fetch_log").where("ok AND elapsed_ms IS NOT NULL")
     return (
-        distinct_attempts(timed)
+        distinct_attempts(timed, "host", "elapsed_ms")
         .groupBy("host")
         .agg(
             F.count("*").alias("n_timed"),

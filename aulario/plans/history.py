@@ -7,7 +7,7 @@ from aulario.fields import FIELDS
 from aulario.functions.arrays import constant_array
 from aulario.functions.text import heading_code, strip
 from aulario.operators.dedupe import latest
-from aulario.operators.joins import never_broadcast, salted_join
+from aulario.operators.joins import never_broadcast, narrow_to, salted_join
 from aulario.operators.ordered import running_sum, scan_in_order, seen_before
 from aulario.plans.exports import (
     COURSE,
@@ -16,18 +16,13 @@ from aulario.plans.exports import (
     read_course_lines,
     read_teaching_lines,
 )
+from aulario.sources.folders import stage
 
 _TRACKED = sorted(["title", *FIELDS])
 
 
-def teaching_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each teaching, with when each was valid and which columns it changed.
-
-    Versions are found on SHA-256 digests, so the long texts stay out of the ordered scans and are
-    fetched only for the rows that start a later version.
-    """
-    lines = read_teaching_lines(spark, data_dir).where("error IS NULL")
-    lines = lines.select(*TEACHING_KEY, *WRITE_ORDER, F.array(*_TRACKED).alias("vals"))
+def _versions(lines: DataFrame) -> DataFrame:
+    """The lines that start a version, numbered, each with the ``row_id`` that it ``replaces``."""
     digests = lines.withColumn("digest", F.unhex(F.sha2(F.to_json("vals"), 256))).drop("vals")
     writes = latest(digests, [*TEACHING_KEY, "written_at"], ["row_id"])
     starts = (
@@ -35,27 +30,39 @@ def teaching_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("NOT digest <=> before")
         .select(*TEACHING_KEY, "row_id", F.col("written_at").alias("valid_from"))
     )
-    versions = scan_in_order(
-        starts,
-        TEACHING_KEY,
-        ["valid_from"],
-        version_no=running_sum(F.lit(1)),
-        replaces=seen_before(F.col("row_id")),
-    )
+    running = {"version_no": running_sum(F.lit(1)), "replaces": seen_before(F.col("row_id"))}
+    return scan_in_order(starts, TEACHING_KEY, ["valid_from"], **running)
 
-    successors = versions.where("replaces IS NOT NULL")
+
+def _changed_columns(successors: DataFrame, lines: DataFrame) -> DataFrame:
+    sides = successors.select(
+        F.col("row_id").alias("successor"),
+        F.posexplode(F.array("replaces", "row_id")).alias("side", "row_id"),
+    )
     differing = F.filter(
         constant_array(_TRACKED), lambda _, i: ~F.get("old", i).eqNullSafe(F.get("new", i))
     )
-    contents = never_broadcast(lines.select("row_id", "vals"))
-    changes = (
-        successors.join(contents.toDF("replaces", "old"), "replaces")
-        .join(contents.toDF("row_id", "new"), "row_id")
-        .select("row_id", differing.alias("changed"))
+    return (
+        sides.join(never_broadcast(narrow_to(lines, sides, "row_id")), "row_id")
+        .groupBy("successor")
+        .agg(F.min_by("vals", "side").alias("old"), F.max_by("vals", "side").alias("new"))
+        .select(F.col("successor").alias("row_id"), differing.alias("changed"))
     )
+
+
+def teaching_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each teaching, with when each was valid and which columns it changed.
+
+    Versions are found on SHA-256 digests, so the long texts stay out of the ordered scans and are
+    fetched only where one version follows another.
+    """
+    lines = read_teaching_lines(spark, data_dir).where("error IS NULL")
+    lines = lines.select(*TEACHING_KEY, *WRITE_ORDER, F.array(*_TRACKED).alias("vals"))
+    versions = stage(_versions(lines), "versions")
+    successors = versions.where("replaces IS NOT NULL")
     ends = successors.select("replaces", "valid_from").toDF("row_id", "valid_to")
     return (
-        versions.join(changes, "row_id", "left")
+        versions.join(_changed_columns(successors, lines), "row_id", "left")
         .join(ends, "row_id", "left")
         .select(
             *TEACHING_KEY,

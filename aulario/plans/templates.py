@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aulario.extract import course, document, legacy, navigation, teaching
 from aulario.extract.facts import capture_facts, fact
 from aulario.operators.graph import connected_components
-from aulario.operators.joins import salted_join
+from aulario.operators.joins import join_usually_small, salted_join
 from aulario.sources.folders import stage, stage_counted
 from aulario.sources.tables import read_captures
 
@@ -98,7 +98,7 @@ def cluster_templates(pages: DataFrame) -> DataFrame:
     )
     members = climbed.select("shape", "cluster_id")
     assigned = salted_join(members, clusters, ["cluster_id"], ["shape"])
-    return salted_join(pages.drop("structure"), assigned, ["shape"], ["page_id"]).drop("shape")
+    return join_usually_small(pages, assigned, ["shape"], ["page_id"]).drop("structure", "shape")
 
 
 def page_template_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

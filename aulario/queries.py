@@ -27,47 +27,7 @@ from aulario.streaming import captures, monitors
 Query = Callable[..., DataFrame]
 
 _ALL = (
-    backfill.catalog_backfill_resume,
-    crawl.catalog_courses_export,
-    crawl.catalog_teachings_export,
-    crawl.catalog_incremental_append,
-    catalog.course_teaching_counts,
-    csv_files.course_csv_import,
-    csv_files.teaching_csv_roundtrip,
-    legacy.legacy_teaching_records,
-    legacy.legacy_catalog_sheet,
-    legacy.prototype_catalog_sheet,
-    legacy.legacy_sheet_csv,
-    merge.teaching_export_dedupe,
-    merge.teaching_upsert,
-    merge.course_upsert,
-    refetch.refetch_queue,
-    wide.course_wide_table,
-    exports.teaching_id_collisions,
-    exports.field_completeness,
-    exports.flush_report,
-    exports.course_running_totals,
-    exports.course_teachings_join,
-    exports.credits_rollup,
-    exports.course_sharing_groups,
-    fetches.attempt_resolve,
-    fetches.approx_site_coverage,
-    fetches.approx_fetch_latency,
-    fetches.approx_hot_urls,
-    history.teaching_history,
-    history.offer_year_changes,
-    labels.label_canonical,
-    labels.synonym_lookup,
-    labels.unmapped_labels,
-    labels.synonym_suggestions,
-    learned.learned_section_field,
-    learned.learned_sector_fill,
-    links.crawl_frontier,
-    links.crawl_depth,
-    modules.module_links,
-    modules.gate_missed_modules,
-    modules.module_credit_check,
-    modules.module_closure,
+    # Single pages
     pages.page_snapshot,
     pages.page_links,
     pages.page_text,
@@ -81,21 +41,18 @@ _ALL = (
     pages.prototype_course_cells,
     pages.web_page_summary,
     pages.pairing_disagreements,
+    # Sections and labels
     sections.sections_flatten,
     sections.text_normalize,
     sections.sections_last_wins,
     sections.field_conflicts,
     sections.credits_extract,
     sections.flatten_apostrophe_repair,
-    sheets.marker_fill_down,
-    sheets.sheet_column_union,
-    sheets.teachings_union,
-    teachings.teaching_batch_extract,
-    teachings.teaching_batch_retry,
-    teachings.teaching_page_records,
-    teachings.teaching_page_check,
-    teachings.recapture_field_changes,
-    templates.page_template_clusters,
+    labels.label_canonical,
+    labels.synonym_lookup,
+    labels.unmapped_labels,
+    labels.synonym_suggestions,
+    # Walks and links
     walk.year_options,
     walk.department_links,
     walk.course_links,
@@ -105,6 +62,57 @@ _ALL = (
     walk.catalog_hierarchy,
     walk.courses_without_teachings,
     walk.catalog_dead_ends,
+    modules.module_links,
+    modules.gate_missed_modules,
+    modules.module_credit_check,
+    modules.module_closure,
+    links.crawl_frontier,
+    links.crawl_depth,
+    catalog.course_teaching_counts,
+    # Requests and fetches
+    teachings.teaching_batch_extract,
+    teachings.teaching_batch_retry,
+    teachings.teaching_page_records,
+    teachings.teaching_page_check,
+    teachings.recapture_field_changes,
+    fetches.attempt_resolve,
+    fetches.approx_site_coverage,
+    fetches.approx_fetch_latency,
+    fetches.approx_hot_urls,
+    # Output of earlier runs
+    exports.teaching_id_collisions,
+    exports.field_completeness,
+    exports.flush_report,
+    exports.course_running_totals,
+    exports.course_teachings_join,
+    exports.credits_rollup,
+    exports.course_sharing_groups,
+    history.teaching_history,
+    history.offer_year_changes,
+    sheets.marker_fill_down,
+    sheets.sheet_column_union,
+    sheets.teachings_union,
+    # Learned from the data
+    learned.learned_section_field,
+    learned.learned_sector_fill,
+    templates.page_template_clusters,
+    # Jobs that write tables
+    refetch.refetch_queue,
+    merge.teaching_export_dedupe,
+    merge.teaching_upsert,
+    merge.course_upsert,
+    csv_files.course_csv_import,
+    csv_files.teaching_csv_roundtrip,
+    wide.course_wide_table,
+    crawl.catalog_courses_export,
+    crawl.catalog_teachings_export,
+    crawl.catalog_incremental_append,
+    legacy.legacy_teaching_records,
+    legacy.legacy_catalog_sheet,
+    legacy.prototype_catalog_sheet,
+    legacy.legacy_sheet_csv,
+    backfill.catalog_backfill_resume,
+    # Replays of the streaming jobs
     captures.stream_teaching_ingest,
     captures.stream_teaching_upsert,
     monitors.stream_request_outcomes,

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over files that arrive in an inbox, one folder per input table.
 
-Rows may arrive in any order, twice, or days late, and none may be dropped, so these jobs use no
-watermark: what they remember per key is a few numbers, kept on disk by RocksDB.
+Rows may arrive in any order or days late, and captures and attempts more than once. None may be
+dropped, so these jobs use no watermark. What they remember per key is small, and is kept on disk
+by RocksDB.
 """

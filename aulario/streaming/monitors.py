@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulario.operators.dedupe import first_arrivals
 from aulario.plans.exports import RUN
-from aulario.plans.fetches import MAX_ATTEMPTS, distinct_attempts
+from aulario.plans.fetches import MAX_ATTEMPTS
 from aulario.sources.tables import read_table
 from aulario.streaming.runner import keep_totals, read_inbox, replay
 
@@ -26,7 +27,7 @@ def track_requests(spark: SparkSession, inbox: str, output_dir: str) -> DataFram
     )
     totals = (
         requests.select("request_id")
-        .unionByName(distinct_attempts(attempts), allowMissingColumns=True)
+        .unionByName(first_arrivals(attempts, ["attempt_id"]), allowMissingColumns=True)
         .groupBy("request_id")
         .agg(
             F.bool_or(F.col("attempt_id").isNull()).alias("requested"),
@@ -41,9 +42,9 @@ def track_requests(spark: SparkSession, inbox: str, output_dir: str) -> DataFram
 
 def track_hosts(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
     """Keep ``fetch_health``: attempts, failures, retries and load time per host and UTC hour."""
-    attempts = read_inbox(spark, inbox, "fetch_log").drop("url", "error")
+    attempts = read_inbox(spark, inbox, "fetch_log").drop("request_id", "url", "page_id", "error")
     totals = (
-        distinct_attempts(attempts)
+        first_arrivals(attempts, ["attempt_id"])
         .select("*", F.window("started_at", "1 hour")["start"].alias("hour_start"))
         .groupBy("host", "hour_start")
         .agg(
@@ -64,7 +65,8 @@ def track_runs(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
     """
     lines = read_inbox(spark, inbox, "teaching_exports")
     marks = F.when(F.isnull("error"), F.lit(["seen", "loaded"])).otherwise(F.lit(["seen"]))
-    firsts = lines.select(*RUN, "id_corso", "source_url", F.explode(marks).alias("mark")).distinct()
+    marked = lines.select(*RUN, "id_corso", "source_url", F.explode(marks).alias("mark"))
+    firsts = first_arrivals(marked, marked.columns)
     seen, loaded = (F.count_if(F.col("mark") == mark) for mark in ("seen", "loaded"))
     totals = (
         lines.select(*RUN, "flush_no", "written_at")
@@ -81,19 +83,26 @@ def track_runs(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
     return keep_totals(totals, RUN, f"{output_dir}/run_progress")
 
 
-def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replay all requests and attempts through ``track_requests``."""
     requests = read_table(spark, data_dir, "teaching_requests")
     attempts = read_table(spark, data_dir, "fetch_log")
-    return replay(spark, track_requests, teaching_requests=requests, fetch_log=attempts)
+    return replay(spark, track_requests, output_dir, teaching_requests=requests, fetch_log=attempts)
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replay all attempts through ``track_hosts``."""
-    return replay(spark, track_hosts, fetch_log=read_table(spark, data_dir, "fetch_log"))
+    attempts = read_table(spark, data_dir, "fetch_log")
+    return replay(spark, track_hosts, output_dir, fetch_log=attempts)
 
 
-def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_progress(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replay all exported teaching lines through ``track_runs``."""
     lines = read_table(spark, data_dir, "teaching_exports")
-    return replay(spark, track_runs, teaching_exports=lines)
+    return replay(spark, track_runs, output_dir, teaching_exports=lines)

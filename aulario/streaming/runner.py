@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from aulario.session import overridden
-from aulario.sources.folders import scratch_folder, write_counted
+from aulario.session import overridden, shuffle_partitions
+from aulario.sources.folders import exists, scratch_folder, write_counted
 from aulario.sources.outputs import KeyedTable, Table
 from aulario.sources.tables import SCHEMAS
 
 COMPACT_EVERY = 50
 BYTES_PER_CORE_AND_BATCH = 512 * 2**20
 MIN_ROWS_PER_STATE_STORE = 5_000
+REPLAY_DELIVERIES = 2
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,8 +29,9 @@ StreamJob = Callable[[SparkSession, str, str], DataFrame]
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that arrive in ``<inbox>/<table>``; a backlog is taken in portions."""
     portion = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", portion)
-    return reader.parquet(f"{inbox}/{table}")
+    # By default, a file that is moved in with a date over a week old would be passed over.
+    reader = spark.readStream.options(maxBytesPerTrigger=portion, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[table]).parquet(f"{inbox}/{table}")
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:
@@ -67,22 +69,27 @@ def keep_totals(totals: DataFrame, key: Sequence[str], path: str) -> DataFrame:
 
 
 def replay(
-    spark: SparkSession, job: StreamJob, deliveries: int = 2, **tables: DataFrame
+    spark: SparkSession, job: StreamJob, output_dir: str | None, **tables: DataFrame
 ) -> DataFrame:
-    """Rebuild a streaming job's table from archived input, in a scratch folder.
+    """Start a streaming job off with archived tables, through the new inbox ``<output_dir>/inbox``.
 
     All rows are delivered unchanged, in several deliveries and in no order of time. The job stops
-    after each delivery and starts again from its saved progress.
+    after each delivery and starts again from its saved progress, as it will for the files that
+    arrive in that inbox later. Without ``output_dir`` this is a trial run in a scratch folder.
     """
-    folder = scratch_folder(spark, "replay")
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for delivery in range(deliveries):
+    is_trial = not output_dir
+    output_dir = output_dir or scratch_folder(spark, "replay")
+    inbox = f"{output_dir}/inbox"
+    if exists(spark, inbox):
+        raise FileExistsError(f"{inbox} is in use; run {job.__name__} on it, or name a new folder")
+    most = shuffle_partitions(spark)
+    for delivery in range(REPLAY_DELIVERIES):
         n_rows = 0
         for table, rows in tables.items():
-            due = F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries)) == delivery
-            n_rows += write_counted(rows.where(due), f"{folder}/inbox/{table}")
-        # Stateful streams do not merge small partitions, and each opens a state store of its own.
-        partitions = min(most, 2 + n_rows // MIN_ROWS_PER_STATE_STORE)
+            due = F.pmod(F.xxhash64(rows.columns[0]), F.lit(REPLAY_DELIVERIES)) == delivery
+            n_rows += write_counted(rows.where(due), f"{inbox}/{table}")
+        # A stream keeps one state store per partition for life. A trial will never outgrow a few.
+        partitions = min(most, 2 + n_rows // MIN_ROWS_PER_STATE_STORE) if is_trial else most
         with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            result = job(spark, f"{folder}/inbox", f"{folder}/output")
+            result = job(spark, inbox, output_dir)
     return result

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from aulario.operators import graph
 from aulario.operators.dedupe import earliest, latest
 from aulario.operators.graph import breadth_first, connected_components
-from aulario.operators.joins import narrow_to, salted_join
+from aulario.operators.joins import join_usually_small, narrow_to, salted_join
 from aulario.operators.ordered import last_seen, running_sum, scan_in_order, seen_before
 from aulario.operators.wide import label_panels
 from aulario.session import overridden
 from tests.model.crawl import distances, grouped
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -55,6 +55,15 @@ def test_salted_join_spreads_a_hot_key(spark, unmerged):
     assert largest_share(salted_join(many, few, ["key"], ["id"], "inner")) < 0.4
 
 
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (1_000, False)])
+def test_a_side_is_broadcast_only_if_it_measures_small(spark, max_bytes, is_broadcast):
+    many = spark.range(50).selectExpr("id", "id % 4 AS key")
+    few = spark.range(3).selectExpr("id AS key", "repeat('x', 1000) AS text")
+    joined = join_usually_small(many, few, ["key"], ["id"], max_bytes)
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+    assert_same_rows(joined, many.join(few, "key"))
+
+
 def test_narrow_to_broadcasts_only_short_lists(spark):
     rows, wanted = spark.range(100), spark.range(5).union(spark.range(5))
     assert narrow_to(rows, wanted, "id", max_keys=5).count() == 5

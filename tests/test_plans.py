@@ -48,7 +48,7 @@ def test_reports_do_not_read_the_long_texts(spark, awkward_dir, query):
 
 def test_long_texts_are_not_broadcast_on_a_size_estimate(spark, awkward_dir):
     plan = plan_of(history.teaching_history(spark, awkward_dir))
-    assert "SortMergeJoin [replaces" in plan and "BroadcastHashJoin [replaces" not in plan
+    assert re.findall(r"(\w+Join) .*, Inner", plan) == ["SortMergeJoin"]
     small = spark.range(10).withColumn("key", F.col("id") % 2)
     assert "Broadcast" not in plan_of(salted_join(small, small.select("key"), ["key"], ["id"]))
 

@@ -1,9 +1,11 @@
 """Streams give the same table however their input is cut, ordered, repeated or interrupted."""
 
+import os
 import random
 
 import pytest
 
+from aulario.operators.dedupe import first_arrivals
 from aulario.sources.outputs import KeyedTable
 from aulario.streaming import captures, monitors, runner
 from tests.support import assert_same_rows, read_rows, write_rows
@@ -18,10 +20,13 @@ STREAMS = [
 
 
 def deliver(data_dir, inbox, table, delivery):
-    """One of three deliveries of a shuffled table, so copies of a row arrive in different ones."""
+    """One of three ever older files of a shuffled table; copies of a row are in different ones."""
     rows = read_rows(data_dir, table)
     random.Random(0).shuffle(rows)
-    write_rows(inbox / table / f"{delivery}.parquet", table, rows[delivery::3])
+    path = inbox / table / f"{delivery}.parquet"
+    write_rows(path, table, rows[delivery::3])
+    months_earlier = path.stat().st_mtime - delivery * 30 * 86_400
+    os.utime(path, (months_earlier, months_earlier))
 
 
 @pytest.mark.parametrize(("job", "replayed", "tables"), STREAMS)
@@ -56,6 +61,28 @@ def test_a_batch_that_dies_after_writing_is_not_counted_twice(
     assert_same_rows(result, monitors.stream_fetch_health(spark, awkward_dir))
 
 
+def test_live_files_follow_a_replayed_archive(spark, awkward_dir, tmp_path):
+    archive = read_rows(awkward_dir, "teaching_exports")
+    monitors.stream_run_progress(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        monitors.stream_run_progress(spark, awkward_dir, str(tmp_path))
+    live = [archive[0] | {"row_id": -1}]
+    write_rows(tmp_path / "inbox/teaching_exports/live.parquet", "teaching_exports", live)
+    runs = monitors.track_runs(spark, str(tmp_path / "inbox"), str(tmp_path)).collect()
+    assert sum(run.n_written for run in runs) == len(archive) + 1
+
+
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
+    rows = [{"attempt_id": n % 3} for n in range(30_000)]
+    write_rows(tmp_path / "fetch_log/0.parquet", "fetch_log", rows)
+    firsts = first_arrivals(runner.read_inbox(spark, str(tmp_path), "fetch_log"), ["attempt_id"])
+    writer = firsts.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.option("checkpointLocation", str(tmp_path / "progress")).start()
+    query.awaitTermination()
+    state = query.lastProgress.stateOperators[0]
+    assert state.numRowsTotal == 3 and state.customMetrics["numDroppedDuplicateRows"] < 30
+
+
 def test_unusable_captures_are_quarantined_with_a_reason(spark, tmp_path):
     heading = '<h1 class="corso-title">{}</h1>'
     accordion = '<div class="insegnamento-accordion"><dl class="accordion"></dl></div>'
