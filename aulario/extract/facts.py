@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.markup import parse_html
-from aulario.operators.dedupe import latest
+from aulario.operators.dedupe import latest, unless_superseded
 from aulario.operators.project import compute_once
 from aulario.sources.folders import stage
 
@@ -49,11 +49,14 @@ def _worth_parsing(html: Column, facts: Sequence[Fact]) -> Column:
     return F.when(mentioned | (html.contains("&#") & html.rlike(_ENCODED_LETTER)), html)
 
 
+def _read(pages: DataFrame, html: Column, facts: Sequence[Fact]) -> DataFrame:
+    columns = {wanted.name: wanted.column() for wanted in facts}
+    return compute_once(pages.withColumn("page", parse_html(html)), **columns).drop("html", "page")
+
+
 def read_facts(pages: DataFrame, *facts: Fact) -> DataFrame:
     """Replace ``html`` by the facts, row by row. Needs ``url``; works on streams too."""
-    parsed = pages.withColumn("page", parse_html(_worth_parsing(F.col("html"), facts)))
-    columns = {wanted.name: wanted.column() for wanted in facts}
-    return compute_once(parsed, **columns).drop("html", "page")
+    return _read(pages, _worth_parsing(F.col("html"), facts), facts)
 
 
 def capture_facts(captures: DataFrame, *facts: Fact) -> DataFrame:
@@ -70,7 +73,8 @@ def captures_with(captures: DataFrame, wanted: Fact) -> DataFrame:
 def current_pages(captures: DataFrame, *facts: Fact) -> DataFrame:
     """One row per url: its latest capture that has markup, with that capture's facts."""
     loaded = captures.where(F.col("html").isNotNull())
-    return latest(read_facts(loaded, *facts), ["url"], CAPTURE_ORDER)
+    html = unless_superseded(_worth_parsing(F.col("html"), facts), "url", CAPTURE_ORDER)
+    return latest(_read(loaded, html, facts), ["url"], CAPTURE_ORDER)
 
 
 def page_index(captures: DataFrame, *facts: Fact) -> DataFrame:

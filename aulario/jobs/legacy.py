@@ -16,7 +16,7 @@ from aulario.fields import NO_SECTIONS
 from aulario.functions.arrays import last_wins, pair, pairs_or_empty
 from aulario.functions.text import course_title, heading_code, spelled_flag
 from aulario.operators.ordered import running_sum, scan_in_order
-from aulario.operators.wide import PANEL_WIDTH, filled_cells, label_panels, spread
+from aulario.operators.wide import PANEL_WIDTH, filled_cells, label_panels, spread, uses_any
 from aulario.plans import walk
 from aulario.session import exact_names
 from aulario.sources.folders import scratch_folder, stage
@@ -173,7 +173,8 @@ def legacy_sheet_csv(
     """Export the older-layout catalogues for a spreadsheet; returns the filled cells as read back.
 
     ``sheet_csv`` has one column per label, in the order first seen, after the row's site and
-    number. Beyond ``width`` labels it continues in further panels.
+    number. Beyond ``width`` labels it continues in further panels, each with only the rows that
+    use its labels.
     """
     output_dir = output_dir or scratch_folder(spark, "sheet")
     sheet = _sheet(spark, data_dir, output_dir, _labelled_style())
@@ -184,7 +185,8 @@ def legacy_sheet_csv(
         for number, labels in enumerate(label_panels(rows, "cells", width, row), start=1):
             # Labels never end in a space, so one sets them apart from the leading columns.
             names = [f"{label} " if label in row else label for label in labels]
-            wide = spread(rows.orderBy(*row), "cells", labels, names)
+            shown = rows.where(uses_any("cells", labels)).orderBy(*row)
+            wide = spread(shown, "cells", labels, names)
             stored = publish(wide, f"{output_dir}/sheet_csv/panel{number}", file_format="csv")
             # Staged, because the file can be read only while names are exact.
             panels.append(stage(filled_cells(stored, dict(zip(names, labels)), row), "cells"))

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,22 @@ def earliest(
     return _pick(F.min_by, rows, key, order, *totals)
 
 
+def unless_superseded(text: Column, key: str, order: Sequence[str]) -> Column:
+    """The text, or null if the same Arrow batch holds a later row with the same key.
+
+    This spares costly work on rows that ``latest`` is sure to discard, at no shuffle. The more rows
+    a key has, the more of them meet in a batch, so it helps most where a key is hot.
+    """
+
+    def keep_latest(texts: pa.Array, keys: pa.Array, ages: pa.Array) -> pa.Array:
+        latest_first = pc.sort_indices(ages, [(name, "descending") for name in order]).to_numpy()
+        key_numbers = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        _, firsts = np.unique(key_numbers[latest_first], return_index=True)
+        return pc.if_else(np.isin(np.arange(len(texts)), latest_first[firsts]), texts, None)
+
+    return F.arrow_udf(keep_latest, "string").asNondeterministic()(text, key, F.struct(*order))
+
+
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row of a stream per key, for as long as the stream's state lives.
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.arrays import constant_array, last_wins, let
@@ -34,6 +34,11 @@ def label_panels(
         yield panel
 
 
+def uses_any(pairs: str, labels: Sequence[str]) -> Column:
+    """True if the column ``pairs`` has one of the labels."""
+    return F.arrays_overlap(f"{pairs}.label", constant_array(labels))
+
+
 def spread(rows: DataFrame, pairs: str, labels: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Replace ``pairs`` by one column per label, called ``names``; a label's last value wins.
 
@@ -47,8 +52,8 @@ def spread(rows: DataFrame, pairs: str, labels: Sequence[str], names: Sequence[s
     at = rows.columns.index(pairs)
     before, after = rows.columns[:at], rows.columns[at + 1 :]
     columns = (f"_cells[{position}]" for position in range(len(labels)))
-    wide = compute_once(rows, _cells=cells).selectExpr(*before, *columns, *after)
-    return wide.toDF(*before, *names, *after)
+    wide = compute_once(rows, _cells=F.when(uses_any(pairs, labels), cells))
+    return wide.selectExpr(*before, *columns, *after).toDF(*before, *names, *after)
 
 
 def filled_cells(wide: DataFrame, labels: Mapping[str, str], key: Sequence[str] = ()) -> DataFrame:

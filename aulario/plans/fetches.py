@@ -109,7 +109,7 @@ def approx_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load-time percentiles per host, within 0.1% in rank, to judge the page timeout by."""
+    """Load-time percentiles per host, within 0.1% in rank, to set the page timeout by."""
     timed = read_table(spark, data_dir, "fetch_log").where("ok AND elapsed_ms IS NOT NULL")
     return (
         distinct_attempts(timed, "host", "elapsed_ms")

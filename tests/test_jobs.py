@@ -169,7 +169,10 @@ def test_wide_table_continues_in_panels(spark, awkward_dir, tmp_path, stored):
 def test_extractor_takes_any_list_of_courses_and_urls(spark, awkward_dir, model):
     page = next(page for page in model.current.values() if page.record)
     rows = [("C-1", page.url), ("C-1", page.url), (None, "nowhere"), ("C-2", None)]
-    requests = spark.createDataFrame(rows, "id_corso string, url string")
-    records = extract_teachings(requests, read_captures(spark, awkward_dir))
+    captures = read_captures(spark, awkward_dir)
+    records = extract_teachings(rows, captures)
     expected = [("C-1", page.title[0], None)] * 2 + [(None, None, "not captured")]
     assert_same_rows(records.select("id_corso", "title", "error"), expected)
+
+    tagged = spark.createDataFrame([({"by": "me"}, "C-1", page.url)], ["tags", "id_corso", "url"])
+    assert extract_teachings(tagged, captures).first()[:2] == ({"by": "me"}, page.record[0])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aulario.operators import graph
-from aulario.operators.dedupe import earliest, latest
+from aulario.operators.dedupe import earliest, latest, unless_superseded
 from aulario.operators.graph import breadth_first, connected_components
 from aulario.operators.joins import join_usually_small, narrow_to, salted_join
 from aulario.operators.ordered import last_seen, running_sum, scan_in_order, seen_before
@@ -40,6 +40,14 @@ def test_latest_and_earliest_keep_whole_rows(spark):
     assert_same_rows(earliest(table, ["key"], ["at", "id"]), [rows[0], rows[2]])
 
 
+def test_only_rows_that_lose_within_their_batch_are_blanked(spark):
+    rows = [("a", 2, 1, "tie"), ("a", 2, 2, "won"), ("a", 1, 3, "old"), (None, 0, 4, "alone")]
+    rows += [("b", 1, 5, "replaced"), ("b", 2, 6, None)]
+    table = spark.createDataFrame(rows, "key string, at int, id int, text string").coalesce(1)
+    kept = table.select("id", unless_superseded(F.col("text"), "key", ["at", "id"]).alias("text"))
+    assert_same_rows(kept.where("text IS NOT NULL"), [(2, "won"), (4, "alone")])
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "right"])
 def test_salted_join_equals_the_plain_join(spark, unmerged, how):
     many = spark.range(300).selectExpr("id", "IF(id < 200, 0, nullif(id % 7, 3)) AS key")
