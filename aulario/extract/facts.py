@@ -49,32 +49,36 @@ def _worth_parsing(html: Column, facts: Sequence[Fact]) -> Column:
     return F.when(mentioned | (html.contains("&#") & html.rlike(_ENCODED_LETTER)), html)
 
 
-def _read(pages: DataFrame, html: Column, facts: Sequence[Fact]) -> DataFrame:
+def _read(pages: DataFrame, facts: Sequence[Fact], once_per: str | None = None) -> DataFrame:
+    """Adds ``_parsed`` too. With ``once_per``, rows that lose within their batch stay unparsed."""
+    html = _worth_parsing(F.col("html"), facts)
+    if once_per:
+        html = unless_superseded(html, once_per, CAPTURE_ORDER)
     columns = {wanted.name: wanted.column() for wanted in facts}
-    return compute_once(pages.withColumn("page", parse_html(html)), **columns).drop("html", "page")
+    parsed = pages.withColumn("page", parse_html(html))
+    return compute_once(parsed, **columns, _parsed=F.isnotnull("page")).drop("html", "page")
 
 
 def read_facts(pages: DataFrame, *facts: Fact) -> DataFrame:
     """Replace ``html`` by the facts, row by row. Needs ``url``; works on streams too."""
-    return _read(pages, _worth_parsing(F.col("html"), facts), facts)
+    return _read(pages, facts).drop("_parsed")
 
 
 def capture_facts(captures: DataFrame, *facts: Fact) -> DataFrame:
     """One row per capture, superseded ones included, with its facts."""
-    return read_facts(captures, *facts).dropDuplicates(["page_id"])
+    return latest(_read(captures, facts, "page_id"), ["page_id"], ["_parsed"]).drop("_parsed")
 
 
 def captures_with(captures: DataFrame, wanted: Fact) -> DataFrame:
-    """One row per capture for which the fact is not null."""
-    found = read_facts(captures, wanted).where(F.col(wanted.name).isNotNull())
-    return found.dropDuplicates(["page_id"])
+    """One row per capture on which the fact is found."""
+    found = _read(captures, [wanted], "page_id").where(F.col("_parsed") & F.isnotnull(wanted.name))
+    return found.drop("_parsed").dropDuplicates(["page_id"])
 
 
 def current_pages(captures: DataFrame, *facts: Fact) -> DataFrame:
     """One row per url: its latest capture that has markup, with that capture's facts."""
     loaded = captures.where(F.col("html").isNotNull())
-    html = unless_superseded(_worth_parsing(F.col("html"), facts), "url", CAPTURE_ORDER)
-    return latest(_read(loaded, html, facts), ["url"], CAPTURE_ORDER)
+    return latest(_read(loaded, facts, "url").drop("_parsed"), ["url"], CAPTURE_ORDER)
 
 
 def page_index(captures: DataFrame, *facts: Fact) -> DataFrame:

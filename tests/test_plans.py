@@ -14,7 +14,7 @@ from aulario.queries import QUERIES
 from aulario.session import overridden
 from aulario.sources.folders import stage
 from aulario.sources.tables import on_all_cores, read_table
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 
 def test_markup_is_parsed_once_where_it_is_scanned(spark, awkward_dir):
@@ -70,6 +70,18 @@ def test_adaptive_execution_splits_a_page_that_most_links_lead_to(spark):
         assert "skew=true" in plan_of(followed)
 
 
+@pytest.mark.parametrize("name", ["marker_fill_down", "module_closure", "course_sharing_groups"])
+def test_nothing_that_executors_hold_is_needed(spark, awkward_dir, name):
+    rows = QUERIES[name](spark, awkward_dir)
+    before = rows.collect()
+    context = spark.sparkContext._jsc
+    assert context.getPersistentRDDs().isEmpty()
+    for executor in context.sc().env().blockManager().master().getStorageStatus():
+        lost = executor.blockManagerId().executorId()
+        context.sc().env().mapOutputTracker().removeOutputsOnExecutor(lost)
+    assert_same_rows(rows.collect(), before)
+
+
 @pytest.mark.parametrize("query_name", QUERIES)
 def test_no_cross_join_and_no_python_row_by_row(result):
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", result.plan)
