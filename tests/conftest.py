@@ -85,7 +85,7 @@ def results(request, spark, data_dir):
 
     cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
     names = dict.fromkeys(case["query_name"] for case in cases if "query_name" in case)
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 
