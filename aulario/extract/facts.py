@@ -59,6 +59,11 @@ def _read(pages: DataFrame, facts: Sequence[Fact], once_per: str | None = None)
     return compute_once(parsed, **columns, _parsed=F.isnotnull("page")).drop("html", "page")
 
 
+def _latest_per(key: str, captures: DataFrame, facts: Sequence[Fact]) -> DataFrame:
+    # Copies of a capture tie, and only one of them per batch was parsed: that one has to win.
+    return latest(_read(captures, facts, key), [key], [*CAPTURE_ORDER, "_parsed"]).drop("_parsed")
+
+
 def read_facts(pages: DataFrame, *facts: Fact) -> DataFrame:
     """Replace ``html`` by the facts, row by row. Needs ``url``; works on streams too."""
     return _read(pages, facts).drop("_parsed")
@@ -66,7 +71,7 @@ def read_facts(pages: DataFrame, *facts: Fact) -> DataFrame:
 
 def capture_facts(captures: DataFrame, *facts: Fact) -> DataFrame:
     """One row per capture, superseded ones included, with its facts."""
-    return latest(_read(captures, facts, "page_id"), ["page_id"], ["_parsed"]).drop("_parsed")
+    return _latest_per("page_id", captures, facts)
 
 
 def captures_with(captures: DataFrame, wanted: Fact) -> DataFrame:
@@ -78,7 +83,7 @@ def captures_with(captures: DataFrame, wanted: Fact) -> DataFrame:
 def current_pages(captures: DataFrame, *facts: Fact) -> DataFrame:
     """One row per url: its latest capture that has markup, with that capture's facts."""
     loaded = captures.where(F.col("html").isNotNull())
-    return latest(_read(loaded, facts, "url").drop("_parsed"), ["url"], CAPTURE_ORDER)
+    return _latest_per("url", loaded, facts)
 
 
 def page_index(captures: DataFrame, *facts: Fact) -> DataFrame:

@@ -38,7 +38,8 @@ def unless_superseded(text: Column, key: str, order: Sequence[str]) -> Column:
     """The text, or null if the same Arrow batch holds a later row with the same key.
 
     This spares costly work on rows that ``latest`` is sure to discard, at no shuffle. The more rows
-    a key has, the more of them meet in a batch, so it helps most where a key is hot.
+    a key has, the more of them meet in a batch, so it helps most where a key is hot. Of rows that
+    tie in ``order`` only one keeps its text, so the caller must break the tie in its favour.
     """
 
     def keep_latest(texts: pa.Array, keys: pa.Array, ages: pa.Array) -> pa.Array:

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from aulario.queries import QUERIES
+from aulario.queries import QUERIES, equivalent_sql
 from tests.model.crawl import Crawl
 from tests.model.tables import Tables
 from tests.support import assert_same_rows, read_rows
@@ -18,3 +18,10 @@ def test_query_over_captures(result, crawl, query_name):
 @pytest.mark.parametrize("query_name", [name for name in QUERIES if hasattr(Tables, name)])
 def test_query_over_tables(result, data_dir, query_name):
     assert_same_rows(result.table, getattr(Tables(partial(read_rows, data_dir)), query_name)())
+
+
+def test_every_exact_query_has_a_model_or_sql():
+    estimated = ("approx_", "learned_", "page_template_clusters")
+    for name, query in QUERIES.items():
+        is_checked = hasattr(Crawl, name) or hasattr(Tables, name) or equivalent_sql(query)
+        assert is_checked or name.startswith(estimated), name
