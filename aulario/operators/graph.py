@@ -72,7 +72,7 @@ def _hang_on_least(edges: DataFrame) -> DataFrame:
     return salted_join(edges, least, ["src"], ["dst"], "inner")
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
+def is_star_forest(edges: DataFrame) -> bool:
     """Whether every node has either children, or one parent and no children."""
     ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_child", "node"))
     degrees = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
@@ -90,7 +90,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     )
     edges = stage(downward.distinct(), "edges")
-    while not _is_star_forest(edges):
+    while not is_star_forest(edges):
         both_ways = edges.union(edges.select("dst", "src"))
         large = _hang_on_least(both_ways).where("dst > src").select("dst", "least")
         small = _hang_on_least(stage(large.toDF("src", "dst").distinct(), "edges"))

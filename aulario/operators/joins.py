@@ -1,16 +1,16 @@
 """Joins that stay safe when a key is very popular or a side is larger than it looks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.session import shuffle_partitions
 from aulario.sources.folders import stage
 
-# Two million 64-bit hashes make a broadcast of some tens of megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+# Two million 64-bit words at most, which make a broadcast of some tens of megabytes.
+BITMAP_BITS = 2**27
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -22,21 +22,64 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
+    """The keys, as ``_key``, that fill over half a shuffle partition, and the ``_salts`` they need.
+
+    Whatever the data, there are fewer such keys than twice the number of partitions.
+    """
+    counts = rows.groupBy(key.alias("_key")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    salts = F.ceil(share * 2 * shuffle_partitions(rows.sparkSession))
+    return counts.select("_key", salts.alias("_salts")).where("_salts > 1")
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """``many.join(few, on, how)`` where one key may hold a large share of ``many``.
 
-    The rows of ``many`` are dealt over all shuffle partitions by a hash of ``spread_by``. A row of
-    ``few`` is copied only to the salts that its key really has, so ordinary keys cost little and
-    hot keys need not be known beforehand. The salt is a pure function of the row, which keeps
-    retried tasks consistent. ``how`` is ``left``, ``inner`` or ``right``.
+    Each key gets salts in proportion to its rows in ``many``. Those rows are dealt over the salts
+    by a hash of ``spread_by``, and the key's rows of ``few`` are copied to each. An ordinary key
+    has one salt, so each side is shuffled once. The salt is a pure function of the data, which
+    keeps retried tasks consistent. ``how`` is ``left``, ``inner`` or ``right``.
     """
-    salts = shuffle_partitions(many.sparkSession)
-    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    in_use = salted.select(*on, "_salt").distinct()
-    copies = few.join(never_broadcast(in_use), list(on), "left" if how == "right" else "inner")
-    return salted.join(never_broadcast(copies), [*on, "_salt"], how).drop("_salt")
+    key = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in on))
+    hot = F.broadcast(_hot_keys(many, key))
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.join(hot, key == F.col("_key"), "left").drop("_key")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    can_match = F.array_min(F.array(*map(F.isnotnull, on)))
+    dealt = with_salts(many).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copies = with_salts(few).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.when(can_match, salts - 1).otherwise(0)))
+    )
+    joined = dealt.drop("_salts").join(never_broadcast(copies.drop("_salts")), [*on, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    **totals: tuple[Callable[[Column], Column], Column],
+) -> DataFrame:
+    """Add to each row aggregates over all rows with its ``key``, which must not be null.
+
+    A total is given as (``F.sum``, ``F.min`` or ``F.max``, value). A window would gather a key's
+    rows in one task. Here they stay dealt out by ``spread_by``, and only their subtotals meet.
+    """
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    dealt, part = rows.withColumn("_salt", salt), [*key, "_salt"]
+    subtotals = dealt.groupBy(*part).agg(
+        *(combine(value).alias(name) for name, (combine, value) in totals.items())
+    )
+    same_key = Window.partitionBy(*key)
+    whole = subtotals.withColumns(
+        {name: combine(name).over(same_key) for name, (combine, _) in totals.items()}
+    )
+    return dealt.join(never_broadcast(whole), part).select(*rows.columns, *totals)
 
 
 def join_usually_small(
@@ -45,8 +88,9 @@ def join_usually_small(
     on: Sequence[str],
     spread_by: Sequence[str],
     max_bytes: int = MAX_BROADCAST_BYTES,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join with a side that is likely, but not certain, to be small.
+    """An inner or left join with a side that is likely, but not certain, to be small.
 
     That side is written down and measured. Up to ``max_bytes`` it is broadcast, which spares
     ``many`` its shuffle; beyond that the join is salted.
@@ -54,19 +98,28 @@ def join_usually_small(
     few = stage(few, "lookup")
     size = few.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size > max_bytes:
-        return salted_join(many, few, on, spread_by, "inner")
-    return many.join(F.broadcast(few), list(on))
+        return salted_join(many, few, on, spread_by, how)
+    return many.join(F.broadcast(few), list(on), how)
 
 
-def narrow_to(
-    rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """Skip rows whose ``key`` is not in ``wanted``, if that can be done without shuffling them.
+def split_by(
+    rows: DataFrame, wanted: DataFrame, key: str, bits: int = BITMAP_BITS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``wanted``, and those whose key is not, with no shuffle.
+
+    The wanted keys are hashed into a bitmap of fixed size, which is broadcast. With n of them, a
+    share of at most n / ``bits`` of the other rows is taken for wanted.
+    """
+    bit = F.pmod(F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)), F.lit(bits))
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, bits: int = BITMAP_BITS) -> DataFrame:
+    """Skip most rows whose ``key`` is not in ``wanted``, as ``split_by`` tells them.
 
-    The wanted keys are counted and broadcast, as fixed-size hashes, only up to ``max_keys``;
-    beyond that all rows are returned. This saves work ahead of an exact join and never replaces it.
+    This saves work ahead of an exact join and never replaces it.
     """
-    hashes = wanted.select(F.xxhash64(key).alias("_wanted")).distinct()
-    if hashes.count() > max_keys:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    return split_by(rows, wanted, key, bits)[0]

@@ -1,12 +1,15 @@
 """Folders on shared storage: looking into them, and scratch space for intermediate tables."""
 
-import tempfile
 import uuid
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Writes rows to shared storage and returns them as read from there.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path in its terms."""
@@ -28,23 +31,21 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-@cache
-def _local_scratch() -> str:
-    return tempfile.mkdtemp(prefix="aulario-")
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master == "local" or context.master.startswith("local["):
-        return _local_scratch()
+        return spark.conf.get("spark.sql.warehouse.dir")
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``, removed when the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``, removed when the application ends.
+
+    A local session that lacks this setting uses its warehouse folder.
+    """
     path = f"{_shared_folder(spark)}/aulario-{purpose}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -67,12 +68,26 @@ def stage_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return rows.sparkSession.read.schema(rows.schema).parquet(path), count
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a scratch table on shared storage, and read them from there.
 
     The table outlives lost executors. Its readers scan only the columns they use, and Spark
     chooses their join strategies from its real size.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """A function like ``stage``, for tables that are removed at the end of the ``with`` block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)

@@ -1,6 +1,7 @@
 """The general operators against brute force, with a hot key in every input."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 from aulario.operators import graph
 from aulario.operators.dedupe import earliest, latest, unless_superseded
 from aulario.operators.graph import breadth_first, connected_components
-from aulario.operators.joins import join_usually_small, narrow_to, salted_join
+from aulario.operators.joins import (
+    join_usually_small,
+    narrow_to,
+    salted_join,
+    split_by,
+    with_group_totals,
+)
 from aulario.operators.ordered import last_seen, running_sum, scan_in_order, seen_before
 from aulario.operators.wide import label_panels
 from aulario.session import overridden
@@ -48,10 +55,11 @@ def test_only_rows_that_lose_within_their_batch_are_blanked(spark):
     assert_same_rows(kept.where("text IS NOT NULL"), [(2, "won"), (4, "alone")])
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
 @pytest.mark.parametrize("how", ["left", "inner", "right"])
-def test_salted_join_equals_the_plain_join(spark, unmerged, how):
-    many = spark.range(300).selectExpr("id", "IF(id < 200, 0, nullif(id % 7, 3)) AS key")
-    few = spark.createDataFrame(zip([0, 0, 1, 99, None], "abcde"), ["key", "v"])
+def test_salted_join_equals_the_plain_join(spark, unmerged, how, hot_key):
+    many = spark.range(300).selectExpr("id", f"IF(id < 200, {hot_key}, nullif(id % 7, 3)) AS key")
+    few = spark.createDataFrame(zip([0, 0, 1, 99, None], "abcde"), "key int, v string")
     expected = many.join(few, "key", how)
     assert_same_rows(salted_join(many, few, ["key"], ["id"], how), expected)
 
@@ -63,19 +71,41 @@ def test_salted_join_spreads_a_hot_key(spark, unmerged):
     assert largest_share(salted_join(many, few, ["key"], ["id"], "inner")) < 0.4
 
 
+def test_salted_join_shuffles_each_side_once(spark):
+    many = spark.range(100).selectExpr("id", "id % 10 AS key")
+    few = spark.range(10).selectExpr("id AS key", "repeat('x', 1000) AS text")
+    plan = plan_of(salted_join(many, few, ["key"], ["id"]))
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert shuffles.count("key") == 2
+
+
+def test_group_totals_leave_a_hot_key_spread_out(spark, unmerged):
+    rows = spark.range(3000).selectExpr("id", "IF(id < 2990, 0, id % 2 + 1) AS key")
+    totals = {"n": (F.sum, F.lit(1)), "least": (F.min, F.col("id"))}
+    found = with_group_totals(rows, ["key"], ["id"], **totals)
+    expected = {0: (2990, 0), 1: (5, 2990), 2: (5, 2991)}
+    assert_same_rows(found, [(*row, *expected[row.key]) for row in rows.collect()])
+    assert largest_share(found) < 0.5
+
+
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (1_000, False)])
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, max_bytes, is_broadcast):
     many = spark.range(50).selectExpr("id", "id % 4 AS key")
     few = spark.range(3).selectExpr("id AS key", "repeat('x', 1000) AS text")
     joined = join_usually_small(many, few, ["key"], ["id"], max_bytes)
-    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+    assert ("BroadcastHashJoin [key" in plan_of(joined)) == is_broadcast
     assert_same_rows(joined, many.join(few, "key"))
 
 
-def test_narrow_to_broadcasts_only_short_lists(spark):
+def test_narrow_to_keeps_the_wanted_rows(spark):
     rows, wanted = spark.range(100), spark.range(5).union(spark.range(5))
-    assert narrow_to(rows, wanted, "id", max_keys=5).count() == 5
-    assert narrow_to(rows, wanted, "id", max_keys=4) is rows
+    assert_same_rows(narrow_to(rows, wanted.selectExpr("int(id)"), "id"), spark.range(5))
+
+
+def test_a_crowded_bitmap_still_skips_rows_and_loses_none(spark):
+    maybe, others = split_by(spark.range(5000), spark.range(200), "id", bits=256)
+    assert_same_rows(maybe.union(others), spark.range(5000))
+    assert others.where("id < 200").isEmpty() and others.count() > 1500
 
 
 def test_scan_in_order_carries_state_across_ranges(spark, unmerged):

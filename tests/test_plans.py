@@ -50,7 +50,8 @@ def test_long_texts_are_not_broadcast_on_a_size_estimate(spark, awkward_dir):
     plan = plan_of(history.teaching_history(spark, awkward_dir))
     assert re.findall(r"(\w+Join) .*, Inner", plan) == ["SortMergeJoin"]
     small = spark.range(10).withColumn("key", F.col("id") % 2)
-    assert "Broadcast" not in plan_of(salted_join(small, small.select("key"), ["key"], ["id"]))
+    plan = plan_of(salted_join(small, small.select("key"), ["key"], ["id"], "inner"))
+    assert re.findall(r"(\w+Join) .*, Inner", plan) == ["SortMergeJoin"]
 
 
 def test_adaptive_execution_splits_a_page_that_most_links_lead_to(spark):
