@@ -1,6 +1,8 @@
 """Joins that stay safe when a key is very popular or a side is larger than it looks."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +11,8 @@ from aulario.session import shuffle_partitions
 from aulario.sources.folders import stage
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-# Two million 64-bit words at most, which make a broadcast of some tens of megabytes.
-BITMAP_BITS = 2**27
+# A million 64-bit words at most, which make a broadcast of some tens of megabytes.
+BITMAP_BITS = 2**26
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -46,17 +48,19 @@ def salted_join(
     key = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in on))
     hot = F.broadcast(_hot_keys(many, key))
 
-    def with_salts(rows: DataFrame) -> DataFrame:
-        return rows.join(hot, key == F.col("_key"), "left").drop("_key")
-
-    salts = F.coalesce("_salts", F.lit(1))
-    can_match = F.array_min(F.array(*map(F.isnotnull, on)))
-    dealt = with_salts(many).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copies = with_salts(few).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(can_match, salts - 1).otherwise(0)))
-    )
-    joined = dealt.drop("_salts").join(never_broadcast(copies.drop("_salts")), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    def with_salts(rows: DataFrame, wanted: Column) -> DataFrame:
+        marked = rows.join(hot, key == F.col("_key"), "left").drop("_key")
+        return marked.withColumn("_salts", F.coalesce(F.when(wanted, F.col("_salts")), F.lit(1)))
+
+    salts, can_match = F.col("_salts"), reduce(and_, map(F.isnotnull, on))
+    salt = F.pmod(F.xxhash64(*spread_by), salts)
+    dealt = with_salts(many, F.lit(True)).withColumns({"_salt": salt, "_met": F.lit(True)})
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = with_salts(few, can_match).withColumn("_salt", every_salt)
+    joined = dealt.drop("_salts").join(never_broadcast(copies), [*on, "_salt"], how)
+    if how == "right":  # a key with several salts has partners, though perhaps not under each
+        joined = joined.where("_met OR _salts = 1")
+    return joined.drop("_salt", "_salts", "_met")
 
 
 def with_group_totals(
