@@ -12,6 +12,7 @@ worth confirming only if it collides ``min_matches`` times. The join avoids most
 Lists are kept with their *leader*, the most typical document on them, so that a document travels
 to few tasks. A leader's followers are first joined within blocks, which connects a large group of
 copies in linear time. Only the followers left outside that group are then joined across blocks.
+Collisions are counted on one byte per coordinate; a text is fetched only where it has a match.
 """
 
 import math
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import xxhash
@@ -41,8 +42,9 @@ from aulario.sources.folders import Keep, stage, workspace
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PRODUCTS_AT_A_TIME = 2**17
 # What a document weighs in a block besides its shingles; it bounds the pairs of short texts.
-_DOCUMENT_WEIGHT = 1024
-_LINKS = "src bigint, dst bigint"
+_DOCUMENT_WEIGHT = 4096
+# A text is named by its id and its hash, since ids may repeat.
+_TEXT_KEY = ["doc_id", "version"]
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,11 @@ class MinHash:
         """So many tokens that a document which shares none of them cannot match."""
         return self.coordinates - self.min_matches + 1
 
+    @property
+    def radix(self) -> int:
+        """A token's coordinate is its remainder by this."""
+        return 2 ** self.coordinates.bit_length()
+
     @cached_property
     def _permutations(self) -> np.ndarray:
         chance = np.random.default_rng(self.seed)
@@ -105,7 +112,7 @@ class MinHash:
         keys, step = shingles.astype(np.uint32), max(1, _PRODUCTS_AT_A_TIME // len(shingles))
         parts = (self._permutations[at : at + step] for at in range(0, self.coordinates, step))
         least = shingles[np.concatenate([(part * keys).argmin(axis=1) for part in parts])]
-        return least.view(np.int64) << self.coordinates.bit_length() | np.arange(self.coordinates)
+        return least.view(np.int64) * self.radix + np.arange(self.coordinates)
 
     def are_linked(self, common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Whether sets with ``common`` shingles and ``sizes`` added up reach the threshold."""
@@ -116,9 +123,8 @@ class MinHash:
 class _ShingleSets:
     """The sets of one block, without the shingles that only one of them holds."""
 
-    def __init__(self, packed: list[bytes]) -> None:
-        self.sizes = np.array([len(shingles) // 8 for shingles in packed])
-        everything = np.frombuffer(b"".join(packed), np.uint64)
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.sizes, everything = np.array([len(own) for own in sets]), np.concatenate(sets)
         _, numbers, holders = np.unique(everything, return_inverse=True, return_counts=True)
         each = np.split(numbers, self.sizes.cumsum()[:-1])
         self.shared = [own[holders[own] > 1] for own in each]
@@ -134,23 +140,42 @@ class _ShingleSets:
         return np.add.reduceat(hits, lengths.cumsum() - lengths, dtype=np.int64)
 
 
-def _join_block(
-    rule: MinHash, nodes: list, tokens: list, signatures: list, shingles: list
-) -> Iterator[tuple[int, int]]:
-    """Enough confirmed links between ``nodes`` to connect all that match in one block."""
-    sets, connected = _ShingleSets(shingles), np.array(nodes)
-    matrix = np.frombuffer(b"".join(signatures), np.int64).reshape(len(nodes), -1)
-    # The lists are all in one leader's signature, so their coordinates tell them apart.
-    postings = np.zeros((rule.coordinates, len(nodes)), bool)
-    for probe, own in enumerate(tokens):
-        lists = np.array(own) % 2 ** rule.coordinates.bit_length()
-        met = np.flatnonzero(postings[lists].any(axis=0) & (connected != connected[probe]))
-        postings[lists, probe] = True
-        at_best = np.minimum(sets.n_shared[met], sets.n_shared[probe])
-        met = met[rule.are_linked(at_best, sets.sizes[met] + sets.sizes[probe])]
-        collisions = (matrix[met] == matrix[probe]).sum(axis=1)
-        likeliest_first = np.argsort(-collisions)[: np.sum(collisions >= rule.min_matches)]
-        waiting, step = met[likeliest_first], 1
+class _Postings:
+    """The inverted lists of one block; members that are connected have equal ``nodes``."""
+
+    def __init__(self, rule: MinHash, nodes: list[int], briefs: list[bytes]) -> None:
+        self.nodes, self._min_matches = np.array(nodes), rule.min_matches
+        self._briefs = np.frombuffer(b"".join(briefs), np.uint8).reshape(len(nodes), -1)
+        # The lists are all in one leader's signature, so their coordinates tell them apart.
+        self._lists = np.zeros((rule.coordinates, len(nodes)), bool)
+
+    def post(self, member: int, lists: list[int]) -> np.ndarray:
+        """Add a member; returns the earlier, unconnected ones that match it, the closest first."""
+        met = np.flatnonzero(self._lists[lists].any(axis=0) & (self.nodes != self.nodes[member]))
+        self._lists[lists, member] = True
+        collisions = (self._briefs[met] == self._briefs[member]).sum(axis=1)
+        return met[np.argsort(-collisions)[: np.sum(collisions >= self._min_matches)]]
+
+
+def _screen(rule: MinHash, seats: list[dict]) -> Iterator[tuple]:
+    """The seats of a block that match any other."""
+    postings = _Postings(rule, [seat["node"] for seat in seats], [seat["brief"] for seat in seats])
+    has_match = np.zeros(len(seats), bool)
+    for probe, seat in enumerate(seats):
+        matches = postings.post(probe, seat["lists"])
+        has_match[matches] = has_match[probe] = len(matches) > 0
+    return zip(compress(seats, has_match))
+
+
+def _confirm(rule: MinHash, nodes: list, lists: list, briefs: list, texts: list) -> Iterator[tuple]:
+    """Enough confirmed links between ``nodes`` to connect all that are linked in one block."""
+    postings, sets = _Postings(rule, nodes, briefs), _ShingleSets(list(map(rule.shingles, texts)))
+    connected = postings.nodes
+    for probe, own in enumerate(lists):
+        matches = postings.post(probe, own)
+        at_best = np.minimum(sets.n_shared[matches], sets.n_shared[probe])
+        waiting = matches[rule.are_linked(at_best, sets.sizes[matches] + sets.sizes[probe])]
+        step = 1
         while len(waiting):
             tried, waiting, step = waiting[:step], waiting[step:], 8 * step
             common = sets.common(probe, tried)
@@ -163,85 +188,77 @@ def _join_block(
 
 
 def _sketches(texts: DataFrame, rule: MinHash) -> DataFrame:
-    def sketch(doc_id: int | None, text: bytes) -> Iterator[tuple]:
+    def sketch(doc_id: int | None, version: int, text: bytes) -> Iterator[tuple]:
         shingles = rule.shingles(text)
-        yield doc_id, len(shingles), xxhash.xxh3_128_digest(shingles), rule.signature(shingles)
+        digest = xxhash.xxh3_128_digest(shingles)
+        yield doc_id, version, len(shingles), digest, rule.signature(shingles)
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, tokens array<bigint>"
-    return map_rows(texts, sketch, schema).withColumn("row", F.monotonically_increasing_id())
+    schema = "doc_id bigint, version bigint, n_shingles bigint, digest binary, tokens array<bigint>"
+    return map_rows(texts, sketch, schema).withColumn("member", F.monotonically_increasing_id())
 
 
 def _not_alone(sketches: DataFrame, rule: MinHash) -> DataFrame:
-    """The rows whose prefix has a token that any other row has."""
+    """The members whose prefix has a token that any other member has."""
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     alone = (
-        usable.select("row", F.explode("tokens").alias("token"))
+        usable.select("member", F.explode("tokens").alias("token"))
         .groupBy("token")
-        .agg(F.count("*").alias("holders"), F.min("row").alias("row"))
+        .agg(F.count("*").alias("holders"), F.min("member").alias("member"))
         .where("holders = 1")
-        .groupBy("row")
+        .groupBy("member")
         .count()
         .where(F.col("count") >= rule.prefix_length)
     )
-    return usable.join(never_broadcast(alone), "row", "left_anti").select("row", "doc_id", "digest")
-
-
-def _members(texts: DataFrame, originals: DataFrame, rule: MinHash) -> DataFrame:
-    """Signatures and full sets of the chosen documents, which are read a second time for it."""
-
-    def describe(doc_id: int, text: bytes) -> Iterator[tuple]:
-        shingles = rule.shingles(text)
-        tokens = rule.signature(shingles)
-        yield doc_id, len(shingles), tokens, tokens.tobytes(), shingles.tobytes()
-
-    chosen = narrow_to(texts, originals, "doc_id").join(originals, "doc_id", "left_semi")
-    schema = "doc_id bigint, size bigint, tokens array<bigint>, signature binary, shingles binary"
-    return map_rows(chosen, describe, schema).withColumn("member", F.monotonically_increasing_id())
+    others = usable.join(never_broadcast(alone), "member", "left_anti")
+    return others.select("member", "doc_id", "digest")
 
 
 def _prefixes(members: DataFrame, rule: MinHash) -> DataFrame:
-    """Each member's shared prefix tokens, and how ``typical`` it is: all holders of its tokens."""
-    owner = ["member", "doc_id", "size"]
-    postings = members.select(*owner, F.explode("tokens").alias("token"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))
+    """Each member's shared prefix tokens, and how ``typical``, or common, all its tokens are."""
+    postings = members.select("member", F.explode("tokens").alias("token"))
+    ranks = F.collect_list(F.col("holders") * rule.radix + F.pmod("token", F.lit(rule.radix)))
+    n_private = rule.coordinates - F.size("ranks")
+    prefix = F.slice("ranks", 1, F.greatest(rule.prefix_length - n_private, F.lit(0)))
+    tokens = F.transform(prefix, lambda rank: F.col("tokens")[rank % rule.radix])
     return (
         with_group_totals(postings, ["token"], ["member"], holders=(F.sum, F.lit(1)))
-        .groupBy(*owner)
-        .agg(
-            F.slice(rarest_first, 1, rule.prefix_length).alias("prefix"),
-            F.sum("holders").alias("typical"),
-        )
-        .select(*owner, "typical", F.inline("prefix"))
         .where("holders > 1")
-        .drop("holders")
+        .groupBy("member")
+        .agg(F.sort_array(ranks).alias("ranks"), F.sum("holders").alias("typical"))
+        .join(never_broadcast(members), "member")
+        .select("member", "typical", F.explode(tokens).alias("token"))
     )
 
 
-def _followers(prefixes: DataFrame) -> DataFrame:
-    """One row per member and ``leader``, with the ``tokens`` whose lists that leader keeps."""
-    led = with_group_totals(
-        prefixes,
-        ["token"],
-        ["member"],
-        best=(F.max, F.struct("typical", "member")),
-        entries=(F.sum, F.lit(1)),
+def _followers(prefixes: DataFrame, members: DataFrame, rule: MinHash) -> DataFrame:
+    """A row per member and ``leader``: the ``lists`` that they share, and a ``brief`` signature."""
+    best, entries = (F.max, F.struct("typical", "member")), (F.sum, F.lit(1))
+    top_bytes = F.transform("tokens", lambda token: F.lpad(F.hex(token), 16, "0").substr(1, 2))
+    described = members.withColumns(
+        {"node": F.col("doc_id"), "brief": F.unhex(F.array_join(top_bytes, ""))}
     )
     return (
-        led.where("entries > 1")
-        .selectExpr("best.member AS leader", "member", "doc_id AS node", "size", "token")
-        .groupBy("leader", "member", "node", "size")
-        .agg(F.collect_list("token").alias("tokens"))
+        with_group_totals(prefixes, ["token"], ["member"], best=best, entries=entries)
+        .where("entries > 1")
+        .groupBy(F.col("best.member").alias("leader"), "member")
+        .agg(F.collect_list(F.pmod("token", F.lit(rule.radix)).cast("short")).alias("lists"))
+        .join(never_broadcast(described.drop("tokens")), "member")
     )
 
 
 def _weight(rule: MinHash) -> Column:
-    return F.least(F.col("size") + _DOCUMENT_WEIGHT, F.lit(rule.block_shingles))
+    return F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(rule.block_shingles))
 
 
-def _links(seats: DataFrame, key: list[str], members: DataFrame, rule: MinHash) -> DataFrame:
-    loaded = seats.join(never_broadcast(members.drop("size", "tokens")), "member")
-    columns = loaded.select(*key, "node", "tokens", "signature", "shingles")
-    return map_groups(columns, key, partial(_join_block, rule), _LINKS)
+def _links(seats: DataFrame, key: list, texts: DataFrame, rule: MinHash, keep: Keep) -> DataFrame:
+    """Count collisions among the seats of each ``key``, then confirm the matches on their texts."""
+    seat = F.struct(*key, *_TEXT_KEY, "node", "lists", "brief").alias("seat")
+    packed = seats.select(*key, seat)
+    schema = f"seat {packed.schema['seat'].dataType.simpleString()}"
+    matched = keep(map_groups(packed, key, partial(_screen, rule), schema).select("seat.*"))
+    needed = narrow_to(texts, matched, "doc_id").dropDuplicates(_TEXT_KEY)
+    loaded = matched.join(never_broadcast(needed), _TEXT_KEY).drop(*_TEXT_KEY)
+    return keep(map_groups(loaded, key, partial(_confirm, rule), "src bigint, dst bigint"))
 
 
 def _across_blocks(seats: DataFrame, roots: DataFrame, rule: MinHash, keep: Keep) -> DataFrame:
@@ -266,22 +283,25 @@ def near_duplicate_groups(docs: DataFrame, rule: MinHash = MinHash()) -> DataFra
     one document, linked through any of its texts. A row without ``doc_id`` links with nothing and
     is kept, with a null component. Other columns are ignored; no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), utf8("text"))
+    texts = texts.toDF(*_TEXT_KEY, "text")
     with workspace(docs.sparkSession, "minhash") as keep:
         sketches = keep(_sketches(texts, rule))
-        crowd = keep(_not_alone(sketches, rule))
-        copies = with_group_totals(crowd, ["digest"], ["row"], dst=(F.min, F.col("doc_id")))
-        copies = keep(copies.selectExpr("doc_id AS src", "dst"))
-        originals = copies.where("src = dst").selectExpr("src AS doc_id")
-        members = keep(_members(texts, originals, rule))
-        followers = keep(_followers(keep(_prefixes(members, rule))))
+        # Of the members with equal sets, only the first takes part in the join.
+        crowd, first = keep(_not_alone(sketches, rule)), (F.min, F.struct("doc_id", "member"))
+        copies = keep(with_group_totals(crowd, ["digest"], ["member"], first=first))
+        firsts = copies.where("member = first.member").select("member")
+        members = narrow_to(sketches.drop("digest"), firsts, "member")
+        members = keep(members.join(firsts, "member", "left_semi"))
+        followers = keep(_followers(keep(_prefixes(members, rule)), members, rule))
         dealt = blocks_around(followers, "leader", "member", _weight(rule), rule.block_shingles)
         seats = keep(dealt)
-        roots = components(keep(copies.union(_links(seats, ["leader", "block"], members, rule))))
+        links = _links(seats, ["leader", "block"], texts, rule, keep)
+        roots = components(links.union(copies.select("doc_id", "first.doc_id")))
         if not (divided := seats.where("n_blocks > 1")).isEmpty():
             tiles = _across_blocks(divided, roots, rule, keep)
-            late = keep(_links(tiles, ["leader", "low", "high"], members, rule))
-            roots = components(late.union(roots))
+            links = _links(tiles, ["leader", "low", "high"], texts, rule, keep)
+            roots = components(links.union(roots))
         placed = sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left")
         groups = placed.selectExpr(
             "doc_id", "n_shingles", "nvl(root, doc_id) AS component_id", "root IS NULL AS kept"

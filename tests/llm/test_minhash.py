@@ -57,7 +57,7 @@ def test_groups_equal_brute_force_when_they_span_many_blocks(spark, unmerged):
     texts += [words("footer", 13) + [f"own{n}"] for n in range(30)]
     chance.shuffle(texts)
     rows = list(enumerate(map(" ".join, texts)))
-    small_blocks = MinHash(3, 0.85, block_shingles=10_000)
+    small_blocks = MinHash(3, 0.85, block_shingles=36_000)
     assert_same_rows(near_duplicate_groups(documents(spark, rows), small_blocks), brute_force(rows))
 
 
