@@ -17,7 +17,7 @@ from aulario.session import shuffle_partitions
 T = TypeVar("T")
 
 SLICE_BYTES = 4 * 2**20
-SLICE_ROWS = 4096
+_ROWS_PER_OUTPUT = 4096
 
 
 def utf8(text: Column | str) -> Column:
@@ -47,11 +47,13 @@ def per_worker(spark: SparkSession, tool: T) -> Callable[[], T]:
     return own_copy
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, halved until they fit ``SLICE_BYTES`` and ``SLICE_ROWS`` or stand alone."""
+def slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches halved until they fit ``max_bytes`` or are a single row."""
     for batch in batches:
-        if len(batch) > SLICE_ROWS or (len(batch) > 1 and batch.nbytes > SLICE_BYTES):
-            yield from slices([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        if len(batch) > 1 and batch.nbytes > max_bytes:
+            yield from slices([batch[: len(batch) // 2], batch[len(batch) // 2 :]], max_bytes)
         elif len(batch):
             yield batch
 
@@ -67,12 +69,17 @@ def _as_lists(batch: pa.RecordBatch) -> list[list]:
     return [column.to_pylist() for column in batch.columns]
 
 
-def map_slices(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame,
+    function: Callable[..., Iterable[tuple]],
+    schema: str,
+    max_bytes: int = SLICE_BYTES,
+) -> DataFrame:
     """The tuples that ``function`` makes of each slice of rows, given one list per column."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes):
             yield from _as_batches(list(function(*_as_lists(batch))), arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -125,7 +132,7 @@ def map_groups(
         made: list[tuple] = []
         for group in _runs(batches, n_keys):
             made += function(*group)
-            if len(made) >= SLICE_ROWS:
+            if len(made) >= _ROWS_PER_OUTPUT:
                 yield from _as_batches(made, arrow_schema)
                 made = []
         yield from _as_batches(made, arrow_schema)

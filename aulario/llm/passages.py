@@ -4,7 +4,10 @@ A gear hash rolls over the bytes of a text. The text is cut after each word whos
 of some ``max_chunk_words`` words in a row, so cuts depend on nearby content alone and an insertion
 moves no cut further on. A short chunk may recur by chance. Each chunk's digest therefore runs on
 through the next chunks until it covers ``min_words`` words, and a digest that was seen earlier in
-the corpus proves a repeat of that length. Only digests and positions are shuffled to find them.
+the corpus proves a repeat of that length.
+
+Only digests and positions are shuffled to find the repeats. Those within one batch of documents are
+settled first, so even a passage in every document sends one row per batch into the shuffle.
 
 With the defaults, a repeat of 52 words is always caught, and one of 47 unless it opens with very
 short words. Nothing under 25 words is removed. Words outside a repeat's outermost cuts stay.
@@ -12,21 +15,22 @@ short words. Nothing under 25 words is removed. Words outside a repeat's outermo
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.functions.arrays import let
-from aulario.llm.batches import map_rows, utf8
+from aulario.llm.batches import map_rows, map_slices, utf8
 from aulario.llm.windows import window_minima
-from aulario.operators.joins import narrow_to, never_broadcast, with_group_totals
-from aulario.sources.folders import stage, workspace
+from aulario.operators.joins import never_broadcast
 
 # First UTF-8 bytes of U+3000 to U+9FFF: kana and ideographs, which are written without spaces.
 _UNSPACED_LEADS = (0xE3, 0xE9)
+_BATCH_BYTES = 48 * 2**20
+_OWNER = "place bigint, version bigint"
 
 
 def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,37 +90,50 @@ def _identity() -> list[Column]:
     return [place.alias("place"), F.xxhash64("text").alias("version")]
 
 
+def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges in the order of their starts, with those that overlap or touch made one."""
+    reach, opens = np.maximum.accumulate(ends), np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > reach[:-1]
+    return starts[opens], reach[np.roll(opens, -1)]
+
+
+def _chunk_batch(chunker: Chunker, places: list, versions: list, texts: list) -> Iterator[tuple]:
+    """Per document, the chunks that it is first to have in this batch, and then its repeats."""
+    owners, in_order = zip(*sorted(dict(zip(zip(places, versions), texts)).items()))
+    chunked = list(map(chunker.digests, in_order))
+    keys = np.concatenate([digests + sizes for digests, _, sizes in chunked])
+    is_first = np.zeros(len(keys), bool)
+    is_first[np.unique(keys, return_index=True)[1]] = True
+    firsts = np.split(is_first, np.cumsum([len(digests) for digests, _, _ in chunked]))
+    for owner, (digests, starts, sizes), first in zip(owners, chunked, firsts):
+        yield *owner, False, digests[first], starts[first], sizes[first]
+        if not first.all():
+            starts, ends = _union(starts[~first], (starts + sizes)[~first])
+            # In place of digests, numbers that spread these rows over the shuffle.
+            yield *owner, True, np.int64(hash(owner)) + starts, starts, ends - starts
+
+
 def _merged(place: int, version: int, packed: list[int]) -> Iterator[tuple]:
     """The union of byte ranges, each given as ``start * 2**32 + end``."""
-    starts, ends = np.divmod(np.sort(packed), 2**32)
-    reach = np.maximum.accumulate(ends)
-    opens = np.concatenate(([True], starts[1:] > reach[:-1]))
-    yield place, version, list(zip(starts[opens].tolist(), reach[np.roll(opens, -1)].tolist()))
+    starts, ends = _union(*np.divmod(np.sort(packed), 2**32))
+    yield place, version, list(zip(starts.tolist(), ends.tolist()))
 
 
 def _repeated_ranges(docs: DataFrame, chunker: Chunker) -> DataFrame:
     """The byte ranges to be ``removed`` from each document that has any."""
-
-    def chunk(place: int, version: int, text: bytes) -> Iterator[tuple]:
-        yield place, version, *chunker.digests(text)
-
-    owner = "place bigint, version bigint"
-    schema = f"{owner}, digest array<bigint>, start array<int>, size array<int>"
-    with workspace(docs.sparkSession, "chunks") as keep:
-        chunked = keep(map_rows(docs.select(*_identity(), utf8("text")), chunk, schema))
-        counts = chunked.select(F.explode("digest").alias("digest")).groupBy("digest").count()
-        each = F.inline(F.arrays_zip("digest", "start", "size"))
-        chunks = chunked.select("place", "version", each)
-        recurring = keep(narrow_to(chunks, counts.where("count > 1"), "digest"))
-        order, start = ["place", "version", "start"], F.col("start").cast("long")
-        later = (
-            with_group_totals(recurring, ["digest", "size"], order, first=(F.min, F.struct(*order)))
-            .where(F.struct(*order) != F.col("first"))
-            .groupBy("place", "version")
-            .agg(F.collect_set(F.shiftleft(start, 32) + start + F.col("size")))
-        )
-        removed = f"{owner}, removed array<struct<start:int,end:int>>"
-        return stage(map_rows(later, _merged, removed), "repeats")
+    schema = f"{_OWNER}, settled boolean, digest array<bigint>, start array<int>, size array<int>"
+    texts = docs.select(*_identity(), utf8("text"))
+    chunked = map_slices(texts, partial(_chunk_batch, chunker), schema, _BATCH_BYTES)
+    equals = Window.partitionBy("digest", "size", "settled").orderBy("place", "version", "start")
+    start = F.col("start").cast("long")
+    repeats = (
+        chunked.select(*chunked.columns[:3], F.inline(F.arrays_zip("digest", "start", "size")))
+        .withColumn("nth", F.rank().over(equals))
+        .where("settled OR nth > 1")
+        .groupBy("place", "version")
+        .agg(F.collect_set(F.shiftleft(start, 32) + start + F.col("size")).alias("packed"))
+    )
+    return map_rows(repeats, _merged, f"{_OWNER}, removed array<struct<start:int,end:int>>")
 
 
 def _without(text: Column, ranges: Column) -> Column:
