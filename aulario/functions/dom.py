@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aulario.functions.arrays import first
+from aulario.functions.arrays import first, let
 from aulario.functions.text import normalize
 from aulario.functions.urls import resolve
 
@@ -73,9 +73,22 @@ def exists(test: Test) -> Column:
 
 
 def descendants(ancestors: Column, test: Test) -> Column:
-    """The elements inside any of ``ancestors`` that pass the test, each once."""
-    found = F.transform(ancestors, lambda ancestor: find_all(test, ancestor)["pos"])
-    return F.transform(F.array_distinct(F.flatten(found)), at)
+    """The elements inside any of ``ancestors``, given in document order, that pass the test.
+
+    The ancestors' ranges are united first, so each element is tested once however deep they nest.
+    With starts and ends both sorted, a gap lies wherever a start follows the end before it.
+    """
+
+    def search(starts: Column, ends: Column) -> Column:
+        firsts = F.filter(starts, lambda pos, n: F.coalesce(F.get(ends, n - 1) < pos, F.lit(True)))
+        lasts = F.filter(ends, lambda pos, n: F.coalesce(F.get(starts, n + 1) > pos, F.lit(True)))
+        inside = F.zip_with(firsts, lasts, lambda a, b: F.slice("page.elements", a + 2, b - a))
+        return F.filter(F.flatten(inside), test)
+
+    def ranges(found: Column) -> Column:
+        return F.struct(found["pos"].alias("starts"), F.sort_array(found["last"]).alias("ends"))
+
+    return let(let(ancestors, ranges), lambda both: search(both["starts"], both["ends"]))
 
 
 def select(outermost: Test, *inner: Test) -> Column:

@@ -1,4 +1,4 @@
-"""Reads HTML into a flat list of elements: the one place where Python works row by row.
+"""Reads HTML into a flat list of elements; this is all that Python does with a catalogue's pages.
 
 Nesting needs a stack, which Spark expressions do not have; everything that gives elements a
 meaning is done in ``dom`` and ``aulario.extract``. A page becomes two lists:
@@ -8,17 +8,16 @@ meaning is done in ``dom`` and ``aulario.extract``. A page becomes two lists:
   sibling that is a dd) are positions in this list, or -1. An element's descendants run from
   ``pos + 1`` to ``last``, and its text from ``text_from`` up to ``text_to``.
 
-Unclosed elements end where a browser ends them. Unlike a browser, the reader never reopens
-formatting elements or moves stray content out of tables.
+Unclosed elements end where a browser ends them, and links and other formatting elements that a
+block cuts short are opened again after it.
 """
 
 import re
 import sys
 from bisect import bisect_left
 from collections.abc import Set
-from html import unescape
 from html.entities import html5
-from itertools import chain, zip_longest
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aulario.functions.tags import NAME, VOID, decode, tokenize
+
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -34,9 +35,8 @@ def _names(text: str) -> frozenset[str]:
 # Element categories of the HTML standard's tree construction rules.
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _LINE_BREAKS = _HEADINGS | _names("p div li br dt dd dl ul ol tr")
-_VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _FRAME = _names("html head body")
-_BEFORE_BODY = _names("html head base link meta noscript script style template title")
+_BEFORE_BODY = _names("html head base link meta noframes noscript script style template title")
 _FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
 _ROW_GROUPS = _names("caption colgroup thead tbody tfoot")
 _TABLE_PARTS = _ROW_GROUPS | _names("tr td th")
@@ -47,6 +47,9 @@ _BLOCKS = _HEADINGS | _names(
 )
 _SPECIAL = _BLOCKS | _SCOPE | _TABLE_PARTS | _names("body button head html select")
 _ITEM_SCOPE = _SPECIAL - _names("address div p")
+_NOT_INLINE = _BLOCKS | _TABLE_PARTS | _BEFORE_BODY | _names("body col iframe noembed textarea")
+# A browser opens at most three equal formatting elements again; here those of one name are equal.
+_MAX_REOPENED = 3
 
 # What a tag closes, as (open elements that it looks for, open elements that end the search).
 _CLOSE_P = ({"p"}, _SCOPE | {"button"})
@@ -75,21 +78,8 @@ _CLOSED_BY_END = {
     "html": [],
 }
 
-_TOKEN = re.compile(
-    r"""<(?:
-        (   (?: (script|style|title|textarea)(?=[\s/>]) | /?[a-z][^\s/>]*+ )
-            (?: [^>=]++ | =\s*+(?: "[^"]*+" | '[^']*+' | (?!["'])[^\s>]*+ ) )*+
-        )> (?(2)(.*?)(?=</\2[\s/>]|\Z))     # a tag, and the content of a raw-text element
-        | !--(?:-?>|.*?(?:--!?>|\Z))        # a comment
-        | /?[a-z].*                         # a tag cut off by the end of the page
-        | (?:[!?]|/(?=.))[^>]*+>?           # a doctype or other declaration
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _REFERENCE = re.compile(r"&(#\w+;?|\w++(?:;|(?!=)))", re.ASCII)
-_LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 _CLASS_GAP = re.compile(r"\s+", re.ASCII)
 
 _NUMBERS = ("pos", "parent", "previous", "next_dd", "last", "text_from", "text_to")
@@ -99,18 +89,13 @@ _ELEMENT = [f"{name}:int" for name in _NUMBERS] + [f"{name}:string" for name in
 PAGE_TYPE = f"struct<texts:array<string>,elements:array<struct<{','.join(_ELEMENT)}>>>"
 
 
-def _decode(text: str) -> str:
-    """Decode character references; eight digits are enough to tell that a number is too large."""
-    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
-
-
 def _decode_attribute(value: str) -> str:
     """Unlike in text, ``&copy=1`` and ``&region`` are parts of a query string here."""
 
-    def decode(found: re.Match) -> str:
-        return _decode(found[0]) if found[1].startswith("#") or found[1] in html5 else found[0]
+    def character(found: re.Match) -> str:
+        return decode(found[0]) if found[1].startswith("#") or found[1] in html5 else found[0]
 
-    return _REFERENCE.sub(decode, value)
+    return _REFERENCE.sub(character, value)
 
 
 class _Tags(dict):
@@ -121,7 +106,7 @@ class _Tags(dict):
         self.strings: list[tuple] = []
 
     def __missing__(self, source: str) -> tuple:
-        written = _NAME.match(source)
+        written = NAME.match(source)
         name, opens = sys.intern(written[1].lower()), source[0] != "/"
         given = {}
         for key, *value in _ATTRIBUTE.findall(source, written.end()):
@@ -148,6 +133,7 @@ class _Outline:
         self.stack: list[tuple] = []  # open elements, with their name and enclosing namesake
         self.innermost: dict[str, int] = {}  # per name that is open, the position of the deepest
         self.previous = -1
+        self.cut_short: list[tuple[str, int]] = []  # formatting elements to open again, with tags
 
     def start(self, name: str, tag_no: int) -> None:
         elements, sibling = self.elements, self.previous
@@ -157,7 +143,7 @@ class _Outline:
         while name == "dd" and sibling >= 0 and elements[sibling][_NEXT_DD] < 0:
             elements[sibling][_NEXT_DD] = pos
             sibling = elements[sibling][_PREVIOUS]
-        if name in _VOID:
+        if name in VOID:
             self.previous = pos
         else:
             self.stack.append((elements[pos], name, self.innermost.get(name)))
@@ -185,14 +171,30 @@ class _Outline:
             self.stack[depth][0][_PARENT] = self.elements[pos][_PARENT]
             return
         while self.previous != pos:
+            element, inner, _ = self.stack[-1]
             self.previous = self.end()
+            if inner in _SCOPE:
+                self.cut_short.clear()
+            elif inner in _FORMATTING and self.previous != pos:
+                if sum(waiting == inner for waiting, _ in self.cut_short) < _MAX_REOPENED:
+                    self.cut_short.append((inner, element[-1]))
+
+    def reopen(self) -> None:
+        while self.cut_short:
+            self.start(*self.cut_short.pop())
+
+    def forget(self, name: str) -> bool:
+        """End the innermost formatting element of this name that waits to be opened again."""
+        found = next((entry for entry in self.cut_short if entry[0] == name), None)
+        if found:
+            self.cut_short.remove(found)
+        return bool(found)
 
 
 def _read_page(html: str, tags: _Tags) -> _Outline:
     page, in_body = _Outline(), False
-    texts, stack, innermost = page.texts, page.stack, page.innermost
-    pieces = _TOKEN.split(html)
-    for text, source, raw_text in zip_longest(pieces[::4], pieces[1::4], pieces[3::4]):
+    texts, stack, innermost, cut_short = page.texts, page.stack, page.innermost, page.cut_short
+    for text, source, raw_text in tokenize(html):
         if not in_body:
             text = text.lstrip("\N{BOM} \t\n\f\r")
             name, opens, _, tag_no = tags[source or "html"]
@@ -202,11 +204,15 @@ def _read_page(html: str, tags: _Tags) -> _Outline:
             if in_body:
                 page.start("body", tag_no if name == "body" else tags["body"][-1])
         if text:
-            texts.append(_decode(text) if "&" in text else text)
+            if cut_short:
+                page.reopen()
+            texts.append(decode(text) if "&" in text else text)
         if source is None:
             continue
         name, opens, closes, tag_no = tags[source]
-        if not opens and closes and stack and stack[-1][1] == name:
+        if cut_short and (name == "a" or not opens) and page.forget(name):
+            closes = ()
+        if not opens and closes and not cut_short and stack and stack[-1][1] == name:
             page.previous = page.end()
         else:
             for wanted, barriers in closes:
@@ -215,10 +221,12 @@ def _read_page(html: str, tags: _Tags) -> _Outline:
         if name in _LINE_BREAKS:
             texts.append(None)
         if opens and not (in_body and name in _FRAME):
+            if cut_short and name not in _NOT_INLINE:
+                page.reopen()
             if name not in _TABLE_PARTS or "table" in innermost:
                 page.start(name, tag_no)
-            if raw_text and name in ("title", "textarea"):
-                texts.append(_decode(raw_text))
+            if raw_text and name not in ("script", "style"):
+                texts.append(decode(raw_text) if name in ("title", "textarea") else raw_text)
     while stack:
         page.end()
     return page
