@@ -11,17 +11,27 @@ from aulario.plans import catalog, walk
 from aulario.plans.exports import COURSE, COURSE_KEY, TEACHING_KEY
 from aulario.sources.folders import scratch_folder, stage
 from aulario.sources.outputs import Table, Versions
-from aulario.sources.tables import read_crawl
+from aulario.sources.tables import read_crawl, read_table
 
 log = logging.getLogger(__name__)
 
 
-def _saved_pages(captures: DataFrame, path: str) -> DataFrame:
-    """The page index of this backfill. Parsing is its dearest step, so a restart skips it too."""
+def _input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes when a site or a capture comes, goes or moves; no markup is read."""
+    sites = read_table(spark, data_dir, "catalog_sites").select(F.xxhash64("*"))
+    captures = read_table(spark, data_dir, "catalog_pages").drop("html").select(F.xxhash64("*"))
+    hashes = sites.union(captures).toDF("row")
+    return f"INPUT-{hashes.agg(F.sum(F.col('row').cast('decimal(28)'))).first()[0] or 0}"
+
+
+def _saved_pages(captures: DataFrame, path: str, source: str) -> DataFrame:
+    """The page index of this input. Parsing is the dearest step, so a restart skips it too."""
     pages = current_pages(captures, *catalog.COURSE_TABLE_FACTS, *catalog.TEACHING_TABLE_FACTS)
-    index = Versions(Table.like(pages, path)).current()
-    if not index.exists():
+    versions = Versions(Table.like(pages, path))
+    if not (index := versions.current()).is_marked(source):
+        index = versions.upcoming()
         index.append(pages)
+        index.mark(source)
     return index.read()
 
 
@@ -45,19 +55,22 @@ def load_years(
 ) -> list[int]:
     """Load the year positions (default: all) that are not finished yet; returns those it loaded.
 
-    Writes ``courses`` and ``teachings``, from the captures as they were at the first start. The
-    years of a step are noted in ``backfill/finished`` after their rows are stored, and rows are
-    stored by key, so the job may be killed anywhere and repeats one step at most. ``stop_after``
-    ends it in good order after that many years.
+    Writes ``courses`` and ``teachings``. The years of a step are noted in ``backfill/finished``
+    after their rows are stored, and rows are stored by key, so the job may be killed anywhere and
+    repeats one step at most. ``stop_after`` ends it in good order after that many years.
+
+    A year is finished for one state of the input only. Once sites or captures change, it is walked
+    again and its missing rows are added. Stored rows stay as they are.
     """
     sites, captures = read_crawl(spark, data_dir)
-    pages = _saved_pages(captures, f"{output_dir}/backfill/pages")
+    source = _input_fingerprint(spark, data_dir)
+    pages = _saved_pages(captures, f"{output_dir}/backfill/pages", source)
     years = walk.walk_years(sites.where("layout = 'cards'"), pages).select("year_pos")
     if year_positions is not None:
         years = years.where(F.col("year_pos").isin(*year_positions))
+    years = years.withColumn("source", F.lit(source))
     finished = Table.like(years, f"{output_dir}/backfill/finished")
-    if finished.exists():
-        years = years.join(finished.read(), "year_pos", "left_anti")
+    years = finished.lacking(years, years.columns)
     # Positions in a drop-down list: as many as the longest home page has options.
     pending = sorted(row.year_pos for row in years.distinct().collect())[:stop_after]
     if not pending and not finished.exists():
@@ -66,7 +79,8 @@ def load_years(
     for start in range(0, len(pending), years_per_step):
         step = pending[start : start + years_per_step]
         _store_years(sites, pages, step, output_dir)
-        finished.append(spark.sql("SELECT explode(:step) AS year_pos", {"step": F.lit(step)}))
+        done = spark.sql("SELECT explode(:step) AS year_pos", {"step": F.lit(step)})
+        finished.append(done.withColumn("source", F.lit(source)))
     return pending
 
 

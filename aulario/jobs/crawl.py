@@ -9,12 +9,11 @@ from aulario.extract.facts import page_index
 from aulario.fields import FIELD_HEADINGS
 from aulario.functions.text import spelled_flag
 from aulario.operators.dedupe import latest
-from aulario.operators.wide import label_panels, spread
+from aulario.operators.wide import distinct_headings, label_columns, spread
 from aulario.plans import catalog, walk
 from aulario.plans.catalog import DEFAULT_YEAR_POSITION
 from aulario.plans.exports import COURSE_KEY, TEACHING_KEY, WRITE_ORDER, read_teaching_lines
 from aulario.plans.teachings import TEACHING_COLUMNS
-from aulario.session import exact_names
 from aulario.sources.folders import scratch_folder, stage
 from aulario.sources.outputs import Table, Versions, publish, quarantine
 from aulario.sources.tables import read_crawl
@@ -38,13 +37,14 @@ def _export_course_csv(courses: DataFrame, path: str) -> None:
         "corso_descrizione",
         "site_id",
     )
-    with exact_names(courses.sparkSession):
-        for number, labels in enumerate(label_panels(rows, "attrs"), start=1):
-            wide = spread(rows, "attrs", labels, labels)
-            exports = Versions(Table.like(wide, f"{path}/panel{number}", file_format="csv"))
-            last = exports.current()
-            if not last.exists() or last.read().count() != courses.count():
-                exports.upcoming().append(wide)
+    note = f"ROWS-{courses.count()}"
+    if Versions(Table.like(rows, path)).current().is_marked(note):
+        return
+    labels = label_columns(rows, "attrs")
+    wide, headings = spread(rows, "attrs", labels), distinct_headings(labels, rows.columns)
+    export = Versions(Table.like(wide, path, file_format="csv", headings=headings)).upcoming()
+    export.append(wide)
+    export.mark(note)
 
 
 def catalog_courses_export(
@@ -61,7 +61,7 @@ def catalog_courses_export(
     output_dir = output_dir or scratch_folder(spark, "courses")
     sites, captures = read_crawl(spark, data_dir)
     pages = page_index(captures, *catalog.COURSE_TABLE_FACTS)
-    departments = catalog.departments_of(sites, pages, [year_position])
+    departments = stage(catalog.departments_of(sites, pages, [year_position]), "departments")
     courses = stage(walk.walk_courses(departments, pages, *catalog.COURSE_DETAILS), "courses")
     quarantine(walk.dead_ends(departments, courses), f"{output_dir}/link_quarantine")
 
@@ -82,22 +82,24 @@ def catalog_teachings_export(
 ) -> DataFrame:
     """Export the teachings and modules of one enrolment year as CSV, error rows included.
 
-    Writes ``teachings_csv``, without the rows that it has already, and a new version of
-    ``course_counts``: the links, records and errors of each course.
+    Writes ``teachings_csv``, which has a subfolder per year, without the rows that it has already,
+    and a new version of ``course_counts``: the links, records and errors of each course. The walk
+    comes first, so that only the teaching pages which it reaches are flattened.
     """
     output_dir = output_dir or scratch_folder(spark, "teachings")
     sites, captures = read_crawl(spark, data_dir)
-    pages = page_index(captures, *catalog.TEACHING_TABLE_FACTS)
+    pages = page_index(captures, *catalog.TEACHING_LINK_FACTS)
     links = catalog.teaching_links_of_year(sites, pages, year_position)
-    records = catalog.teaching_table(links, pages)
-    path = f"{output_dir}/teachings_csv"
-    table = Table.like(records, path, file_format="csv", headings=FIELD_HEADINGS)
-    n_written = table.append_new(records, TEACHING_KEY)
-    log.info("%d teachings written to %s", n_written, path)
-
-    counts = catalog.counts_per_course(links, pages.where("record.title IS NOT NULL"))
+    records = stage(catalog.linked_records(links, captures), "records")
+    layout = {"file_format": "csv", "headings": FIELD_HEADINGS, "partition_by": ["year"]}
+    rows = catalog.teaching_table(links, records, "year")
+    table = Table.like(rows, f"{output_dir}/teachings_csv", **layout)
+    n_written = table.append_new(rows, TEACHING_KEY)
+    log.info("%d teachings written to %s", n_written, table.path)
+
+    counts = catalog.counts_per_course(links, records.where("record.title IS NOT NULL"))
     publish(counts, f"{output_dir}/course_counts")
-    return table.read()
+    return table.read().drop("year")
 
 
 def catalog_incremental_append(
@@ -108,7 +110,8 @@ def catalog_incremental_append(
 ) -> DataFrame:
     """Add a new crawl's teachings to what earlier runs stored; stored rows never change.
 
-    ``teaching_archive`` starts with the last line that those runs exported for each teaching.
+    ``teaching_archive`` starts with the last line that those runs exported for each teaching. Only
+    the pages of teachings that it lacks are flattened.
     """
     output_dir = output_dir or scratch_folder(spark, "archive")
     earlier = latest(read_teaching_lines(spark, data_dir), TEACHING_KEY, WRITE_ORDER).select(
@@ -118,10 +121,11 @@ def catalog_incremental_append(
     n_earlier = table.append_new(earlier, TEACHING_KEY)
 
     sites, captures = read_crawl(spark, data_dir)
-    pages = page_index(captures, *catalog.TEACHING_TABLE_FACTS)
+    pages = page_index(captures, *catalog.TEACHING_LINK_FACTS)
     links = catalog.teaching_links_of_year(sites, pages, year_position)
-    crawled = catalog.teaching_table(links, pages).withColumn("origin", F.lit("new"))
-    n_new = table.append_new(crawled, TEACHING_KEY)
+    missing = stage(table.lacking(links, TEACHING_KEY), "teaching-links")
+    crawled = catalog.teaching_table(missing, catalog.linked_records(missing, captures))
+    n_new = table.append(crawled.withColumn("origin", F.lit("new")))
     log.info("%d exported and %d new teachings added to %s", n_earlier, n_new, table.path)
     is_error = F.col("error").isNotNull().alias("is_error")
     return table.read().select(*TEACHING_KEY, "origin", "id_insegnamento", "title", "cfu", is_error)

@@ -91,13 +91,14 @@ def teaching_csv_roundtrip(
 ) -> DataFrame:
     """Append all teaching lines to ``teaching_lines_csv``, batch by batch, and read them back.
 
-    Every value survives, except that null and the empty string both come back as null.
+    Every value survives, except that null and the empty string both come back as null. Lines that
+    an earlier attempt stored are not written again.
     """
     output_dir = output_dir or scratch_folder(spark, "teaching-csv")
     lines, columns = read_teaching_lines(spark, data_dir), ("row_id", *TEACHING_COLUMNS)
     path = f"{output_dir}/teaching_lines_csv"
     table = Table.like(lines.select(*columns), path, file_format="csv", headings=FIELD_HEADINGS)
-    for batch in run_batches(lines, batches):
+    for batch in run_batches(table.lacking(lines, ["row_id"]), batches):
         n_lines = table.append(batch.select(*columns))
         log.info("%d lines appended to %s", n_lines, path)
     return table.read()

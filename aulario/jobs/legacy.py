@@ -15,10 +15,9 @@ from aulario.extract.facts import Fact, capture_facts, page_index
 from aulario.fields import NO_SECTIONS
 from aulario.functions.arrays import last_wins, pair, pairs_or_empty
 from aulario.functions.text import course_title, heading_code, spelled_flag
-from aulario.operators.ordered import running_sum, scan_in_order
-from aulario.operators.wide import PANEL_WIDTH, filled_cells, label_panels, spread, uses_any
+from aulario.operators.ordered import numbered
+from aulario.operators.wide import distinct_headings, filled_cells, label_columns, spread
 from aulario.plans import walk
-from aulario.session import exact_names
 from aulario.sources.folders import scratch_folder, stage
 from aulario.sources.outputs import Table, publish, quarantine
 from aulario.sources.tables import read_captures, read_crawl
@@ -92,8 +91,8 @@ def _walk_teachings(courses: DataFrame, pages: DataFrame, style: _SheetStyle) ->
 
 def _depth_first(*levels: DataFrame) -> DataFrame:
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
-    numbered = scan_in_order(rows, ["site_id"], _PLACE, nth=running_sum(F.lit(1)))
-    return numbered.selectExpr("site_id", "nth - 1 AS seq", "kind", "code", "title", "url", "cells")
+    in_order = numbered(rows, ["site_id"], _PLACE, "seq")
+    return in_order.select("site_id", "seq", "kind", "code", "title", "url", "cells")
 
 
 def _sheet(spark: SparkSession, data_dir: str, output_dir: str, style: _SheetStyle) -> DataFrame:
@@ -149,7 +148,7 @@ def prototype_catalog_sheet(
     return publish(rows, f"{output_dir}/overlaid_sheet")
 
 
-def _spreadsheet_cells() -> Column:
+def spreadsheet_cells() -> Column:
     """A sheet row's cells, led by its code, title or address under the heading for its kind."""
     code, title = F.col("code"), F.col("title")
     leading = {
@@ -168,29 +167,21 @@ def _spreadsheet_cells() -> Column:
 
 
 def legacy_sheet_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = PANEL_WIDTH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the older-layout catalogues for a spreadsheet; returns the filled cells as read back.
 
     ``sheet_csv`` has one column per label, in the order first seen, after the row's site and
-    number. Beyond ``width`` labels it continues in further panels, each with only the rows that
-    use its labels.
+    number.
     """
     output_dir = output_dir or scratch_folder(spark, "sheet")
     sheet = _sheet(spark, data_dir, output_dir, _labelled_style())
     row = ["site_id", "seq"]
-    rows = stage(sheet.select(*row, _spreadsheet_cells().alias("cells")), "cells")
-    panels = []
-    with exact_names(spark):
-        for number, labels in enumerate(label_panels(rows, "cells", width, row), start=1):
-            # Labels never end in a space, so one sets them apart from the leading columns.
-            names = [f"{label} " if label in row else label for label in labels]
-            shown = rows.where(uses_any("cells", labels)).orderBy(*row)
-            wide = spread(shown, "cells", labels, names)
-            stored = publish(wide, f"{output_dir}/sheet_csv/panel{number}", file_format="csv")
-            # Staged, because the file can be read only while names are exact.
-            panels.append(stage(filled_cells(stored, dict(zip(names, labels)), row), "cells"))
-    return reduce(DataFrame.union, panels)
+    rows = stage(sheet.select(*row, spreadsheet_cells().alias("cells")), "cells")
+    labels = label_columns(rows, "cells", row)
+    layout = {"file_format": "csv", "headings": distinct_headings(labels, row)}
+    wide = spread(rows.orderBy(*row), "cells", labels)
+    return filled_cells(publish(wide, f"{output_dir}/sheet_csv", **layout), labels, row)
 
 
 def legacy_teaching_records(

@@ -1,29 +1,21 @@
 """The wide course table: one column for every attribute label that the courses use."""
 
-import re
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.functions.arrays import constant_array
 from aulario.operators.dedupe import latest
-from aulario.operators.wide import PANEL_WIDTH, filled_cells, label_panels, spread
+from aulario.operators.wide import filled_cells, label_columns, spread
 from aulario.plans.exports import COURSE_KEY, WRITE_ORDER, read_course_lines
 from aulario.sources.folders import scratch_folder, stage
 from aulario.sources.outputs import publish
 
 
-def widen(courses: DataFrame, labels: list[str]) -> DataFrame:
-    """The fixed course columns, then one per label, with the exact label in its metadata.
-
-    Labels may differ only in case or hold any character, so a column's name is its number plus
-    whatever is plain in the label.
-    """
-    names = [f"a{n}_{re.sub('[^a-z0-9]+', '_', label.lower())}" for n, label in enumerate(labels)]
-    wide = spread(courses, "attrs", labels, names)
-    labelled = [F.col(n).alias(n, metadata={"label": label}) for n, label in zip(names, labels)]
-    return wide.select(*wide.drop(*names).columns, *labelled)
+def widen(courses: DataFrame) -> DataFrame:
+    """The fixed course columns, then one per label, with the exact label in its metadata."""
+    labels = label_columns(courses, "attrs")
+    labelled = (F.col(name).alias(name, metadata={"label": own}) for name, own in labels.items())
+    return spread(courses, "attrs", labels).select(*courses.drop("attrs").columns, *labelled)
 
 
 def describe_attributes(wide: DataFrame) -> DataFrame:
@@ -42,17 +34,10 @@ def describe_attributes(wide: DataFrame) -> DataFrame:
 
 
 def course_wide_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = PANEL_WIDTH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the latest line of each course to ``courses_wide``, and describe the columns written.
-
-    Beyond ``width`` labels the table continues in further panels, which repeat the fixed columns.
-    """
+    """Write the latest line of each course to ``courses_wide``, and describe its label columns."""
     output_dir = output_dir or scratch_folder(spark, "courses-wide")
     lines = read_course_lines(spark, data_dir).drop("run_id", "flush_no")
     courses = stage(latest(lines, COURSE_KEY, WRITE_ORDER).drop(*WRITE_ORDER), "courses")
-    panels = [
-        publish(widen(courses, labels), f"{output_dir}/courses_wide/panel{number}")
-        for number, labels in enumerate(label_panels(courses, "attrs", width), start=1)
-    ]
-    return reduce(DataFrame.union, map(describe_attributes, panels))
+    return describe_attributes(publish(widen(courses), f"{output_dir}/courses_wide"))

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aulario.operators.joins import never_broadcast
 from aulario.session import shuffle_partitions
 from aulario.sources.folders import stage
 
@@ -87,3 +88,15 @@ def scan_in_order(
         for name, spec in columns.items()
     ]
     return joined.select(*rows.columns, *resumed)
+
+
+def numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place, from 0, among the rows of its ``key`` in ``order``, nulls first.
+
+    Only those columns go through the ordered scan, so wide rows are shuffled once. The rows are
+    read twice, and should come from stored tables.
+    """
+    place = F.struct(*key, *order).alias("_place")
+    counted = scan_in_order(rows.select(*key, *order), key, order, _nth=running_sum(F.lit(1)))
+    numbers = counted.select(place, (F.col("_nth") - 1).alias(name))
+    return rows.select("*", place).join(never_broadcast(numbers), "_place").drop("_place")

@@ -1,25 +1,25 @@
-"""Spreading lists of labelled values into one column per label, and gathering them again."""
+"""Spreading lists of labelled values into one column per label, and gathering them again.
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice
+Labels come from crawled pages. They may be empty, differ only in case or hold any character, so a
+label is only ever a value or a CSV heading here, never a column name or a piece of SQL.
+"""
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.functions.arrays import constant_array, last_wins, let
+from aulario.functions.arrays import constant_array, values_for
 from aulario.operators.project import compute_once
 
-PANEL_WIDTH = 1_000
-
 
-def label_panels(
-    rows: DataFrame, pairs: str, width: int = PANEL_WIDTH, first_seen_by: Sequence[str] = ()
-) -> Iterator[list[str]]:
-    """The distinct labels of the column ``pairs``, ``width`` at a time.
+def label_columns(rows: DataFrame, pairs: str, first_seen_by: Sequence[str] = ()) -> dict[str, str]:
+    """A plain column name for each distinct label of the column ``pairs``, with that label.
 
-    They are sorted, or come as first seen when the rows are ordered by ``first_seen_by``. Labels
-    come from the data, so there can be more than one table can have columns. Each panel becomes a
-    table of its own; there is always a first one, if only an empty one.
+    They are sorted by label, or come as first seen when the rows are ordered by ``first_seen_by``.
+    A name is the label's number plus whatever is plain in it.
     """
     place = F.struct(*first_seen_by, "position") if first_seen_by else F.lit(0)
     distinct = (
@@ -28,37 +28,34 @@ def label_panels(
         .groupBy("label")
         .agg(F.min(place).alias("place"))
     )
-    labels = (row.label for row in distinct.orderBy("place", "label").toLocalIterator())
-    yield list(islice(labels, width))
-    while panel := list(islice(labels, width)):
-        yield panel
+    labels = (label for _, label in sorted(distinct.select("place", "label").collect()))
+    return {f"a{n}_{re.sub('[^a-z0-9]+', '_', own.lower())}": own for n, own in enumerate(labels)}
+
 
+def distinct_headings(labels: Mapping[str, str], fixed: Iterable[str]) -> dict[str, str]:
+    """Each column's label as its heading, with a number added if a fixed column is headed so."""
+    fixed = set(fixed)
+    taken = fixed | set(labels.values())
 
-def uses_any(pairs: str, labels: Sequence[str]) -> Column:
-    """True if the column ``pairs`` has one of the labels."""
-    return F.arrays_overlap(f"{pairs}.label", constant_array(labels))
+    def numbered(label: str) -> str:
+        return next(heading for n in count(2) if (heading := f"{label} ({n})") not in taken)
 
+    return {name: numbered(label) if label in fixed else label for name, label in labels.items()}
 
-def spread(rows: DataFrame, pairs: str, labels: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Replace ``pairs`` by one column per label, called ``names``; a label's last value wins.
+
+def spread(rows: DataFrame, pairs: str, labels: Mapping[str, str]) -> DataFrame:
+    """Replace ``pairs`` by the columns of ``label_columns``; a label's last value wins.
 
     Unlike ``pivot``, this works inside each row and needs no shuffle.
     """
-    labelled = last_wins(F.filter(pairs, lambda item: item["label"].isNotNull()))
-    cells = let(
-        F.map_from_entries(labelled),
-        lambda values: F.transform(constant_array(labels), lambda label: values[label]),
-    )
     at = rows.columns.index(pairs)
-    before, after = rows.columns[:at], rows.columns[at + 1 :]
-    columns = (f"_cells[{position}]" for position in range(len(labels)))
-    wide = compute_once(rows, _cells=F.when(uses_any(pairs, labels), cells))
-    return wide.selectExpr(*before, *columns, *after).toDF(*before, *names, *after)
+    columns = (f"_cells[{position}] AS {name}" for position, name in enumerate(labels))
+    wide = compute_once(rows, _cells=values_for(F.col(pairs), constant_array(labels.values())))
+    return wide.selectExpr(*rows.columns[:at], *columns, *rows.columns[at + 1 :])
 
 
 def filled_cells(wide: DataFrame, labels: Mapping[str, str], key: Sequence[str] = ()) -> DataFrame:
-    """``key``, ``label`` and ``val`` of each non-empty cell; ``labels`` is keyed by column name."""
-    quoted = ", ".join("`" + name.replace("`", "``") + "`" for name in labels)
-    cells = F.posexplode(F.expr(f"CAST(array({quoted}) AS array<string>)")).alias("column", "val")
+    """``key``, ``label`` and ``val`` of each non-empty cell in the columns of ``labels``."""
+    cells = F.posexplode(F.array(*labels).cast("array<string>")).alias("column", "val")
     label = constant_array(labels.values())[F.col("column")].alias("label")
     return wide.select(*key, cells).where("val != ''").select(*key, label, "val")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.extract import course, teaching
-from aulario.extract.facts import page_index
+from aulario.extract.facts import current_pages, page_index
 from aulario.functions.arrays import pair, pairs_or_empty
+from aulario.functions.urls import address
 from aulario.operators.dedupe import earliest
+from aulario.operators.joins import narrow_to
 from aulario.plans import walk
 from aulario.plans.exports import COURSE, COURSE_KEY
 from aulario.plans.teachings import TEACHING_COLUMNS, look_up_records
@@ -24,10 +26,14 @@ TEACHING_LINK_FACTS = (*walk.COURSE_FACTS, *walk.CARD_FACTS)
 TEACHING_TABLE_FACTS = (*TEACHING_LINK_FACTS, teaching.record)
 
 
-def departments_of(sites: DataFrame, pages: DataFrame, year_positions: Sequence[int]) -> DataFrame:
-    """The department links of the current-layout sites for the given years."""
+def departments_of(
+    sites: DataFrame, pages: DataFrame, year_positions: Sequence[int] | None = None
+) -> DataFrame:
+    """The department links of the current-layout sites for the given years, by default for all."""
     years = walk.walk_years(sites.where("layout = 'cards'"), pages)
-    return walk.walk_departments(years.where(F.col("year_pos").isin(*year_positions)), pages)
+    if year_positions is not None:
+        years = years.where(F.col("year_pos").isin(*year_positions))
+    return walk.walk_departments(years, pages)
 
 
 def course_table(courses: DataFrame) -> DataFrame:
@@ -51,12 +57,16 @@ def teaching_links(courses: DataFrame, pages: DataFrame) -> DataFrame:
     """Each course's distinct teaching URLs, with the number of paths that lead to each.
 
     Repeated links to a course are counted first, so that they do not multiply its teachings.
+    ``year`` is the number that the course's enrolment year starts with, or 0. It is read from the
+    text that the course id hashes, so one id has one year.
     """
-    lists = courses.where("status = 'ok'").groupBy(*COURSE, "list_url").count()
+    label = F.substring_index("anno_immatricolazione", "|", -1)
+    year = F.coalesce(F.regexp_substr(label, F.lit("[0-9]{4}")).cast("int"), F.lit(0))
+    lists = courses.where("status = 'ok'").groupBy(*COURSE, year.alias("year"), "list_url").count()
     links = (
         walk.follow(lists, "list_url", walk.card_teachings(pages), "inner")
         .groupBy(*COURSE, F.col("teaching_url").alias("source_url"))
-        .agg(F.sum("count").alias("n_links"))
+        .agg(F.sum("count").alias("n_links"), F.min("year").alias("year"))
     )
     return stage(links, "teaching-links")
 
@@ -67,9 +77,15 @@ def teaching_links_of_year(sites: DataFrame, pages: DataFrame, year_position: in
     return teaching_links(walk.walk_courses(departments, pages), pages)
 
 
-def teaching_table(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """One flat record or error row per site, course and teaching URL."""
-    return look_up_records(links, pages, COURSE).select("site_id", *TEACHING_COLUMNS)
+def linked_records(links: DataFrame, captures: DataFrame) -> DataFrame:
+    """The current pages that the links lead to, with their records; other pages are not parsed."""
+    wanted = links.select(address(F.col("source_url")).alias("url"))
+    return current_pages(narrow_to(captures, wanted, "url"), teaching.record)
+
+
+def teaching_table(links: DataFrame, pages: DataFrame, *further: str) -> DataFrame:
+    """One flat record or error row per site, course and teaching URL, with ``further`` columns."""
+    return look_up_records(links, pages, COURSE).select("site_id", *TEACHING_COLUMNS, *further)
 
 
 def counts_per_course(links: DataFrame, usable_pages: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Spark session settings that the jobs are tuned for."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A walk is many short plans over the same large expressions. Keep their compiled code, load it
+    # without a class loader per session, and describe each re-planning in the short form.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
@@ -43,8 +48,3 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def exact_names(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside this block, column names that differ only in case are different columns."""
-    return overridden(spark, {"spark.sql.caseSensitive": "true"})

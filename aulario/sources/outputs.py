@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aulario.operators.dedupe import latest
-from aulario.sources.folders import children, exists, write_counted
+from aulario.sources.folders import children, exists, touch, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,8 @@ def _same(key: Sequence[str]) -> Column:
 class Table:
     """A folder that rows are appended to. Columns are matched by name, never by position.
 
-    ``headings`` renames columns in the header line of CSV files.
+    ``headings`` renames columns in the header line of CSV files, to any text. ``partition_by``
+    names columns whose values are subfolders, so that readers can skip the others.
     """
 
     spark: SparkSession
@@ -50,6 +51,7 @@ class Table:
     schema: StructType
     file_format: str = "parquet"
     headings: Mapping[str, str] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, **layout) -> "Table":
@@ -58,7 +60,7 @@ class Table:
 
     @property
     def _options(self) -> dict:
-        return _CSV if self.file_format == "csv" else {}
+        return _CSV | {"maxColumns": len(self.schema) + 1} if self.file_format == "csv" else {}
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -77,15 +79,34 @@ class Table:
             raise ValueError(f"{self.path} has no columns {sorted(unknown)}")
         if rows.columns != names:
             rows = rows.to(self.schema.toNullable())
-        rows = rows.withColumnsRenamed(dict(self.headings))
-        return write_counted(rows, self.path, self.file_format, **self._options, **_MARK_SUCCESS)
+        headed = rows.toDF(*(self.headings.get(name, name) for name in names))
+        options = self._options | _MARK_SUCCESS | {"partitionBy": list(self.partition_by) or None}
+        return write_counted(headed, self.path, self.file_format, **options)
+
+    def lacking(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those rows whose key is not stored. Null is a key value.
+
+        The key must determine a row's partition; only the partitions of ``rows`` are read.
+        """
+        if not self.exists():
+            return rows
+        stored = self.read()
+        for name in self.partition_by:
+            values = [row[0] for row in rows.select(name).distinct().collect()]
+            stored = stored.where(F.col(name).isin(values))
+        return rows.alias("new").join(stored.select(*key).alias("stored"), _same(key), "left_anti")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Add those rows, one per key, whose key is not stored yet. Null is a key value."""
-        if self.exists():
-            stored = self.read().select(*key)
-            rows = rows.alias("new").join(stored.alias("stored"), _same(key), "left_anti")
-        return self.append(rows)
+        """Add those rows, one per key, that the table is ``lacking``; returns their number."""
+        return self.append(self.lacking(rows, key))
+
+    def mark(self, note: str) -> None:
+        """Leave a short note on the table, in the name of a file that readers ignore."""
+        touch(self.spark, f"{self.path}/_{note}")
+
+    def is_marked(self, note: str) -> bool:
+        """Whether the table carries this note."""
+        return exists(self.spark, f"{self.path}/_{note}")
 
 
 @dataclass(frozen=True)

@@ -59,7 +59,7 @@ def test_course_export_grows_by_year_and_not_by_rerun(
 
     both_years = {row[:3] for row in [*courses, *model.catalog_courses_export(2)]}
     assert export(2).count() == len(both_years) > len(courses)
-    assert len(csv_records(tmp_path / "courses_csv/panel1/v2")) == len(both_years)
+    assert len(csv_records(tmp_path / "courses_csv/v2")) == len(both_years)
 
 
 def test_teaching_export_has_fixed_headings_and_adds_nothing_twice(
@@ -156,16 +156,30 @@ def test_csv_import_stores_each_record_once_somewhere(spark, awkward_dir, tmp_pa
     assert all(row.raw_text in texts[row.file_id] for row in stored("csv_quarantine").collect())
 
 
-def test_wide_table_continues_in_panels(spark, awkward_dir, tmp_path, stored):
-    in_panels = wide.course_wide_table(spark, awkward_dir, str(tmp_path), width=10)
-    assert_same_rows(in_panels, wide.course_wide_table(spark, awkward_dir))
-    schemas = [stored(f"courses_wide/panel{number}/v1").schema for number in (1, 2, 3)]
-    assert all(schema.names[:2] == ["site_id", "id_corso"] for schema in schemas)
-    labels = [field.metadata["label"] for schema in schemas for field in schema if field.metadata]
-    assert sorted(labels) == sorted(row.label for row in in_panels.collect())
+def test_wide_table_keeps_each_exact_label(spark, awkward_dir, tmp_path, stored):
+    described = wide.course_wide_table(spark, awkward_dir, str(tmp_path))
+    schema = stored("courses_wide/v1").schema
+    assert schema.names[:2] == ["site_id", "id_corso"]
+    labels = [field.metadata["label"] for field in schema if field.metadata]
+    assert sorted(labels) == sorted(row.label for row in described.collect())
     assert {"Sede", "sede"} <= set(labels)
 
 
+def test_a_retried_csv_export_keeps_one_row_per_line(spark, awkward_dir, tmp_path, monkeypatch):
+    export = partial(csv_files.teaching_csv_roundtrip, spark, awkward_dir, str(tmp_path))
+    append = Table.append
+
+    def dying(table, rows):
+        append(table, rows)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "append", dying)
+        export()
+    expected = read_teaching_lines(spark, awkward_dir).select("row_id")
+    assert_same_rows(export(batches=3).select("row_id"), expected)
+
+
 def test_extractor_takes_any_list_of_courses_and_urls(spark, awkward_dir, model):
     page = next(page for page in model.current.values() if page.record)
     rows = [("C-1", page.url), ("C-1", page.url), (None, "nowhere"), ("C-2", None)]

@@ -1,16 +1,18 @@
 """Output tables and scratch space."""
 
 import csv
+import re
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from aulario.session import overridden
-from aulario.sources.folders import scratch_folder, stage
+from aulario.sources.folders import scratch_folder, stage, workspace
 from aulario.sources.outputs import KeyedTable, Table, Versions, publish
 from tests.awkward import VALUES
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def test_append_matches_columns_by_name(spark, tmp_path):
@@ -32,6 +34,15 @@ def test_append_new_takes_null_for_a_key(spark, tmp_path):
     assert_same_rows(table.read(), [(None, 1), ("a", 1), ("", 2)])
 
 
+def test_an_append_reads_only_its_own_partitions(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 2023), ("b", 2024), ("c", 2024)], "key string, year int")
+    table = Table.like(rows, str(tmp_path / "t"), file_format="csv", partition_by=["year"])
+    table.append(rows.where("key != 'c'"))
+    lacking = table.lacking(rows.where("year = 2024"), ["key"])
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2024", plan_of(lacking))
+    assert_same_rows(lacking, [("c", 2024)])
+
+
 def test_csv_files_are_readable_by_other_tools(spark, tmp_path):
     texts = [*VALUES, "\r", "\r\n", "a\r", "\x00", "\N{BOM}", '""', "\\N", "x" * 100_000]
     rows = spark.createDataFrame([(text, text) for text in texts], "a string, b string")
@@ -67,9 +78,18 @@ def test_keyed_table_keeps_the_newest_row_through_compaction(spark, tmp_path):
 
 
 def test_staged_rows_are_files_in_the_shared_folder(spark):
-    shared = Path(scratch_folder(spark, "test")).parent
-    assert str(shared) == spark.conf.get("spark.checkpoint.dir", str(shared))
-    assert all(str(shared) in file for file in stage(spark.range(9), "test").inputFiles())
+    shared = spark.conf.get("spark.checkpoint.dir", spark.conf.get("spark.sql.warehouse.dir"))
+    assert scratch_folder(spark, "test").startswith(f"{shared}/")
+    files = stage(spark.range(9), "test").inputFiles()
+    assert files and all(urlparse(shared).path in file for file in files)
+
+
+def test_a_workspace_removes_its_own_tables_only(spark):
+    other = stage(spark.range(9), "test")
+    with workspace(spark, "test") as keep:
+        files = keep(spark.range(9)).inputFiles()
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert other.count() == 9
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
