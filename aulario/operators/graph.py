@@ -9,59 +9,74 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.operators.joins import salted_join
+from aulario.operators.joins import narrow_to, salted_join
 from aulario.sources.folders import scratch_folder, stage, write_counted
 
-# Catalogues are shallower than this. A search that gets deeper is following chains of pages.
-LONG_SEARCH_DEPTH = 12
-MAX_SHORTCUTS = 10_000_000
+# To find the hot nodes, to follow the edges, and to pick the visited nodes that matter.
+_EDGE_SCANS_PER_STEP = 3
 
 
-def _twice_as_long(jumps: DataFrame, behind: DataFrame | None) -> DataFrame | None:
-    """Two jumps in one, avoiding the nodes ``behind``; None if there would be too many."""
+def _twice_as_long(
+    jumps: DataFrame, edges: DataFrame, behind: DataFrame | None, budget: int
+) -> DataFrame | None:
+    """Two jumps in one, avoiding the nodes ``behind``; None if there are more than ``budget``.
+
+    Pairs that are known to be closer cannot be that far apart on a shortest path, and are left out.
+    """
     if behind is not None:
         for end in ("src", "dst"):
             jumps = jumps.join(behind.toDF(end), end, "left_anti")
-        jumps = stage(jumps, "jumps")
+        jumps = stage(jumps.select("src", "dst"), "jumps")
     ends = jumps.select(F.posexplode(F.array("dst", "src")).alias("leaves", "node"))
     through = ends.groupBy("node").agg(
         (F.sum("leaves").cast("double") * F.sum(1 - F.col("leaves"))).alias("paths")
     )
-    if (through.agg(F.sum("paths")).first()[0] or 0) > MAX_SHORTCUTS:
+    if (through.agg(F.sum("paths")).first()[0] or 0) > budget:
         return None
     first, second = jumps.selectExpr("src", "dst AS via"), jumps.selectExpr("src AS via", "dst")
-    return stage(first.join(second, "via").drop("via").distinct(), "jumps")
+    pairs = salted_join(first, second, ["via"], ["src"], "inner").select("src", "dst").distinct()
+    farther = pairs.where("src != dst").join(jumps.union(edges), ["src", "dst"], "left_anti")
+    return stage(farther, "jumps")
 
 
-def breadth_first(starts: DataFrame, edges: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def breadth_first(
+    starts: DataFrame, edges: DataFrame, per: Sequence[str] = (), patience: int = 8
+) -> DataFrame:
     """The least number of edges (``src``, ``dst``) from ``starts`` to each ``node`` reached.
 
     With ``per``, each distinct value of those columns of ``starts`` is a search of its own.
-    Returns ``per``, ``node`` and ``depth``. Each step writes only the nodes that it reaches first,
-    and the search ends with the first step that finds none. A long search doubles the number of
-    levels per step whenever the shortcuts for that are few enough; the depths are exact either way.
+    Returns ``per``, ``node`` and ``depth``. A step shuffles only the edges that leave its frontier
+    and the visited nodes that they lead to, and writes the nodes that it reaches first.
+
+    A search that outlasts ``patience`` steps is following chains. It then doubles the levels per
+    step whenever the shortcuts for that number fewer than the edges that its steps have read. That
+    depends on the shape of the graph and not on its size, and the depths are exact either way.
     """
     key, folder = [*per, "node"], scratch_folder(starts.sparkSession, "search")
     found = starts.select(*key).distinct().withColumn("depth", F.lit(0))
     reader = starts.sparkSession.read.schema(found.schema).option("recursiveFileLookup", True)
-    jumps, stride, depth, speed_up_at = edges, 1, 0, LONG_SEARCH_DEPTH
+    jumps = edges = edges.select("src", "dst")
+    stride, depth = 1, 0
     for step in count():
         n_found = write_counted(found, f"{folder}/step{step}")
         visited = reader.parquet(folder)
         if not n_found:
             return visited
-        if depth >= speed_up_at:
+        if step >= patience:
             behind = visited.where(F.col("depth") <= depth - 2 * stride).select("node")
-            longer = _twice_as_long(jumps, None if per else behind)
-            if longer is not None:
+            spent = step * _EDGE_SCANS_PER_STEP * edges.count()
+            longer = _twice_as_long(jumps, edges, None if per else behind, spent)
+            if longer is None:
+                patience = 2 * step
+            else:
                 jumps, stride = longer, 2 * stride
-            speed_up_at = 2 * depth if longer is None else depth + stride
+        frontier = visited.where(F.col("depth") > depth - stride).withColumnRenamed("node", "src")
+        leaving = narrow_to(jumps, frontier, "src").withColumnRenamed("dst", "node")
         found = (
-            visited.where(F.col("depth") > depth - stride)
-            .join(jumps, F.col("node") == F.col("src"))
-            .groupBy(*per, F.col("dst").alias("node"))
+            salted_join(leaving, frontier, ["src"], ["node"], "inner")
+            .groupBy(*key)
             .agg((F.min("depth") + stride).alias("depth"))
-            .join(visited.select(*key), key, "left_anti")
+            .join(narrow_to(visited, leaving, "node"), key, "left_anti")
         )
         depth += stride
 

@@ -1,5 +1,7 @@
 """What the fetch log says about requests, addresses and hosts."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,23 +128,18 @@ def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_urls(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """The addresses that get at least ``share`` of all requests.
 
-    A frequent-items sketch names at most ``2 / share`` candidates and misses no such address, so
-    only those few are broadcast and counted; the long tail never enters a shuffle.
+    Requests are first counted in ``64 / share`` hash buckets. At most ``1 / share`` of those can
+    hold such an address, and only their addresses are counted; the long tail is never shuffled.
     """
-    requests = _with_address(read_table(spark, data_dir, "teaching_requests")).select("address")
-    candidates = requests.freqItems(["address"], share / 2).select(
-        F.explode("address_freqItems").alias("candidate")
-    )
-    # All other addresses fall into the null group, so the counts add up to all requests.
-    counts = (
-        requests.join(F.broadcast(candidates), F.col("address") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("address"))
-        .agg(F.count("*").alias("est_requests"))
+    requests = _with_address(read_table(spark, data_dir, "teaching_requests")).select(
+        "address", F.pmod(F.xxhash64("address"), F.lit(math.ceil(64 / share))).alias("bucket")
     )
-    counted = F.collect_list(F.struct("address", "est_requests")).alias("counted")
+    buckets = requests.groupBy("bucket").count()
+    is_hot = F.col("count") / buckets.agg(F.sum("count")).scalar() >= share
     return (
-        counts.agg(F.sum("est_requests").alias("total"), counted)
-        .select("total", F.inline("counted"))
-        .where(F.col("address").isNotNull() & (F.col("est_requests") / F.col("total") >= share))
-        .drop("total")
+        requests.join(F.broadcast(buckets.where(is_hot)), "bucket", "left_semi")
+        .groupBy("address")
+        .count()
+        .where(is_hot)
+        .withColumnRenamed("count", "est_requests")
     )

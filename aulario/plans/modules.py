@@ -8,6 +8,7 @@ from aulario.extract.facts import current_pages, page_index
 from aulario.functions.urls import address
 from aulario.operators.graph import breadth_first
 from aulario.plans.walk import CARD_FACTS, follow, list_cards
+from aulario.sources.folders import stage
 from aulario.sources.tables import read_captures
 
 
@@ -57,18 +58,16 @@ def module_credit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def module_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each split teaching, the unsplit modules that it comes down to, at any depth."""
+    """For each split teaching, the unsplit modules that it comes down to, at any depth.
+
+    The search runs backwards from those modules, so every row that it stores is a result.
+    """
     pages = page_index(read_captures(spark, data_dir), navigation.modules)
-    edges = _distinct_modules(pages).select("url", "module")
-    reached = breadth_first(edges.toDF("root_url", "node"), edges.toDF("src", "dst"), ["root_url"])
     kinds = pages.select("url", F.col("modules").isNotNull().alias("is_split"))
-    return (
-        follow(reached, "node", kinds, spread_by=["root_url"])
-        .where("is_split IS NOT TRUE")
-        .select(
-            "root_url",
-            F.col("node").alias("leaf_url"),
-            (F.col("depth") + 1).alias("depth"),
-            F.col("is_split").isNotNull().alias("captured"),
-        )
+    parts = _distinct_modules(pages).selectExpr("module AS src", "url AS dst")
+    upward = stage(follow(parts, "src", kinds, spread_by=["dst"]), "modules")
+    parents = upward.where("is_split IS NOT TRUE").selectExpr(
+        "src AS leaf_url", "is_split IS NOT NULL AS captured", "dst AS node"
     )
+    reached = breadth_first(parents, upward.where("is_split"), ["leaf_url", "captured"])
+    return reached.selectExpr("node AS root_url", "leaf_url", "depth + 1 AS depth", "captured")

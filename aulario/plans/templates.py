@@ -1,12 +1,15 @@
 """Grouping captures by the structure of their markup, to discover page kinds and redesigns."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.extract import course, document, legacy, navigation, teaching
 from aulario.extract.facts import capture_facts, fact
 from aulario.operators.graph import connected_components
-from aulario.operators.joins import join_usually_small, salted_join
+from aulario.operators.joins import join_usually_small, never_broadcast, salted_join
+from aulario.operators.ordered import running_sum, scan_in_order
 from aulario.sources.folders import stage, stage_counted
 from aulario.sources.tables import read_captures
 
@@ -61,18 +64,31 @@ def _shapes(pages: DataFrame, n_pages: int) -> DataFrame:
 
 
 def _uphill(shapes: DataFrame) -> DataFrame:
-    """An edge from each shape to the most similar of the commoner shapes that lead its buckets."""
-    members = shapes.select("node", "steps", F.explode(_buckets("steps")).alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min(F.struct("node", "steps")).alias("leader"))
-    shared = F.size(F.array_intersect("steps", "leader.steps"))
-    either = F.size(F.array_union("steps", "leader.steps"))
-    return (
-        salted_join(members, leaders, ["bucket"], ["node"], "inner")
-        .withColumn("distance", F.when(either > 0, 1 - shared / either).otherwise(0.0))
-        .where((F.col("leader.node") != F.col("node")) & (F.col("distance") <= 1 - MIN_SIMILARITY))
-        .groupBy(F.col("node").alias("src"))
-        .agg(F.min(F.struct("distance", "leader.node"))["node"].alias("dst"))
-    )
+    """An edge from each shape to a similar, commoner one, if any shares a bucket with it.
+
+    Shapes try the commonest of each bucket first, and take the most similar. Those that find none
+    go on to ever longer runs of the next commonest, until they have tried all before them.
+    """
+    seats = shapes.select("node", F.explode(_buckets("steps")).alias("bucket"))
+    ranks = scan_in_order(seats, ["bucket"], ["node"], rank=running_sum(F.lit(1)))
+    members = stage(ranks.join(never_broadcast(shapes.select("node", "steps")), "node"), "buckets")
+    shared = F.size(F.array_intersect("steps", "other.steps"))
+    either = F.size(F.array_union("steps", "other.steps"))
+    waiting, edges, first, last = members.where("rank > 1"), [], 1, 1
+    while not edges or not waiting.isEmpty():
+        other = F.struct("node", "steps").alias("other")
+        tried = members.where(F.col("rank").between(first, last)).select("bucket", other)
+        found = (
+            salted_join(waiting, tried, ["bucket"], ["node"], "inner")
+            .withColumn("distance", F.when(either > 0, 1 - shared / either).otherwise(0.0))
+            .where(f"other.node < node AND distance <= {1 - MIN_SIMILARITY}")
+            .groupBy("node")
+            .agg(F.min(F.struct("distance", "other.node"))["node"].alias("dst"))
+        )
+        edges.append(stage(found, "uphill"))
+        waiting = waiting.where(F.col("rank") > last).join(edges[-1], "node", "left_anti")
+        first, last = last + 1, 16 * last
+    return reduce(DataFrame.union, edges).toDF("src", "dst")
 
 
 def cluster_templates(pages: DataFrame) -> DataFrame:

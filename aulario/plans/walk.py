@@ -15,7 +15,8 @@ from aulario.extract import course, navigation
 from aulario.extract.facts import Fact, current_pages, page_index
 from aulario.functions.ids import course_id
 from aulario.functions.urls import address
-from aulario.operators.joins import salted_join
+from aulario.operators.joins import never_broadcast, salted_join
+from aulario.sources.folders import stage
 from aulario.sources.tables import read_captures, read_crawl
 
 # The facts that the page index needs for a walk down to each level.
@@ -38,7 +39,7 @@ def follow(
     pages = pages.withColumnRenamed("url", "_address")
     if spread_by:
         return salted_join(links, pages, ["_address"], spread_by, how).drop("_address")
-    return links.join(pages, "_address", how).drop("_address")
+    return links.join(never_broadcast(pages), "_address", how).drop("_address")
 
 
 def _having(pages: DataFrame, fact: str) -> DataFrame:
@@ -253,12 +254,14 @@ def courses_without_teachings(spark: SparkSession, data_dir: str) -> DataFrame:
     courses = _all_courses(sites.where("layout = 'cards'"), pages).where("status = 'ok'")
     lists = pages.select("url", (F.array_size("cards") > 0).eqNullSafe(True).alias("has_cards"))
     reason = (
-        F.when(F.col("list_url").isNull(), "no_tab")
-        .when(F.col("has_cards").isNull(), "list_missing")
+        F.when(F.col("has_cards").isNull(), "list_missing")
         .when(~F.col("has_cards"), "no_cards")
         .otherwise("no_links")
     )
-    barren = follow(courses, "list_url", card_teachings(pages).select("url"), "left_anti")
-    return follow(barren, "list_url", lists).select(
-        *COURSE_PATH, "id_corso", "titolo_corso", reason.alias("reason")
-    )
+    columns = *COURSE_PATH, "id_corso", "titolo_corso"
+    # Courses without a list stay out of the joins, where they would all meet on one null key.
+    courses = stage(courses.select(*columns, "list_url"), "courses")
+    listed = courses.where("list_url IS NOT NULL")
+    barren = follow(listed, "list_url", card_teachings(pages).select("url"), "left_anti")
+    explained = follow(barren, "list_url", lists).select(*columns, reason.alias("reason"))
+    return explained.union(courses.where("list_url IS NULL").select(*columns, F.lit("no_tab")))

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from aulario.operators.classify import classify
 from aulario.plans import fetches, learned, templates
@@ -122,6 +123,15 @@ def test_template_clusters_separate_the_page_kinds(spark, sample_dir):
         assert sum(largest) / pairs.total() > at_least
 
 
+def test_similar_shapes_meet_under_a_dissimilar_leader(spark, monkeypatch):
+    monkeypatch.setattr(templates, "_buckets", lambda steps: F.array(F.lit(0)))
+    structures = [list("abcd")] * 3 + [[str(n)] for n in range(20)] + [list("wxyz"), list("xyz")]
+    rows = [(page_id, None, steps) for page_id, steps in enumerate(structures)]
+    pages = spark.createDataFrame(rows, "page_id long, read_as string, structure array<string>")
+    found = dict(templates.cluster_templates(pages).select("page_id", "cluster_id").collect())
+    assert found == {n: n for n in range(24)} | {1: 0, 2: 0, 24: 23}
+
+
 def test_a_redesign_gets_a_cluster_of_its_own(spark, tmp_path):
     def page(prefix, extra=""):
         return "".join(f'<div class="{prefix}{n}"><p>x</p></div>' for n in range(5)) + extra

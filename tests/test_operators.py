@@ -6,7 +6,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from aulario.operators import graph
 from aulario.operators.dedupe import earliest, latest, unless_superseded
 from aulario.operators.graph import breadth_first, connected_components
 from aulario.operators.joins import (
@@ -17,8 +16,9 @@ from aulario.operators.joins import (
     with_group_totals,
 )
 from aulario.operators.ordered import last_seen, running_sum, scan_in_order, seen_before
-from aulario.operators.wide import label_panels
+from aulario.operators.wide import distinct_headings, label_columns
 from aulario.session import overridden
+from aulario.sources.folders import stage
 from tests.model.crawl import distances, grouped
 from tests.support import assert_same_rows, plan_of
 
@@ -64,6 +64,11 @@ def test_salted_join_equals_the_plain_join(spark, unmerged, how, hot_key):
     assert_same_rows(salted_join(many, few, ["key"], ["id"], how), expected)
 
 
+def test_an_unused_salt_adds_no_unmatched_row(spark):
+    many, few = spark.range(2).selectExpr("id", "0 AS key"), spark.range(2).toDF("key")
+    assert_same_rows(salted_join(many, few, ["key"], ["id"], "right"), [(0, 0), (0, 1), (1, None)])
+
+
 def test_salted_join_spreads_a_hot_key(spark, unmerged):
     many = spark.range(20_000).selectExpr("id", "id DIV 20000 AS key")
     few = spark.range(3).toDF("key")
@@ -140,22 +145,28 @@ def test_breadth_first_finds_shortest_paths_despite_loops(spark):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize(("length", "max_shortcuts"), [(300, 10**7), (14, 0)])
-def test_breadth_first_along_paginated_lists(spark, monkeypatch, length, max_shortcuts):
+def test_breadth_first_along_paginated_lists(spark):
     """Each page links to the next, the previous and the first; a few skip ahead."""
-    monkeypatch.setattr(graph, "LONG_SEARCH_DEPTH", 3)
-    monkeypatch.setattr(graph, "MAX_SHORTCUTS", max_shortcuts)
-    links = {n: [n + 1, max(n - 1, 0), 0, n + 5 * (n % 37 == 6)] for n in range(length)}
+    links = {n: [n + 1, max(n - 1, 0), 0, n + 5 * (n % 37 == 6)] for n in range(300)}
     edges = spark.createDataFrame([(a, b) for a in links for b in links[a]], ["src", "dst"])
-    found = breadth_first(spark.range(1).toDF("node"), edges)
+    found = breadth_first(spark.range(1).toDF("node"), stage(edges, "test"), patience=3)
     assert_same_rows(found, distances([0], lambda node: links.get(node, [])).items())
     assert len({file.rpartition("/")[0] for file in found.inputFiles()}) < 15
 
 
-def test_separate_searches_along_one_chain(spark, monkeypatch):
-    monkeypatch.setattr(graph, "LONG_SEARCH_DEPTH", 1)
+def test_breadth_first_makes_no_shortcuts_that_cost_more_than_the_search(spark):
+    chain = spark.range(6).selectExpr("id AS src", "id + 1 AS dst")
+    hub = spark.range(100, 400).selectExpr("id", "99")
+    edges = chain.union(hub).union(hub.selectExpr("99", "id"))
+    found = breadth_first(spark.range(1).toDF("node"), edges, patience=1)
+    assert_same_rows(found, [(n, n) for n in range(7)])
+    assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == 8
+
+
+def test_separate_searches_along_one_chain(spark):
     ring = spark.range(40).selectExpr("id AS src", "(id + 1) % 40 AS dst")
-    found = breadth_first(ring.selectExpr("src AS origin", "src AS node"), ring, ["origin"])
+    starts = ring.selectExpr("src AS origin", "src AS node")
+    found = breadth_first(starts, ring, ["origin"], patience=1)
     assert_same_rows(found, [(a, b, (b - a) % 40) for a in range(40) for b in range(40)])
 
 
@@ -173,8 +184,14 @@ def test_connected_components_of_a_long_chain_a_star_and_noise(spark):
     assert_same_rows(found, [pair for pair in roots.items() if pair[0] != pair[1]])
 
 
-def test_label_panels_cover_every_label_once(spark):
+def test_label_columns_cover_every_label_once(spark):
     rows = [([(label, "v") for label in "cbAa"],), ([("d", None), (None, "v")],), (None,)]
     table = spark.createDataFrame(rows, "attrs array<struct<label:string,val:string>>")
-    assert list(label_panels(table, "attrs", 2)) == [["A", "a"], ["b", "c"], ["d"]]
-    assert list(label_panels(table.where("attrs IS NULL"), "attrs")) == [[]]
+    expected = {"a0_a": "A", "a1_a": "a", "a2_b": "b", "a3_c": "c", "a4_d": "d"}
+    assert label_columns(table, "attrs") == expected
+    assert label_columns(table.where("attrs IS NULL"), "attrs") == {}
+
+
+def test_a_label_never_takes_the_heading_of_a_fixed_column():
+    labels = {"a": "seq", "b": "seq (2)", "c": "Seq"}
+    assert distinct_headings(labels, ["seq"]) == labels | {"a": "seq (3)"}
