@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from aulario.operators.dedupe import first_arrivals
 from aulario.plans.exports import RUN
 from aulario.plans.fetches import MAX_ATTEMPTS
-from aulario.sources.tables import read_table
-from aulario.streaming.runner import keep_totals, read_inbox, replay
+from aulario.streaming.runner import Inbox, keep_totals, read_inbox, replay
 
 
-def track_requests(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
+def track_requests(spark: SparkSession, inbox: str | Inbox, output_dir: str) -> DataFrame:
     """Keep ``request_outcomes``: whether each request is done, failed or pending; returns it.
 
     The two streams meet in one aggregate instead of a stream-stream join, so either may come first
@@ -40,7 +39,7 @@ def track_requests(spark: SparkSession, inbox: str, output_dir: str) -> DataFram
     return keep_totals(outcomes, ["request_id"], f"{output_dir}/request_outcomes")
 
 
-def track_hosts(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
+def track_hosts(spark: SparkSession, inbox: str | Inbox, output_dir: str) -> DataFrame:
     """Keep ``fetch_health``: attempts, failures, retries and load time per host and UTC hour."""
     attempts = read_inbox(spark, inbox, "fetch_log").drop("request_id", "url", "page_id", "error")
     totals = (
@@ -57,7 +56,7 @@ def track_hosts(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
     return keep_totals(totals, ["host", "hour_start"], f"{output_dir}/fetch_health")
 
 
-def track_runs(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
+def track_runs(spark: SparkSession, inbox: str | Inbox, output_dir: str) -> DataFrame:
     """Keep ``run_progress``: the lines, distinct teachings and failures of each run; returns it.
 
     Streams cannot count distinct values, so each teaching leaves a mark the first time it is seen
@@ -87,22 +86,18 @@ def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay all requests and attempts through ``track_requests``."""
-    requests = read_table(spark, data_dir, "teaching_requests")
-    attempts = read_table(spark, data_dir, "fetch_log")
-    return replay(spark, track_requests, output_dir, teaching_requests=requests, fetch_log=attempts)
+    return replay(spark, track_requests, data_dir, output_dir, "teaching_requests", "fetch_log")
 
 
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay all attempts through ``track_hosts``."""
-    attempts = read_table(spark, data_dir, "fetch_log")
-    return replay(spark, track_hosts, output_dir, fetch_log=attempts)
+    return replay(spark, track_hosts, data_dir, output_dir, "fetch_log")
 
 
 def stream_run_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay all exported teaching lines through ``track_runs``."""
-    lines = read_table(spark, data_dir, "teaching_exports")
-    return replay(spark, track_runs, output_dir, teaching_exports=lines)
+    return replay(spark, track_runs, data_dir, output_dir, "teaching_exports")

@@ -1,20 +1,22 @@
 """Reading an inbox as a stream, keeping a table current from it, and replaying archived tables."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from aulario.session import overridden, shuffle_partitions
-from aulario.sources.folders import exists, scratch_folder, write_counted
+from aulario.session import overridden
+from aulario.sources.folders import exists, is_folder, scratch_folder
 from aulario.sources.outputs import KeyedTable, Table
-from aulario.sources.tables import SCHEMAS
+from aulario.sources.tables import SCHEMAS, read_table
 
 COMPACT_EVERY = 50
 BYTES_PER_CORE_AND_BATCH = 512 * 2**20
-MIN_ROWS_PER_STATE_STORE = 5_000
-REPLAY_DELIVERIES = 2
+PILOT_FILES = 64
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,15 +25,26 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-StreamJob = Callable[[SparkSession, str, str], DataFrame]
 
+@dataclass(frozen=True)
+class Inbox:
+    """The folder in which each table's files arrive, and any pattern that they must match."""
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    folders: Mapping[str, str]
+    patterns: Mapping[str, str] = field(default_factory=dict)
+
+
+StreamJob = Callable[[SparkSession, str | Inbox, str], DataFrame]
+
+
+def read_inbox(spark: SparkSession, inbox: str | Inbox, table: str) -> DataFrame:
     """The Parquet files that arrive in ``<inbox>/<table>``; a backlog is taken in portions."""
+    inbox = inbox if isinstance(inbox, Inbox) else Inbox({table: f"{inbox}/{table}"})
     portion = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
     # By default, a file that is moved in with a date over a week old would be passed over.
     reader = spark.readStream.options(maxBytesPerTrigger=portion, maxFileAge="36500d")
-    return reader.schema(SCHEMAS[table]).parquet(f"{inbox}/{table}")
+    pattern = inbox.patterns.get(table)
+    return reader.schema(SCHEMAS[table]).parquet(inbox.folders[table], pathGlobFilter=pattern)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:
@@ -68,28 +81,34 @@ def keep_totals(totals: DataFrame, key: Sequence[str], path: str) -> DataFrame:
     return table.read().drop("batch_id")
 
 
+def _watchable(spark: SparkSession, data_dir: str, table: str, output_dir: str) -> str:
+    """The table's own folder. A single file cannot be watched, so it is dealt into an inbox."""
+    if is_folder(spark, archive := f"{data_dir}/{table}.parquet"):
+        return archive
+    if exists(spark, folder := f"{output_dir}/inbox/{table}"):
+        raise FileExistsError(f"{folder} is in use; stream from it, or name a new output folder")
+    n_files = 2 * spark.sparkContext.defaultParallelism
+    read_table(spark, data_dir, table).repartition(n_files).write.parquet(folder)
+    return folder
+
+
+def _pilot_pattern(spark: SparkSession, folder: str, table: str) -> str:
+    """A pattern for the first files of a folder: half of them, and ``PILOT_FILES`` at most."""
+    files = sorted(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
+    names = (unquote(path.rpartition("/")[2]) for path in files[: len(files) // 2][:PILOT_FILES])
+    return "{" + ",".join(re.sub(r"[^\w.-]", "?", name) for name in names) + "}"
+
+
 def replay(
-    spark: SparkSession, job: StreamJob, output_dir: str | None, **tables: DataFrame
+    spark: SparkSession, job: StreamJob, data_dir: str, output_dir: str | None, *tables: str
 ) -> DataFrame:
-    """Start a streaming job off with archived tables, through the new inbox ``<output_dir>/inbox``.
+    """Start a streaming job off with archived tables, which are read where they lie.
 
-    All rows are delivered unchanged, in several deliveries and in no order of time. The job stops
-    after each delivery and starts again from its saved progress, as it will for the files that
-    arrive in that inbox later. Without ``output_dir`` this is a trial run in a scratch folder.
+    The job first takes a few files as a pilot and stops. It then starts again from its saved
+    progress and takes all others, as it will whenever it is run again on files that came later.
     """
-    is_trial = not output_dir
     output_dir = output_dir or scratch_folder(spark, "replay")
-    inbox = f"{output_dir}/inbox"
-    if exists(spark, inbox):
-        raise FileExistsError(f"{inbox} is in use; run {job.__name__} on it, or name a new folder")
-    most = shuffle_partitions(spark)
-    for delivery in range(REPLAY_DELIVERIES):
-        n_rows = 0
-        for table, rows in tables.items():
-            due = F.pmod(F.xxhash64(rows.columns[0]), F.lit(REPLAY_DELIVERIES)) == delivery
-            n_rows += write_counted(rows.where(due), f"{inbox}/{table}")
-        # A stream keeps one state store per partition for life. A trial will never outgrow a few.
-        partitions = min(most, 2 + n_rows // MIN_ROWS_PER_STATE_STORE) if is_trial else most
-        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            result = job(spark, inbox, output_dir)
-    return result
+    folders = {table: _watchable(spark, data_dir, table, output_dir) for table in tables}
+    pilot = {table: _pilot_pattern(spark, folder, table) for table, folder in folders.items()}
+    job(spark, Inbox(folders, pilot), output_dir)
+    return job(spark, Inbox(folders), output_dir)

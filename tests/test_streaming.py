@@ -72,6 +72,19 @@ def test_live_files_follow_a_replayed_archive(spark, awkward_dir, tmp_path):
     assert sum(run.n_written for run in runs) == len(archive) + 1
 
 
+def test_a_folder_of_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    archive, output = tmp_path / "archive/fetch_log.parquet", tmp_path / "output"
+    rows = read_rows(awkward_dir, "fetch_log")
+    for number in (0, 1):
+        write_rows(archive / f"day {{{number}}}.parquet", "fetch_log", rows[number::3] + rows[:5])
+    monitors.stream_fetch_health(spark, str(archive.parent), str(output))
+    assert sorted(path.name for path in output.glob("*_progress/commits/[0-9]")) == ["0", "1"]
+    write_rows(archive / "later.parquet", "fetch_log", rows[2::3])
+    result = monitors.stream_fetch_health(spark, str(archive.parent), str(output))
+    assert_same_rows(result, monitors.stream_fetch_health(spark, awkward_dir))
+    assert not (output / "inbox").exists()
+
+
 def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
     rows = [{"attempt_id": n % 3} for n in range(30_000)]
     write_rows(tmp_path / "fetch_log/0.parquet", "fetch_log", rows)
