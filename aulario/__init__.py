@@ -5,7 +5,7 @@ queries and jobs are listed in ``aulario.queries``.
 """
 
 from aulario.fields import FIELDS, SYNONYMS, SYNONYMS_WITH_APOSTROPHES
-from aulario.plans.sections import flatten_sections
+from aulario.plans.sections import flatten_json, flatten_sections
 from aulario.plans.teachings import extract_teachings
 from aulario.session import build_session
 
@@ -15,5 +15,6 @@ __all__ = [
     "SYNONYMS_WITH_APOSTROPHES",
     "build_session",
     "extract_teachings",
+    "flatten_json",
     "flatten_sections",
 ]

@@ -28,7 +28,7 @@ _OPTIONS = {
     "stop_after": ("--stop-after", {"type": int, "help": "years to load before stopping"}),
     "years_per_step": ("--years-per-step", {"type": int, "help": "years between saves"}),
     "batches": ("--batches", {"type": int, "help": "number of batches to write in"}),
-    "width": ("--width", {"type": int, "help": "attribute columns per table"}),
+    "loaded_before": ("--loaded-before", {"help": "time that the first load of captures ends at"}),
     "max_distance": ("--max-distance", {"type": int, "help": "edits that a suggestion may need"}),
     "share": ("--share", {"type": float, "help": "share of all requests that makes a URL hot"}),
 }

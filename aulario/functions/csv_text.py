@@ -1,4 +1,4 @@
-"""Splitting CSV text that is held in a column (RFC 4180).
+"""Splitting and writing CSV text that is held in a column (RFC 4180).
 
 ``from_csv`` takes one record with a known schema; these texts are whole files, each with columns
 of its own. All quantifiers are possessive, so matching takes linear time and constant stack.
@@ -34,6 +34,16 @@ def csv_fields(record: Column) -> Column:
     return F.transform(fields, unquote)
 
 
+def csv_record(fields: Column) -> Column:
+    """The record that has these values; null is written as an empty field."""
+
+    def quote(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, quote), ",", "")
+
+
 def ends_inside_quotes(record: Column) -> Column:
     """Whether the record's last field opens a quote that never closes."""
     return record.rlike(rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z')

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aulario.fields import FIELDS, SYNONYMS, SYNONYMS_WITH_APOSTROPHES
 from aulario.functions.arrays import constant_array, let
+from aulario.functions.json_sections import sections_from_json
 from aulario.functions.sections import (
     candidates,
     credits_text,
@@ -38,6 +39,21 @@ def flatten_sections(rows: DataFrame, synonyms: Mapping[str, str] = SYNONYMS) ->
     return flat.select("*", *field_columns("_fields")).drop("sections", "_fields")
 
 
+def flatten_json(
+    rows: DataFrame, column: str = "json", synonyms: Mapping[str, str] = SYNONYMS
+) -> DataFrame:
+    """Like ``flatten_sections``, for texts of the form ``{header: text or {label: value}}``.
+
+    ``is_mapping`` comes before the fields. It is false, and they are null, for a text that is null
+    or not a valid JSON object.
+    """
+    read = compute_once(rows, _sections=sections_from_json(rows[column]))
+    values = labelled_values(merge_repeats(F.col("_sections")))
+    flat = compute_once(read, _fields=field_values(values, synonyms))
+    added = F.isnotnull("_sections").alias("is_mapping"), *field_columns("_fields")
+    return flat.select("*", *added).drop(column, "_sections", "_fields")
+
+
 def sections_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28 fixed fields of each set of sections."""
     return flatten_sections(_read_sets(spark, data_dir))

@@ -5,7 +5,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from aulario.jobs import backfill, crawl, csv_files, legacy, merge, refetch, wide
+from aulario.jobs import backfill, crawl, csv_files, legacy, merge, refetch, refresh, runs, wide
 from aulario.plans import (
     catalog,
     exports,
@@ -111,7 +111,10 @@ _ALL = (
     legacy.legacy_catalog_sheet,
     legacy.prototype_catalog_sheet,
     legacy.legacy_sheet_csv,
+    runs.sheet_runs_export,
+    runs.legacy_runs_export,
     backfill.catalog_backfill_resume,
+    refresh.catalog_refresh,
     # Replays of the streaming jobs
     captures.stream_teaching_ingest,
     captures.stream_teaching_upsert,

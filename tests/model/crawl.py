@@ -1,10 +1,11 @@
 """The expected rows of every query over captured pages. A method is named after its query."""
 
 from collections import Counter, defaultdict, namedtuple
+from datetime import UTC, datetime
 
-from aulario.fields import FIELDS, NO_SECTIONS, SYNONYMS
 from tests.model import text
 from tests.model.page import Page
+from tests.model.vocabulary import FIELDS, NO_SECTIONS, SYNONYMS
 
 Course = namedtuple(
     "Course", "site year_pos dept_pos pos year department url page_id status title id list_url"
@@ -298,6 +299,22 @@ class Crawl:
             totals = (sum(stored[row[0], row[1], good] for row in group) for good in (True, False))
             yield *key, len(group), *totals
 
+    def catalog_refresh(self, before=datetime(2025, 9, 15, tzinfo=UTC)):
+        def earlier_rows(table):
+            rows = self.rows_of(table)
+            return [row for row in rows if "captured_at" not in row or row["captured_at"] < before]
+
+        old, new = (
+            {(row[0], row[2], row[5]): row for row in crawl.catalog_teachings_export(None)}
+            for crawl in (Crawl(earlier_rows), self)
+        )
+        compared = {"title": 3, "cfu": 4} | {field: at for at, field in enumerate(FIELDS, start=6)}
+        for key, row in (old | new).items():
+            changed = [name for name, at in compared.items() if row[at] != old.get(key, row)[at]]
+            change = "changed" if changed else "same"
+            change = "added" if key not in old else "removed" if key not in new else change
+            yield *key, change, changed, row[1], row[3], row[4], row[-1] is not None
+
     def catalog_incremental_append(self):
         table = {
             (row[0], row[2], row[5]): ("new", row[1], row[3], row[4], row[-1] is not None)
@@ -343,7 +360,7 @@ class Crawl:
             if self.sites[site_id]["layout"] == "plain":
                 yield from ((site_id, seq, *row[1:]) for seq, row in enumerate(group))
 
-    def legacy_sheet_csv(self):
+    def _spreadsheet(self):
         for site_id, seq, kind, code, title, url, cells in self.legacy_catalog_sheet():
             leading = {
                 "year": {"anno_immatricolazione": title},
@@ -352,9 +369,17 @@ class Crawl:
                 "teaching": {"id_insegnamento": code, "titolo_insegnamento": title},
                 "no_data": {"dati_presenti": "False", "motivo": NO_SECTIONS, "url": url},
             }
-            row = leading[kind] | dict(cells or [])
+            yield site_id, seq, leading[kind] | dict(cells or [])
+
+    def legacy_sheet_csv(self):
+        for site_id, seq, row in self._spreadsheet():
             yield from ((site_id, seq, label, value) for label, value in row.items() if value)
 
+    def legacy_runs_export(self, runs=1):
+        for site_id, lines in grouped(self._spreadsheet(), lambda line: line[0]).items():
+            labels = {label for *_, row in lines for label in row}
+            yield site_id, runs, runs * len(lines), len(labels)
+
     def unreadable_teachings(self):
         links = Counter(
             (c.site, c.year_pos, link[2])

@@ -3,9 +3,9 @@
 from collections import Counter
 from functools import cache
 
-from aulario.fields import FIELDS, SYNONYMS, SYNONYMS_WITH_APOSTROPHES
 from tests.model import text
 from tests.model.crawl import distances, grouped
+from tests.model.vocabulary import FIELDS, SYNONYMS, SYNONYMS_WITH_APOSTROPHES
 
 COURSE_COLUMNS = (
     "id_corso titolo_corso anno_immatricolazione dipartimento "
@@ -101,6 +101,18 @@ class Tables:
             if form and 0 < distance <= 2:
                 yield form, known, SYNONYMS[known], distance, sum(row[2] for row in rows)
 
+    def sheet_runs_export(self):
+        rows = {(row["log_id"], row["seq"]): row for row in self.rows_of("marker_log")}
+        for log_id, keys in grouped(sorted(rows), lambda key: key[0]).items():
+            pairs = [filter(None, rows[key]["cells"] or []) for key in keys]
+            lines = [{cell["label"]: cell["val"] for cell in own} for own in pairs]
+            columns = {label: None for line in lines for label in line if label is not None}
+            run_no = 0
+            for line_no, (key, line) in enumerate(zip(keys, lines)):
+                run_no += line_no > 0 and rows[key]["kind"] == "year"
+                cells = [(label, line[label]) for label in columns if line.get(label)]
+                yield log_id, line_no, run_no, len(columns), cells
+
     def teachings_union(self):
         copied = "run_id", "row_id", "id_insegnamento", "id_corso", "title", "source_url", *FIELDS
         for line in self.rows_of("teaching_exports"):

@@ -4,7 +4,7 @@ import hashlib
 import re
 import unicodedata
 
-from aulario.fields import CREDIT_SECTIONS, FIELDS, GENERAL_SECTION, SYNONYMS
+from tests.model.vocabulary import CREDIT_SECTIONS, FIELDS, GENERAL_SECTION, SYNONYMS
 
 
 def tidy(text):
