@@ -1,9 +1,11 @@
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aulario.queries import QUERIES
 from aulario.session import build_session
@@ -55,9 +57,15 @@ def awkward_dir(spark, tmp_path_factory):
     return _write_awkward(tmp_path_factory, 0)
 
 
+def _samples(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -67,7 +75,7 @@ def data_dir(request, spark, tmp_path_factory):
         return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
     if name == "awkward":
         return _write_awkward(tmp_path_factory, int(seed or 0))
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    return _samples(name)
 
 
 @pytest.fixture(scope="session")
@@ -78,18 +86,27 @@ def crawl(data_dir):
 @pytest.fixture(scope="session")
 def results(request, spark, data_dir):
     """The selected queries, run side by side: on small tables each mostly waits for planning."""
+    running, open_writer = threading.local(), DataFrameWriter.__init__
+
+    def noting_the_plan(writer, rows):
+        if hasattr(running, "plans"):
+            running.plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        open_writer(writer, rows)
 
     def run(name):
+        running.plans = []
         result = QUERIES[name](spark.newSession(), data_dir)
-        return SimpleNamespace(plan=plan_of(result), table=result.toArrow())
+        plan = "".join([*running.plans, plan_of(result)])
+        return SimpleNamespace(plan=plan, columns=result.dtypes, table=result.toArrow())
 
     cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
     names = dict.fromkeys(case["query_name"] for case in cases if "query_name" in case)
-    with ThreadPoolExecutor(8) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(8) as pool:
+        patch.setattr(DataFrameWriter, "__init__", noting_the_plan)
         return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture
 def result(results, query_name):
-    """The ``plan`` and the Arrow ``table`` of one query."""
+    """One query's ``columns``, its Arrow ``table``, and the ``plan`` of it and of all it writes."""
     return results[query_name].result()

@@ -83,6 +83,33 @@ def test_nothing_that_executors_hold_is_needed(spark, awkward_dir, name):
     assert_same_rows(rows.collect(), before)
 
 
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("teaching_batch_extract", "_address"),
+        ("attempt_resolve", "request_id"),
+        ("course_teachings_join", "site_id"),
+    ],
+)
+def test_a_salted_lookup_shuffles_its_two_sides_once(spark, awkward_dir, name, key):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert len(re.findall(rf"Exchange hashpartitioning\({key}#.*_salt", plan)) == 2
+
+
+@pytest.mark.parametrize(
+    ("query_name", "wide"), [("legacy_catalog_sheet", "cells"), ("recapture_field_changes", "vals")]
+)
+def test_wide_columns_stay_out_of_ordered_scans(result, wide):
+    (ranged,) = (line for line in result.plan.splitlines() if "SPARK_PARTITION_ID()" in line)
+    assert f"{wide}#" not in ranged
+
+
+@pytest.mark.parametrize("query_name", ["courses_without_teachings"])
+def test_courses_without_a_list_enter_no_join(result):
+    joined, apart = result.plan.rsplit("Union", 1)[1].split("no_tab", 1)
+    assert "IsNotNull(list_url)" in joined and "IsNull(list_url)" in apart and "Join" not in apart
+
+
 @pytest.mark.parametrize("query_name", QUERIES)
 def test_no_cross_join_and_no_python_row_by_row(result):
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", result.plan)
