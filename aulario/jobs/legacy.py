@@ -101,7 +101,8 @@ def _sheet(spark: SparkSession, data_dir: str, output_dir: str, style: _SheetSty
     pages = page_index(
         captures, *walk.COURSE_FACTS, *walk.LIST_FACTS, *_RECORD_FACTS, *style.course_facts
     )
-    years = walk.walk_years(sites.where("layout = 'plain'"), pages).where("is_selected")
+    options = walk.walk_years(sites.where("layout = 'plain'"), pages)
+    years = stage(options.where("is_selected"), "years")
     departments = stage(walk.walk_departments(years, pages), "departments")
     courses = stage(_walk_courses(departments, pages, style), "courses")
     teachings = stage(_walk_teachings(courses, pages, style), "teachings")

@@ -39,7 +39,9 @@ def follow(
     pages = pages.withColumnRenamed("url", "_address")
     if spread_by:
         return salted_join(links, pages, ["_address"], spread_by, how).drop("_address")
-    return links.join(never_broadcast(pages), "_address", how).drop("_address")
+    if any("array<" in kind for _, kind in (*links.dtypes, *pages.dtypes)):
+        pages = never_broadcast(pages)
+    return links.join(pages, "_address", how).drop("_address")
 
 
 def _having(pages: DataFrame, fact: str) -> DataFrame:
