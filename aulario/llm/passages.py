@@ -122,7 +122,8 @@ def _merged(place: int, version: int, packed: list[int]) -> Iterator[tuple]:
 def _repeated_ranges(docs: DataFrame, chunker: Chunker) -> DataFrame:
     """The byte ranges to be ``removed`` from each document that has any."""
     schema = f"{_OWNER}, settled boolean, digest array<bigint>, start array<int>, size array<int>"
-    texts = docs.select(*_identity(), utf8("text"))
+    # Sorted, so that a task that is run again forms the same batches and sends the same rows.
+    texts = docs.select(*_identity(), utf8("text")).sortWithinPartitions("place", "version")
     chunked = map_slices(texts, partial(_chunk_batch, chunker), schema, _BATCH_BYTES)
     equals = Window.partitionBy("digest", "size", "settled").orderBy("place", "version", "start")
     start = F.col("start").cast("long")
