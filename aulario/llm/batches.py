@@ -81,6 +81,7 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes):
             yield from _as_batches(list(function(*_as_lists(batch))), arrow_schema)
+        pa.default_memory_pool().release_unused()  # the worker lives on, and so would its peak
 
     return rows.mapInArrow(run, schema)
 
