@@ -61,7 +61,7 @@ def test_a_decisive_difference_refutes_a_winner(text, difference):
 
 
 def test_cues_in_ordinary_prose_are_no_notices():
-    assert not SCANNER.scan("The licensed driver was released, and reserved a table by permission.")
+    assert not SCANNER.scan("The licensed pilot was released, and reserved a table by permission.")
 
 
 def test_a_template_without_a_cue_is_refused():
