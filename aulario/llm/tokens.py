@@ -15,9 +15,9 @@ from tokenizers import Tokenizer
 from aulario.llm.batches import decoded, map_slices, per_worker, utf8
 
 ID_TYPE = np.dtype("<u4")
-# A worker remembers this many words, in about 60 MB.
-MAX_REMEMBERED_WORDS = 1_500_000
-_WORDS_AT_A_TIME = 512
+# Limits count bytes, since in a script without spaces a word is as long as a paragraph.
+MAX_REMEMBERED_BYTES = 56 * 2**20
+_BYTES_AT_A_TIME = 4096
 
 
 class Encoder:
@@ -39,18 +39,31 @@ class Encoder:
         return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
 
 
+def _portions(words: pa.Array) -> Iterator[list[str]]:
+    """The words in order, in lists that are short but for their first word."""
+    portion = pc.binary_length(words).to_numpy().cumsum() // _BYTES_AT_A_TIME
+    starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
+    return (words[start:end].to_pylist() for start, end in pairwise([*starts, len(words)]))
+
+
 class WordEncoder(Encoder):
     """An encoder for tokenizers that drop white space and never make a token across it.
 
-    A word then has the same ids wherever it stands, so each worker encodes it once.
+    A word then has the same ids wherever it stands, so each worker encodes it once, as long as the
+    words and their ids fit into ``max_bytes``.
     """
 
-    def __init__(self, tokenizer_path: str, max_words: int = MAX_REMEMBERED_WORDS) -> None:
+    def __init__(self, tokenizer_path: str, max_bytes: int = MAX_REMEMBERED_BYTES) -> None:
         super().__init__(tokenizer_path)
-        self._max_words = max_words
+        self._max_bytes = max_bytes
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
+    @property
+    def remembered_bytes(self) -> int:
+        """The size of the words that are known so far, with their ids."""
+        return self._words.nbytes + self._ids.nbytes
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         word_starts = np.cumsum([0, *(len(word) + 1 for word in words)])
@@ -66,9 +79,8 @@ class WordEncoder(Encoder):
         unknown = np.flatnonzero(row < 0)
         row[unknown] = len(self._words) + np.arange(len(unknown))
         new = distinct.take(unknown)
-        parts = (new[at : at + _WORDS_AT_A_TIME] for at in range(0, len(new), _WORDS_AT_A_TIME))
-        ids = pa.concat_arrays([self._ids, *(self._encode_words(own.to_pylist()) for own in parts)])
-        if len(ids) <= self._max_words:
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, _portions(new))])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= self._max_bytes:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(row)
 
