@@ -114,14 +114,24 @@ def resemblance(one: Column, other: Column) -> Column:
 
 
 def shared_positions(one: Column, other: Column) -> Column:
-    """The ``position`` in ``one`` of each hash that both have, and its first ``other_position``."""
+    """The ``position`` in ``one`` of each hash that both have, and its first ``other_position``.
 
-    def match(hashed: Column, position: Column) -> Column:
-        there = F.get(other["positions"], F.array_position(other["hashes"], hashed).cast("int") - 1)
-        return F.struct(position.alias("position"), there.alias("other_position"))
+    A null fingerprint, as an outer join leaves it, shares nothing.
+    """
+
+    def entries(winnowed: pa.StructScalar) -> list[tuple[int, int]]:
+        return list(zip(*winnowed.as_py().values())) if winnowed.is_valid else []
+
+    # Spark searches arrays and maps from the start, which for two long texts is quadratic.
+    def match(ones: pa.Array, others: pa.Array) -> pa.Array:
+        matches = []
+        for here, there in zip(map(entries, ones), map(entries, others)):
+            first = dict(reversed(there))
+            matches.append([(at, first[hashed]) for hashed, at in here if hashed in first])
+        pair = pa.struct({"position": pa.int32(), "other_position": pa.int32()})
+        return pa.array(matches, pa.list_(pair))
 
-    matches = F.zip_with(one["hashes"], one["positions"], match)
-    return F.filter(matches, lambda pair: pair["other_position"].isNotNull())
+    return F.arrow_udf(match, "array<struct<position:int,other_position:int>>")(one, other)
 
 
 def as_text(winnowed: Column) -> Column:

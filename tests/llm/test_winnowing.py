@@ -66,6 +66,17 @@ def test_resemblance_and_shared_positions(spark):
     assert_same_rows(others, [(0.0, []), (1.0, []), (0.0, [])])
 
 
+def test_shared_positions_of_long_repetitive_and_missing_texts(spark):
+    text = prose(0, 150_000)
+    pair = spark.createDataFrame([(text, f"{text} {text}")], "a string, b string")
+    prints = pair.select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
+    once, twice, missing = F.col("a"), F.col("b"), F.when(F.lit(False), F.col("b"))
+    found = prints.select(shared_positions(once, twice), shared_positions(once, missing)).first()
+    assert [here for here, _ in found[0]] == Winnower().select(text)[1].tolist()
+    assert all(there <= here and text[there] == text[here] for here, there in found[0])
+    assert found[1] == []
+
+
 def test_odd_rows_need_no_shuffle(spark):
     rows = [(None, "text"), (1, None), (2, ""), (3, "é"), (3, "é"), (4, prose(0, 150_000))]
     found = fingerprint_documents(with_clashing_columns(documents(spark, rows)))
