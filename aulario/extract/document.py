@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from aulario.extract.facts import fact
 from aulario.functions import dom
-from aulario.functions.arrays import first
+from aulario.functions.arrays import first, let
 from aulario.functions.dom import match
 
+# A class further up than this many levels is too far from a text to help select it.
+_SELECTOR_REACH = 6
+_NOT_SHOWN = ("script", "style", "title")
+
+
+def _name(element: Column) -> Column:
+    return F.concat(element["tag"], F.translate(F.rtrim(element["classes"]), " ", "."))
+
 
 @fact()
 def body_text() -> Column:
@@ -40,10 +48,34 @@ def structure() -> Column:
 
     Classes are written by a site's templates, so this is the page without what authors typed.
     """
-
-    def name(element: Column) -> Column:
-        return F.concat(element["tag"], F.translate(F.rtrim(element["classes"]), " ", "."))
-
     styled = dom.find_all(lambda e: (e["classes"] != "") | (dom.parent(e)["classes"] != ""))
-    steps = F.transform(styled, lambda e: F.concat_ws(" > ", name(dom.parent(e)), name(e)))
+    steps = F.transform(styled, lambda e: F.concat_ws(" > ", _name(dom.parent(e)), _name(e)))
     return F.sort_array(F.array_distinct(F.coalesce(steps, F.array())))
+
+
+def _selector(element: Column) -> Column:
+    """An element's tag and classes; without any, its tag below the nearest element with some."""
+
+    def climb(at: Column, _: Column) -> Column:
+        return F.when(at["classes"] == "", dom.parent(at)).otherwise(at)
+
+    def below(at: Column) -> Column:
+        is_anchor = (at["classes"] != "") & (at["pos"] != element["pos"])
+        return F.concat_ws(" ", F.when(is_anchor, _name(at)), _name(element))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SELECTOR_REACH)), element, climb, below)
+
+
+@fact()
+def text_places() -> Column:
+    """For each innermost element that shows a text, a hash of that ``text`` and its ``selector``."""
+
+    def is_innermost(element: Column) -> Column:
+        return (element["last"] == element["pos"]) & ~element["tag"].isin(*_NOT_SHOWN)
+
+    def place(element: Column, text: Column) -> Column:
+        found = F.struct(F.xxhash64(text).alias("text"), _selector(element).alias("selector"))
+        return F.when(text != "", found)
+
+    places = let(dom.find_all(is_innermost), lambda own: F.zip_with(own, dom.texts(own), place))
+    return F.filter(places, F.isnotnull)

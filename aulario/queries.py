@@ -16,6 +16,7 @@ from aulario.plans import (
     links,
     modules,
     pages,
+    redesigns,
     sections,
     sheets,
     teachings,
@@ -96,6 +97,8 @@ _ALL = (
     learned.learned_section_field,
     learned.learned_sector_fill,
     templates.page_template_clusters,
+    redesigns.recrawl_outcomes,
+    redesigns.redesign_selector_hints,
     # Jobs that write tables
     refetch.refetch_queue,
     merge.teaching_export_dedupe,

@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from aulario.fields import FIELDS
 from aulario.functions.arrays import PAIRS
 
+_CAPTURE = "page_id bigint, url string, host string, captured_at timestamp, html string"
 _EXPORT_LINE = "row_id bigint, site_id bigint, run_id bigint, flush_no int, written_at timestamp"
 _FIELD_COLUMNS = ", ".join(f"{field} string" for field in FIELDS)
 
 SCHEMAS = {
     "catalog_sites": "site_id bigint, home_url string, layout string, site_name string",
-    "catalog_pages": "page_id bigint, url string, host string, captured_at timestamp, html string",
+    "catalog_pages": _CAPTURE,
+    "recrawl_pages": _CAPTURE,
     "teaching_requests": "request_id bigint, id_corso string, url string, requested_at timestamp",
     "fetch_log": (
         "attempt_id bigint, request_id bigint, url string, host string, attempt int, "
@@ -49,9 +51,9 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def read_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured pages, ready for parsing."""
-    return on_all_cores(read_table(spark, data_dir, "catalog_pages"))
+def read_captures(spark: SparkSession, data_dir: str, name: str = "catalog_pages") -> DataFrame:
+    """The captured pages of a crawl, ready for parsing."""
+    return on_all_cores(read_table(spark, data_dir, name))
 
 
 def read_crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -164,6 +164,9 @@ class Maker(random.Random):
         layouts = [*["cards", "plain"] * 12, "other", "cards"]
         return [(n, f"https://s{n}.example/", layout, None) for n, layout in enumerate(layouts)]
 
+    def recrawl_pages(self):
+        return self.catalog_pages()
+
     def catalog_pages(self):
         kinds = {"d": (self.department, 3), "c": (self.course, 6), "l": (self.listing, 5)}
         kinds |= {"t": (self.teaching, 10), "?anno=": (self.home, 4)}
