@@ -18,6 +18,8 @@ ID_TYPE = np.dtype("<u4")
 # Limits count bytes, since in a script without spaces a word is as long as a paragraph.
 MAX_REMEMBERED_BYTES = 56 * 2**20
 _BYTES_AT_A_TIME = 4096
+_WORDS_PER_PART = 2**15
+_NO_IDS = pa.array([], pa.list_(pa.uint32()))
 
 
 class Encoder:
@@ -56,13 +58,13 @@ class WordEncoder(Encoder):
     def __init__(self, tokenizer_path: str, max_bytes: int = MAX_REMEMBERED_BYTES) -> None:
         super().__init__(tokenizer_path)
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        # Held in matching parts, so that only the last part is copied when words are added.
+        self._words, self._ids = [pa.array([], pa.string())], [_NO_IDS]
 
     @property
     def remembered_bytes(self) -> int:
         """The size of the words that are known so far, with their ids."""
-        return self._words.nbytes + self._ids.nbytes
+        return sum(part.nbytes for part in self._words + self._ids)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
@@ -71,22 +73,33 @@ class WordEncoder(Encoder):
         borders = np.searchsorted(token_starts, word_starts).astype(np.int32)
         return pa.ListArray.from_arrays(borders, np.array(encoding.ids, ID_TYPE))
 
+    def _recall(self, distinct: pa.Array) -> tuple[np.ndarray, list[pa.ListArray]]:
+        """The places of the known words among ``distinct``, and their ids in the same order."""
+        places = pc.index_in(pa.chunked_array(self._words), value_set=distinct)
+        ids = pa.chunked_array(self._ids).filter(places.is_valid())
+        return places.drop_null().to_numpy(), ids.chunks
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        if self.remembered_bytes + words.nbytes + ids.nbytes > self._max_bytes:
+            return
+        if len(self._words[-1]) < _WORDS_PER_PART:
+            words = pa.concat_arrays([self._words.pop(), words])
+            ids = pa.concat_arrays([self._ids.pop(), ids])
+        self._words.append(words)
+        self._ids.append(ids)
+
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each word. Those met first are remembered, the frequent ones among them."""
-        place = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        known, row = np.flatnonzero(place >= 0), np.full(len(distinct), -1)
-        row[place[known]] = known
-        unknown = np.flatnonzero(row < 0)
-        row[unknown] = len(self._words) + np.arange(len(unknown))
+        known, known_ids = self._recall(distinct)
+        unknown = np.delete(np.arange(len(distinct)), known)
         new = distinct.take(unknown)
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, _portions(new))])
-        if self._words.nbytes + new.nbytes + ids.nbytes <= self._max_bytes:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(row)
+        new_ids = pa.concat_arrays([_NO_IDS, *map(self._encode_words, _portions(new))])
+        self._remember(new, new_ids)
+        return pa.concat_arrays([*known_ids, new_ids]).take(np.append(known, unknown).argsort())
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         words = split.flatten().dictionary_encode()
         per_word = self._look_up(words.dictionary).take(words.indices)
         ids, borders = per_word.values.to_numpy(), per_word.offsets.take(split.offsets).to_pylist()
