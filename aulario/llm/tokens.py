@@ -1,5 +1,6 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
@@ -12,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aulario.llm.batches import decoded, map_slices, per_worker, utf8
+from aulario.llm.batches import code_points, decoded, map_slices, per_worker, utf8
 
 ID_TYPE = np.dtype("<u4")
 # Limits count bytes, since in a script without spaces a word is as long as a paragraph.
 MAX_REMEMBERED_BYTES = 56 * 2**20
 _BYTES_AT_A_TIME = 4096
 _WORDS_PER_PART = 2**15
-_NO_IDS = pa.array([], pa.list_(pa.uint32()))
+# The Latin blocks. Combining marks, which change the character before them, start at U+0300.
+_LATIN = range(0x21, 0x300)
 
 
 class Encoder:
@@ -48,8 +50,51 @@ def _portions(words: pa.Array) -> Iterator[list[str]]:
     return (words[start:end].to_pylist() for start, end in pairwise([*starts, len(words)]))
 
 
+class _PlainWords:
+    """A quicker way through a byte-level tokenizer, for words that it normalizes letter by letter.
+
+    Much of the tokenizer's time goes into tracing tokens back to the text. If no character changes
+    its size, the sizes of the tokens alone tell where each word ends.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = tokenizer.pre_tokenizer
+        suffix = tokenizer.model.end_of_word_suffix or ""
+        vocabulary = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._token_sizes = np.array([len(token.removesuffix(suffix)) for token in vocabulary])
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        reserved = {token.content[0] for token in tokenizer.get_added_tokens_decoder().values()}
+        self._normal, alphabet = np.arange(_LATIN.stop, dtype="<u4"), ""
+        for char in map(chr, _LATIN):
+            form = normalize(char)
+            keeps_size = len(form) == 1 and len(form.encode()) == len(char.encode())
+            if keeps_size and not form.isspace() and reserved.isdisjoint(char + form):
+                self._normal[ord(char)] = ord(form)
+                alphabet += f"\\x{{{ord(char):x}}}"
+        self._pattern = f"^[{alphabet}]*$"
+
+    def accepts(self, words: pa.Array) -> np.ndarray:
+        """For each word, whether it is plain."""
+        return pc.match_substring_regex(words, self._pattern).to_numpy(zero_copy_only=False)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each plain word."""
+        parts = [np.empty(0, ID_TYPE)]
+        for portion in _portions(words):
+            text = self._normal.take(code_points(" ".join(portion))).tobytes().decode("utf-32-le")
+            parts.append(np.array(self._bare.encode_batch_fast([text])[0].ids, ID_TYPE))
+        ids = np.concatenate(parts)
+        token_borders = np.append(0, self._token_sizes[ids].cumsum())
+        word_borders = np.append(0, pc.binary_length(words).to_numpy().cumsum())
+        if token_borders[-1] != word_borders[-1]:
+            raise ValueError("this tokenizer adds or drops bytes within words; use Encoder")
+        return pa.ListArray.from_arrays(token_borders.searchsorted(word_borders).astype("i4"), ids)
+
+
 class WordEncoder(Encoder):
-    """An encoder for tokenizers that drop white space and never make a token across it.
+    """An encoder for byte-level BPE tokenizers that drop white space and make no token across it.
 
     A word then has the same ids wherever it stands, so each worker encodes it once, as long as the
     words and their ids fit into ``max_bytes``.
@@ -59,13 +104,18 @@ class WordEncoder(Encoder):
         super().__init__(tokenizer_path)
         self._max_bytes = max_bytes
         # Held in matching parts, so that only the last part is copied when words are added.
-        self._words, self._ids = [pa.array([], pa.string())], [_NO_IDS]
+        self._words = [pa.array([], pa.string())]
+        self._ids = [pa.array([], pa.list_(pa.uint32()))]
 
     @property
     def remembered_bytes(self) -> int:
         """The size of the words that are known so far, with their ids."""
         return sum(part.nbytes for part in self._words + self._ids)
 
+    @cached_property
+    def _plain(self) -> _PlainWords:
+        return _PlainWords(self._tokenizer)
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         word_starts = np.cumsum([0, *(len(word) + 1 for word in words)])
@@ -92,8 +142,11 @@ class WordEncoder(Encoder):
         """The ids of each word. Those met first are remembered, the frequent ones among them."""
         known, known_ids = self._recall(distinct)
         unknown = np.delete(np.arange(len(distinct)), known)
+        is_plain = self._plain.accepts(distinct.take(unknown))
+        unknown, n_plain = np.append(unknown[is_plain], unknown[~is_plain]), is_plain.sum()
         new = distinct.take(unknown)
-        new_ids = pa.concat_arrays([_NO_IDS, *map(self._encode_words, _portions(new))])
+        others = map(self._encode_words, _portions(new[n_plain:]))
+        new_ids = pa.concat_arrays([self._plain.encode(new[:n_plain]), *others])
         self._remember(new, new_ids)
         return pa.concat_arrays([*known_ids, new_ids]).take(np.append(known, unknown).argsort())
 
