@@ -132,6 +132,34 @@ class Crawl:
                         shown = (None if value is None else str(value) for value in (a, b))
                         yield new.id, field, url, old.id, *shown
 
+    # The recrawl
+
+    def _recrawled(self):
+        """Each current page with its kind, its outcome and both selectors of every text it kept."""
+        pages = [Page(**row) for row in self.rows_of("recrawl_pages") if row["html"] is not None]
+        for new in {page.url: page for page in sorted(pages, key=lambda p: (p.at, p.id))}.values():
+            old = self.current.get(new.url, MISSING)
+            kept = [(old.places[own], new.places[own]) for own in old.places.keys() & new.places]
+            if new.kind:
+                yield new, new.kind, "readable", []
+            elif old.kind and kept and sum(a != b for a, b in kept) >= len(kept) / 2:
+                yield new, old.kind, "redesigned", kept
+            else:
+                yield new, old.kind, "damaged" if old.kind else "never_read", kept
+
+    def recrawl_outcomes(self):
+        for page, kind, outcome, kept in self._recrawled():
+            counts = (len(kept), sum(a != b for a, b in kept)) if kept else (None, None)
+            yield page.url, page.host, kind, outcome, *counts
+
+    def redesign_selector_hints(self):
+        redesigned = (row for row in self._recrawled() if row[2] == "redesigned")
+        moves = [(kind, *move) for _, kind, _, kept in redesigned for move in kept]
+        for (kind, old), own in grouped(sorted(moves), lambda move: move[:2]).items():
+            ((new, n_texts),) = Counter(move[2] for move in own).most_common(1)
+            if new != old:
+                yield kind, old, new, n_texts, n_texts / len(own)
+
     # The walk
 
     def year_options(self):

@@ -142,6 +142,27 @@ class Page:
     def links(self):
         return self.dom.links("a")
 
+    @cached_property
+    def kind(self):
+        signs = {
+            "teaching": all(self.checks),
+            "home": self.dom.one("#offerta-formativa option"),
+            "department": self.dom.one(".corsi-group-title"),
+            "course": self.headings and self.list_url,
+            "card_list": self.cards,
+            "plain_list": self.listed,
+            "legacy_teaching": isinstance(self.legacy, tuple),
+        }
+        return next((kind for kind, found in signs.items() if found), None)
+
+    @cached_property
+    def places(self):
+        """Text -> selector, for the texts of innermost elements that have only one selector."""
+        leaves = [node for node in self.dom.below() if not node.children() and node.tag != "title"]
+        pairs = {(node.text, node.selector) for node in leaves if node.text}
+        texts = [shown for shown, _ in pairs]
+        return {shown: selector for shown, selector in pairs if texts.count(shown) == 1}
+
     def modules(self, collapse=True):
         """The module links; None if the page is not split."""
         notices = self.dom.all("div*insegnamento-links p")

@@ -49,6 +49,14 @@ class Node:
     def link(self):
         return resolve(self.url, self.href) if self.href else None
 
+    @property
+    def selector(self):
+        """Tag and classes, after those of the nearest ancestor with a class if it has none."""
+        near = self, *self.above()[:6]
+        names = [[node.tag, *node.attrs.get("class", "").split()] for node in near]
+        anchor = [] if names[0][1:] else [name for name in names if name[1:]][:1]
+        return " ".join(map(".".join, [*anchor, names[0]]))
+
     def _is(self, simple):
         classes = self.attrs.get("class", "")
         tests = {"": [self.tag], ".": classes.split(), "#": [self.attrs.get("id")], "*": classes}
@@ -96,7 +104,7 @@ class _Builder(HTMLParser):
             self.node = self.node.parent
         node = Node(tag, attrs, self.node, self.root.url)
         self.node.content += [None, node] if tag in BREAKS else [node]
-        if tag not in ("br", "img", "meta"):
+        if tag not in ("br", "img", "input", "meta"):
             self.node = node
 
     def handle_endtag(self, tag):
