@@ -9,6 +9,7 @@ from aulario.extract.facts import page_index
 from aulario.fields import FIELD_HEADINGS
 from aulario.functions.text import spelled_flag
 from aulario.operators.dedupe import latest
+from aulario.operators.joins import narrow_to
 from aulario.operators.wide import distinct_headings, label_columns, spread
 from aulario.plans import catalog, walk
 from aulario.plans.catalog import DEFAULT_YEAR_POSITION
@@ -102,6 +103,17 @@ def catalog_teachings_export(
     return table.read().drop("year")
 
 
+def _archive_exports(lines: DataFrame, path: str) -> tuple[Table, int]:
+    """Add each teaching's last line unless it is archived; returns the archive and their number."""
+    columns = "site_id", *TEACHING_COLUMNS, F.lit("stored").alias("origin")
+    table = Table.like(lines.select(*columns), path)
+    if table.exists():  # keys first, so that the texts of archived courses are not shuffled again
+        unseen = table.lacking(lines.select(*TEACHING_KEY).distinct(), TEACHING_KEY)
+        lines = narrow_to(lines, stage(unseen, "unseen"), "id_corso")
+    last = latest(lines, TEACHING_KEY, WRITE_ORDER).select(*columns)
+    return table, table.append_new(last, TEACHING_KEY)
+
+
 def catalog_incremental_append(
     spark: SparkSession,
     data_dir: str,
@@ -111,19 +123,17 @@ def catalog_incremental_append(
     """Add a new crawl's teachings to what earlier runs stored; stored rows never change.
 
     ``teaching_archive`` starts with the last line that those runs exported for each teaching. Only
-    the pages of teachings that it lacks are flattened.
+    the pages of teachings that it lacks are flattened. A course id belongs to one year, so the keys
+    of other years are left out before the archive is joined with the crawl.
     """
     output_dir = output_dir or scratch_folder(spark, "archive")
-    earlier = latest(read_teaching_lines(spark, data_dir), TEACHING_KEY, WRITE_ORDER).select(
-        "site_id", *TEACHING_COLUMNS, F.lit("stored").alias("origin")
-    )
-    table = Table.like(earlier, f"{output_dir}/teaching_archive")
-    n_earlier = table.append_new(earlier, TEACHING_KEY)
+    lines = read_teaching_lines(spark, data_dir)
+    table, n_earlier = _archive_exports(lines, f"{output_dir}/teaching_archive")
 
     sites, captures = read_crawl(spark, data_dir)
     pages = page_index(captures, *catalog.TEACHING_LINK_FACTS)
     links = catalog.teaching_links_of_year(sites, pages, year_position)
-    missing = stage(table.lacking(links, TEACHING_KEY), "teaching-links")
+    missing = stage(table.lacking(links, TEACHING_KEY, narrow_by="id_corso"), "teaching-links")
     crawled = catalog.teaching_table(missing, catalog.linked_records(missing, captures))
     n_new = table.append(crawled.withColumn("origin", F.lit("new")))
     log.info("%d exported and %d new teachings added to %s", n_earlier, n_new, table.path)

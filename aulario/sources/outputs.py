@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aulario.operators.dedupe import latest
+from aulario.operators.joins import narrow_to
 from aulario.sources.folders import children, exists, touch, write_counted
 
 log = logging.getLogger(__name__)
@@ -83,10 +84,11 @@ class Table:
         options = self._options | _MARK_SUCCESS | {"partitionBy": list(self.partition_by) or None}
         return write_counted(headed, self.path, self.file_format, **options)
 
-    def lacking(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def lacking(self, rows: DataFrame, key: Sequence[str], narrow_by: str = "") -> DataFrame:
         """Those rows whose key is not stored. Null is a key value.
 
-        The key must determine a row's partition; only the partitions of ``rows`` are read.
+        The key must determine a row's partition; only the partitions of ``rows`` are read. Name a
+        key column as ``narrow_by`` to keep stored rows with other values in it out of the shuffle.
         """
         if not self.exists():
             return rows
@@ -94,6 +96,8 @@ class Table:
         for name in self.partition_by:
             values = [row[0] for row in rows.select(name).distinct().collect()]
             stored = stored.where(F.col(name).isin(values))
+        if narrow_by:
+            stored = narrow_to(stored, rows, narrow_by)
         return rows.alias("new").join(stored.select(*key).alias("stored"), _same(key), "left_anti")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:

@@ -13,7 +13,7 @@ from aulario.plans.exports import read_course_lines, read_teaching_lines
 from aulario.sources.outputs import Table
 from aulario.sources.tables import read_captures
 from tests.model.crawl import Crawl
-from tests.support import assert_same_rows, bag, read_rows
+from tests.support import assert_same_rows, bag, read_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,22 @@ def test_appending_the_same_crawl_again_adds_nothing(spark, sample_dir, tmp_path
     assert caplog.text.count(" 0 new teachings added") == 1
 
 
+def test_later_export_lines_reach_an_existing_archive(spark, tmp_path):
+    def archived(delivery, *teachings):
+        lines = [
+            {"row_id": n, "site_id": 1, "id_corso": course, "source_url": url, "title": title}
+            for n, (course, url, title) in enumerate(teachings)
+        ]
+        tables = {"teaching_exports": lines, "catalog_sites": [], "catalog_pages": []}
+        data_dir = write_tables(tmp_path / delivery, **tables)
+        rows = crawl.catalog_incremental_append(spark, data_dir, str(tmp_path / "out"))
+        return rows.select("id_corso", "source_url", "title")
+
+    archived("first", ("C-1", "a", "kept"))
+    later = [("C-1", "a", "late"), ("C-1", "b", "draft"), ("C-1", "b", "last"), ("C-2", "a", "x")]
+    assert_same_rows(archived("second", *later), [("C-1", "a", "kept"), *later[2:]])
+
+
 @pytest.mark.parametrize("killed_before", ["/teachings", "/finished"])
 def test_backfill_survives_being_killed(
     spark, awkward_dir, tmp_path, model, stored, monkeypatch, killed_before

@@ -43,6 +43,17 @@ def test_an_append_reads_only_its_own_partitions(spark, tmp_path):
     assert_same_rows(lacking, [("c", 2024)])
 
 
+def test_stored_keys_are_narrowed_before_they_are_shuffled(spark, tmp_path):
+    stored = spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "course string, n int")
+    rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 1), ("c", 1)], stored.schema)
+    table = Table.like(stored, str(tmp_path / "t"))
+    table.append(stored)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lacking = table.lacking(rows, ["course", "n"], narrow_by="course")
+        assert re.search(r"Exchange hashpart.*\n.*BroadcastHashJoin.*LeftSemi", plan_of(lacking))
+        assert_same_rows(lacking, [("a", 2), ("c", 1)])
+
+
 def test_csv_files_are_readable_by_other_tools(spark, tmp_path):
     texts = [*VALUES, "\r", "\r\n", "a\r", "\x00", "\N{BOM}", '""', "\\N", "x" * 100_000]
     rows = spark.createDataFrame([(text, text) for text in texts], "a string, b string")
