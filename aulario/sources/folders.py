@@ -29,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in a path, counted from the root of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)
