@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.operators.ordered import running_sum, scan_in_order
-from aulario.sources.folders import stage
+from aulario.sources.folders import depth, stage
 
 _CRLF = "\r\n"
 _RECORD_END = _CRLF * 2
@@ -43,8 +43,18 @@ def write_warc(
     records.write.option("maxRecordsPerFile", records_per_file).text(folder, lineSep=_RECORD_END)
 
 
+def _path_below(levels: int) -> Column:
+    """The path of a scanned file without its first ``levels`` folders; at least its name."""
+    above = rf"^[^/]*(//[^/]*)?(/[^/]+){{0,{levels}}}/"
+    escaped = F.regexp_replace("_metadata.file_path", above, "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def read_warc(spark: SparkSession, folder: str, **columns: Column) -> DataFrame:
-    """The ``file`` name and byte ``offset`` of each record in the WARC files of a folder.
+    """The ``file`` and byte ``offset`` of each record in the WARC files below a folder.
+
+    ``file`` is the path from that folder on, so it is the same in every copy of an archive. Names
+    that start with a dot or an underscore are skipped, as always in Spark.
 
     ``columns`` are expressions over ``record``, the record's bytes, which by default is returned
     itself. They are computed where the record is read, and only they are stored and shuffled.
@@ -59,8 +69,8 @@ def read_warc(spark: SparkSession, folder: str, **columns: Column) -> DataFrame:
     piece, split = F.col("value"), F.col("_metadata.file_block_start")
     opens_file = (split == 0) & piece.startswith(_RECORD_START)
     record = F.when(opens_file, piece).otherwise(F.concat(F.lit(_RECORD_START), piece))
-    pieces = spark.read.text(folder, lineSep=border).select(
-        F.col("_metadata.file_name").alias("file"),
+    pieces = spark.read.text(folder, lineSep=border, recursiveFileLookup=True).select(
+        _path_below(depth(spark, folder)).alias("file"),
         split.alias("_split"),
         F.monotonically_increasing_id().alias("_nth"),
         (F.octet_length(piece) + len(border)).cast("long").alias("_size"),

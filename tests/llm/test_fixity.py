@@ -116,3 +116,20 @@ def test_no_pages(spark, tmp_path):
     folder = str(tmp_path / "warc")
     write_warc(spark.createDataFrame([], "url string, html string"), folder, "2024-01-31T12:00:00Z")
     assert audit_folders(spark, {"a": folder, "b": folder}).isEmpty()
+
+
+def test_files_in_subfolders_are_audited_under_their_paths(spark, tmp_path):
+    # Made-up records; one replica has a deliberately altered copy of one of two namesakes.
+    record = b"WARC/1.1\r\nContent-Length: 4\r\n\r\ntext\r\n\r\n"
+    files = ["top.warc", "2024/01/crawl.warc", "2024/02 a+b%/crawl.warc"]
+    folders = {"a": tmp_path / "a", "b": tmp_path / "far away/b", "c": tmp_path / "c"}
+    for folder in folders.values():
+        for file in files:
+            (folder / file).parent.mkdir(parents=True, exist_ok=True)
+            (folder / file).write_bytes(record * 2)
+    (folders["b"] / files[2]).write_bytes(record + record.replace(b"text", b"test"))
+    found = audit_folders(spark, {name: f"{folder}/" for name, folder in folders.items()})
+    expected = [("b", files[2], len(record), "altered")]
+    assert_same_rows(found.select("replica", "file", "offset", "finding"), expected)
+    alone = read_warc(spark, str(folders["a"] / files[1])).select("file", "offset")
+    assert_same_rows(alone, [("crawl.warc", 0), ("crawl.warc", len(record))])
