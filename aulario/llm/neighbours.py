@@ -337,7 +337,8 @@ def near_duplicate_vectors(embeddings: DataFrame, plan: Descent = Descent()) ->
 
     Rows of ``vec_id``, ``embedding`` and ``label`` link if their labels are equal and their cosine,
     in double precision, reaches the threshold; no link is false. ``component_id`` is the least id
-    that links reach, and the row with that id is ``kept``. All rows have the same recall.
+    that links reach, and the row with that id is ``kept``. All rows have the same recall. It is 1
+    if the audited vectors have no link to miss, so rare links call for a larger ``audit_size``.
 
     A row links with nothing, and is kept, if its id, label or vector is null, or if the vector is
     empty or zero or holds a null or non-finite number. Vectors of different lengths never link.

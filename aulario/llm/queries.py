@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aulario.llm import chat, language, licenses, minhash, mixing, neighbours, packing, passages
 from aulario.llm.tokens import WordEncoder, token_pieces
+from aulario.llm.winnowing import fingerprint_documents
 from aulario.sources.folders import stage
 from aulario.sources.tables import on_all_cores
 
@@ -69,6 +70,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicate_groups(_documents(spark, data_dir), rule)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winnowed hashes of each document, with the positions at which their runs start."""
+    return fingerprint_documents(_documents(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from two thirds of them; the rest are ``held_out``."""
     docs = _documents(spark, data_dir)
