@@ -48,3 +48,23 @@ def block_pairs(
         .withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
         .drop("_open", "_settled", "_partner")
     )
+
+
+def facing_blocks(
+    rows: DataFrame, group: str, member: str, is_left: Column, capacity: int
+) -> DataFrame:
+    """Copy members to tiles, so that each left one meets each other of its ``group`` in a ``tile``.
+
+    A tile holds about ``capacity`` members of either side. A group with one side only has none.
+    """
+    sides = {"_left": (F.sum, is_left.cast("long")), "_right": (F.sum, (~is_left).cast("long"))}
+    n_left, n_right = (F.ceil(F.col(name) / capacity) for name in sides)
+    own = F.pmod(F.xxhash64(group, member), F.when(is_left, n_left).otherwise(n_right))
+    partner, n_partners = F.col("_partner"), F.when(is_left, n_right).otherwise(n_left)
+    tile = F.when(is_left, own * n_right + partner).otherwise(partner * n_right + own)
+    return (
+        with_group_totals(rows, [group], [member], **sides)
+        .where("_left > 0 AND _right > 0")
+        .withColumn("_partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .select(*rows.columns, tile.alias("tile"))
+    )

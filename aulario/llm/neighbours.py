@@ -7,15 +7,17 @@ their neighbourhoods, so a group of copies is joined once and not once per membe
 fills up with links is doubled. The rounds end when they find no more links. A sample is then held
 against exact search, and the descent goes on from fresh seeds if its recall is too low.
 
-Nothing is lost where even the longest list is *crowded* with links: the links of such a component
-are counted exactly, block against block, without ever being listed.
+Nothing is lost where even the longest list is *crowded* with links. Such a component is compared
+with every vector that is near enough to its centre to link with a member, and grows until no link
+leaves it. Its links are then counted exactly, block against block, without ever being listed. The
+other members of a bucket or neighbourhood that was too large for one block meet in tiles.
 """
 
 import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -23,13 +25,16 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aulario.llm.batches import map_groups, map_rows, map_slices
-from aulario.llm.blocks import block_pairs, blocks_around
+from aulario.llm.blocks import block_pairs, blocks_around, facing_blocks
 from aulario.llm.components import as_stars, components
 from aulario.operators.joins import never_broadcast, salted_join, with_group_totals
 from aulario.sources.folders import Keep, stage, workspace
 
 log = logging.getLogger(__name__)
 
+# More than the error of an angle that is taken from a cosine near 1.
+_ANGLE_SLACK = 1e-6
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -183,19 +188,35 @@ class _Graph:
         self._nodes, self._plan, self._keep, self._joins = nodes, plan, keep, count()
         self.lists: DataFrame | None = None
         self.n_links = 0
+        self._divided: list[DataFrame] = []
 
     def refine(self, seats: DataFrame) -> int:
-        """Compare the nodes of each group and keep the nearest; returns the links gained."""
+        """Compare the nodes of each group, a block at a time; returns the links gained."""
+        seats, seed = self._keep(seats), next(self._joins)
+        blocks = blocks_around(seats, "group", "node", F.lit(1), self._plan.block_size, seed)
+        self._divided.append(blocks.where("n_blocks > 1").select("group", "node"))
+        return self._compare(blocks, ["group", "block"])
+
+    def _reunite(self) -> None:
+        """Compare the nodes that blocks kept apart; crowded ones get an exact search instead."""
+        plan = self._plan
+        crowded = self.lists.where(F.col("n_linked") >= plan.list_sizes[-1]).select("node")
+        divided, self._divided = reduce(DataFrame.union, self._divided), []
+        seats = self._keep(divided.join(crowded, "node", "left_anti").distinct())
+        if not seats.isEmpty():
+            tiles = block_pairs(seats, "group", "node", F.lit(False), F.lit(1), plan.block_size)
+            self._compare(tiles, ["group", "low", "high"])
+
+    def _compare(self, blocks: DataFrame, key: list[str]) -> int:
+        """Compare the nodes that share a ``key`` and keep the nearest; returns the links gained."""
         plan, known, floor = self._plan, self._nodes.select("node", "vector"), F.lit(-2.0)
         if self.lists is not None:
             known = known.join(never_broadcast(self.lists.select("node", "floor")), "node", "left")
             floor = F.coalesce("floor", floor)
-        seats, seed = self._keep(seats), next(self._joins)
-        blocks = blocks_around(seats, "group", "node", F.lit(1), plan.block_size, seed)
         loaded = blocks.join(never_broadcast(known), "node")
         entries = map_groups(
-            loaded.select("group", "block", "node", "vector", floor.alias("floor")),
-            ["group", "block"],
+            loaded.select(*key, "node", "vector", floor.alias("floor")),
+            key,
             partial(_compare_block, plan),
             "node array<bigint>, other array<bigint>, cosine array<double>",
         ).select(F.inline(F.arrays_zip("node", "other", "cosine")))
@@ -216,6 +237,7 @@ class _Graph:
         for _ in range(self._plan.max_rounds):
             if self.refine(_neighbourhoods(self.lists)) <= self._plan.min_gain * self.n_links:
                 break
+        self._reunite()
 
     def recall(self, true_links: dict[int, int]) -> float:
         """The mean share of their true links that some nodes list; a crowded list has them all."""
@@ -259,22 +281,78 @@ def _count_tile(
     return zip(ids, (is_link @ np.array(copies)).tolist())
 
 
+def _around_centres(members: DataFrame) -> DataFrame:
+    """The members of each component ``root``, with their ``angle`` to one central member."""
+
+    def locate(*row) -> Iterator[tuple]:
+        yield *row[:-1], math.acos(np.clip(np.dot(*_unit_rows(row[-2:])), -1, 1))
+
+    centre = F.struct(-F.col("n_linked"), -F.col("copies"), F.xxhash64("vector"), "vector")
+    centred = with_group_totals(members, ["root"], ["node"], centre=(F.min, centre))
+    columns = centred.selectExpr("space", "root", "node", "copies", "vector", "centre.vector AS at")
+    schema = "space bigint, root bigint, node bigint, copies bigint, vector binary, angle double"
+    return map_rows(columns, locate, schema)
+
+
+def _within_reach(ids: list, roots: list, vectors: list, reaches: list) -> Iterator[tuple]:
+    """For each centre, which is a row with a reach, the nodes of other components that near it."""
+    root, unit, reach = np.array(roots), _unit_rows(vectors), np.array(reaches, float)
+    centres, others = np.flatnonzero(~np.isnan(reach)), np.flatnonzero(np.isnan(reach))
+    least = np.where(reach[centres] < math.pi, np.cos(reach[centres]), -np.inf)
+    is_near = (unit[others] @ unit[centres].T >= least) & (root[others, None] != root[centres])
+    rows, columns = np.nonzero(is_near)
+    for other, centre in zip(others[rows], centres[columns]):
+        yield roots[centre], ids[other], vectors[other], False
+
+
+def _ties_across(threshold: float, ids: list, vectors: list, inside: list) -> Iterator[tuple]:
+    """Edges that connect what the links between the two sides of a tile connect."""
+    nodes, unit, is_inside = np.array(ids), _unit_rows(vectors), np.array(inside)
+    rows, columns = np.nonzero(unit[is_inside] @ unit[~is_inside].T >= threshold)
+    leaves, roots = as_stars(nodes[is_inside][rows], nodes[~is_inside][columns])
+    return zip(leaves.tolist(), roots.tolist())
+
+
+def _links_leaving(
+    members: DataFrame, nodes: DataFrame, roots: DataFrame, plan: Descent, keep: Keep
+) -> DataFrame:
+    """Edges (``src``, ``dst``) that stand for all links from ``members`` to other components.
+
+    By the triangle inequality, the other end of such a link is no further from the members' centre
+    than the furthest of them plus the threshold's angle. Those nodes meet every member.
+    """
+    located, size = keep(_around_centres(members)), plan.block_size
+    centres = located.groupBy("space", F.col("root").alias("node"), "root").agg(
+        F.min(F.struct("angle", "vector"))["vector"].alias("vector"),
+        (F.max("angle") + math.acos(plan.threshold) + _ANGLE_SLACK).alias("reach"),
+    )
+    everyone = nodes.join(roots, "node", "left").selectExpr(
+        "space", "node", "nvl(root, node)", "vector", "NULL"
+    )
+    both = keep(centres.union(everyone))
+    outsiders = map_groups(
+        facing_blocks(both, "space", "node", F.isnotnull("reach"), size),
+        ["space", "tile"],
+        _within_reach,
+        "root bigint, node bigint, vector binary, inside boolean",
+    )
+    seats = keep(outsiders.union(located.select("root", "node", "vector", F.lit(True))))
+    return map_groups(
+        facing_blocks(seats, "root", "node", F.col("inside"), size),
+        ["root", "tile"],
+        partial(_ties_across, plan.threshold),
+        "src bigint, dst bigint",
+    )
+
+
 def _links_in_crowds(members: DataFrame, plan: Descent, keep: Keep) -> DataFrame:
     """Exact counts of links (``node``, ``n``) within each component ``root``, to be added up.
 
     Vectors within half the threshold's angle of one central vector all link with each other, by
     the triangle inequality. Only pairs with a vector outside that core are computed.
     """
-    half_angle = math.cos(math.acos(plan.threshold) / 2) + 1e-12
-
-    def locate(root: int, node: int, copies: int, vector: bytes, centre: bytes) -> Iterator[tuple]:
-        yield root, node, copies, vector, bool(np.dot(*_unit_rows([vector, centre])) >= half_angle)
-
-    centre = F.struct(-F.col("n_linked"), -F.col("copies"), F.xxhash64("vector"), "vector")
-    centred = with_group_totals(members, ["root"], ["node"], centre=(F.min, centre))
-    schema = "root bigint, node bigint, copies bigint, vector binary, in_core boolean"
-    columns = centred.select("root", "node", "copies", "vector", F.col("centre.vector").alias("at"))
-    located = keep(map_rows(columns, locate, schema))
+    half_angle = math.acos(plan.threshold) / 2 - _ANGLE_SLACK
+    located = keep(_around_centres(members)).withColumn("in_core", F.col("angle") <= half_angle)
     core = located.where("in_core").select("root", "node", "copies")
     in_core = with_group_totals(core, ["root"], ["node"], total=(F.sum, F.col("copies")))
     tiles = block_pairs(located, "root", "node", F.col("in_core"), F.lit(1), plan.block_size)
@@ -290,7 +368,7 @@ def _links_in_crowds(members: DataFrame, plan: Descent, keep: Keep) -> DataFrame
 
 def _link_counts(placed: DataFrame, lists: DataFrame, plan: Descent, keep: Keep) -> DataFrame:
     """For each ``node``, the number ``n`` of rows with another vector that it links with."""
-    crowded = F.col("most_linked") >= plan.list_sizes[-1]
+    crowded = F.col("crowded")
     linked = F.explode(F.slice("nearest.other", 1, F.col("n_linked").cast("int")))
     listed = placed.where(~crowded).join(never_broadcast(lists.select("node", "nearest")), "node")
     parts = listed.select(linked.alias("node"), F.col("copies").alias("n"))
@@ -311,16 +389,39 @@ def _search(nodes: DataFrame, plan: Descent, keep: Keep) -> tuple[DataFrame, flo
     return graph.lists, recall
 
 
-def _per_node(nodes: DataFrame, lists: DataFrame, plan: Descent, keep: Keep) -> DataFrame:
-    """``n_links`` and ``component_id`` for each ``content``."""
-    roots = components(lists.select(F.col("node").alias("src"), F.explode("tied").alias("dst")))
+def _placed(
+    nodes: DataFrame, lists: DataFrame, roots: DataFrame, plan: Descent, keep: Keep
+) -> DataFrame:
+    """Each linked node with its component's ``root``, ``component_id`` and if it is ``crowded``."""
+    members = roots.union(roots.selectExpr("root AS node", "root").distinct())
     connected = (
-        nodes.join(lists.where("n_linked > 0").select("node", "n_linked"), "node")
-        .join(roots, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
+        nodes.join(members, "node")
+        .join(lists.select("node", "n_linked"), "node", "left")
+        .fillna({"n_linked": 0})
     )
-    totals = {"component_id": (F.min, F.col("least_id")), "most_linked": (F.max, F.col("n_linked"))}
-    placed = keep(with_group_totals(keep(connected), ["root"], ["node"], **totals))
+    is_full = F.col("n_linked") >= plan.list_sizes[-1]
+    totals = {"component_id": (F.min, F.col("least_id")), "crowded": (F.max, is_full)}
+    return keep(with_group_totals(keep(connected), ["root"], ["node"], **totals))
+
+
+def _with_whole_crowds(nodes: DataFrame, lists: DataFrame, plan: Descent, keep: Keep) -> DataFrame:
+    """Like ``_placed``, after crowded components have taken in all that links with them."""
+    roots = components(lists.select(F.col("node").alias("src"), F.explode("tied").alias("dst")))
+    placed = _placed(nodes, lists, roots, plan, keep)
+    newcomers = placed.where("crowded")
+    while not newcomers.isEmpty():
+        leaving = keep(_links_leaving(newcomers, nodes, roots, plan, keep))
+        if leaving.isEmpty():
+            break
+        searched, roots = placed.where("crowded").select("node"), components(leaving.union(roots))
+        placed = _placed(nodes, lists, roots, plan, keep)
+        newcomers = keep(placed.where("crowded").join(searched, "node", "left_anti"))
+    return placed
+
+
+def _per_node(nodes: DataFrame, lists: DataFrame, plan: Descent, keep: Keep) -> DataFrame:
+    """``n_links`` and ``component_id`` for each ``content``."""
+    placed = _with_whole_crowds(nodes, lists, plan, keep)
     return (
         nodes.join(placed.select("node", "component_id"), "node", "left")
         .join(_link_counts(placed, lists, plan, keep), "node", "left")

@@ -64,6 +64,28 @@ def test_descent_mends_poor_seeds_and_the_audit_measures_it(spark):
     assert recall(max_rounds=0, min_recall=0.9) >= 0.9
 
 
+def test_a_few_links_that_leave_a_crowd_are_found(spark):
+    def on_a_circle(*angles):
+        return np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 30)))
+
+    # Two crowds that one link joins, and a chain that hangs on one member of the first.
+    noise = 0.002 * np.random.default_rng(2).standard_normal((300, 32))
+    crowds = np.repeat(on_a_circle(0, 0.77), 150, axis=0) + noise
+    vectors = np.concatenate([on_a_circle(-0.94, -0.57, -0.2, 0.2, 0.57), crowds])
+    labels = np.zeros(len(vectors), int)
+    plan = Descent(doublings=1, tables=1, bucket_size=1, block_size=32, max_rounds=0, max_passes=1)
+    found = near_duplicate_vectors(table_of(spark, vectors, labels), plan)
+    assert_same_rows(found.drop("audit_recall"), brute_force(vectors, labels))
+
+
+def test_pairs_meet_in_a_bucket_of_many_blocks(spark):
+    vectors = clouds(np.random.default_rng(3), [2] * 100, 0.1)
+    labels = np.zeros(len(vectors), int)
+    plan = Descent(block_size=32, max_rounds=0, max_passes=1)
+    found = near_duplicate_vectors(table_of(spark, vectors, labels), plan)
+    assert_same_rows(found.drop("audit_recall"), brute_force(vectors, labels))
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(at, vector, 0) for at, vector in enumerate(alone)]
