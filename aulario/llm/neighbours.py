@@ -43,8 +43,8 @@ class Descent:
     Lists start with ``neighbours`` entries and are doubled up to ``doublings`` times. A pass seeds
     them from ``tables`` sets of buckets of about ``bucket_size`` vectors, and descends until a
     round adds no more than ``min_gain`` of the links. Passes go on, up to ``max_passes``, until
-    ``audit_size`` sampled vectors have on average ``min_recall`` of their true links. A task
-    compares about ``block_size`` vectors at a time.
+    ``audit_size`` sampled vectors have on average ``min_recall`` of their true links, both those in
+    crowded components and the others. A task compares about ``block_size`` vectors at a time.
     """
 
     threshold: float = 0.93
@@ -239,18 +239,9 @@ class _Graph:
                 break
         self._reunite()
 
-    def recall(self, true_links: dict[int, int]) -> float:
-        """The mean share of their true links that some nodes list; a crowded list has them all."""
-        if not true_links:
-            return 1.0
-        sampled = self.lists.where(f"node IN ({', '.join(map(str, true_links))})")
-        longest = self._plan.list_sizes[-1]
-        found = sampled.select("node", "n_linked").collect()
-        return sum(n / min(true_links[node], longest) for node, n in found) / len(true_links)
-
 
 def _true_links(nodes: DataFrame, plan: Descent) -> dict[int, int]:
-    """The exact number of links of those of ``audit_size`` sampled nodes that have any."""
+    """What ``_link_counts`` should give for those of ``audit_size`` sampled nodes with links."""
     columns = nodes.select("node", "space", "vector")
     draw = F.pmod(F.xxhash64("vector"), F.lit(max(1, nodes.count())))
     sample = columns.where(draw < 2 * plan.audit_size).orderBy(draw, "node").limit(plan.audit_size)
@@ -259,15 +250,16 @@ def _true_links(nodes: DataFrame, plan: Descent) -> dict[int, int]:
         ids, _, vectors = zip(*(drawn[at] for at in rows))
         queries[space] = np.array(ids), _unit_rows(vectors)
 
-    def search(ids: list, spaces: list, vectors: list) -> Iterator[tuple]:
+    def search(ids: list, spaces: list, vectors: list, copies: list) -> Iterator[tuple]:
         for space, rows in _by_space(spaces).items():
             for start in range(0, len(rows) if space in queries else 0, plan.block_size):
                 (sampled, unit), block = queries[space], rows[start : start + plan.block_size]
                 is_link = unit @ _unit_rows([vectors[at] for at in block]).T >= plan.threshold
-                links = (is_link & (sampled[:, None] != [ids[at] for at in block])).sum(axis=1)
+                is_link &= sampled[:, None] != [ids[at] for at in block]
+                links = is_link @ np.array([copies[at] for at in block])
                 yield from zip(sampled[links > 0].tolist(), links[links > 0].tolist())
 
-    found = map_slices(columns, search, "node bigint, n bigint")
+    found = map_slices(nodes.select(*columns.columns, "copies"), search, "node bigint, n bigint")
     return dict(found.groupBy("node").sum("n").collect())
 
 
@@ -377,18 +369,6 @@ def _link_counts(placed: DataFrame, lists: DataFrame, plan: Descent, keep: Keep)
     return parts.groupBy("node").agg(F.sum("n").alias("n"))
 
 
-def _search(nodes: DataFrame, plan: Descent, keep: Keep) -> tuple[DataFrame, float]:
-    """The neighbour lists after as many passes as the audit asks for, and their recall."""
-    graph, true_links = _Graph(nodes, plan, keep), _true_links(nodes, plan)
-    for seed in range(plan.max_passes):
-        graph.descend(seed)
-        if (recall := graph.recall(true_links)) >= plan.min_recall:
-            break
-    else:
-        log.warning("recall is still %.3f after %d passes", recall, plan.max_passes)
-    return graph.lists, recall
-
-
 def _placed(
     nodes: DataFrame, lists: DataFrame, roots: DataFrame, plan: Descent, keep: Keep
 ) -> DataFrame:
@@ -420,26 +400,54 @@ def _with_whole_crowds(nodes: DataFrame, lists: DataFrame, plan: Descent, keep:
 
 
 def _per_node(nodes: DataFrame, lists: DataFrame, plan: Descent, keep: Keep) -> DataFrame:
-    """``n_links`` and ``component_id`` for each ``content``."""
+    """``n_links`` and ``component_id`` for each ``node`` and its ``content``."""
     placed = _with_whole_crowds(nodes, lists, plan, keep)
     return (
-        nodes.join(placed.select("node", "component_id"), "node", "left")
+        nodes.join(placed.select("node", "component_id", "crowded"), "node", "left")
         .join(_link_counts(placed, lists, plan, keep), "node", "left")
         .select(
+            "node",
+            "copies",
             _content(),
+            F.coalesce("crowded", F.lit(False)).alias("crowded"),
             (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component_id", "least_id").alias("component_id"),
         )
     )
 
 
+def _recall(results: DataFrame, true_links: dict[int, int]) -> float:
+    """The mean share of their true links that some nodes got: in crowds or outside, the lower."""
+    if not true_links:
+        return 1.0
+    sampled = results.where(f"node IN ({', '.join(map(str, true_links))})")
+    shares: dict[bool, list[float]] = {}
+    for node, crowded, n in sampled.selectExpr("node", "crowded", "n_links - copies + 1").collect():
+        shares.setdefault(crowded, []).append(n / true_links[node])
+    return min(sum(own) / len(own) for own in shares.values())
+
+
+def _search(nodes: DataFrame, plan: Descent, keep: Keep) -> tuple[DataFrame, float]:
+    """The result of ``_per_node`` after as many passes as the audit asks for, and its recall."""
+    graph, true_links = _Graph(nodes, plan, keep), _true_links(nodes, plan)
+    for seed in range(plan.max_passes):
+        graph.descend(seed)
+        results = keep(_per_node(nodes, graph.lists, plan, keep))
+        if (recall := _recall(results, true_links)) >= plan.min_recall:
+            break
+    else:
+        log.warning("recall is still %.3f after %d passes", recall, plan.max_passes)
+    return results, recall
+
+
 def near_duplicate_vectors(embeddings: DataFrame, plan: Descent = Descent()) -> DataFrame:
     """For each row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the ``audit_recall``.
 
     Rows of ``vec_id``, ``embedding`` and ``label`` link if their labels are equal and their cosine,
     in double precision, reaches the threshold; no link is false. ``component_id`` is the least id
-    that links reach, and the row with that id is ``kept``. All rows have the same recall. It is 1
-    if the audited vectors have no link to miss, so rare links call for a larger ``audit_size``.
+    that links reach, and the row with that id is ``kept``. All rows have the same recall: that of
+    the returned links to other vectors, inside crowded components or outside, whichever is lower.
+    It is 1 if the audited vectors have no link to miss, so rare links need a larger ``audit_size``.
 
     A row links with nothing, and is kept, if its id, label or vector is null, or if the vector is
     empty or zero or holds a null or non-finite number. Vectors of different lengths never link.
@@ -455,8 +463,7 @@ def near_duplicate_vectors(embeddings: DataFrame, plan: Descent = Descent()) ->
             F.count("*").alias("copies"),
         )
         nodes = keep(with_group_totals(distinct, ["space"], ["node"], space_size=(F.sum, F.lit(1))))
-        lists, recall = _search(nodes, plan, keep)
-        results = _per_node(nodes, lists, plan, keep)
+        results, recall = _search(nodes, plan, keep)
         each = salted_join(rows.select("row", "vec_id", _content()), results, ["content"], ["row"])
         component_id = F.coalesce("component_id", "vec_id")
         found = each.select(

@@ -86,6 +86,17 @@ def test_pairs_meet_in_a_bucket_of_many_blocks(spark):
     assert_same_rows(found.drop("audit_recall"), brute_force(vectors, labels))
 
 
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    chance = np.random.default_rng(4)
+    vectors = np.concatenate([clouds(chance, [2] * 50, 0.15), clouds(chance, [400], 0.001)])
+    labels = np.zeros(len(vectors), int)
+    assert [row[1] for row in brute_force(vectors, labels)] == [1] * 100 + [399] * 400
+    plan = Descent(tables=1, bucket_size=2, max_rounds=0, max_passes=1)
+    found = near_duplicate_vectors(table_of(spark, vectors, labels), plan).collect()
+    of_pairs = sum(row.n_links for row in found if row.vec_id < 100) / 100
+    assert of_pairs < 0.9 and found[0].audit_recall == pytest.approx(of_pairs)
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(at, vector, 0) for at, vector in enumerate(alone)]
