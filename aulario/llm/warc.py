@@ -29,6 +29,13 @@ def _resource_record(url: Column, html: Column, captured_at: str) -> Column:
     return F.concat(F.format_string(_CRLF.join(header) + _RECORD_END, *values), html)
 
 
+def page_records(pages: DataFrame, captured_at: str) -> DataFrame:
+    """The ``record`` that ``write_warc`` writes for each row, without its closing blank lines."""
+    url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"\p{Cntrl}", "")
+    record = _resource_record(url, F.coalesce("html", F.lit("")), captured_at)
+    return pages.select(record.alias("record"))
+
+
 def write_warc(
     pages: DataFrame, folder: str, captured_at: str, records_per_file: int = 50_000
 ) -> None:
@@ -38,8 +45,7 @@ def write_warc(
     address is ``about:blank``, and control characters are taken out of addresses. Equal rows give
     equal records, and other columns are ignored.
     """
-    url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"\p{Cntrl}", "")
-    records = pages.select(_resource_record(url, F.coalesce("html", F.lit("")), captured_at))
+    records = page_records(pages, captured_at)
     records.write.option("maxRecordsPerFile", records_per_file).text(folder, lineSep=_RECORD_END)
 
 
