@@ -1,16 +1,17 @@
 """Finding license notices by conditional compression.
 
-The words around a cue such as "licensed" form a candidate block. The block is compressed alone, and
-then with each template as a raw Zstandard dictionary. It shrinks by about as much of the template
-as it contains, whatever the line breaks and comment marks. Templates are ranked by that saving, and
-the winners are aligned with the block word by word, which confirms or refutes them exactly.
+Every template is tried at every cue, such as "licensed". The words around the cue that the template
+could cover form a block, which is compressed alone and then with the template as a raw Zstandard
+dictionary. It shrinks by about as much of the template as it contains, whatever the line breaks and
+comment marks. Templates are ranked by that saving, and the winners are aligned with their blocks
+word by word, which confirms or refutes them exactly.
 
 Each text is scanned in the task that reads it; nothing is shuffled.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -93,10 +94,18 @@ class _Template:
         own = _as_block(words)
         self.compress = _compressor(own).compress
         self.full_saving = max(1, len(unaided.compress(own)) - len(self.compress(own)))
+        self._slack, self._places = len(words) // 3, {}
+        for place, word in enumerate(words):
+            self._places.setdefault(word, []).append(place)
+
+    def block_around(self, cue: str, at: int) -> tuple[int, int]:
+        """The words that it could cover; a cue that it lacks may stand for any of its own."""
+        places = self._places.get(cue, range(len(self.words)))
+        return max(0, at - places[-1] - self._slack), at - places[0] + len(self.words) + self._slack
 
 
 class LicenseScanner:
-    """Looks for ``templates``, pairs of identifier and wording, around the first of their ``cues``.
+    """Looks for ``templates``, pairs of identifier and wording, around each of the ``cues``.
 
     A template wins if it saves ``min_saving`` of what it saves on its own wording. It is confirmed
     if at most ``max_differences`` of its words differ, and none of them is a number or one of the
@@ -111,43 +120,40 @@ class LicenseScanner:
         min_saving: float = 0.4,
         max_differences: float = 0.1,
     ) -> None:
-        self._decisive = frozenset(decisive)
+        self._cues, self._decisive = frozenset(cues), frozenset(decisive)
         self._min_saving, self._max_differences = min_saving, max_differences
-        self._wordings: dict[str, list[tuple[str, list[str]]]] = {}
-        for identifier, wording in templates:
-            words = _WORD.findall(wording.lower())
-            cue = next((word for word in words if word in cues), None)
-            if cue is None:
+        self._wordings = [(name, _WORD.findall(wording.lower())) for name, wording in templates]
+        for identifier, words in self._wordings:
+            if self._cues.isdisjoint(words):
                 raise ValueError(f"a wording of {identifier} has no cue and could never be found")
-            self._wordings.setdefault(cue, []).append((identifier, words))
 
     def __getstate__(self) -> dict:
         """Compressors cannot be pickled; each worker builds its own."""
-        return {key: vars(self)[key] for key in vars(self).keys() - {"_unaided", "_by_cue"}}
+        return {key: vars(self)[key] for key in vars(self).keys() - {"_unaided", "_templates"}}
 
     @cached_property
     def _unaided(self) -> zstandard.ZstdCompressor:
         return _compressor(b"")
 
     @cached_property
-    def _by_cue(self) -> dict[str, tuple[int, int, list[_Template]]]:
-        """For each cue: the words of a block before it, those from it on, and its templates."""
-        return {
-            cue: (
-                max(words.index(cue) for _, words in wordings) * 4 // 3,
-                max(len(words) - words.index(cue) for _, words in wordings) * 4 // 3,
-                [_Template(*wording, self._unaided) for wording in wordings],
-            )
-            for cue, wordings in self._wordings.items()
-        }
-
-    def _winners(self, block: list[str], templates: list[_Template]) -> list[tuple]:
-        """The templates that shrink a block enough, each after its saving, the best first."""
-        data = _as_block(block)
-        alone = len(self._unaided.compress(data))
-        savings = (((alone - len(own.compress(data))) / own.full_saving, own) for own in templates)
-        enough = (pair for pair in savings if pair[0] >= self._min_saving)
-        return sorted(enough, key=lambda pair: -pair[0])
+    def _templates(self) -> list[_Template]:
+        return [_Template(*wording, self._unaided) for wording in self._wordings]
+
+    def _winners(self, words: list[str], cue_at: int) -> list[tuple]:
+        """The saving, template and block of those that shrink their block enough, best first."""
+
+        @cache
+        def block(first: int, last: int) -> tuple[bytes, int]:
+            data = _as_block(words[first:last])
+            return data, len(self._unaided.compress(data))
+
+        winners = []
+        for own in self._templates:
+            bounds = own.block_around(words[cue_at], cue_at)
+            data, alone = block(*bounds)
+            if (saving := (alone - len(own.compress(data))) / own.full_saving) >= self._min_saving:
+                winners.append((saving, own, *bounds))
+        return sorted(winners, key=lambda winner: -winner[0])
 
     def _confirms(self, template: _Template, differences: list[tuple]) -> bool:
         changed = {word for difference in differences for word in difference if word}
@@ -157,37 +163,43 @@ class LicenseScanner:
             and not any(map(str.isdigit, "".join(changed)))
         )
 
-    def _closest(self, block: list[str], cue_at: int, templates: list[_Template]) -> Notice | None:
-        """The winner that covers the cue with the fewest differences, placed in words."""
-        found = []
-        for saving, template in self._winners(block, templates):
-            start, end, differences = align(template.words, block)
-            if start <= cue_at < end and 3 * len(differences) <= len(template.words):
+    def _covering(self, words: list[str], cue_at: int) -> list[Notice]:
+        """The winners that cover a cue, placed in words; only the verbatim ones if any are."""
+        winners, found = self._winners(words, cue_at), []
+        for saving, template, first, _ in winners:
+            size = len(template.words)
+            for start in range(max(first, cue_at - size + 1), cue_at + 1):
+                if words[start : start + size] == template.words:
+                    verdict = round(saving, 3), True, []
+                    found.append(Notice(template.name, start, start + size, *verdict))
+        if found:
+            return found
+        for saving, template, first, last in winners:
+            start, end, differences = align(template.words, words[first:last])
+            if start <= cue_at - first < end and 3 * len(differences) <= len(template.words):
                 verdict = round(saving, 3), self._confirms(template, differences), differences
-                found.append(Notice(template.name, start, end, *verdict))
-                if not differences:
-                    break
-        return min(found, key=lambda own: (not own.confirmed, len(own.differences)), default=None)
+                found.append(Notice(template.name, first + start, first + end, *verdict))
+        return found
 
     def mentions_cue(self, texts: list[str]) -> list[bool]:
         """For each text, whether it is worth scanning."""
-        pattern = "|".join(map(re.escape, self._wordings))
+        pattern = "|".join(map(re.escape, self._cues))
         return pc.match_substring_regex(pa.array(texts), pattern, ignore_case=True).to_pylist()
 
     def scan(self, text: str) -> list[Notice]:
-        """The notices of a text in order; a cue inside a notice starts no other."""
+        """The notices of a text in order; of those that cover the same cue, the closest stays."""
         matches = list(_WORD.finditer(text))
-        words, notices, read_to = [match[0].lower() for match in matches], [], 0
-        for at, word in enumerate(words):
-            if word not in self._wordings or at < read_to:
-                continue
-            before, after, templates = self._by_cue[word]
-            first = max(0, at - before)
-            if notice := self._closest(words[first : at + after], at - first, templates):
-                read_to = first + notice.end
-                start, end = matches[first + notice.start].start(), matches[read_to - 1].end()
+        words, notices, taken = [match[0].lower() for match in matches], [], set()
+        cues = [at for at, word in enumerate(words) if word in self._cues]
+        found = [notice for at in cues for notice in self._covering(words, at)]
+        found.sort(key=lambda own: (not own.confirmed, len(own.differences), own.start - own.end))
+        for notice in found:
+            covered = [at for at in range(notice.start, notice.end) if words[at] in self._cues]
+            if taken.isdisjoint(covered):
+                taken.update(covered)
+                start, end = matches[notice.start].start(), matches[notice.end - 1].end()
                 notices.append(notice._replace(start=start, end=end))
-        return notices
+        return sorted(notices, key=lambda own: own.start)
 
 
 def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> DataFrame:

@@ -60,6 +60,29 @@ def test_a_decisive_difference_refutes_a_winner(text, difference):
     assert not notice.confirmed and notice.differences == [difference]
 
 
+@pytest.mark.parametrize(
+    ("text", "name", "word"),
+    [
+        ("available under the MIT License", "MIT", "available"),
+        ("provided under the Apache License, Version 2.0", "Apache-2.0", "provided"),
+        (
+            "This is free and unencumbered software distributed into the public domain",
+            "Unlicense",
+            "distributed",
+        ),
+    ],
+)
+def test_every_template_is_tried_at_every_cue(text, name, word):
+    for seed in range(10):
+        (notice,) = SCANNER.scan(f"{prose(seed, 50)} {text}. {prose(-seed, 50)}")
+        assert (notice.license, [found for _, found in notice.differences]) == (name, [word])
+
+
+def test_notices_side_by_side_do_not_hide_each_other():
+    text = "License: " + "Released under the MIT License. " * 2 + "Offered under the MIT License."
+    assert [own.confirmed for own in SCANNER.scan(text)] == [True, True, False]
+
+
 def test_cues_in_ordinary_prose_are_no_notices():
     assert not SCANNER.scan("The licensed pilot was released, and reserved a table by permission.")
 
