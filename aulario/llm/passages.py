@@ -6,16 +6,20 @@ moves no cut further on. A short chunk may recur by chance. Each chunk's digest
 through the next chunks until it covers ``min_words`` words, and a digest that was seen earlier in
 the corpus proves a repeat of that length.
 
-Only digests and positions are shuffled to find the repeats. Those within one batch of documents are
+A repeat seldom starts or ends at a cut. Around the chunks that recur, every run of ``min_words``
+words is therefore compared as well, which extends each repeat to its first and its last word.
+
+Digests and positions stand for the texts in both comparisons. Those within a batch of documents are
 settled first, so even a passage in every document sends one row per batch into the shuffle.
 
 With the defaults, a repeat of 52 words is always caught, and one of 47 unless it opens with very
-short words. Nothing under 25 words is removed. Words outside a repeat's outermost cuts stay.
+short words. Nothing under 25 words is removed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from operator import or_
 
 import numpy as np
 import xxhash
@@ -25,12 +29,16 @@ from pyspark.sql import functions as F
 from aulario.functions.arrays import let
 from aulario.llm.batches import map_rows, map_slices, utf8
 from aulario.llm.windows import window_minima
-from aulario.operators.joins import never_broadcast
+from aulario.operators.joins import narrow_to, never_broadcast, split_by
+from aulario.sources.folders import stage
 
 # First UTF-8 bytes of U+3000 to U+9FFF: kana and ideographs, which are written without spaces.
 _UNSPACED_LEADS = (0xE3, 0xE9)
 _BATCH_BYTES = 48 * 2**20
 _OWNER = "place bigint, version bigint"
+_RANGES = "array<struct<start:int,end:int>>"
+# The most words that fit into the 16 bytes which a gear hash remembers.
+_HASHED_WORDS = 8
 
 
 def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +50,12 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(after & (parted | ~before)), np.flatnonzero(before & (parted | ~after))
 
 
+def _digested(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    covered = (text[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, covered), np.uint64, len(starts))
+    return digests.view(np.int64), starts.astype(np.int32), (ends - starts).astype(np.int32)
+
+
 @dataclass(frozen=True)
 class Chunker:
     """How texts are cut, and the fewest words that count as a repeat."""
@@ -78,10 +92,23 @@ class Chunker:
         last = cuts[np.searchsorted(cuts, first + self.min_words)]
         if len(last) and last[-1] < cuts[-1]:
             first, last = np.append(first, first[-1]), np.append(last, cuts[-1])
-        starts, ends = word_starts[first], word_ends[last - 1]
-        covered = (text[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, covered), np.uint64, len(starts))
-        return digests.view(np.int64), starts.astype(np.int32), (ends - starts).astype(np.int32)
+        return _digested(text, word_starts[first], word_ends[last - 1])
+
+    def run_digests(self, text: bytes, shared: list, removed: list) -> tuple[np.ndarray, ...]:
+        """The same for each ``min_words`` words near ``shared`` ranges, unless all are ``removed``.
+
+        A cut depends only on the words within a chunk's length, and on what their hashes remember.
+        A repeat that went on for more than the margin would so have shared another digest.
+        """
+        word_starts, word_ends = _words(np.frombuffer(text, np.uint8))
+        ends = word_ends[self.min_words - 1 :]
+        starts, wanted = word_starts[: len(ends)], np.zeros(len(ends), bool)
+        margin = _HASHED_WORDS + 4 * self.max_chunk_words
+        for ranges, beyond, is_wanted in (shared, margin, True), (removed, 0, False):
+            for own in ranges:
+                first, last = starts.searchsorted(own["start"]), ends.searchsorted(own["end"])
+                wanted[max(0, first - beyond) : last + 1 + beyond] = is_wanted
+        return _digested(text, starts[wanted], ends[wanted])
 
 
 def _identity() -> list[Column]:
@@ -97,44 +124,69 @@ def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[opens], reach[np.roll(opens, -1)]
 
 
-def _chunk_batch(chunker: Chunker, places: list, versions: list, texts: list) -> Iterator[tuple]:
-    """Per document, the chunks that it is first to have in this batch, and then its repeats."""
-    owners, in_order = zip(*sorted(dict(zip(zip(places, versions), texts)).items()))
-    chunked = list(map(chunker.digests, in_order))
+def _settle_batch(digest: Callable, places: list, versions: list, *given: list) -> Iterator[tuple]:
+    """Per document, the runs that it is first to have in this batch, and then settled ranges.
+
+    Those are its repeats, marked true, and the first occurrences of repeats, marked false.
+    """
+    by_owner = dict(zip(zip(places, versions), zip(*given)))
+    owners = sorted(by_owner)
+    chunked = [digest(*by_owner[owner]) for owner in owners]
     keys = np.concatenate([digests + sizes for digests, _, sizes in chunked])
-    is_first = np.zeros(len(keys), bool)
-    is_first[np.unique(keys, return_index=True)[1]] = True
-    firsts = np.split(is_first, np.cumsum([len(digests) for digests, _, _ in chunked]))
-    for owner, (digests, starts, sizes), first in zip(owners, chunked, firsts):
-        yield *owner, False, digests[first], starts[first], sizes[first]
-        if not first.all():
-            starts, ends = _union(starts[~first], (starts + sizes)[~first])
-            # In place of digests, numbers that spread these rows over the shuffle.
-            yield *owner, True, np.int64(hash(owner)) + starts, starts, ends - starts
+    _, first_at, counts = np.unique(keys, return_index=True, return_counts=True)
+    marks = np.zeros((2, len(keys)), bool)
+    marks[0, first_at], marks[1, first_at] = True, counts > 1
+    each = np.split(marks, np.cumsum([len(digests) for digests, _, _ in chunked]), axis=1)
+    for owner, (digests, starts, sizes), (first, recurs) in zip(owners, chunked, each):
+        yield *owner, None, digests[first], starts[first], sizes[first]
+        for is_repeat, chosen in (True, ~first), (False, recurs):
+            if chosen.any():
+                opens, ends = _union(starts[chosen], (starts + sizes)[chosen])
+                # In place of digests, numbers that spread these rows over the shuffle.
+                yield *owner, is_repeat, np.int64(hash(owner)) + opens, opens, ends - opens
+
+
+def _merged(place: int, version: int, *packed: list[int]) -> Iterator[tuple]:
+    """The union of each list of byte ranges, which are given as ``start * 2**32 + end``."""
+    unions = (_union(*np.divmod(np.sort(np.array(own, np.int64)), 2**32)) for own in packed)
+    yield place, version, *(list(zip(starts.tolist(), ends.tolist())) for starts, ends in unions)
+
+
+def _recurring(texts: DataFrame, digest: Callable) -> DataFrame:
+    """The ``start`` and ``end`` of the runs whose ``digest`` recurs, and if each ``is_repeat``."""
+    schema = f"{_OWNER}, settled boolean, digest array<bigint>, start array<int>, size array<int>"
+    # Sorted, so that a task that is run again forms the same batches and sends the same rows.
+    in_order = texts.sortWithinPartitions("place", "version")
+    chunked = map_slices(in_order, partial(_settle_batch, digest), schema, _BATCH_BYTES)
+    spot = ["place", "version", "start"]
+    equals = Window.partitionBy("digest", "size", "settled").orderBy(*spot)
+    is_repeat = F.coalesce("settled", F.rank().over(equals) > 1)
+    recurs = reduce(or_, (F.lead(name).over(equals) != F.col(name) for name in spot))
+    return (
+        chunked.select(*chunked.columns[:3], F.inline(F.arrays_zip("digest", "start", "size")))
+        .withColumns({"is_repeat": is_repeat, "recurs": recurs})
+        .where("settled IS NOT NULL OR is_repeat OR recurs")
+        .selectExpr(*spot, "start + size AS end", "is_repeat")
+    )
 
 
-def _merged(place: int, version: int, packed: list[int]) -> Iterator[tuple]:
-    """The union of byte ranges, each given as ``start * 2**32 + end``."""
-    starts, ends = _union(*np.divmod(np.sort(packed), 2**32))
-    yield place, version, list(zip(starts.tolist(), ends.tolist()))
+def _united(runs: DataFrame, **chosen: Column) -> DataFrame:
+    """For each document with runs, the byte ranges that those ``chosen`` under each name cover."""
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    lists = (F.collect_set(F.when(own, packed)).alias(name) for name, own in chosen.items())
+    schema = ", ".join([_OWNER, *(f"{name} {_RANGES}" for name in chosen)])
+    return map_rows(runs.groupBy("place", "version").agg(*lists), _merged, schema)
 
 
 def _repeated_ranges(docs: DataFrame, chunker: Chunker) -> DataFrame:
     """The byte ranges to be ``removed`` from each document that has any."""
-    schema = f"{_OWNER}, settled boolean, digest array<bigint>, start array<int>, size array<int>"
-    # Sorted, so that a task that is run again forms the same batches and sends the same rows.
-    texts = docs.select(*_identity(), utf8("text")).sortWithinPartitions("place", "version")
-    chunked = map_slices(texts, partial(_chunk_batch, chunker), schema, _BATCH_BYTES)
-    equals = Window.partitionBy("digest", "size", "settled").orderBy("place", "version", "start")
-    start = F.col("start").cast("long")
-    repeats = (
-        chunked.select(*chunked.columns[:3], F.inline(F.arrays_zip("digest", "start", "size")))
-        .withColumn("nth", F.rank().over(equals))
-        .where("settled OR nth > 1")
-        .groupBy("place", "version")
-        .agg(F.collect_set(F.shiftleft(start, 32) + start + F.col("size")).alias("packed"))
-    )
-    return map_rows(repeats, _merged, f"{_OWNER}, removed array<struct<start:int,end:int>>")
+    texts, is_repeat = docs.select(*_identity(), utf8("text").alias("text")), F.col("is_repeat")
+    chunks = _recurring(texts, chunker.digests)
+    found = stage(_united(chunks, shared=F.lit(True), removed=is_repeat), "repeats")
+    sharing = narrow_to(texts, found, "version").join(never_broadcast(found), ["place", "version"])
+    edges = _recurring(sharing, chunker.run_digests).where(is_repeat)
+    cores = found.select("place", "version", F.inline("removed"), F.lit(True))
+    return stage(_united(edges.union(cores), removed=is_repeat), "repeats")
 
 
 def _without(text: Column, ranges: Column) -> Column:
@@ -150,9 +202,11 @@ def _without(text: Column, ranges: Column) -> Column:
 
 def _cleaned(docs: DataFrame, chunker: Chunker) -> DataFrame:
     """Each whole ``row``, with its ``text`` after the ``removed`` ranges are taken out."""
-    ranges = never_broadcast(_repeated_ranges(docs, chunker))
+    ranges = _repeated_ranges(docs, chunker)
     rows = docs.select(*_identity(), F.struct("*").alias("row"))
-    return rows.join(ranges, ["place", "version"], "left").select(
+    suspects, untouched = split_by(rows, ranges, "version")
+    marked = suspects.join(never_broadcast(ranges), ["place", "version"], "left")
+    return marked.unionByName(untouched.withColumn("removed", F.lit(None))).select(
         "row",
         _without(F.col("row.text"), F.col("removed")).alias("text"),
         F.coalesce("removed", F.array()).alias("removed"),

@@ -1,5 +1,7 @@
 """Chunking, and the removal of passages that the tests plant."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -13,14 +15,16 @@ def digests_of(text):
 
 
 def brute_force(rows):
-    """Read the documents in order and blank every chunk that was seen before."""
+    """Read the documents in order and blank every run of 25 words that was seen before."""
     seen = set()
     for doc_id, text in sorted(rows):
         data = text.encode()
         stays = np.ones(len(data), bool)
-        for _, start, size in zip(*Chunker().digests(data)):
-            stays[start : start + size] &= data[start : start + size] not in seen
-            seen.add(data[start : start + size])
+        words = list(re.finditer(rb"\S+", data))
+        for first, last in zip(words, words[24:]):
+            run = slice(first.start(), last.end())
+            stays[run] &= data[run] not in seen
+            seen.add(data[run])
         yield doc_id, np.frombuffer(data, np.uint8)[stays].tobytes().decode()
 
 
@@ -68,7 +72,18 @@ def test_a_passage_stays_only_where_it_comes_first(spark, unmerged):
         if doc_id == 1 or 60 <= doc_id < 90:
             assert text == original
         elif doc_id < 60:
-            assert text.startswith(prose(doc_id, 59)) and removed_chars > 0.6 * len(passage)
+            assert text.startswith(prose(doc_id, 59)) and removed_chars >= len(passage)
+
+
+def test_a_repeat_goes_from_its_first_word_to_its_last(spark, unmerged):
+    def framed(doc_id, passage):
+        return doc_id, f"{prose(doc_id, 70)} {doc_id} {passage} {doc_id} {prose(-doc_id, 70)}"
+
+    passages = {n: prose(("passage", n), 51) for n in range(1, 200)}
+    firsts = [framed(n, passage) for n, passage in passages.items()]
+    copies = [framed(1000 + n, passage) for n, passage in passages.items()]
+    found = remove_repeats(documents(spark, firsts + copies)).select("doc_id", "text")
+    assert_same_rows(found, firsts + [framed(1000 + n, "") for n in passages])
 
 
 def test_odd_rows(spark):
