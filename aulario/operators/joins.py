@@ -24,6 +24,12 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A hash of the key that is the same in any table, whatever its types are there."""
+    schema = rows.schema.toNullable()
+    return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in key))
+
+
 def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
     """The keys, as ``_key``, that fill over half a shuffle partition, and the ``_salts`` they need.
 
@@ -45,7 +51,7 @@ def salted_join(
     has one salt, so each side is shuffled once. The salt is a pure function of the data, which
     keeps retried tasks consistent. ``how`` is ``left``, ``inner`` or ``right``.
     """
-    key = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in on))
+    key = _key_hash(many, on)
     hot = F.broadcast(_hot_keys(many, key))
 
     def with_salts(rows: DataFrame, wanted: Column) -> DataFrame:
@@ -114,7 +120,7 @@ def split_by(
     The wanted keys are hashed into a bitmap of fixed size, which is broadcast. With n of them, a
     share of at most n / ``bits`` of the other rows is taken for wanted.
     """
-    bit = F.pmod(F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)), F.lit(bits))
+    bit = F.pmod(_key_hash(rows, [key]), F.lit(bits))
     word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
     bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) != 0)
