@@ -12,6 +12,9 @@ Each operator takes and returns DataFrames; ``queries`` applies them to a folder
 ``neighbours``     groups near-duplicate embeddings by NN-descent
 ``licenses``       finds license notices by conditional compression
 ``chat``           repairs the role order of conversations and renders them
+``structure``      drops faulty turns and repairs conversations by a run-length dynamic programme
+``divergence``     compares the sources of each language by their use of terms
+``token_files``    writes token ids as seekable Zstandard files and reads any documents back
 ``warc``           writes and reads WARC files
 ``fixity``         locates damage in replicas of such files with Merkle trees
 =================  ===========================================================================

@@ -17,6 +17,9 @@ COMMANDS = (
     queries.near_duplicate_embeddings,
     queries.document_licenses,
     queries.repaired_conversations,
+    queries.restructured_conversations,
+    queries.source_divergence,
+    queries.stored_token_ids,
 )
 
 
@@ -32,6 +35,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(query=query)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
+        if "output_dir" in inspect.signature(query).parameters:
+            command.add_argument("--output", required=True, help="folder for the files it writes")
     return parser
 
 
@@ -39,7 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one query, and save its result or show the first rows."""
     arguments = build_parser().parse_args(argv)
     spark = build_session(f"aulario {arguments.query.__name__}")
-    result = arguments.query(spark, arguments.data)
+    output = [arguments.output] if "output" in arguments else []
+    result = arguments.query(spark, arguments.data, *output)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

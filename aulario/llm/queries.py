@@ -6,13 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.llm import chat, language, licenses, minhash, mixing, neighbours, packing, passages
+from aulario.llm.divergence import audit_sources
+from aulario.llm.shards import Layout
+from aulario.llm.structure import repair_structure
+from aulario.llm.token_files import read_token_files, write_token_files
 from aulario.llm.tokens import WordEncoder, token_pieces
 from aulario.llm.winnowing import fingerprint_documents
-from aulario.sources.folders import stage
+from aulario.sources.folders import scratch_folder, stage
 from aulario.sources.tables import on_all_cores
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
+# In token files this id ends a document, and two bytes hold any id of the tokenizer.
+STORED_END_ID = 1
+STORED_LAYOUT = Layout(id_bytes=2)
 
 # The mixture keeps half of all tokens, and damps large sources most and large topics least.
 MIXTURE_FRACTION = 0.5
@@ -46,14 +53,16 @@ def mixture_columns() -> list[Column]:
     return [*known, topic.alias("topic"), mixing.word_count("text").alias("n_tokens")]
 
 
+def _encoder(tokenizer_dir: str | None) -> WordEncoder:
+    return WordEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes in the training sequences, with a CRC-32 of its ids.
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    encoder = WordEncoder(os.path.join(folder, TOKENIZER_FILE))
-    pieces = token_pieces(docs, encoder, SEQUENCE_TOKENS)
+    pieces = token_pieces(docs, _encoder(tokenizer_dir), SEQUENCE_TOKENS)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(checked, SEQUENCE_TOKENS)
 
@@ -110,3 +119,26 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, one row per piece."""
     return pack_documents(_documents(spark, data_dir))
+
+
+def stored_token_ids(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents to ``token_ids``, and give each one's place and checksum as read back."""
+    folder = f"{output_dir or scratch_folder(spark, 'tokens')}/token_ids"
+    docs = read_input(spark, data_dir, "documents")
+    write_token_files(docs, _encoder(tokenizer_dir), folder, STORED_END_ID, STORED_LAYOUT)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and its 50 most typical terms."""
+    return audit_sources(_documents(spark, data_dir))
+
+
+def restructured_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation with legal roles and no blank or repeated turns, and the edits made."""
+    return repair_structure(read_input(spark, data_dir, "conversations"))
