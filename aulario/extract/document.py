@@ -8,8 +8,6 @@ from aulario.functions import dom
 from aulario.functions.arrays import first, let
 from aulario.functions.dom import match
 
-# A class further up than this many levels is too far from a text to help select it.
-_SELECTOR_REACH = 6
 _NOT_SHOWN = ("script", "style", "title")
 
 
@@ -53,29 +51,40 @@ def structure() -> Column:
     return F.sort_array(F.array_distinct(F.coalesce(steps, F.array())))
 
 
-def _selector(element: Column) -> Column:
-    """An element's tag and classes; without any, its tag below the nearest element with some."""
+def _anchors() -> Column:
+    """For each element, the position of the nearest one with a class at or above it, or -1.
+
+    Each pass follows the pointers found so far, which doubles the number of levels climbed.
+    """
 
-    def climb(at: Column, _: Column) -> Column:
-        return F.when(at["classes"] == "", dom.parent(at)).otherwise(at)
+    def doubled(pointers: Column, _: Column) -> Column:
+        return F.transform(pointers, lambda at: F.coalesce(F.get(pointers, at), at))
 
-    def below(at: Column) -> Column:
-        is_anchor = (at["classes"] != "") & (at["pos"] != element["pos"])
-        return F.concat_ws(" ", F.when(is_anchor, _name(at)), _name(element))
+    def one_level(element: Column) -> Column:
+        return F.when(element["classes"] == "", element["parent"]).otherwise(element["pos"])
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SELECTOR_REACH)), element, climb, below)
+    passes = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size("page.elements") + 1)).cast("int"))
+    return F.aggregate(passes, F.transform("page.elements", one_level), doubled)
+
+
+def _selector(element: Column, anchors: Column) -> Column:
+    """An element's tag and classes; without any, its tag below the nearest element with some."""
+    anchor = dom.at(F.get(anchors, element["pos"]))
+    return F.concat_ws(" ", F.when(element["classes"] == "", _name(anchor)), _name(element))
 
 
 @fact()
 def text_places() -> Column:
-    """For each innermost element that shows a text, a hash of that ``text`` and its ``selector``."""
+    """For each innermost element that shows a text, a hash of the ``text`` and its ``selector``."""
 
     def is_innermost(element: Column) -> Column:
         return (element["last"] == element["pos"]) & ~element["tag"].isin(*_NOT_SHOWN)
 
-    def place(element: Column, text: Column) -> Column:
-        found = F.struct(F.xxhash64(text).alias("text"), _selector(element).alias("selector"))
-        return F.when(text != "", found)
+    def places(anchors: Column) -> Column:
+        def place(element: Column, text: Column) -> Column:
+            selector = _selector(element, anchors).alias("selector")
+            return F.when(text != "", F.struct(F.xxhash64(text).alias("text"), selector))
+
+        return let(dom.find_all(is_innermost), lambda own: F.zip_with(own, dom.texts(own), place))
 
-    places = let(dom.find_all(is_innermost), lambda own: F.zip_with(own, dom.texts(own), place))
-    return F.filter(places, F.isnotnull)
+    return F.filter(let(_anchors(), places), F.isnotnull)

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.functions.markup import parse_html
+from aulario.functions.markup import with_page
 from aulario.operators.dedupe import latest, unless_superseded
 from aulario.operators.project import compute_once
 from aulario.sources.folders import stage
@@ -55,7 +55,7 @@ def _read(pages: DataFrame, facts: Sequence[Fact], once_per: str | None = None)
     if once_per:
         html = unless_superseded(html, once_per, CAPTURE_ORDER)
     columns = {wanted.name: wanted.column() for wanted in facts}
-    parsed = pages.withColumn("page", parse_html(html))
+    parsed = with_page(pages, html)
     return compute_once(parsed, **columns, _parsed=F.isnotnull("page")).drop("html", "page")
 
 

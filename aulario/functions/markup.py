@@ -1,266 +1,77 @@
-"""Reads HTML into a flat list of elements; this is all that Python does with a catalogue's pages.
+"""Reads HTML into a flat list of elements.
 
-Nesting needs a stack, which Spark expressions do not have; everything that gives elements a
-meaning is done in ``dom`` and ``aulario.extract``. A page becomes two lists:
+The JVM cuts a page into tokens and reads their texts and attributes (``tags``). Only their nesting,
+which needs a stack, is worked out in Python (``nesting``). Everything that gives elements a meaning
+is done in ``dom`` and ``aulario.extract``. A page becomes two lists:
 
 * ``texts``: its character data in document order, with null where a tag breaks the line;
 * ``elements``, in document order. ``parent``, ``previous`` (sibling) and ``next_dd`` (the next
   sibling that is a dd) are positions in this list, or -1. An element's descendants run from
-  ``pos + 1`` to ``last``, and its text from ``text_from`` up to ``text_to``.
-
-Unclosed elements end where a browser ends them, and links and other formatting elements that a
-block cuts short are opened again after it.
+  ``pos + 1`` to ``last``, and its text from ``text_from`` up to ``text_to``. It also has its
+  ``tag``, its ``classes`` between spaces, and the attributes ``id``, ``href``, ``title`` and
+  ``selected``.
 """
 
-import re
-import sys
-from bisect import bisect_left
-from collections.abc import Set
-from html.entities import html5
-from itertools import chain
+from collections.abc import Callable
+from functools import cache
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.functions.tags import NAME, VOID, decode, tokenize
-
-
-def _names(text: str) -> frozenset[str]:
-    return frozenset(text.split())
-
-
-# Element categories of the HTML standard's tree construction rules.
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_LINE_BREAKS = _HEADINGS | _names("p div li br dt dd dl ul ol tr")
-_FRAME = _names("html head body")
-_BEFORE_BODY = _names("html head base link meta noframes noscript script style template title")
-_FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
-_ROW_GROUPS = _names("caption colgroup thead tbody tfoot")
-_TABLE_PARTS = _ROW_GROUPS | _names("tr td th")
-_SCOPE = _names("applet caption marquee object table td template th")
-_BLOCKS = _HEADINGS | _names(
-    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption "
-    "figure footer form header hgroup hr li main menu nav ol p pre search section summary table ul"
-)
-_SPECIAL = _BLOCKS | _SCOPE | _TABLE_PARTS | _names("body button head html select")
-_ITEM_SCOPE = _SPECIAL - _names("address div p")
-_NOT_INLINE = _BLOCKS | _TABLE_PARTS | _BEFORE_BODY | _names("body col iframe noembed textarea")
-# A browser opens at most three equal formatting elements again; here those of one name are equal.
-_MAX_REOPENED = 3
-
-# What a tag closes, as (open elements that it looks for, open elements that end the search).
-_CLOSE_P = ({"p"}, _SCOPE | {"button"})
-_CLOSE_CELL = ({"td", "th"}, {"table"})
-_CLOSE_ROW = ({"tr"}, {"table"})
-_CLOSED_BY_START = {
-    **{name: [_CLOSE_P] for name in _BLOCKS},
-    **{name: [_CLOSE_P, (_HEADINGS, _SPECIAL | _FORMATTING | {"span"})] for name in _HEADINGS},
-    **{name: [({"dt", "dd"}, _ITEM_SCOPE), _CLOSE_P] for name in ("dt", "dd")},
-    **{name: [_CLOSE_CELL] for name in ("td", "th")},
-    **{name: [_CLOSE_CELL, _CLOSE_ROW, (_ROW_GROUPS, {"table"})] for name in _ROW_GROUPS},
-    "tr": [_CLOSE_CELL, _CLOSE_ROW],
-    "li": [({"li"}, _ITEM_SCOPE), _CLOSE_P],
-    "option": [({"option"}, _SPECIAL)],
-    "optgroup": [({"option"}, _SPECIAL), ({"optgroup"}, _SPECIAL)],
-    "a": [({"a"}, _SCOPE)],
-    "button": [({"button"}, _SCOPE)],
-}
-_CLOSED_BY_END = {
-    **{name: [({name}, _SCOPE)] for name in _SPECIAL | _FORMATTING},
-    **{name: [(_HEADINGS, _SCOPE)] for name in _HEADINGS},
-    **{name: [({name}, {"table"})] for name in _TABLE_PARTS | {"table"}},
-    "p": [_CLOSE_P],
-    "li": [({"li"}, _SCOPE | {"ul", "ol"})],
-    "body": [],
-    "html": [],
-}
+from aulario.functions.nesting import NUMBERS, OUTLINE_TYPE, nest_pages
+from aulario.functions.tags import shown_text, tokenize, with_attributes
+from aulario.functions.text import strip
 
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_REFERENCE = re.compile(r"&(#\w+;?|\w++(?:;|(?!=)))", re.ASCII)
-_CLASS_GAP = re.compile(r"\s+", re.ASCII)
 
-_NUMBERS = ("pos", "parent", "previous", "next_dd", "last", "text_from", "text_to")
-_POS, _PARENT, _PREVIOUS, _NEXT_DD, _LAST, _TEXT_FROM, _TEXT_TO = range(len(_NUMBERS))
-_STRINGS = ("tag", "id", "classes", "href", "title", "selected")
-_ELEMENT = [f"{name}:int" for name in _NUMBERS] + [f"{name}:string" for name in _STRINGS]
-PAGE_TYPE = f"struct<texts:array<string>,elements:array<struct<{','.join(_ELEMENT)}>>>"
+def _without_wording(token: Column) -> Column:
+    """All that nesting needs to know of a text is whether it is blank."""
+    is_worded = ~token.startswith("<") & ((token >= "!") | token.rlike(r"[^ \t\n\f\r]"))
+    return F.when(is_worded, "text").otherwise(token)
 
 
-def _decode_attribute(value: str) -> str:
-    """Unlike in text, ``&copy=1`` and ``&region`` are parts of a query string here."""
+def _element(placed: Column) -> Column:
+    place = [placed[name].alias(name) for name in (*NUMBERS, "tag")]
 
-    def character(found: re.Match) -> str:
-        return decode(found[0]) if found[1].startswith("#") or found[1] in html5 else found[0]
+    def element(**attributes: Column) -> Column:
+        return F.struct(*place, *(value.alias(name) for name, value in attributes.items()))
 
-    return _REFERENCE.sub(character, value)
-
-
-class _Tags(dict):
-    """Tag source -> how to treat it. Sites repeat their tags, so each is read once per batch."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.strings: list[tuple] = []
-
-    def __missing__(self, source: str) -> tuple:
-        written = NAME.match(source)
-        name, opens = sys.intern(written[1].lower()), source[0] != "/"
-        given = {}
-        for key, *value in _ATTRIBUTE.findall(source, written.end()):
-            given.setdefault(key.lower(), _decode_attribute("".join(value)))
-        classes = _CLASS_GAP.sub(" ", f" {given['class']} ") if "class" in given else ""
-        href = given.get("href") and given["href"].strip()
-        if opens:
-            closes = _CLOSED_BY_START.get(name, ())
-        else:
-            closes = _CLOSED_BY_END.get(name, [({name}, _SPECIAL)])
-        self[source] = name, opens, closes, len(self.strings)
-        self.strings.append(
-            (name, given.get("id"), classes, href, given.get("title"), given.get("selected"))
+    def described(value_of: Callable[[str], Column]) -> Column:
+        spaced = F.regexp_replace(F.concat(F.lit(" "), value_of("class"), F.lit(" ")), r"\s+", " ")
+        return element(
+            classes=F.coalesce(spaced, F.lit("")),
+            href=strip(value_of("href")),
+            **{name: value_of(name) for name in ("id", "title", "selected")},
         )
-        return self[source]
-
 
-class _Outline:
-    """One page as far as it is read. An element is its ``_NUMBERS``, then that of its tag."""
+    absent = dict.fromkeys(("href", "id", "title", "selected"), F.lit(None).cast("string"))
+    bare = F.when(placed["token"].isNull(), element(classes=F.lit(""), **absent))
+    return bare.otherwise(with_attributes(F.get("_tokens", placed["token"]), described))
 
-    def __init__(self) -> None:
-        self.texts: list[str | None] = []
-        self.elements: list[list[int]] = []
-        self.stack: list[tuple] = []  # open elements, with their name and enclosing namesake
-        self.innermost: dict[str, int] = {}  # per name that is open, the position of the deepest
-        self.previous = -1
-        self.cut_short: list[tuple[str, int]] = []  # formatting elements to open again, with tags
 
-    def start(self, name: str, tag_no: int) -> None:
-        elements, sibling = self.elements, self.previous
-        pos, offset = len(elements), len(self.texts)
-        parent = self.stack[-1][0][_POS] if self.stack else -1
-        elements.append([pos, parent, sibling, -1, pos, offset, offset, tag_no])
-        while name == "dd" and sibling >= 0 and elements[sibling][_NEXT_DD] < 0:
-            elements[sibling][_NEXT_DD] = pos
-            sibling = elements[sibling][_PREVIOUS]
-        if name in VOID:
-            self.previous = pos
-        else:
-            self.stack.append((elements[pos], name, self.innermost.get(name)))
-            self.innermost[name], self.previous = pos, -1
+@cache
+def _steps() -> tuple[Column, Column, Column]:
+    shown = F.transform("_outline.texts", lambda at: F.get("_tokens", at))
+    elements = F.transform("_outline.elements", _element)
+    page = F.struct(shown_text(shown).alias("texts"), elements.alias("elements"))
+    return (
+        tokenize(F.col("_html")),
+        F.transform("_tokens", _without_wording),
+        F.when(F.isnotnull("_outline"), page),
+    )
 
-    def end(self, depth: int = -1) -> int:
-        element, name, namesake = self.stack.pop(depth)
-        element[_LAST], element[_TEXT_TO] = len(self.elements) - 1, len(self.texts)
-        if namesake is None:
-            del self.innermost[name]
-        else:
-            self.innermost[name] = namesake
-        return element[_POS]
 
-    def close(self, wanted: Set[str], barriers: Set[str]) -> None:
-        """End the innermost open element that is wanted, unless a barrier is open inside it."""
-        pos, name = max((pos, name) for name, pos in self.innermost.items() if name in wanted)
-        inside = [other for other, other_pos in self.innermost.items() if other_pos > pos]
-        if not barriers.isdisjoint(inside):
-            return
-        if name in _FORMATTING and not _SPECIAL.isdisjoint(inside):
-            # A formatting element that ends too early leaves the blocks inside it open.
-            depth = bisect_left(self.stack, pos, key=lambda entry: entry[0][_POS])
-            self.end(depth)
-            self.stack[depth][0][_PARENT] = self.elements[pos][_PARENT]
-            return
-        while self.previous != pos:
-            element, inner, _ = self.stack[-1]
-            self.previous = self.end()
-            if inner in _SCOPE:
-                self.cut_short.clear()
-            elif inner in _FORMATTING and self.previous != pos:
-                if sum(waiting == inner for waiting, _ in self.cut_short) < _MAX_REOPENED:
-                    self.cut_short.append((inner, element[-1]))
+def with_page(rows: DataFrame, html: Column) -> DataFrame:
+    """Add the parsed ``page``, which is null where the markup is.
 
-    def reopen(self) -> None:
-        while self.cut_short:
-            self.start(*self.cut_short.pop())
-
-    def forget(self, name: str) -> bool:
-        """End the innermost formatting element of this name that waits to be opened again."""
-        found = next((entry for entry in self.cut_short if entry[0] == name), None)
-        if found:
-            self.cut_short.remove(found)
-        return bool(found)
-
-
-def _read_page(html: str, tags: _Tags) -> _Outline:
-    page, in_body = _Outline(), False
-    texts, stack, innermost, cut_short = page.texts, page.stack, page.innermost, page.cut_short
-    for text, source, raw_text in tokenize(html):
-        if not in_body:
-            text = text.lstrip("\N{BOM} \t\n\f\r")
-            name, opens, _, tag_no = tags[source or "html"]
-            in_body = bool(text) or (opens and name not in _BEFORE_BODY)
-            if in_body and "head" in innermost:
-                page.close({"head"}, set())
-            if in_body:
-                page.start("body", tag_no if name == "body" else tags["body"][-1])
-        if text:
-            if cut_short:
-                page.reopen()
-            texts.append(decode(text) if "&" in text else text)
-        if source is None:
-            continue
-        name, opens, closes, tag_no = tags[source]
-        if cut_short and (name == "a" or not opens) and page.forget(name):
-            closes = ()
-        if not opens and closes and not cut_short and stack and stack[-1][1] == name:
-            page.previous = page.end()
-        else:
-            for wanted, barriers in closes:
-                if not wanted.isdisjoint(innermost):
-                    page.close(wanted, barriers)
-        if name in _LINE_BREAKS:
-            texts.append(None)
-        if opens and not (in_body and name in _FRAME):
-            if cut_short and name not in _NOT_INLINE:
-                page.reopen()
-            if name not in _TABLE_PARTS or "table" in innermost:
-                page.start(name, tag_no)
-            if raw_text and name not in ("script", "style"):
-                texts.append(decode(raw_text) if name in ("title", "textarea") else raw_text)
-    while stack:
-        page.end()
-    return page
-
-
-def read_pages(htmls: pa.Array) -> pa.Array:
-    """Read one Arrow batch of pages, each distinct one once; null stays null."""
-    tags, copies = _Tags(), htmls.dictionary_encode()
-    texts, numbers, text_ends, element_ends = [], [np.empty(0, np.int32)], [0], [0]
-    for html in copies.dictionary:
-        page = _read_page(str(html.as_buffer(), "utf-8", "replace"), tags)
-        texts += page.texts
-        numbers.append(np.fromiter(chain.from_iterable(page.elements), np.int32))
-        text_ends.append(len(texts))
-        element_ends.append(element_ends[-1] + len(page.elements))
-    *columns, tag_no = np.concatenate(numbers).reshape(-1, len(_NUMBERS) + 1).T
-    for column in range(len(_STRINGS)):
-        columns.append(pa.array([row[column] for row in tags.strings], pa.string()).take(tag_no))
-    elements = pa.StructArray.from_arrays(columns, _NUMBERS + _STRINGS)
-    lists = [
-        pa.ListArray.from_arrays(text_ends, pa.array(texts, pa.string())),
-        pa.ListArray.from_arrays(element_ends, elements),
-    ]
-    return pa.StructArray.from_arrays(lists, ["texts", "elements"]).take(copies.indices)
-
-
-def parse_html(html: Column) -> Column:
-    """The page as a ``PAGE_TYPE`` value.
-
-    The result is repeatable. It is declared nondeterministic only so that the optimizer never
-    copies the call into a filter, which would parse every page twice.
+    The result is repeatable. The call of Python is declared nondeterministic, and the page comes
+    from a generator, only so that the optimizer never copies a step and runs it twice.
     """
-    return F.arrow_udf(read_pages, PAGE_TYPE).asNondeterministic()(html)
-
-
-# Send this module's code along with the tasks, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    tokens, skeleton, page = _steps()
+    nested = F.arrow_udf(nest_pages, OUTLINE_TYPE).asNondeterministic()
+    return (
+        rows.withColumn("_html", html)
+        .withColumn("_tokens", tokens)
+        .withColumn("_outline", nested(skeleton))
+        .withColumn("page", F.explode(F.array(page)))
+        .drop("_html", "_tokens", "_outline")
+    )

@@ -1,120 +1,113 @@
-"""Cutting HTML into tokens, in the order in which a browser with scripting would place them.
+"""Cutting HTML into tokens, and reading a token's text and attributes, all in the JVM.
 
-A token is (text before a tag, the tag's source without its brackets, the tag's raw content). The
-last two may be None.
+A token is a piece of text or a tag, as written. The start tag of a script, or of another element
+whose content is not markup, includes that content. All loops in the patterns are possessive, so a
+page takes linear time and constant stack.
 """
 
-import re
-import sys
-from collections.abc import Iterable, Iterator
-from html import unescape
-from itertools import chain, zip_longest
-
-from pyspark import cloudpickle
-
-Token = tuple[str, str | None, str | None]
-
-# Element categories of the HTML standard.
-_RAW_TEXT = ("script", "style", "title", "textarea", "noscript", "iframe", "noembed", "noframes")
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FOREIGN = ("svg", "math")
-_CELLS = ("td", "th", "caption")
-_GRID = ("table", "colgroup", "col", "thead", "tbody", "tfoot", "tr")
-
-_TOKEN = re.compile(
-    rf"""<(?:
-        (   (?: ({"|".join(_RAW_TEXT)})(?=[\s/>]) | /?[a-z][^\s/>]*+ )
-            (?: [^>=]++ | =\s*+(?: "[^"]*+" | '[^']*+' | (?!["'])[^\s>]*+ ) )*+
-        )> (?(2)(?: (?<=/>) | (.*?)(?=</\2[\s/>]|\Z) ))    # a tag, and its raw content
-        | !--(?:-?>|.*?(?:--!?>|\Z))        # a comment
-        | /?[a-z].*                         # a tag cut off by the end of the page
-        | (?:[!?]|/(?=.))[^>]*+>?           # a doctype or other declaration
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
-_SELF_CLOSED = re.compile(r"""(?:\A[^\s]*|[\s"'])/\Z""", re.ASCII)
-_UNUSUAL = re.compile(
-    rf"<(?:(table)|svg|math|template|(?:{'|'.join(_RAW_TEXT)})[^<>]*/>)", re.IGNORECASE
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from aulario.functions.arrays import let
+from aulario.functions.references import decode
+
+# Element categories of the HTML standard: those whose content is text with references, text as it
+# stands (given that scripts run) or never shown, and those that end an SVG or MathML island.
+ESCAPED_TEXT = ("title", "textarea")
+RAW_TEXT = ("noscript", "iframe", "noembed", "noframes", "xmp")
+_CODE = ("script", "style")
+_ONLY_HTML = (
+    "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|"
+    "menu|meta|nobr|ol|p|pre|ruby|s|small|span|strike|strong|sub|sup|table|tt|u|ul|var"
 )
-_REFERENCE = re.compile(r"&(?:#(?:0*(\d+)|x0*([\da-f]+))|\w+);?", re.ASCII | re.IGNORECASE)
-
-
-def decode(text: str) -> str:
-    """Decode character references, those to control characters included."""
-
-    def character(found: re.Match) -> str:
-        if not found.lastindex:
-            return unescape(found[0])
-        # Eight digits are enough to tell that a number is too large.
-        number = int(found[found.lastindex][:8], 10 if found[1] else 16)
-        return unescape(f"&#{number};") or chr(number)
-
-    return _REFERENCE.sub(character, text)
-
-
-def _tag(source: str | None) -> tuple[str, int]:
-    """A tag's name, with 1 if it opens an element and -1 if it closes one."""
-    return (NAME.match(source)[1].lower(), -1 if source[0] == "/" else 1) if source else ("", 0)
-
-
-def _live(tokens: Iterable[Token]) -> Iterator[Token]:
-    """Leave out what templates hold, and let ``<tag/>`` close itself in SVG and MathML only."""
-    foreign, skipped, depth = 0, "", 0
-    for text, source, raw in tokens:
-        name, step = _tag(source)
-        if depth:
-            depth += step if name == skipped and (step < 0 or name == "template") else 0
-            yield text if skipped in ("title", "textarea") else "", None if depth else source, None
-            continue
-        yield text, source, raw
-        if step > 0 and (foreign or name in _FOREIGN) and _SELF_CLOSED.search(source):
-            yield "", f"/{name}", None
-        elif name in _FOREIGN:
-            foreign = max(0, foreign + step)
-        elif step > 0 and (name == "template" or (name in _RAW_TEXT and raw is None)):
-            skipped, depth = name, 1
-
-
-def _fostered(tokens: Iterable[Token]) -> Iterator[Token]:
-    """Move whatever stands in a table, but in none of its cells, to just before the table."""
-    runs: list[list[Token]] = [[]]
-    before_tables, unclosed, in_flow = [], [], True
-    for text, source, raw in tokens:
-        name, step = _tag(source)
-        if not in_flow and (unclosed or text.strip(" \t\n\f\r")):
-            before_tables[-1].append((text, None, None))
-            text = ""
-        runs[-1].append((text, None, None))
-        target = runs[-1]
-        if name in _CELLS or name in _GRID:
-            while unclosed:
-                before_tables[-1].append(("", f"/{unclosed.pop()}", None))
-            if name == "table" and step > 0:
-                before_tables.append(runs[-1])
-                runs.append(target := [])
-            elif name == "table" and before_tables:
-                before_tables.pop()
-            in_flow = not before_tables or (name in _CELLS if step > 0 else name == "table")
-        elif not in_flow and step > 0 and name != "form":
-            target = before_tables[-1]
-            unclosed += [name] * (name not in VOID)
-        elif not in_flow and unclosed[-1:] == [name]:
-            target = before_tables[-1]
-            unclosed.pop()
-        target.append(("", source, raw))
-    return chain.from_iterable(runs)
-
-
-def tokenize(html: str) -> Iterable[Token]:
-    """The tokens of a page. Most pages need neither of the two corrections, and are spared them."""
-    pieces = _TOKEN.split(html)
-    tokens = zip_longest(pieces[::4], pieces[1::4], pieces[3::4])
-    is_table = set(map(bool, _UNUSUAL.findall(html)))
-    if False in is_table:
-        tokens = _live(tokens)
-    return _fostered(tokens) if True in is_table else tokens
-
-
-# Send this module's code along with the tasks, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_AFTER_NAME = r"(?=[\s/>])"
+_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+>"""
+_TAG = rf"</?[a-z][^\s/>]*+{_REST_OF_TAG}"
+_LONE_BRACKET = "<(?![a-z!?]|/.)"
+_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))|<(?:[!?]|/(?=[^a-z]))[^>]*+>?"
+_CUT_TAG = "</?[a-z].*+"
+_ATTRIBUTE = r"""([^\s/=>]++)(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)["']?+)?"""
+
+
+def _start_tag(names: str) -> str:
+    return f"<(?:{names}){_AFTER_NAME}{_REST_OF_TAG}"
+
+
+def _up_to_end_tag(names: str, skipping: str = "(?!)") -> str:
+    return f"(?:[^<]++|{skipping}|<(?!/(?:{names}){_AFTER_NAME}))*+"
+
+
+def _script() -> str:
+    """A script. After ``<!--`` it may write out another script, whose end tag is not its own."""
+    within = f"(?!-->|</script{_AFTER_NAME})."
+    written = f"<script{_AFTER_NAME}(?:{within})*+(?:</script)?+"
+    return _start_tag("script") + _up_to_end_tag("script", f"<!(?=--)(?:{written}|{within})*+")
+
+
+def _island_token() -> str:
+    """In SVG and MathML any tag may close itself, and only code is not markup."""
+    code = (f"{_start_tag(name)}(?<!/>){_up_to_end_tag(f'{name}|svg')}" for name in _CODE)
+    return "|".join(["[^<]++", *code, _TAG, _LONE_BRACKET])
+
+
+def _island(inner: str = "(?!)") -> str:
+    """An SVG or MathML element, up to where HTML takes over again."""
+    border = f"<(?:/?(?:{_ONLY_HTML})|foreignObject|/svg|/math){_AFTER_NAME}"
+    content = f"(?:(?!{border})(?:{inner}|{_island_token()}|{_COMMENT}))*+"
+    return rf"{_start_tag('svg|math')}(?<!/>){content}(?:</(?:svg|math)\s*+>)?+"
+
+
+def _cut(text: Column, token: str) -> Column:
+    pattern = rf"(?is)\A[\s\x{{FEFF}}]++|({token})|{_COMMENT}|{_CUT_TAG}"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
+
+
+def tokenize(html: Column) -> Column:
+    """The tokens of a page, without comments, declarations and a tag that the page's end cuts."""
+
+    def opened_up(token: Column) -> Column:
+        is_island = token.rlike(r"(?i)\A<(?:svg|math)")
+        return F.when(is_island, _cut(token, _island_token())).otherwise(F.array(token))
+
+    def with_islands(tokens: Column) -> Column:
+        has_any = html.rlike("(?i)<(?:svg|math)")
+        return F.when(has_any, F.flatten(F.transform(tokens, opened_up))).otherwise(tokens)
+
+    plain = ("style", *ESCAPED_TEXT, *RAW_TEXT)
+    whole = [_script(), _island(_island()), *(_start_tag(n) + _up_to_end_tag(n) for n in plain)]
+    initials = "".join(sorted({name[0] for name in ("script", "svg", "math", *plain)}))
+    token = f"[^<]++|(?=<[{initials}])(?:{'|'.join(whole)})|{_TAG}|{_LONE_BRACKET}"
+    return let(_cut(html, token), with_islands)
+
+
+def shown_text(tokens: Column) -> Column:
+    """What each token shows: its decoded text, or the content that comes with a start tag."""
+
+    def escaped(token: Column) -> Column:
+        content = F.regexp_replace(token, rf"(?i)\A{_TAG}", "")
+        return (
+            F.when(token.isNull() | ~token.startswith("<"), token)
+            .when(token.rlike(rf"(?i)\A<(?:{'|'.join(ESCAPED_TEXT)})"), content)
+            .otherwise(F.replace(content, F.lit("&"), F.lit("&amp;")))
+        )
+
+    return F.transform(F.transform(tokens, escaped), lambda text: decode(text))
+
+
+def with_attributes(token: Column, read: Callable[[Callable[[str], Column]], Column]) -> Column:
+    """What ``read`` makes of a start tag, given a function from name to decoded value or null.
+
+    Names are matched in lower case, and the first of a repeated name counts.
+    """
+
+    def parts(group: int) -> Column:
+        return F.regexp_extract_all(token, F.lit(rf"\G[\s/=]*+{_ATTRIBUTE}"), group)
+
+    def given(names: Column, values: Column) -> Column:
+        return read(lambda name: F.get(values, (F.array_position(names, name) - 1).cast("int")))
+
+    values = F.transform(parts(2), lambda value: decode(value, in_attribute=True))
+    return F.zip_with(F.array(F.transform(parts(1), F.lower)), F.array(values), given)[0]

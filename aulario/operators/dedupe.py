@@ -42,13 +42,14 @@ def unless_superseded(text: Column, key: str, order: Sequence[str]) -> Column:
     tie in ``order`` only one keeps its text, so the caller must break the tie in its favour.
     """
 
-    def keep_latest(texts: pa.Array, keys: pa.Array, ages: pa.Array) -> pa.Array:
+    def is_latest(keys: pa.Array, ages: pa.Array) -> pa.Array:
         latest_first = pc.sort_indices(ages, [(name, "descending") for name in order]).to_numpy()
         key_numbers = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
         _, firsts = np.unique(key_numbers[latest_first], return_index=True)
-        return pc.if_else(np.isin(np.arange(len(texts)), latest_first[firsts]), texts, None)
+        return pa.array(np.isin(np.arange(len(keys)), latest_first[firsts]))
 
-    return F.arrow_udf(keep_latest, "string").asNondeterministic()(text, key, F.struct(*order))
+    wins = F.arrow_udf(is_latest, "boolean").asNondeterministic()
+    return F.when(wins(key, F.struct(*order)), text)
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:

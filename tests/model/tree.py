@@ -52,7 +52,7 @@ class Node:
     @property
     def selector(self):
         """Tag and classes, after those of the nearest ancestor with a class if it has none."""
-        near = self, *self.above()[:6]
+        near = self, *self.above()
         names = [[node.tag, *node.attrs.get("class", "").split()] for node in near]
         anchor = [] if names[0][1:] else [name for name in names if name[1:]][:1]
         return " ".join(map(".".join, [*anchor, names[0]]))

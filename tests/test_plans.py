@@ -25,8 +25,10 @@ def test_markup_is_parsed_once_where_it_is_scanned(spark, awkward_dir):
     ):
         plan = plan_of(rows)
         steps = re.findall(r"\b(Exchange|\w+EvalPython|FileScan) ", plan)
-        assert steps == ["Exchange", "ArrowEvalPython", "FileScan"]
-        assert plan.count("(?i:CFU)") == 1 and "from_json" not in plan
+        assert steps == ["Exchange", "ArrowEvalPython", "ArrowEvalPython", "FileScan"]
+        assert re.findall(r"EvalPython \[(\w+)", plan) == ["nest_pages", "is_latest"]
+        assert not re.search("EvalPython .*html#", plan)
+        assert plan.count("(?i:CFU)") == plan.count("<!(?=--)") == 1 and "from_json" not in plan
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):

@@ -63,6 +63,17 @@ def test_a_hint_names_where_most_texts_went(spark, crawls):
     assert_same_rows(redesign_selector_hints(spark, crawls), expected)
 
 
+def test_a_renamed_class_is_noticed_however_far_above_its_texts(spark, tmp_path):
+    depths = [0, 5, 6, 300]
+
+    def pages(cls):
+        return captures((str(n), f'<p class="{cls}">{"<span>" * n}<a href=/x>x') for n in depths)
+
+    tables = {"catalog_pages": pages("flex-container"), "recrawl_pages": pages("nuovo")}
+    outcomes = recrawl_outcomes(spark, write_tables(tmp_path, **tables))
+    assert_same_rows(outcomes.select("url", "outcome"), [(str(n), "redesigned") for n in depths])
+
+
 def test_sites_are_redesigned_mostly_or_not_at_all(spark, sample_dir):
     rows = recrawl_outcomes(spark, sample_dir).collect()
     recaptures = read_rows(sample_dir, "recrawl_pages")
