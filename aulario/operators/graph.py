@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aulario.operators.joins import narrow_to, salted_join
 from aulario.sources.folders import scratch_folder, stage, write_counted
 
-# To find the hot nodes, to follow the edges, and to pick the visited nodes that matter.
+# To sample the hot nodes, to follow the edges, and to pick the visited nodes that matter.
 _EDGE_SCANS_PER_STEP = 3
 
 

@@ -1,5 +1,7 @@
 """Joins that stay safe when a key is very popular or a side is larger than it looks."""
 
+import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
@@ -8,11 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.session import shuffle_partitions
+from aulario.sources.files import from_some_files
 from aulario.sources.folders import stage
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 # A million 64-bit words at most, which make a broadcast of some tens of megabytes.
 BITMAP_BITS = 2**26
+# Hot keys are sought in so many files and rows at most, and must turn up so many times.
+SAMPLE_FILES, SAMPLE_ROWS, _MIN_HITS = 64, 2**18, 8
+_SAMPLE_ROWS_PER_PARTITION = 128
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -30,39 +36,56 @@ def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in key))
 
 
-def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
-    """The keys, as ``_key``, that fill over half a shuffle partition, and the ``_salts`` they need.
+def hot_keys(rows: DataFrame, key: Column) -> dict[int, list[int]]:
+    """The values of a whole-number key that fill over half a shuffle partition, by salts needed.
 
-    Whatever the data, there are fewer such keys than twice the number of partitions.
+    They are read off a random sample of bounded size, which takes no shuffle. There are fewer of
+    them than twice the number of partitions, and salts come in powers of two.
     """
-    counts = rows.groupBy(key.alias("_key")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(share * 2 * shuffle_partitions(rows.sparkSession))
-    return counts.select("_key", salts.alias("_salts")).where("_salts > 1")
+    partitions = shuffle_partitions(rows.sparkSession)
+    size = min(SAMPLE_ROWS, _SAMPLE_ROWS_PER_PARTITION * partitions)
+    lots = from_some_files(rows, SAMPLE_FILES).select(key, F.rand(0).alias("_lot"))
+    hits = Counter(row[0] for row in lots.sort("_lot").limit(size).collect())
+    keys, half_partition = defaultdict(list), hits.total() / (2 * partitions)
+    for value, count in hits.items():
+        if count >= _MIN_HITS and count > half_partition:
+            keys[2 ** math.ceil(math.log2(count / half_partition))].append(value)
+    return keys
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    many: DataFrame,
+    few: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """``many.join(few, on, how)`` where one key may hold a large share of ``many``.
 
-    Each key gets salts in proportion to its rows in ``many``. Those rows are dealt over the salts
-    by a hash of ``spread_by``, and the key's rows of ``few`` are copied to each. An ordinary key
-    has one salt, so each side is shuffled once. The salt is a pure function of the data, which
-    keeps retried tasks consistent. ``how`` is ``left``, ``inner`` or ``right``.
+    Each hot key gets salts in proportion to its rows. Its rows of ``many`` are dealt over the salts
+    by a hash of ``spread_by``, and its rows of ``few`` are copied to each. Either side is shuffled
+    once, and without a hot key this is the plain join. The hot keys are constants of the plan,
+    which keeps retried tasks consistent. ``how`` is ``left``, ``inner`` or ``right``.
+
+    The sample reads only a few files of a stored table. If ``many`` comes out of a shuffle, name
+    as ``like`` the stored rows that it is made from. For a right join they must have no other keys.
     """
     key = _key_hash(many, on)
-    hot = F.broadcast(_hot_keys(many, key))
+    hot = hot_keys(many if like is None else like, key)
+    if not hot:
+        return many.join(never_broadcast(few), list(on), how)
+    cases = (f"WHEN _hash IN ({', '.join(map('{}L'.format, hot[n]))}) THEN {n}" for n in hot)
+    needed = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
-    def with_salts(rows: DataFrame, wanted: Column) -> DataFrame:
-        marked = rows.join(hot, key == F.col("_key"), "left").drop("_key")
-        return marked.withColumn("_salts", F.coalesce(F.when(wanted, F.col("_salts")), F.lit(1)))
+    def with_salts(rows: DataFrame, hashed: Column) -> DataFrame:
+        return rows.withColumn("_hash", hashed).withColumn("_salts", needed).drop("_hash")
 
     salts, can_match = F.col("_salts"), reduce(and_, map(F.isnotnull, on))
-    salt = F.pmod(F.xxhash64(*spread_by), salts)
-    dealt = with_salts(many, F.lit(True)).withColumns({"_salt": salt, "_met": F.lit(True)})
+    salt = F.pmod(F.hash(*spread_by), salts)
+    dealt = with_salts(many, key).withColumns({"_salt": salt, "_met": F.lit(True)})
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copies = with_salts(few, can_match).withColumn("_salt", every_salt)
+    copies = with_salts(few, F.when(can_match, key)).withColumn("_salt", every_salt)
     joined = dealt.drop("_salts").join(never_broadcast(copies), [*on, "_salt"], how)
     if how == "right":  # a key with several salts has partners, though perhaps not under each
         joined = joined.where("_met OR _salts = 1")
