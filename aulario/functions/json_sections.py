@@ -1,28 +1,44 @@
 """Reading a JSON mapping, from header to text or to labelled values, as a list of sections."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aulario.functions.arrays import let, pair
 from aulario.functions.sections import section
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_UNLIMITED}
 _MEMBERS = "map<string,string>"
 # Spark hands over a nested object as its JSON text. A mark put at the start of every string tells
 # real strings apart, and keeps a text from imitating the unmarked object that must come after it.
 _MARK = "="
-_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"?+'
 _LAST = '{"last":""}'
+# The parser refuses long names but not long values, so each name becomes a member of its own.
+_UP_TO_NAME = rf'\G((?:[^"]++|"{_REST_OF_STRING}(?!\s*+:))*+)("{_REST_OF_STRING})'
 
 
 def _unmarked(value: Column) -> Column:
-    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(value)
+    added = f'(?:"n":)?+"{_MARK}({_REST_OF_STRING})(?:,"v")?+'
+    nested = F.regexp_replace(value, added, '"$1')
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(nested)
+
+
+def _members(members: Column, read: Callable[[Column, Column], Column]) -> Column:
+    """What ``read`` makes of each name and value, which take turns among the values of the map."""
+
+    def paired(items: Column) -> Column:
+        names, values = (F.filter(items, lambda _, at: at % 2 == turn) for turn in (0, 1))
+        return F.zip_with(names, values, lambda name, value: read(_unmarked(name), value))
+
+    return let(F.map_values(members), paired)
 
 
-def _as_section(member: Column) -> Column:
-    header, value = _unmarked(member["key"]), member["value"]
-    inner = F.map_entries(F.from_json(value, _MEMBERS, _STRICT))
-    entries = F.transform(inner, lambda own: pair(_unmarked(own["key"]), _unmarked(own["value"])))
+def _as_section(header: Column, value: Column) -> Column:
+    inner = F.from_json(value, _MEMBERS, _STRICT)
+    entries = _members(inner, lambda label, val: pair(label, _unmarked(val)))
     return section(header, _unmarked(value), F.when(value.startswith("{"), entries))
 
 
@@ -32,12 +48,13 @@ def sections_from_json(text: Column) -> Column:
     A member that holds an object has its members as entries. Any other value is free text: a string
     as it reads, even if it looks like JSON, and a number, flag or list as JSON writes it.
     """
-    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
-    listed = F.concat(F.lit("["), marked, F.lit(f",{_LAST}]"))
+    marked = F.regexp_replace(text, f'"({_REST_OF_STRING})', f'"{_MARK}$1')
+    spread = F.regexp_replace(marked, _UP_TO_NAME, '$1"n":$2,"v"')
+    listed = F.concat(F.lit("["), spread, F.lit(f",{_LAST}]"))
 
     def read(objects: Column) -> Column:
         is_whole = (F.size(objects) == 2) & F.map_contains_key(F.get(objects, 1), "last")
-        return F.when(is_whole, F.transform(F.map_entries(F.get(objects, 0)), _as_section))
+        return F.when(is_whole, _members(F.get(objects, 0), _as_section))
 
     parsed = let(F.from_json(listed, f"array<{_MEMBERS}>", _STRICT), read)
     return F.when(text.rlike(r"\A[ \t\r\n]*\{"), parsed)

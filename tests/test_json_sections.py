@@ -17,6 +17,10 @@ CASES = {
     },
     f'{{"Contenuti": "{"x" * 300_000}"}}': {"contenuti": "x" * 300_000},
     ' {"Sede": {}, "Lingua": null}\n': {},
+    f'{{"{"n" * 49_000}": 1, "{"n" * 60_000}": {{"{" " * 60_000}Sede" : "A"}}}}': {"sede": "A"},
+    f'{{"Durata": {"7" * 2000}}}': {"durata": "7" * 2000},
+    '{"Testi": ["a", {"v": "=b", "n": 2}]}': {"testi": '["a",{"v":"=b","n":2}]'},
+    '{"Sede": "Bari": "Pisa"}': None,
     "{}": {},
     '{"Sede": "Bari"': None,
     '{"x": {"Sede": "Bari"}': None,
