@@ -5,14 +5,18 @@ queries and jobs are listed in ``aulario.queries``.
 """
 
 from aulario.fields import FIELDS, SYNONYMS, SYNONYMS_WITH_APOSTROPHES
+from aulario.jobs.refresh import LiveTeachings
 from aulario.plans.sections import flatten_json, flatten_sections
 from aulario.plans.teachings import extract_teachings
 from aulario.session import build_session
+from aulario.sources.captures import CaptureFiles
 
 __all__ = [
     "FIELDS",
     "SYNONYMS",
     "SYNONYMS_WITH_APOSTROPHES",
+    "CaptureFiles",
+    "LiveTeachings",
     "build_session",
     "extract_teachings",
     "flatten_json",

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 from aulario.jobs.backfill import load_years
 from aulario.queries import QUERIES
-from aulario.session import build_session
+from aulario.session import build_session, overridden
+from aulario.sources.folders import STORE_SETTING
 from aulario.streaming import captures, monitors
 
 _STREAMS = (
@@ -30,6 +31,7 @@ _OPTIONS = {
     "batches": ("--batches", {"type": int, "help": "number of batches to write in"}),
     "loaded_before": ("--loaded-before", {"help": "time that the first load of captures ends at"}),
     "max_distance": ("--max-distance", {"type": int, "help": "edits that a suggestion may need"}),
+    "memory_hours": ("--memory-hours", {"type": float, "help": "how long a stream keeps an id"}),
     "share": ("--share", {"type": float, "help": "share of all requests that makes a URL hot"}),
 }
 
@@ -39,6 +41,7 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
     summary = description.splitlines()[0].replace("%", "%%")
     command = commands.add_parser(function.__name__, help=summary, description=description)
     command.set_defaults(function=function, save=None)
+    command.add_argument("--store", help="folder in which to keep parsed pages for later commands")
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         flag, details = _OPTIONS[parameter.name]
         required = parameter.default is parameter.empty
@@ -63,9 +66,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and save its result or show the first rows."""
     arguments = vars(build_parser().parse_args(argv))
     function, save = arguments.pop("function"), arguments.pop("save")
+    settings = {STORE_SETTING: store} if (store := arguments.pop("store")) else {}
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("aulario").setLevel(logging.INFO)
-    result = function(build_session(f"aulario {function.__name__}"), **arguments)
+    spark = build_session(f"aulario {function.__name__}")
+    with overridden(spark, settings):
+        result = function(spark, **arguments)
     if save:
         result.write.parquet(save)
     elif function is not load_years:

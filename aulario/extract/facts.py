@@ -1,23 +1,28 @@
 """Turning captured pages into narrow columns, called facts.
 
 Markup is by far the largest thing stored, so it is parsed in the task that scans it and dropped
-there. Only the facts that a job asks for reach a shuffle.
+there. Only the facts that a job asks for reach a shuffle. If the session names a store, the facts
+of captures are looked up there, and only pages that it has never seen are parsed.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
+from importlib import import_module
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aulario.extract.store import FactStore, extractor_version
 from aulario.functions.markup import with_page
 from aulario.operators.dedupe import latest, unless_superseded
 from aulario.operators.project import compute_once
-from aulario.sources.folders import stage
+from aulario.sources.folders import stage, store_folder
+from aulario.sources.tables import CAPTURE_ORDER
 
-CAPTURE_ORDER = ("captured_at", "page_id")
+# A store keeps the facts of these modules together, so that one job parses for all others.
+_STORED_TOGETHER = ("navigation", "course", "teaching", "legacy")
 
 # A numeric reference to a hyphen or an ASCII letter, which could spell out part of a class name.
 _ENCODED_LETTER = r"(?i)&#(?:0*(?:45|[6-9]\d|1[0-2]\d)(?!\d)|x0*(?:2d|[4-7][\da-f])(?![\da-f]))"
@@ -59,11 +64,31 @@ def _read(pages: DataFrame, facts: Sequence[Fact], once_per: str | None = None)
     return compute_once(parsed, **columns, _parsed=F.isnotnull("page")).drop("html", "page")
 
 
-def _latest_per(key: str, captures: DataFrame, facts: Sequence[Fact]) -> DataFrame:
+def _parse_latest(key: str, captures: DataFrame, facts: Sequence[Fact]) -> DataFrame:
     # Copies of a capture tie, and only one of them per batch was parsed: that one has to win.
     return latest(_read(captures, facts, key), [key], [*CAPTURE_ORDER, "_parsed"]).drop("_parsed")
 
 
+def _store_for(facts: Sequence[Fact], folder: str) -> FactStore:
+    modules = (vars(import_module(f"{__package__}.{name}")) for name in _STORED_TOGETHER)
+    usual = [own for module in modules for own in module.values() if isinstance(own, Fact)]
+    kept = usual if set(facts) <= set(usual) else facts
+    rules = {own.name: own.column() for own in kept}
+
+    def parse(captures: DataFrame) -> DataFrame:
+        return _parse_latest("content", captures, kept).select("content", *sorted(rules))
+
+    version = extractor_version({f"{own.name} if {own.marker}": rules[own.name] for own in kept})
+    return FactStore(f"{folder}/facts/{version}", parse)
+
+
+def _latest_per(key: str, captures: DataFrame, facts: Sequence[Fact]) -> DataFrame:
+    if folder := store_folder(captures.sparkSession):
+        names = list(dict.fromkeys(wanted.name for wanted in facts))
+        return _store_for(facts, folder).latest_per(key, captures, names)
+    return _parse_latest(key, captures, facts)
+
+
 def read_facts(pages: DataFrame, *facts: Fact) -> DataFrame:
     """Replace ``html`` by the facts, row by row. Needs ``url``; works on streams too."""
     return _read(pages, facts).drop("_parsed")
@@ -76,6 +101,8 @@ def capture_facts(captures: DataFrame, *facts: Fact) -> DataFrame:
 
 def captures_with(captures: DataFrame, wanted: Fact) -> DataFrame:
     """One row per capture on which the fact is found."""
+    if store_folder(captures.sparkSession):
+        return capture_facts(captures, wanted).where(F.isnotnull(wanted.name))
     found = _read(captures, [wanted], "page_id").where(F.col("_parsed") & F.isnotnull(wanted.name))
     return found.drop("_parsed").dropDuplicates(["page_id"])
 

@@ -62,13 +62,6 @@ def last_wins(items: Column, key: str = "label") -> Column:
     return let(items, lambda rows: let(F.transform(rows, never_null), lambda k: merge(rows, k)))
 
 
-def values_for(pairs: Column, labels: Column) -> Column:
-    """For each of ``labels``, the value of the last pair that has it; null if there is none."""
-    labelled = last_wins(F.filter(pairs, lambda item: item["label"].isNotNull()))
-    values = F.map_from_entries(labelled)
-    return let(values, lambda known: F.transform(labels, lambda label: known[label]))
-
-
 def constant_array(values: Iterable[str]) -> Column:
     """A constant list of strings, handed to the JVM in one call and folded into the plan."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

@@ -10,7 +10,7 @@ from aulario.extract.facts import current_pages
 from aulario.plans import catalog, walk
 from aulario.plans.exports import COURSE, COURSE_KEY, TEACHING_KEY
 from aulario.sources.folders import scratch_folder, stage
-from aulario.sources.outputs import Table, Versions
+from aulario.sources.outputs import BucketedTable, Table, Versions
 from aulario.sources.tables import read_crawl, read_table
 
 log = logging.getLogger(__name__)
@@ -40,9 +40,10 @@ def _store_years(sites: DataFrame, pages: DataFrame, years: list[int], output_di
     links = stage(walk.walk_courses(departments, pages, *catalog.COURSE_DETAILS), "courses")
     courses = catalog.course_table(links)
     teachings = catalog.teaching_table(catalog.teaching_links(links, pages), pages)
-    n_courses = Table.like(courses, f"{output_dir}/courses").append_new(courses, COURSE_KEY)
-    n_rows = Table.like(teachings, f"{output_dir}/teachings").append_new(teachings, TEACHING_KEY)
-    log.info("years %s: %d courses and %d teachings added", years, n_courses, n_rows)
+    tables = ("courses", courses, COURSE_KEY), ("teachings", teachings, TEACHING_KEY)
+    for name, rows, key in tables:
+        table = BucketedTable.like(rows, f"{output_dir}/{name}", key=key)
+        log.info("years %s: %d %s added", years, table.append_new(stage(rows, name)), name)
 
 
 def load_years(

@@ -15,8 +15,9 @@ from aulario.plans import catalog, walk
 from aulario.plans.catalog import DEFAULT_YEAR_POSITION
 from aulario.plans.exports import COURSE_KEY, TEACHING_KEY, WRITE_ORDER, read_teaching_lines
 from aulario.plans.teachings import TEACHING_COLUMNS
+from aulario.sources.captures import CaptureFiles
 from aulario.sources.folders import scratch_folder, stage
-from aulario.sources.outputs import Table, Versions, publish, quarantine
+from aulario.sources.outputs import BucketedTable, Table, Versions, publish, quarantine
 from aulario.sources.tables import read_crawl
 
 log = logging.getLogger(__name__)
@@ -67,8 +68,8 @@ def catalog_courses_export(
     quarantine(walk.dead_ends(departments, courses), f"{output_dir}/link_quarantine")
 
     records = catalog.course_table(courses)
-    table = Table.like(records, f"{output_dir}/courses")
-    n_written = table.append_new(records, COURSE_KEY)
+    table = BucketedTable.like(records, f"{output_dir}/courses", key=COURSE_KEY)
+    n_written = table.append_new(records)
     log.info("%d courses written to %s", n_written, table.path)
     stored = table.read()
     _export_course_csv(stored, f"{output_dir}/courses_csv")
@@ -85,13 +86,14 @@ def catalog_teachings_export(
 
     Writes ``teachings_csv``, which has a subfolder per year, without the rows that it has already,
     and a new version of ``course_counts``: the links, records and errors of each course. The walk
-    comes first, so that only the teaching pages which it reaches are flattened.
+    comes first, so that only the teaching pages which it reaches are read again and flattened.
     """
     output_dir = output_dir or scratch_folder(spark, "teachings")
     sites, captures = read_crawl(spark, data_dir)
     pages = page_index(captures, *catalog.TEACHING_LINK_FACTS)
     links = catalog.teaching_links_of_year(sites, pages, year_position)
-    records = stage(catalog.linked_records(links, captures), "records")
+    files = CaptureFiles.of_crawl(spark, data_dir)
+    records = stage(catalog.linked_records(links, files), "records")
     layout = {"file_format": "csv", "headings": FIELD_HEADINGS, "partition_by": ["year"]}
     rows = catalog.teaching_table(links, records, "year")
     table = Table.like(rows, f"{output_dir}/teachings_csv", **layout)
@@ -103,15 +105,15 @@ def catalog_teachings_export(
     return table.read().drop("year")
 
 
-def _archive_exports(lines: DataFrame, path: str) -> tuple[Table, int]:
+def _archive_exports(lines: DataFrame, path: str) -> tuple[BucketedTable, int]:
     """Add each teaching's last line unless it is archived; returns the archive and their number."""
     columns = "site_id", *TEACHING_COLUMNS, F.lit("stored").alias("origin")
-    table = Table.like(lines.select(*columns), path)
+    table = BucketedTable.like(lines.select(*columns), path, key=TEACHING_KEY)
     if table.exists():  # keys first, so that the texts of archived courses are not shuffled again
-        unseen = table.lacking(lines.select(*TEACHING_KEY).distinct(), TEACHING_KEY)
+        unseen = table.lacking(lines.select(*TEACHING_KEY).distinct())
         lines = narrow_to(lines, stage(unseen, "unseen"), "id_corso")
     last = latest(lines, TEACHING_KEY, WRITE_ORDER).select(*columns)
-    return table, table.append_new(last, TEACHING_KEY)
+    return table, table.append_new(last)
 
 
 def catalog_incremental_append(
@@ -123,8 +125,8 @@ def catalog_incremental_append(
     """Add a new crawl's teachings to what earlier runs stored; stored rows never change.
 
     ``teaching_archive`` starts with the last line that those runs exported for each teaching. Only
-    the pages of teachings that it lacks are flattened. A course id belongs to one year, so the keys
-    of other years are left out before the archive is joined with the crawl.
+    the pages of teachings that it lacks are flattened. The archive is bucketed by key, so the
+    crawl is brought to it and none of its own rows is shuffled.
     """
     output_dir = output_dir or scratch_folder(spark, "archive")
     lines = read_teaching_lines(spark, data_dir)
@@ -133,8 +135,9 @@ def catalog_incremental_append(
     sites, captures = read_crawl(spark, data_dir)
     pages = page_index(captures, *catalog.TEACHING_LINK_FACTS)
     links = catalog.teaching_links_of_year(sites, pages, year_position)
-    missing = stage(table.lacking(links, TEACHING_KEY, narrow_by="id_corso"), "teaching-links")
-    crawled = catalog.teaching_table(missing, catalog.linked_records(missing, captures))
+    missing = stage(table.lacking(links), "teaching-links")
+    records = catalog.linked_records(missing, CaptureFiles.of_crawl(spark, data_dir))
+    crawled = catalog.teaching_table(missing, records)
     n_new = table.append(crawled.withColumn("origin", F.lit("new")))
     log.info("%d exported and %d new teachings added to %s", n_earlier, n_new, table.path)
     is_error = F.col("error").isNotNull().alias("is_error")

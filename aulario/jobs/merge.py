@@ -18,7 +18,7 @@ from aulario.plans.exports import (
 )
 from aulario.plans.teachings import TEACHING_COLUMNS
 from aulario.sources.folders import scratch_folder
-from aulario.sources.outputs import KeyedTable, Table, publish
+from aulario.sources.outputs import BucketedTable, KeyedTable, Table, publish
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,8 @@ def merge_teachings(lines: DataFrame, output_dir: str) -> KeyedTable:
     errors = lines.where("error IS NOT NULL").select(
         *TEACHING_KEY, "run_id", *WRITE_ORDER, "id_insegnamento", "error"
     )
-    n_errors = Table.like(errors, f"{output_dir}/teaching_errors").append_new(errors, ["row_id"])
+    failures = BucketedTable.like(errors, f"{output_dir}/teaching_errors", key=["row_id"])
+    n_errors = failures.append_new(errors)
     good = lines.where("error IS NULL").select(*RUN, *WRITE_ORDER, *TEACHING_COLUMNS).drop("error")
     stored = Table.like(good, f"{output_dir}/current_teachings")
     table = KeyedTable(stored, TEACHING_KEY, WRITE_ORDER)

@@ -1,37 +1,50 @@
-"""Keeping the teaching table of all years up to date while new captures arrive."""
+"""Keeping the teaching table of all years up to date while new captures arrive.
+
+The table is a view over the pages, and is maintained by counting. Beside it are stored the facts of
+every page and, by address, every visit that the walk makes with its number of paths. A changed page
+so finds the visits to it, withdraws the paths that its old links continued and adds those of its
+new ones. Only that difference is walked on, and a teaching stays while any path leads to it.
+"""
 
 import logging
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from aulario.extract.facts import CAPTURE_ORDER, current_pages
+from aulario.extract import teaching
+from aulario.extract.facts import Fact, current_pages, read_facts
 from aulario.fields import FIELDS
-from aulario.plans import catalog, walk
+from aulario.functions.urls import address
+from aulario.operators.dedupe import latest
+from aulario.operators.joins import never_broadcast
+from aulario.plans import catalog, visits
 from aulario.plans.exports import TEACHING_KEY
-from aulario.sources.folders import scratch_folder, stage
-from aulario.sources.outputs import KeyedTable, Table, Versions
-from aulario.sources.tables import read_crawl
+from aulario.plans.teachings import TEACHING_COLUMNS
+from aulario.plans.visits import STEP_FACTS, VISIT, Level
+from aulario.plans.walk import follow
+from aulario.sources.folders import Keep, scratch_folder, stage, workspace
+from aulario.sources.outputs import DIGEST
+from aulario.sources.revisions import RevisedTable, Revisions
+from aulario.sources.tables import CAPTURE_ORDER, SCHEMAS, read_crawl
 
 log = logging.getLogger(__name__)
 
 FIRST_LOAD_BEFORE = "2025-09-15T00:00:00Z"
+COMPACT_EVERY = 50
+# The visits to one address are stored under this many keys, since most courses may share a page.
+_SPREAD = 32
+_VISITOR = ["site_id", "context"]
+_VISITS = "site_id bigint, level int, context string, url string, n_paths bigint"
+_ROW = ("site_id", *TEACHING_COLUMNS)
 _COMPARED = ("title", "cfu", *FIELDS)
 _CHANGES = ("added", "changed", "removed")
 
 
-def _pages_so_far(captures: DataFrame, path: str) -> DataFrame:
-    """Add the facts of new captures to the stored page index; returns the current pages."""
-    arrived = current_pages(captures, *catalog.TEACHING_TABLE_FACTS)
-    index = KeyedTable(Table.like(arrived, path), ["url"], CAPTURE_ORDER)
-    index.upsert(arrived)
-    return stage(index.read(), "pages")
-
-
-def _compare(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Each key of either table with its ``old`` and ``new`` row, and how they differ."""
-    row, key = F.struct(*fresh.columns), list(TEACHING_KEY)
-    old, new = stored.select(*key, row.alias("old")), fresh.select(*key, row.alias("new"))
+def _described(rows: DataFrame) -> DataFrame:
+    """Add how the ``old`` and the ``new`` row differ, either of which may be null."""
     names = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in _COMPARED)
     in_both = F.isnotnull("old") & F.isnotnull("new")
     differing = F.when(in_both, F.expr(f"array_compact(array({names}))")).otherwise(F.array())
@@ -41,48 +54,138 @@ def _compare(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         .when(F.size("changed_fields") > 0, "changed")
         .otherwise("same")
     )
-    compared = old.join(new, key, "full").withColumn("changed_fields", differing)
-    return compared.withColumn("change", change)
+    return rows.withColumn("changed_fields", differing).withColumn("change", change)
+
+
+class LiveTeachings:
+    """The table ``live_teachings`` in a folder, and the ``live_…`` tables that keep it current."""
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self._revisions = Revisions(spark, f"{output_dir}/live_revisions")
+
+        def table(name: str, schema: StructType, key: Sequence[str], settle) -> RevisedTable:
+            return RevisedTable(self._revisions, f"{output_dir}/live_{name}", schema, key, settle)
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return visits.netted(rows, *rows.drop(*VISIT, "n_paths", "revision").columns)
+
+        newest = partial(latest, key=[DIGEST], order=["revision"])
+        no_captures = spark.createDataFrame([], SCHEMAS["catalog_pages"])
+        facts = read_facts(no_captures, *catalog.TEACHING_TABLE_FACTS).schema
+        links = StructType.fromDDL(f"{_VISITS}, address string, spread int")
+        kinds = {"site_id": "bigint", "cfu": "int", "n_paths": "bigint"}
+        rows = ", ".join(f"{name} {kinds.get(name, 'string')}" for name in (*_ROW, "n_paths"))
+        self._pages = table("pages", facts, ["url"], newest)
+        self._homes = table("homes", StructType.fromDDL(_VISITS), ["site_id"], summed)
+        self._links = table("links", links, ["address", "spread"], summed)
+        self._teachings = table("teachings", StructType.fromDDL(rows), TEACHING_KEY, newest)
+
+    def read(self) -> DataFrame:
+        """The current teachings, error rows included."""
+        return self._teachings.read().where("n_paths > 0").drop("n_paths")
+
+    def compact(self) -> None:
+        """Rewrite all tables without their superseded rows."""
+        for table in (self._pages, self._homes, self._links, self._teachings):
+            table.compact()
+
+    def _facts_at(self, links: DataFrame, url: str, facts: Sequence[Fact]) -> DataFrame:
+        wanted = links.select(address(F.col(url)).alias("url"))
+        return self._pages.read(wanted, ["url", *(fact.name for fact in facts)])
+
+    def _store_pages(self, captures: DataFrame, keep: Keep) -> DataFrame:
+        """Take in the captures; returns the ``old`` and ``new`` links of each page that changed."""
+        names = [fact.name for fact in catalog.TEACHING_TABLE_FACTS]
+        age, facts = F.struct(*CAPTURE_ORDER), F.struct(*names)
+        arrived = keep(current_pages(captures, *catalog.TEACHING_TABLE_FACTS))
+        stored = self._pages.read(arrived).select("url", age.alias("age"), facts.alias("old"))
+        both = arrived.join(never_broadcast(stored), "url", "left")
+        newer = keep(both.where(F.isnull("age") | (F.col("age") < age)))
+        self._pages.append(newer.select(*self._pages.schema.names))
+        old, new = (side.dropFields(teaching.record.name) for side in (F.col("old"), facts))
+        changed = newer.where(~facts.eqNullSafe(F.col("old")))
+        return changed.select("url", old.alias("old"), new.alias("new"))
+
+    def _visits_to(self, pages: DataFrame) -> DataFrame:
+        keys = pages.selectExpr("url AS address", f"explode(sequence(0, {_SPREAD - 1})) AS spread")
+        return self._links.read(keys, [*VISIT, "n_paths"])
+
+    def _walk_on(self, changes: DataFrame, keep: Keep) -> DataFrame:
+        """These visits and all that they lead to on the current pages, level by level."""
+        found, levels = [], set()
+
+        def note(rows: DataFrame) -> None:
+            seen = Observation()
+            found.append(keep(visits.netted(rows).observe(seen, F.collect_set("level"))))
+            levels.update(*seen.get.values())
+
+        note(changes)
+        for level, facts in STEP_FACTS.items():
+            if level in levels:
+                due = visits.at_level(reduce(DataFrame.union, found), level)
+                pages = self._facts_at(due, "url", facts).select("url", F.struct("*").alias("page"))
+                opened = follow(due, "url", pages, spread_by=_VISITOR)
+                note(visits.step(opened, visits.successors(level, F.col("page"))))
+        return reduce(DataFrame.union, found)
+
+    def _store_teachings(self, affected: DataFrame, keep: Keep) -> DataFrame:
+        """Read the teachings of these visits anew and add to their paths; returns what differs."""
+        key = list(TEACHING_KEY)
+        totals = affected.groupBy("site_id", "context", "url").agg(F.sum("n_paths"))
+        links = keep(totals.toDF(*key, "gained"))
+        records = self._facts_at(links, "source_url", [teaching.record])
+        old = F.when(F.col("n_paths") > 0, F.struct(*_ROW)).alias("old")
+        stored = self._teachings.read(links).select(*key, old, "n_paths")
+        compared = (
+            catalog.teaching_table(links, records, "gained")
+            .join(never_broadcast(stored), key, "left")
+            .withColumn("n_paths", F.zeroifnull("n_paths") + F.col("gained"))
+            .withColumn("new", F.when(F.col("n_paths") > 0, F.struct(*_ROW)))
+            .where("gained != 0 OR NOT old <=> new")
+        )
+        tally = Observation()
+        counts = (F.count_if(F.col("change") == change).alias(change) for change in _CHANGES)
+        described = _described(compared).withColumn("row", F.coalesce("new", "old"))
+        rows = described.select("row.*", "n_paths", "change", "changed_fields")
+        changes = stage(rows.observe(tally, *counts), "changes")
+        self._teachings.append(changes.select(*_ROW, "n_paths"))
+        log.info("%d teachings added, %d changed, %d removed", *map(tally.get.get, _CHANGES))
+        return changes.where("change != 'same'").drop("n_paths")
+
+    def refresh(self, sites: DataFrame, captures: DataFrame) -> DataFrame:
+        """Bring the table to what a fresh load of all ``sites`` and all captures so far would give.
+
+        ``captures`` are only the new ones, in any order. Returns the rows that were added, changed
+        or removed, with ``change`` and ``changed_fields``. If the job is stopped, nothing changes.
+        """
+        if self._revisions.number % COMPACT_EVERY == COMPACT_EVERY - 1:
+            self.compact()
+        with self._revisions.change(), workspace(sites.sparkSession, "refresh") as keep:
+            before = self._homes.read().withColumn("n_paths", -F.col("n_paths"))
+            homes = keep(visits.netted(visits.home_visits(sites).union(before)))
+            self._homes.append(homes)
+
+            changed = self._store_pages(captures, keep)
+            touched = keep(self._visits_to(changed))
+            reopened = follow(touched, "url", changed, "inner", _VISITOR)
+            lost = visits.step(reopened, visits.any_successors(F.col("old")), sign=-1)
+            gained = visits.step(reopened, visits.any_successors(F.col("new")))
+            walked = self._walk_on(homes.union(lost).union(gained), keep)
+            spread = F.pmod(F.hash(*_VISITOR), F.lit(_SPREAD))
+            keys = {"address": address(F.col("url")), "spread": spread}
+            self._links.append(walked.withColumns(keys))
+            affected = walked.union(touched.withColumn("n_paths", F.lit(0)))
+            return self._store_teachings(visits.at_level(affected, Level.TEACHING), keep)
 
 
 def refresh_teachings(sites: DataFrame, captures: DataFrame, output_dir: str) -> DataFrame:
-    """Bring ``live_teachings`` to what a fresh load of all captures so far would give.
-
-    Only the new ``captures`` are parsed; the facts of earlier ones are kept in ``live_pages``. The
-    sites are walked again over those facts, and the rows that differ are written as the table's
-    next ``revision``. A row that the walk no longer reaches is written as ``is_removed``.
-
-    Returns each key stored before or after, with its ``change`` and ``changed_fields``.
-    """
-    pages = _pages_so_far(captures, f"{output_dir}/live_pages")
-    courses = walk.walk_courses(catalog.departments_of(sites, pages), pages)
-    fresh = catalog.teaching_table(catalog.teaching_links(courses, pages), pages)
-    tracked = fresh.withColumns({"revision": F.lit(0), "is_removed": F.lit(False)})
-    stored = Table.like(tracked, f"{output_dir}/live_teachings")
-    table = KeyedTable(stored, TEACHING_KEY, ["revision"])
-    revision = (Versions(stored).current().read().agg(F.max("revision")).first()[0] or 0) + 1
-
-    tally = Observation()
-    counts = (F.count_if(F.col("change") == change).alias(change) for change in _CHANGES)
-    compared = _compare(table.read().where("NOT is_removed"), fresh).where("NOT old <=> new")
-    changes = stage(compared.observe(tally, *counts), "changes")
-    rows = changes.selectExpr("coalesce(new, old) AS row", "new IS NULL AS is_removed")
-    table.put(rows.select("row.*", F.lit(revision).alias("revision"), "is_removed"))
-    log.info("%d teachings added, %d changed, %d removed", *map(tally.get.get, _CHANGES))
-
-    reported = changes.select(*TEACHING_KEY, "change", "changed_fields")
-    return (
-        table.read()
-        .join(reported, list(TEACHING_KEY), "left")
-        .where("NOT is_removed OR change IS NOT NULL")
-        .select(
-            *TEACHING_KEY,
-            F.coalesce("change", F.lit("same")).alias("change"),
-            F.coalesce("changed_fields", F.array()).alias("changed_fields"),
-            *("id_insegnamento", "title", "cfu"),
-            F.isnotnull("error").alias("is_error"),
-        )
-    )
+    """``LiveTeachings.refresh``, reporting on every key that is stored before or after it."""
+    table, key = LiveTeachings(sites.sparkSession, output_dir), list(TEACHING_KEY)
+    changes = table.refresh(sites, captures)
+    others = table.read().join(changes, key, "left_anti")
+    same = others.withColumns({"change": F.lit("same"), "changed_fields": F.array()})
+    shown = "change", "changed_fields", "id_insegnamento", "title", "cfu"
+    return changes.unionByName(same).select(*key, *shown, F.isnotnull("error").alias("is_error"))
 
 
 def catalog_refresh(
@@ -95,5 +198,5 @@ def catalog_refresh(
     output_dir = output_dir or scratch_folder(spark, "refresh")
     sites, captures = read_crawl(spark, data_dir)
     is_earlier = F.col("captured_at") < F.lit(loaded_before).cast("timestamp")
-    refresh_teachings(sites, captures.where(is_earlier), output_dir)
+    LiveTeachings(spark, output_dir).refresh(sites, captures.where(is_earlier))
     return refresh_teachings(sites, captures.where(~is_earlier), output_dir)

@@ -1,9 +1,10 @@
 """Spreadsheets that keep every run: one CSV table per sheet, each with columns of its own.
 
 Spark's CSV writer gives all files one header, so the lines are put together as text and written in
-one job for any number of sheets. A sheet's table is the folder ``version=<n>/sheet=<id>``, for the
-version that the table ``index`` names. It holds the lines in numbered parts, each a UTF-8 CSV file
-with the header. A line starts with its run and its number; the label columns follow.
+one job for any number of sheets. A sheet's table is a list of segments, the folders
+``version=<n>/sheet=<id>`` that the table ``index`` names for it. They hold the lines in numbered
+parts, each a UTF-8 CSV file with the same header. A line starts with its run and its number; the
+label columns follow.
 """
 
 import logging
@@ -13,31 +14,63 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aulario.functions.arrays import first, pair, values_for
+from aulario.functions.arrays import first, pair
+from aulario.functions.cells import label_dictionary, values_for
 from aulario.functions.csv_text import csv_fields, csv_record, csv_records
 from aulario.jobs.legacy import legacy_catalog_sheet, spreadsheet_cells
 from aulario.operators.joins import join_usually_small, never_broadcast, with_group_totals
 from aulario.operators.ordered import numbered, running_sum, scan_in_order
 from aulario.operators.project import compute_once
 from aulario.sources.folders import children, scratch_folder, stage, stage_counted
-from aulario.sources.outputs import Table, Versions
+from aulario.sources.outputs import KeyedTable, Table
 from aulario.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 _LEADING = ["_run", "_line"]
 _FILES = "value string, version int, sheet bigint, part bigint"
+_INDEX = (
+    "sheet bigint, version int, segments array<int>, runs array<string>, labels array<string>, "
+    "n_lines bigint"
+)
+# Readers skip the folders of other sheets by the remainder of a sheet's number.
+_SHEET_CLASSES = 4093
 
 
 def _labelled(fields: Column) -> Column:
     return F.slice(fields, len(_LEADING) + 1, F.size(fields))
 
 
-def _columns_as_first_seen(labels: DataFrame) -> DataFrame:
-    """Each ``sheet`` with the list of its ``labels``, from rows of ``label`` and its ``place``."""
+def _labels_as_first_seen(lines: DataFrame) -> DataFrame:
+    """Each ``sheet`` with the list of labels that are ``used`` in these lines."""
+    places = lines.select("sheet", "line_no", F.posexplode("cells.label").alias("pos", "label"))
+    firsts = places.groupBy("sheet", "label").agg(F.min(F.struct("line_no", "pos")).alias("place"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "label")))["label"]
-    firsts = labels.groupBy("sheet", "label").agg(F.min("place").alias("place"))
-    return firsts.groupBy("sheet").agg(F.array_compact(in_order).alias("labels"))
+    return firsts.groupBy("sheet").agg(F.array_compact(in_order).alias("used"))
+
+
+def _extended(index: DataFrame, lines: DataFrame, version: int) -> DataFrame:
+    """The index rows of the sheets that gain ``lines``, with the ``first_line`` to be written."""
+
+    def joined(stored: str, added: Column | str) -> Column:
+        return F.array_union(F.coalesce(stored, F.array()), F.coalesce(added, F.array()))
+
+    gains = lines.groupBy("sheet").agg(F.collect_set("run").alias("added"), F.count("*").alias("n"))
+    same_header = F.array_size(joined("labels", "used")) == F.array_size("labels")
+    own = F.array(F.lit(version))
+    return (
+        gains.join(never_broadcast(_labels_as_first_seen(lines)), "sheet", "left")
+        .join(never_broadcast(index), "sheet", "left")
+        .select(
+            "sheet",
+            F.lit(version).alias("version"),
+            F.when(same_header, F.concat("segments", own)).otherwise(own).alias("segments"),
+            joined("runs", "added").alias("runs"),
+            joined("labels", "used").alias("labels"),
+            (F.zeroifnull("n_lines") + F.col("n")).alias("n_lines"),
+            F.when(same_header, F.col("n_lines")).otherwise(0).alias("first_line"),
+        )
+    )
 
 
 @dataclass(frozen=True)
@@ -49,19 +82,21 @@ class SheetFiles:
     lines_per_file: int = 5_000
 
     @property
-    def _index(self) -> Versions:
-        schema = StructType.fromDDL("sheet bigint, version int, runs array<string>")
-        return Versions(Table(self.spark, f"{self.path}/index", schema))
+    def _index(self) -> KeyedTable:
+        stored = Table(self.spark, f"{self.path}/index", StructType.fromDDL(_INDEX))
+        return KeyedTable(stored, ["sheet"], ["version"])
 
     def _files(self, index: DataFrame) -> DataFrame:
         """The ``records`` and the ``labels`` of each file of the sheets in ``index``."""
-        in_use = index.select("version").distinct().collect()
-        folders = [f"{self.path}/version={row.version}" for row in in_use]
+        segments = index.select("sheet", F.explode("segments").alias("version"))
+        remainder = F.col("sheet") % _SHEET_CLASSES
+        in_use, wanted = segments.agg(F.collect_set("version"), F.collect_set(remainder)).first()
         files = self.spark.createDataFrame([], _FILES).limit(0)
-        if folders:
+        if in_use:
             reader = self.spark.read.schema(_FILES).option("basePath", self.path)
-            files = reader.text(folders, wholetext=True)
-            files = join_usually_small(files, index.drop("runs"), ["sheet", "version"], ["part"])
+            files = reader.text([f"{self.path}/version={n}" for n in in_use], wholetext=True)
+            files = files.where(remainder.isin(wanted))
+            files = join_usually_small(files, segments, ["sheet", "version"], ["part"])
         split = compute_once(files, records=csv_records(F.col("value"))).select("sheet", "records")
         return compute_once(split, labels=_labelled(csv_fields(first(F.col("records")))))
 
@@ -80,25 +115,29 @@ class SheetFiles:
 
     def read(self) -> DataFrame:
         """Each line's ``sheet``, ``line_no``, ``run``, all ``labels`` and its filled ``cells``."""
-        return self._lines(self._index.current().read())
+        return self._lines(self._index.read())
 
     def _next_version(self) -> int:
         names = (name.partition("=") for name in children(self.spark, self.path))
         return max((int(number) for kind, _, number in names if kind == "version"), default=0) + 1
 
-    def _write(self, lines: DataFrame, headers: DataFrame, folder: str) -> None:
-        place = ["sheet", "part"]
-        lines = lines.withColumn("part", F.floor(F.col("line_no") / self.lines_per_file))
-        opens_file = F.col("line_no") % self.lines_per_file == 0
-        files = lines.where(opens_file).select(*place).join(never_broadcast(headers), "sheet")
+    def _write(self, lines: DataFrame, sheets: DataFrame, folder: str) -> None:
+        place, size = ["sheet", "part"], self.lines_per_file
+        parts = F.expr(f"explode(sequence(first_line DIV {size}, (n_lines - 1) DIV {size}))")
+        files = sheets.withColumn("dictionary", label_dictionary(F.col("labels"))).select(
+            "sheet", "first_line", "labels", "dictionary", parts.alias("part")
+        )
+        opens_file = F.col("line_no") == F.greatest("first_line", F.col("part") * size)
         leading = F.array("run", F.col("line_no").cast("string"))
-        record = csv_record(F.concat(leading, values_for(F.col("cells"), F.col("labels"))))
+        record = csv_record(F.concat(leading, values_for(F.col("cells"), F.col("dictionary"))))
         header = F.when(opens_file, csv_record(F.concat(F.lit(_LEADING), "labels")))
         (
-            lines.repartition(*place)
+            lines.withColumn("part", F.expr(f"line_no DIV {size}"))
+            .repartition(*place)
             .join(never_broadcast(files), place)
+            .select(F.concat_ws("\n", header, record).alias("value"), *place, "line_no")
             .sortWithinPartitions(*place, "line_no")
-            .select(F.concat_ws("\n", header, record).alias("value"), *place)
+            .drop("line_no")
             .write.partitionBy(*place)
             .text(folder)
         )
@@ -107,32 +146,32 @@ class SheetFiles:
         """Add the runs that are not stored yet below the stored lines; returns the lines added.
 
         ``rows`` has ``cells`` and the three named columns: a whole number for the sheet, a name for
-        the run that sorts by age, and a place in the run, each only once. New labels become columns
-        on the right. A sheet that gains lines is written anew, and other sheets are left alone.
+        the run that sorts by age, and a place in the run, each only once. The new lines become one
+        more segment, and no stored line is read. Only new labels, which become columns on the
+        right, make their sheet be written anew, so that all its files have the same header.
         """
         given = rows.select(F.col(sheet).cast("bigint"), run, F.col(order).cast("bigint"), "cells")
         given = given.toDF("sheet", "age", "seq", "cells").withColumn("run", F.expr("string(age)"))
-        index = self._index.current().read()
-        known = index.select("sheet", "version", F.explode("runs").alias("run"))
-        marked = join_usually_small(given, known, ["sheet", "run"], ["seq"], how="left")
-        new, n_new = stage_counted(marked.where("version IS NULL").drop("version"), "lines")
+        offered = stage(given.select("sheet", "run").distinct(), "runs")
+        index = self._index.read(offered)
+        unseen = (
+            offered.join(never_broadcast(index), "sheet", "left")
+            .where("array_contains(runs, run) IS NOT TRUE")
+            .select("sheet", "run", F.zeroifnull("n_lines").alias("n_stored"))
+        )
+        new = join_usually_small(given, unseen, ["sheet", "run"], ["seq"])
+        placed = numbered(stage(new, "lines"), ["sheet"], ["age", "seq"], "nth")
+        placed = placed.selectExpr("sheet", "n_stored + nth AS line_no", "run", "cells")
+        lines, n_new = stage_counted(placed, "lines")
         if not n_new:
             return 0
 
-        touched = index.join(new.select("sheet").distinct(), "sheet", "left_semi")
-        header = F.when(F.col("line_no") == 0, F.col("labels"))
-        stored = stage(self._lines(touched).withColumn("labels", header), "lines")
-        # Stored lines have no age, and so come first; the first of them brings the old header.
-        both = new.unionByName(stored.withColumnRenamed("line_no", "seq"), allowMissingColumns=True)
-        lines = stage(numbered(both, ["sheet"], ["age", "seq"], "line_no"), "lines")
-        used = F.posexplode_outer(F.coalesce("labels", "cells.label")).alias("pos", "label")
-        places = lines.select("sheet", "line_no", used)
-        headers = _columns_as_first_seen(places.withColumn("place", F.struct("line_no", "pos")))
         version = self._next_version()
-        self._write(lines.drop("labels"), headers, f"{self.path}/version={version}")
-        runs = F.collect_set("run").alias("runs")
-        written = lines.groupBy("sheet").agg(F.lit(version).alias("version"), runs)
-        self._index.upcoming().append(written.union(index.join(touched, "sheet", "left_anti")))
+        sheets = stage(_extended(index, lines, version), "sheets")
+        widened = index.join(sheets.where("first_line = 0").select("sheet"), "sheet", "left_semi")
+        written = lines.unionByName(self._lines(widened).drop("labels"))
+        self._write(written, sheets, f"{self.path}/version={version}")
+        self._index.put(sheets.drop("first_line"))
         log.info("%d lines appended to the sheets in %s", n_new, self.path)
         return n_new
 

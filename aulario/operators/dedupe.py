@@ -1,6 +1,7 @@
 """Picking one row per key."""
 
 from collections.abc import Callable, Iterator, Sequence
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +53,13 @@ def unless_superseded(text: Column, key: str, order: Sequence[str]) -> Column:
     return F.when(wins(key, F.struct(*order)), text)
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row of a stream per key, for as long as the stream's state lives.
+def first_arrivals(
+    stream: DataFrame, key: Sequence[str], memory: timedelta | None = None
+) -> DataFrame:
+    """One row of a stream per key, for as long as the key is remembered.
+
+    That is for good, or else for at least ``memory`` and at most about twice that after the row's
+    time of arrival, which is then added as ``arrived_at``. No row can be late by that clock.
 
     On a stream, ``dropDuplicates`` has no map-side step and would send every copy of a row to the
     same task, so the copies within each Arrow batch are dropped first.
@@ -66,4 +72,11 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(key)
+    thinned = stream.mapInArrow(without_copies, stream.schema)
+    if memory is None:
+        return thinned.dropDuplicates(key)
+    return (
+        thinned.withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", f"{memory.total_seconds():f} seconds")
+        .dropDuplicatesWithinWatermark(key)
+    )

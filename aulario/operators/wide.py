@@ -11,7 +11,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.functions.arrays import constant_array, values_for
+from aulario.functions.arrays import constant_array
+from aulario.functions.cells import constant_dictionary, values_for
 from aulario.operators.project import compute_once
 
 
@@ -50,7 +51,8 @@ def spread(rows: DataFrame, pairs: str, labels: Mapping[str, str]) -> DataFrame:
     """
     at = rows.columns.index(pairs)
     columns = (f"_cells[{position}] AS {name}" for position, name in enumerate(labels))
-    wide = compute_once(rows, _cells=values_for(F.col(pairs), constant_array(labels.values())))
+    dictionary = constant_dictionary(labels.values())
+    wide = compute_once(rows, _cells=values_for(F.col(pairs), dictionary))
     return wide.selectExpr(*rows.columns[:at], *columns, *rows.columns[at + 1 :])
 
 

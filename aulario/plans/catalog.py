@@ -10,10 +10,10 @@ from aulario.extract.facts import current_pages, page_index
 from aulario.functions.arrays import pair, pairs_or_empty
 from aulario.functions.urls import address
 from aulario.operators.dedupe import earliest
-from aulario.operators.joins import narrow_to
 from aulario.plans import walk
 from aulario.plans.exports import COURSE, COURSE_KEY
 from aulario.plans.teachings import TEACHING_COLUMNS, look_up_records
+from aulario.sources.captures import CaptureFiles
 from aulario.sources.folders import stage
 from aulario.sources.tables import read_crawl
 
@@ -77,10 +77,10 @@ def teaching_links_of_year(sites: DataFrame, pages: DataFrame, year_position: in
     return teaching_links(walk.walk_courses(departments, pages), pages)
 
 
-def linked_records(links: DataFrame, captures: DataFrame) -> DataFrame:
-    """The current pages that the links lead to, with their records; other pages are not parsed."""
+def linked_records(links: DataFrame, captures: CaptureFiles) -> DataFrame:
+    """The current pages that the links lead to, with their records; other files are skipped."""
     wanted = links.select(address(F.col("source_url")).alias("url"))
-    return current_pages(narrow_to(captures, wanted, "url"), teaching.record)
+    return current_pages(captures.with_current(wanted), teaching.record)
 
 
 def teaching_table(links: DataFrame, pages: DataFrame, *further: str) -> DataFrame:

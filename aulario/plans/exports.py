@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aulario.fields import FIELDS
 from aulario.functions.arrays import constant_array
-from aulario.functions.text import exported_credits, is_filled
+from aulario.functions.text import exported_credits, is_filled, normalize
 from aulario.operators.dedupe import latest
 from aulario.operators.graph import groups_by_shared_item
 from aulario.operators.joins import salted_join
@@ -49,8 +49,9 @@ def course_teachings_join(spark: SparkSession, data_dir: str) -> DataFrame:
     of_course = "titolo_corso", "anno_immatricolazione"
     of_teaching = "id_insegnamento", "title", "cfu", "docente_titolare", "error"
     courses = _last_written(read_course_lines(spark, data_dir), COURSE_KEY, *of_course)
-    teachings = _last_written(read_teaching_lines(spark, data_dir), TEACHING_KEY, *of_teaching)
-    joined = salted_join(teachings, courses, COURSE, ["source_url"], "right")
+    lines = read_teaching_lines(spark, data_dir)
+    teachings = _last_written(lines, TEACHING_KEY, *of_teaching)
+    joined = salted_join(teachings, courses, COURSE, ["source_url"], "right", like=lines)
     return joined.select(*COURSE_KEY, "source_url", *of_course, *of_teaching)
 
 
@@ -84,6 +85,30 @@ def credits_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def teacher_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teachings and credits per site, year of offer and teacher, to show who teaches how much.
+
+    A page counts once, by its latest good line, however many courses share it. Its teachers are the
+    distinct lines of ``docente_titolare``, or null. ``cfu_share`` divides the credits among them.
+    """
+    good = read_teaching_lines(spark, data_dir).where("error IS NULL")
+    of_page = "anno_di_offerta", "docente_titolare", F.zeroifnull("cfu").alias("cfu")
+    names = F.array_remove(F.split(normalize(F.col("docente_titolare")), "\n"), "")
+    n_teachers = F.greatest(F.array_size("teachers"), F.lit(1))
+    return (
+        _last_written(good, ["site_id", "source_url"], *of_page)
+        .withColumn("teachers", F.array_distinct(names))
+        .withColumn("teacher", F.explode_outer("teachers"))
+        .groupBy("site_id", "anno_di_offerta", "teacher")
+        .agg(
+            F.count("*").alias("n_teachings"),
+            F.count_if(n_teachers > 1).alias("n_shared"),
+            F.sum("cfu").alias("total_cfu"),
+            F.sum(F.col("cfu") / n_teachers).alias("cfu_share"),
+        )
+    )
+
+
 def flush_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each write of each run saved, and how much of it the run had not written before."""
     courses, teachings = read_course_lines(spark, data_dir), read_teaching_lines(spark, data_dir)

@@ -32,16 +32,18 @@ def _with_address(rows: DataFrame) -> DataFrame:
     return rows.withColumn("address", address(F.col("url"))).where("address != ''")
 
 
-def settle(attempts: DataFrame, *totals: Column) -> DataFrame:
-    """Each request's deciding attempt: the first that is ``ok``, or else the last.
+def settle(log: DataFrame, successful: DataFrame, *totals: Column) -> DataFrame:
+    """Each request's deciding attempt: the first that is among the ``successful``, else the last.
 
-    ``n_attempts`` and any further ``totals`` cover the attempts up to the deciding one.
+    ``log`` has the columns that are wanted of that attempt, and ``ok`` is set to tell which case it
+    is. ``n_attempts`` and any further ``totals`` cover the distinct attempts up to that one.
     """
-    turn = F.struct(*ATTEMPT_ORDER)
-    successes = attempts.where("ok").groupBy("request_id").agg(F.min(turn).alias("success"))
+    turn, success = F.struct(*ATTEMPT_ORDER), F.col("success")
+    successes = successful.groupBy("request_id").agg(F.min(turn).alias("success"))
     counted = (
-        salted_join(attempts, successes, ["request_id"], ["attempt_id"])
-        .where(F.col("success").isNull() | (turn <= F.col("success")))
+        salted_join(log.distinct(), successes, ["request_id"], ["attempt_id"], like=log)
+        .where(success.isNull() | (turn <= success))
+        .withColumn("ok", turn.eqNullSafe(success))
         .drop("success")
     )
     return latest(counted, ["request_id"], ATTEMPT_ORDER, F.count("*").alias("n_attempts"), *totals)
@@ -49,11 +51,11 @@ def settle(attempts: DataFrame, *totals: Column) -> DataFrame:
 
 def attempt_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """One outcome per request, with the time that its failed attempts spent backing off."""
-    columns = "request_id", "started_at", "attempt", "url", "ok", "page_id", "error"
-    attempts = distinct_attempts(read_table(spark, data_dir, "fetch_log"), *columns)
+    log = read_table(spark, data_dir, "fetch_log")
+    attempts = log.select("request_id", *ATTEMPT_ORDER, "attempt", "url", "page_id", "error")
     pause = F.when(F.col("ok"), 0).otherwise(BACKOFF_STEP_MS * (F.col("attempt").cast("long") + 1))
     error = F.when(~F.col("ok"), F.coalesce("error", F.lit(UNKNOWN_ERROR))).alias("error")
-    return settle(attempts, F.sum(pause).alias("backoff_ms")).select(
+    return settle(attempts, log.where("ok"), F.sum(pause).alias("backoff_ms")).select(
         "request_id", "attempt_id", "url", "ok", "page_id", error, "n_attempts", "backoff_ms"
     )
 
@@ -63,7 +65,7 @@ def addresses_to_refetch(requests: DataFrame, log: DataFrame) -> DataFrame:
     log, turn = _with_address(log), F.struct(*ATTEMPT_ORDER)
     successes = log.where("ok").groupBy("address").agg(F.max(turn).alias("success"))
     failures = distinct_attempts(log.where("NOT ok"), "address", "started_at", "error")
-    unredeemed = salted_join(failures, successes, ["address"], ["attempt_id"]).where(
+    unredeemed = salted_join(failures, successes, ["address"], ["attempt_id"], like=log).where(
         F.col("success").isNull() | (turn > F.col("success"))
     )
     n_failures = F.count("*").alias("n_failures")

@@ -4,18 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.extract import course, document, legacy, teaching
-from aulario.extract.facts import (
-    CAPTURE_ORDER,
-    capture_facts,
-    captures_with,
-    current_pages,
-    read_facts,
-)
+from aulario.extract.facts import capture_facts, captures_with, current_pages, read_facts
 from aulario.functions.arrays import first
 from aulario.functions.ids import teaching_id
 from aulario.functions.text import course_title, heading_code, teaching_title
 from aulario.functions.urls import resolve
-from aulario.sources.tables import on_all_cores, read_captures, read_table
+from aulario.sources.tables import CAPTURE_ORDER, on_all_cores, read_captures, read_table
 
 
 def page_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

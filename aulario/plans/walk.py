@@ -48,12 +48,17 @@ def _having(pages: DataFrame, fact: str) -> DataFrame:
     return pages.where(F.col(fact).isNotNull()).select("url", fact)
 
 
+def year_view_url(home_url: Column, year_pos: Column) -> Column:
+    """Where a current-layout site shows the departments of one year."""
+    return F.concat(home_url, F.lit("?anno="), year_pos)
+
+
 def walk_years(sites: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per site and enrolment year, with the address of that year's department list."""
     preselected = F.greatest(F.array_position(F.col("years.marked"), True) - 1, F.lit(0))
     is_selected = F.col("year_pos") == F.col("preselected")
     view_url = F.when(
-        F.col("layout") == "cards", F.concat("home_url", F.lit("?anno="), "year_pos")
+        F.col("layout") == "cards", year_view_url(F.col("home_url"), F.col("year_pos"))
     ).when((F.col("layout") == "plain") & is_selected, F.col("home_url"))
     return (
         follow(sites, "home_url", _having(pages, "years"), "inner")

@@ -4,9 +4,11 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+STORE_SETTING = "spark.aulario.store"
+
 # Writes rows to shared storage and returns them as read from there.
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -55,6 +57,11 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def store_folder(spark: SparkSession) -> str | None:
+    """Where jobs keep parsed facts and the index of capture files for later jobs, if anywhere."""
+    return spark.conf.get(STORE_SETTING, None)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -77,14 +84,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> int:
-    """Append rows to a folder and return how many there were, without a second pass."""
+def counting(rows: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:
+    """Write rows and return how many there were, without a second pass."""
     written = Observation()
-    observed = rows.observe(written, F.count("*").alias("rows"))
-    observed.write.save(path, format=file_format, mode="append", **options)
+    write(rows.observe(written, F.count("*").alias("rows")).write)
     return written.get["rows"]
 
 
+def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> int:
+    """Append rows to a folder and return how many there were."""
+    return counting(rows, lambda writer: writer.save(path, file_format, "append", **options))
+
+
 def stage_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """Like ``stage``, and also tell the number of rows."""
     path = scratch_folder(rows.sparkSession, purpose)

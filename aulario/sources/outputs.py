@@ -5,21 +5,30 @@ Each kind can be written again after a crash at any point. One job writes to a t
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aulario.operators.dedupe import latest
-from aulario.operators.joins import narrow_to
-from aulario.sources.folders import children, exists, touch, write_counted
+from aulario.operators.joins import narrow_to, never_broadcast
+from aulario.session import shuffle_partitions
+from aulario.sources.folders import children, counting, exists, qualified, touch, write_counted
 
 log = logging.getLogger(__name__)
 
+# The column that the rows of a bucketed table are placed and sorted by: 128 bits of a SHA-256.
+DIGEST = "key_digest"
+# Up to this many keys are handed to the scan, which then skips all other buckets and pages.
+FEW_KEYS = 1000
+
 # RFC 4180 in UTF-8. Naming the line separator keeps CR and CRLF inside quoted values untouched.
 _CSV = {
     "header": True,
@@ -55,7 +64,7 @@ class Table:
     partition_by: Sequence[str] = ()
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, **layout) -> "Table":
+    def like(cls, rows: DataFrame, path: str, **layout) -> Self:
         """The table at ``path`` that has the columns of ``rows``."""
         return cls(rows.sparkSession, path, rows.schema, **layout)
 
@@ -70,25 +79,28 @@ class Table:
     def read(self) -> DataFrame:
         """The stored rows; none if the table has not been created."""
         if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.load(self.path, self.file_format, self.schema, **self._options)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add the rows, creating the table if it is absent; returns their number."""
+    def _write(self, rows: DataFrame) -> int:
         names = self.schema.names
-        if unknown := set(rows.columns) - set(names):
-            raise ValueError(f"{self.path} has no columns {sorted(unknown)}")
         if rows.columns != names:
             rows = rows.to(self.schema.toNullable())
         headed = rows.toDF(*(self.headings.get(name, name) for name in names))
         options = self._options | _MARK_SUCCESS | {"partitionBy": list(self.partition_by) or None}
         return write_counted(headed, self.path, self.file_format, **options)
 
-    def lacking(self, rows: DataFrame, key: Sequence[str], narrow_by: str = "") -> DataFrame:
+    def append(self, rows: DataFrame) -> int:
+        """Add the rows, creating the table if it is absent; returns their number."""
+        if unknown := set(rows.columns) - {*self.schema.names, DIGEST}:
+            raise ValueError(f"{self.path} has no columns {sorted(unknown)}")
+        return self._write(rows)
+
+    def lacking(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those rows whose key is not stored. Null is a key value.
 
-        The key must determine a row's partition; only the partitions of ``rows`` are read. Name a
-        key column as ``narrow_by`` to keep stored rows with other values in it out of the shuffle.
+        The key must determine a row's partition; only the partitions of ``rows`` are read. Of the
+        stored keys, hardly any but those of ``rows`` are shuffled.
         """
         if not self.exists():
             return rows
@@ -96,9 +108,9 @@ class Table:
         for name in self.partition_by:
             values = [row[0] for row in rows.select(name).distinct().collect()]
             stored = stored.where(F.col(name).isin(values))
-        if narrow_by:
-            stored = narrow_to(stored, rows, narrow_by)
-        return rows.alias("new").join(stored.select(*key).alias("stored"), _same(key), "left_anti")
+        hashed = F.xxhash64(*key).alias("_hash")
+        near = narrow_to(stored.select(*key, hashed), rows.select(hashed), "_hash")
+        return rows.alias("new").join(near.alias("stored"), _same(key), "left_anti")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add those rows, one per key, that the table is ``lacking``; returns their number."""
@@ -113,6 +125,100 @@ class Table:
         return exists(self.spark, f"{self.path}/_{note}")
 
 
+@dataclass(frozen=True)
+class BucketedTable(Table):
+    """A Parquet table that is bucketed and sorted by the ``DIGEST`` of its ``key``.
+
+    A batch is brought to the stored rows, which are never shuffled. One digest stands for the whole
+    key because Spark cannot use buckets for a join in which null equals null. A new table gets as
+    many buckets as the session has shuffle partitions. One that was written plain stays plain.
+    """
+
+    key: Sequence[str] = ()
+
+    def n_buckets(self) -> int | None:
+        """The number of buckets; None if the table is absent or plain."""
+        return max(map(int, children(self.spark, f"{self.path}/_buckets")), default=None)
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return self.schema.toNullable().add(DIGEST, "binary")
+
+    @contextmanager
+    def _in_catalog(self, spark: SparkSession, n_buckets: int) -> Iterator[str]:
+        """A passing name for the folder, since Spark knows of buckets only through its catalog."""
+        name = f"aulario_{uuid.uuid4().hex}"
+        spark.sql(
+            f"CREATE TABLE {name} ({self._stored_schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {n_buckets} BUCKETS LOCATION :path",
+            {"path": qualified(spark, self.path)},
+        )
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP TABLE {name}")  # a table with a location of its own keeps its files
+
+    def digested(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``DIGEST``."""
+        exact = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+        digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct(*self.key), exact), 256), 1, 32))
+        return rows if DIGEST in rows.columns else rows.withColumn(DIGEST, digest)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        n_buckets = self.n_buckets() or shuffle_partitions(self.spark)
+        return self.digested(rows).repartition(n_buckets, DIGEST)
+
+    def _write(self, rows: DataFrame) -> int:
+        if not (n_buckets := self.n_buckets()):
+            if any(name[0] not in "_." for name in children(self.spark, self.path)):
+                return super()._write(rows)
+            n_buckets = shuffle_partitions(self.spark)
+            self.mark(f"buckets/{n_buckets}")
+        dealt = self._dealt(self.digested(rows).to(self._stored_schema))
+        with self._in_catalog(rows.sparkSession, n_buckets) as name:
+            n_rows = counting(dealt, lambda writer: writer.insertInto(name))
+        self.mark("SUCCESS")
+        return n_rows
+
+    def scan(self, keys: DataFrame | None = None) -> DataFrame:
+        """The stored rows with their ``DIGEST``, in buckets: all, or at least those of ``keys``."""
+        if not (n_buckets := self.n_buckets()):
+            return self.digested(self.read())
+        with self._in_catalog(self.spark, n_buckets) as name:
+            stored = self.spark.table(name)
+        few = None if keys is None else self.digested(keys).select(DIGEST).take(FEW_KEYS + 1)
+        if few is None or len(few) > FEW_KEYS:
+            return stored
+        listed = ", ".join({f"X'{row[0].hex()}'" for row in few})
+        return stored.where(f"{DIGEST} IN ({listed})" if few else "false")
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that have one of these keys, with their ``DIGEST`` and in buckets."""
+        wanted = self._dealt(self.digested(keys).select(DIGEST).distinct())
+        return self.scan(keys).join(never_broadcast(wanted), DIGEST, "left_semi")
+
+    def unmatched(self, rows: DataFrame, keys: DataFrame, condition: Column) -> DataFrame:
+        """The ``new`` rows that meet the condition with no ``stored`` row of their key.
+
+        ``keys`` are any rows with the same keys that are cheap to read. ``DIGEST`` is added.
+        """
+        if not self.exists():
+            return self.digested(rows)
+        stored = never_broadcast(self.scan(keys)).alias("stored")
+        is_match = (F.col(f"new.{DIGEST}") == F.col(f"stored.{DIGEST}")) & condition
+        # An anti join would be moved below the dealing, and could then shuffle the stored side.
+        joined = self._dealt(rows).alias("new").join(stored, is_match, "left")
+        return joined.where(F.isnull(f"stored.{DIGEST}")).select("new.*")
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """Those rows whose key is not stored. Null is a key value."""
+        return self.unmatched(rows, rows, F.lit(True)).drop(DIGEST)
+
+    def append_new(self, rows: DataFrame) -> int:
+        """Add those rows, one per key, that the table is ``lacking``; returns their number."""
+        return self.append(self.unmatched(rows, rows, F.lit(True)))
+
+
 @dataclass(frozen=True)
 class Versions:
     """A table that is replaced as a whole, by writing the next of its folders ``v1``, ``v2``, ...
@@ -161,33 +267,41 @@ class KeyedTable:
     """A table with one current row per ``key``: the one that is greatest in ``order``.
 
     An update appends the changed rows and ``read`` picks the winners, so a batch writes its own
-    size rather than the table's, and batches may come in any order, twice or in part.
-    ``compact`` moves on to a version without the superseded rows.
+    size rather than the table's, and batches may come in any order, twice or in part. Rows are
+    stored in buckets, so neither shuffles the table. ``compact`` moves on to a version without the
+    superseded rows, with as many buckets as the session then has shuffle partitions.
     """
 
     table: Table
     key: Sequence[str]
     order: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return latest(Versions(self.table).current().read(), self.key, self.order)
+    @property
+    def _versions(self) -> Versions:
+        plain = self.table
+        return Versions(BucketedTable(plain.spark, plain.path, plain.schema, key=self.key))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, [DIGEST], self.order)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of each key, or of each that is in ``keys``."""
+        stored = self._versions.current()
+        return self._winners(stored.scan() if keys is None else stored.matching(keys)).drop(DIGEST)
 
     def put(self, rows: DataFrame) -> int:
         """Insert or update without consulting the stored rows; returns the number written."""
-        return Versions(self.table).current().append(rows)
+        return self._versions.current().append(rows)
 
     def upsert(self, batch: DataFrame) -> int:
         """Write only the rows that are new or newer than the stored ones; returns their number."""
-        stored = Versions(self.table).current()
-        rows = latest(batch, self.key, self.order)
-        if stored.exists():
-            new = F.struct(*(f"new.{name}" for name in self.order))
-            old = F.struct(*(f"stored.{name}" for name in self.order))
-            known = stored.read().select(*self.key, *self.order).alias("stored")
-            rows = rows.alias("new").join(known, _same(self.key) & (old >= new), "left_anti")
-        return stored.append(rows)
+        stored = self._versions.current()
+        new, old = (F.struct(*(f"{side}.{n}" for n in self.order)) for side in ("new", "stored"))
+        rows = self._winners(stored.digested(batch))
+        return stored.append(stored.unmatched(rows, batch, old >= new))
 
     def compact(self) -> DataFrame:
         """Rewrite the table with its current rows only; returns them as read back."""
-        return publish(self.read(), self.table.path)
+        rows, version = self._winners(self._versions.current().scan()), self._versions.upcoming()
+        log.info("%d rows written to %s", version.append(rows), version.path)
+        return version.read()

@@ -23,6 +23,8 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Old state can go with the next batch that has rows, and needs no batch of its own.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -1,5 +1,6 @@
 """Writing input tables for tests and comparing results as bags of rows."""
 
+import re
 from collections import Counter
 from datetime import datetime
 
@@ -33,6 +34,25 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_its_buckets(rows):
+    """Whether the rows of the one bucketed scan in a plan pass through any exchange."""
+    steps = [re.match(r"(\W*)(.*)", line).groups() for line in plan_of(rows).splitlines()]
+    (scan,) = (at for at, (_, step) in enumerate(steps) if "Bucketed: true" in step)
+    depth = len(steps[scan][0])
+    for indent, step in reversed(steps[:scan]):
+        if len(indent) < depth and "Exchange" in step:
+            return True
+        depth = min(depth, len(indent))
+    return False
+
+
+def shuffles_made_by(spark, action):
+    """How many shuffles all jobs of an action set up; Spark numbers them in turn."""
+    before = spark.sparkContext._jsc.sc().newShuffleId()
+    action()
+    return spark.sparkContext._jsc.sc().newShuffleId() - before - 1
+
+
 def _comparable(value):
     if isinstance(value, dict):
         value = list(value.values())

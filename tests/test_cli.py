@@ -14,7 +14,7 @@ def test_options_reach_the_query_and_the_result_is_saved(spark, awkward_dir, tmp
 
 def test_a_job_is_given_only_the_options_on_the_command_line():
     arguments = build_parser().parse_args("catalog_courses_export --data d --output o".split())
-    assert vars(arguments).keys() == {"function", "save", "data_dir", "output_dir"}
+    assert vars(arguments).keys() == {"function", "save", "store", "data_dir", "output_dir"}
 
 
 @pytest.mark.parametrize(

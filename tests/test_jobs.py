@@ -10,7 +10,7 @@ from aulario import extract_teachings
 from aulario.fields import FIELD_HEADINGS
 from aulario.jobs import backfill, crawl, csv_files, legacy, merge, wide
 from aulario.plans.exports import read_course_lines, read_teaching_lines
-from aulario.sources.outputs import Table
+from aulario.sources.outputs import DIGEST, Table
 from aulario.sources.tables import read_captures
 from tests.model.crawl import Crawl
 from tests.support import assert_same_rows, bag, read_rows, write_tables
@@ -111,7 +111,7 @@ def test_backfill_survives_being_killed(
         load()
     assert 1 not in load(years_per_step=3)
     assert load() == []
-    assert_same_rows(stored("teachings"), model.catalog_teachings_export(None))
+    assert_same_rows(stored("teachings").drop(DIGEST), model.catalog_teachings_export(None))
     assert_same_rows(backfill.stored_totals(spark, str(tmp_path)), model.catalog_backfill_resume())
     assert [path.name for path in (tmp_path / "backfill/pages").iterdir()] == ["v1"]
 

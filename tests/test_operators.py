@@ -2,10 +2,13 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from aulario.functions.cells import constant_dictionary, label_dictionary, values_for
+from aulario.operators import joins
 from aulario.operators.dedupe import earliest, latest, unless_superseded
 from aulario.operators.graph import breadth_first, connected_components
 from aulario.operators.joins import (
@@ -65,8 +68,20 @@ def test_salted_join_equals_the_plain_join(spark, unmerged, how, hot_key):
 
 
 def test_an_unused_salt_adds_no_unmatched_row(spark):
-    many, few = spark.range(2).selectExpr("id", "0 AS key"), spark.range(2).toDF("key")
-    assert_same_rows(salted_join(many, few, ["key"], ["id"], "right"), [(0, 0), (0, 1), (1, None)])
+    many, few = spark.range(20).selectExpr("id % 2 AS id", "0 AS key"), spark.range(2).toDF("key")
+    expected = [(0, 0), (0, 1)] * 10 + [(1, None)]
+    assert_same_rows(salted_join(many, few, ["key"], ["id"], "right"), expected)
+
+
+def test_hot_keys_are_found_in_a_few_files_wherever_they_lie(spark, tmp_path, monkeypatch):
+    keys = spark.range(0, 36_000, 1, 18).selectExpr("IF(id < 24000, id, -1) AS key")
+    keys.write.parquet(folder := str(tmp_path / "a table"))
+    for number, path in enumerate(sorted(tmp_path.rglob("*.parquet"))):
+        if number % 3:
+            path.write_bytes(b"never opened")
+    monkeypatch.setattr(joins, "SAMPLE_FILES", 6)
+    stored = spark.read.schema(keys.schema).parquet(folder).selectExpr("explode(array(key)) AS key")
+    assert joins.hot_keys(stored, F.col("key")) == {8: [-1]}
 
 
 def test_salted_join_spreads_a_hot_key(spark, unmerged):
@@ -192,6 +207,37 @@ def test_label_columns_cover_every_label_once(spark):
     assert label_columns(table.where("attrs IS NULL"), "attrs") == {}
 
 
+def test_cells_go_to_their_columns_and_the_last_of_a_label_wins(spark):
+    chance = random.Random(3)
+    known = ["", "a", "A", "ab", "\uffee", "\N{GRINNING FACE}", *map(str, range(30))]
+    pairs = [
+        [(chance.choice([*known, None, "zz"]), chance.choice([None, str(k)])) for k in range(n)]
+        for n in range(74)
+    ]
+    rows = [(chance.sample(known, n % 37), own) for n, own in enumerate([*pairs, None, None])]
+    schema = "labels array<string>, cells array<struct<label:string,val:string>>"
+    dictionaries = label_dictionary(F.col("labels")), constant_dictionary(known)
+    found = spark.createDataFrame(rows, schema).select(
+        *(values_for(F.col("cells"), own).alias(f"by{n}") for n, own in enumerate(dictionaries))
+    )
+    expected = [[list(map(dict(own or ()).get, of)) for of in (mine, known)] for mine, own in rows]
+    assert_same_rows(found, expected)
+
+
+def test_a_row_with_ten_thousand_labels_costs_labels_plus_cells(spark):
+    def seconds(n_labels):
+        labels = constant_dictionary(map(str, range(n_labels)))
+        cell = f"n -> struct(string((n + id) % {n_labels}) AS label, string(n) AS val)"
+        cells = F.expr(f"transform(sequence(1, {n_labels}), {cell})")
+        filled = F.sum(F.size(F.array_compact(values_for(cells, labels))))
+        started = time.monotonic()
+        assert spark.range(400_000 // n_labels).agg(filled).first()[0] == 400_000
+        return time.monotonic() - started
+
+    narrow = seconds(100)
+    assert seconds(10_000) < 8 * narrow  # as many cells; labels times cells would be a hundredfold
+
+
 def test_a_label_never_takes_the_heading_of_a_fixed_column():
     labels = {"a": "seq", "b": "seq (2)", "c": "Seq"}
     assert distinct_headings(labels, ["seq"]) == labels | {"a": "seq (3)"}

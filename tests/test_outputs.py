@@ -10,9 +10,9 @@ import pytest
 
 from aulario.session import overridden
 from aulario.sources.folders import scratch_folder, stage, workspace
-from aulario.sources.outputs import KeyedTable, Table, Versions, publish
+from aulario.sources.outputs import BucketedTable, KeyedTable, Table, Versions, publish
 from tests.awkward import VALUES
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, shuffles_its_buckets, shuffles_made_by
 
 
 def test_append_matches_columns_by_name(spark, tmp_path):
@@ -49,11 +49,49 @@ def test_stored_keys_are_narrowed_before_they_are_shuffled(spark, tmp_path):
     table = Table.like(stored, str(tmp_path / "t"))
     table.append(stored)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        lacking = table.lacking(rows, ["course", "n"], narrow_by="course")
-        assert re.search(r"Exchange hashpart.*\n.*BroadcastHashJoin.*LeftSemi", plan_of(lacking))
+        lacking = table.lacking(rows, ["course", "n"])
+        narrowed = r"Exchange hashpart.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi"
+        assert re.search(narrowed, plan_of(lacking))
         assert_same_rows(lacking, [("a", 2), ("c", 1)])
 
 
+def test_a_bucketed_table_is_never_shuffled_and_few_keys_read_few_buckets(spark, tmp_path):
+    def rows(start, stop):
+        return spark.range(start, stop).selectExpr("nullif(id, 2000) AS key", "id AS val")
+
+    table = BucketedTable.like(rows(0, 0), str(tmp_path / "it's a table"), key=["key"])
+    assert table.append_new(rows(0, 3000)) == 3000
+    with overridden(spark, {"spark.sql.shuffle.partitions": "13"}):
+        lacking, matching = table.lacking(rows(1500, 3002)), table.matching(rows(1500, 3002))
+        assert not shuffles_its_buckets(lacking) and not shuffles_its_buckets(matching)
+        assert_same_rows(lacking, rows(3000, 3002))
+        assert_same_rows(matching.select("key", "val"), rows(1500, 3000))
+        assert table.append_new(rows(2998, 3002)) == 2
+    one = table.matching(rows(3001, 3002).selectExpr("int(key)"))
+    assert "SelectedBucketsCount: 1 out of 8" in plan_of(one) and one.count() == 1
+    assert not spark.catalog.listTables()
+
+
+def test_an_upsert_shuffles_its_batch_once_and_a_compaction_nothing(spark, tmp_path):
+    def batch(at):
+        return spark.range(2000).selectExpr("id AS key", f"{at} * (id % 2) AS at")
+
+    table = KeyedTable(Table.like(batch(0), str(tmp_path)), ["key"], ["at"])
+    table.upsert(batch(0))
+    assert shuffles_made_by(spark, lambda: table.upsert(batch(1))) == 1
+    assert shuffles_made_by(spark, table.compact) == 0
+    assert_same_rows(table.read(), batch(1))
+
+
+def test_a_table_that_was_written_plain_gets_buckets_when_compacted(spark, tmp_path):
+    rows = spark.range(4).selectExpr("id AS key", "id AS at")
+    publish(rows.where("key < 3"), str(tmp_path))
+    table = KeyedTable(Table.like(rows, str(tmp_path)), ["key"], ["at"])
+    assert table.upsert(rows) == 1
+    assert_same_rows(table.compact(), rows)
+    assert not shuffles_its_buckets(table.read())
+
+
 def test_csv_files_are_readable_by_other_tools(spark, tmp_path):
     texts = [*VALUES, "\r", "\r\n", "a\r", "\x00", "\N{BOM}", '""', "\\N", "x" * 100_000]
     rows = spark.createDataFrame([(text, text) for text in texts], "a string, b string")

@@ -14,7 +14,7 @@ from aulario.queries import QUERIES
 from aulario.session import overridden
 from aulario.sources.folders import stage
 from aulario.sources.tables import on_all_cores, read_table
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, shuffles_made_by
 
 
 def test_markup_is_parsed_once_where_it_is_scanned(spark, awkward_dir):
@@ -86,16 +86,16 @@ def test_nothing_that_executors_hold_is_needed(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "key"),
+    ("name", "most"),
     [
-        ("teaching_batch_extract", "_address"),
-        ("attempt_resolve", "request_id"),
-        ("course_teachings_join", "site_id"),
+        ("teaching_batch_extract", 5),
+        ("attempt_resolve", 3),
+        ("course_teachings_join", 4),
+        ("teaching_batch_retry", 11),
     ],
 )
-def test_a_salted_lookup_shuffles_its_two_sides_once(spark, awkward_dir, name, key):
-    plan = plan_of(QUERIES[name](spark, awkward_dir))
-    assert len(re.findall(rf"Exchange hashpartitioning\({key}#.*_salt", plan)) == 2
+def test_salted_lookups_need_no_shuffle_to_find_their_hot_keys(spark, sample_dir, name, most):
+    assert shuffles_made_by(spark, lambda: QUERIES[name](spark, sample_dir).toArrow()) <= most
 
 
 @pytest.mark.parametrize(

@@ -50,6 +50,25 @@ def test_a_run_goes_below_and_its_new_labels_to_the_right(spark, tmp_path, monke
     assert_same_rows(untouched, [(2, 0, "0", ["other"], [("other", "sheet")])])
 
 
+def test_a_run_without_new_labels_writes_only_its_own_lines(spark, tmp_path):
+    sheets = SheetFiles(spark, str(tmp_path), lines_per_file=2)
+    sheets.append(spark.createDataFrame(FIRST, SCHEMA), "book")
+    stored = {path: path.read_bytes() for path in tmp_path.glob("version=1/sheet=1/*/part-*")}
+    for path, content in stored.items():
+        path.write_bytes(content[::-1])  # reading it would now fail its checksum
+    later = [(1, 11, n, [("never", str(n))]) for n in range(3)] + [(2, 1, 0, [("wider", "!")])]
+    assert sheets.append(spark.createDataFrame(later, SCHEMA), "book") == 4
+    for path, content in stored.items():
+        path.write_bytes(content)
+
+    header = ["_run", "_line", "b", "", "never"]
+    lines = [["11", str(3 + n), "", "", str(n)] for n in range(3)]
+    written = list(files_of(tmp_path / "version=2/sheet=1"))
+    assert written == [[header, lines[0]], [header, *lines[1:]]]
+    expected = [(1, n, header[2:]) for n in range(6)] + [(2, n, ["other", "wider"]) for n in (0, 1)]
+    assert_same_rows(sheets.read().select("sheet", "line_no", "labels"), expected)
+
+
 def test_the_stored_sheet_is_exported_with_all_its_runs(spark, awkward_dir, tmp_path):
     for _ in range(2):
         totals = legacy_runs_export(spark, awkward_dir, str(tmp_path))

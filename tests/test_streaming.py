@@ -2,12 +2,15 @@
 
 import os
 import random
+import time
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from aulario.operators.dedupe import first_arrivals
-from aulario.sources.outputs import KeyedTable
+from aulario.sources.outputs import KeyedTable, Table
 from aulario.streaming import captures, monitors, runner
+from tests.sites import teaching_page
 from tests.support import assert_same_rows, read_rows, write_rows
 
 STREAMS = [
@@ -109,5 +112,48 @@ def test_unusable_captures_are_quarantined_with_a_reason(spark, tmp_path):
     rows = [{"page_id": n, "url": "u", "html": html} for n, html in enumerate(pages.values())]
     write_rows(tmp_path / "inbox/catalog_pages/0.parquet", "catalog_pages", rows * 2)
     assert captures.ingest_teachings(spark, str(tmp_path / "inbox"), str(tmp_path)).count() == 1
+    table = spark.read.parquet(str(tmp_path / "capture_quarantine"))
+    assert_same_rows(table.select("page_id", "defect"), list(enumerate(pages))[1:])
+
+
+def ingest(spark, folder, times, memory_hours):
+    """Deliver one capture per id and time, and catch up."""
+    rows = [(page_id, "u", "h", at, teaching_page("Fisica")) for page_id, at in times.items()]
+    write_rows(folder / f"inbox/catalog_pages/{time.time_ns()}.parquet", "catalog_pages", rows)
+    return captures.ingest_teachings(spark, str(folder / "inbox"), str(folder), memory_hours)
+
+
+def test_ids_are_forgotten_and_a_very_late_copy_is_still_stored_once(spark, tmp_path):
+    now = datetime.now(UTC)
+    first = {0: now - timedelta(days=400), 1: now, 2: now + timedelta(days=1), 3: None}
+    for times in (first, {4: now}, {5: now}):
+        ingest(spark, tmp_path, times, memory_hours=1e-5)
+    state = spark.read.load(str(tmp_path / "captured_teachings_progress"), "statestore")
+    assert_same_rows(state.select("key.page_id"), [(4,), (5,)])
+    stored = ingest(spark, tmp_path, first | {6: first[0]}, memory_hours=1e-5)
+    assert_same_rows(stored.select("page_id"), [(n,) for n in range(7)])
+
+
+def test_recent_captures_need_the_table_only_when_a_batch_runs_again(spark, tmp_path, monkeypatch):
+    append = Table.append
+
+    def dying(table, rows):
+        append(table, rows)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ConnectionError"):
+        patch.setattr(Table, "append", dying)
+        ingest(spark, tmp_path, {0: datetime.now(UTC)}, memory_hours=1)
+    assert captures.ingest_teachings(spark, str(tmp_path / "inbox"), str(tmp_path), 1).count() == 1
+
+    time.sleep(1)
+    recent = dict.fromkeys(range(1, 40), datetime.now(UTC))
+    stored = {path: path.read_bytes() for path in tmp_path.glob("captured_teachings/part-*")}
+    for path in stored:
+        path.write_bytes(b"never opened")
+    for _ in range(2):
+        ingest(spark, tmp_path, recent, memory_hours=1)
+    for path, content in stored.items():
+        path.write_bytes(content)
     table = spark.read.parquet(str(tmp_path / "captured_teachings"))
-    assert_same_rows(table.select("page_id", "defect"), enumerate(pages))
+    assert_same_rows(table.select("page_id"), [(n,) for n in range(40)])
