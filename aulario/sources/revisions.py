@@ -60,9 +60,6 @@ class RevisedTable:
         schema = StructType([*self.schema]).add("revision", "integer")
         return Versions(BucketedTable(self.revisions.spark, self.path, schema, key=self.key))
 
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("revision", F.lit(self.revisions.number))
-
     def read(self, keys: DataFrame | None = None, columns: Sequence[str] = ()) -> DataFrame:
         """The current rows, of all or some ``keys`` and with all or some ``columns``."""
         stored = self._versions.current()
@@ -73,8 +70,9 @@ class RevisedTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows to the revision that is being written; returns their number."""
-        return self._versions.current().append(self._stamped(rows))
+        stamped = rows.withColumn("revision", F.lit(self.revisions.number))
+        return self._versions.current().append(stamped)
 
     def compact(self) -> None:
-        """Between revisions, move on to a version that holds only the current rows."""
-        self._versions.upcoming().append(self._stamped(self.read()))
+        """Between revisions, start a version that holds only the current rows, as revision 0."""
+        self._versions.upcoming().append(self.read().withColumn("revision", F.lit(0)))

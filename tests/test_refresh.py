@@ -93,6 +93,7 @@ def test_changes_at_every_level_at_once_and_late_captures(deliver):
     for url in [url for url in pages if url[-1] in "012" and chance.random() < 0.5]:
         pages[url] = pages[url[:-1] + chance.choice("012")] * chance.choice([1, 2])
     pages[f"{ONE}/"] = pages[f"{ONE}/"].replace("2023/2024", "2024/2025")
-    pages |= {f"{ONE}/c2": "Loading", f"{ONE}/t1": teaching_page("Nuova", 9), f"{ONE}/d1": None}
+    pages |= {f"{ONE}/c2": "Loading", f"{ONE}/t1": teaching_page("Nuova", 9)}
+    pages |= dict.fromkeys(f"{ONE}/{failed}" for failed in ("?anno=1", "d1", "c1", "l1"))
     assert deliver(11, pages, site_ids=(1, 3)).keys() == {"added", "changed", "removed"}
     assert not deliver(1, site_pages(1), site_ids=(1, 3))
