@@ -101,6 +101,11 @@ def _pieces(element: Column) -> Column:
     return F.slice("page.texts", start + 1, element["text_to"] - start)
 
 
+def is_one_line(element: Column) -> Column:
+    """Whether no tag inside the element breaks the line."""
+    return F.forall(_pieces(element), F.isnotnull)
+
+
 def character_data(element: Column) -> Column:
     """The characters inside the element exactly as written, with nothing added for tags."""
     return F.array_join(_pieces(element), "")

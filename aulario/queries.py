@@ -5,7 +5,18 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from aulario.jobs import backfill, crawl, csv_files, legacy, merge, refetch, refresh, runs, wide
+from aulario.jobs import (
+    backfill,
+    crawl,
+    csv_files,
+    legacy,
+    merge,
+    recovery,
+    refetch,
+    refresh,
+    runs,
+    wide,
+)
 from aulario.plans import (
     catalog,
     exports,
@@ -87,6 +98,7 @@ _ALL = (
     exports.course_running_totals,
     exports.course_teachings_join,
     exports.credits_rollup,
+    exports.teacher_workload,
     exports.course_sharing_groups,
     history.teaching_history,
     history.offer_year_changes,
@@ -118,6 +130,7 @@ _ALL = (
     runs.legacy_runs_export,
     backfill.catalog_backfill_resume,
     refresh.catalog_refresh,
+    recovery.redesign_record_recovery,
     # Replays of the streaming jobs
     captures.stream_teaching_ingest,
     captures.stream_teaching_upsert,

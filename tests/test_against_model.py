@@ -21,7 +21,7 @@ def test_query_over_tables(result, data_dir, query_name):
 
 
 def test_every_exact_query_has_a_model_or_sql():
-    estimated = ("approx_", "learned_", "page_template_clusters")
+    estimated = ("approx_", "learned_", "page_template_clusters", "redesign_record_recovery")
     for name, query in QUERIES.items():
         is_checked = hasattr(Crawl, name) or hasattr(Tables, name) or equivalent_sql(query)
         assert is_checked or name.startswith(estimated), name
