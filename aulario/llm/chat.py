@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.llm.batches import map_rows
-from aulario.operators.joins import split_by
-from aulario.operators.ordered import running_sum, scan_in_order
+from aulario.operators.joins import never_broadcast, split_by
+from aulario.operators.ordered import running_sum, scan_in_order, seen_before
 from aulario.sources.folders import stage, stage_counted
 
 START, END = "<start>", "<end>"
@@ -111,11 +111,22 @@ class Repair:
 
 @dataclass(frozen=True)
 class Template:
-    """How messages are written; the default is ChatML. ``joint`` goes between merged turns."""
+    """How messages are written; the default is ChatML. ``joint`` goes between merged turns.
+
+    In a turn's text, each of the ``markers`` gets a backslash after its first character, so that
+    no text can end its message or open another.
+    """
 
     opening: str = "<|im_start|>{role}\n"
     closing: str = "<|im_end|>\n"
     joint: str = "\n\n"
+    markers: Sequence[str] = ("<|im_start|>", "<|im_end|>")
+
+    def escaped(self, text: str) -> str:
+        """The text with its markers broken up."""
+        for marker in self.markers:
+            text = text.replace(marker, f"{marker[0]}\\{marker[1:]}")
+        return text
 
 
 def cheapest_paths(start: str, stages: Iterable[Iterable[tuple]]) -> dict[str, tuple[int, list]]:
@@ -225,23 +236,36 @@ def _render(
 ) -> Iterator[tuple]:
     stages = _turn_stages(repair, (turn["role"] for turn in turns))
     cost, path = _solve(repair, stages, before, after)
-    pieces, roles, repairs = [], [], []
-    for turn, (state, _, _, step) in zip([*turns, {"turn": None}], path):
+    messages, roles, repairs = [[]], [], []  # the first is the end of an earlier part's message
+    for turn, (*_, step) in zip([*turns, {"turn": None}], path):
         opened = [*step.inserted, *([] if step.merges or step.role == END else [step.role])]
-        for previous, role in zip([state, *opened], opened):
-            closing = "" if previous == START else template.closing
-            pieces += [closing, template.opening.replace("{role}", role)]
+        messages += [[template.opening.replace("{role}", role)] for role in opened]
         roles += opened
         repairs += [(turn["turn"], "insert", role) for role in step.inserted]
         if step.role == END:
-            pieces.append(template.closing)
             break
         if step.role != repair.label(turn["role"]):
             repairs.append((turn["turn"], "relabel", step.role))
         if step.merges:
             repairs.append((turn["turn"], "merge", step.role))
-        pieces += [template.joint * step.merges, turn["text"]]
-    yield conversation["conv_id"], part, len(turns), cost, repairs, roles, "".join(pieces)
+        if (text := template.escaped(turn["text"])) != turn["text"]:
+            repairs.append((turn["turn"], "escape", step.role))
+        messages[-1] += [template.joint * step.merges, text]
+    carried, *own = map("".join, messages)
+    unclosed = template.closing.join(own)
+    yield conversation, part, after == END, len(turns), cost, repairs, roles, unclosed, carried
+
+
+def _with_whole_messages(parts: DataFrame) -> DataFrame:
+    """Hand the text that a part has ``carried`` on back to the part that opened its message."""
+    parts, opener = stage(parts, "chat-parts"), F.when(F.size("roles") > 0, F.col("part"))
+    ends = parts.select("conversation", "part", "carried", opener.alias("opener"))
+    traced = scan_in_order(ends, ["conversation"], ["part"], owner=seen_before(F.col("opener")))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "carried")))["carried"]
+    tails = traced.where("carried != ''").groupBy("conversation", "owner")
+    tails = tails.agg(F.array_join(in_order, "")).toDF("conversation", "part", "tail")
+    joined = parts.join(never_broadcast(tails), ["conversation", "part"], "left")
+    return joined.withColumn("text", F.concat_ws("", "text", "tail")).drop("tail")
 
 
 def format_conversations(
@@ -252,11 +276,11 @@ def format_conversations(
 ) -> DataFrame:
     """Repair and render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns a row per ``conv_id`` and ``part`` of up to ``part_turns`` turns, from 0, with
-    ``n_turns``, the ``cost`` and list of its ``repairs`` (``turn``, ``action``, ``role``), the
-    ``roles`` of the messages that it opens and its ``text``. The texts of a conversation's parts,
-    joined in order, are its rendering. An insertion names the turn that it precedes, or null at
-    the end. Texts are written as they are, without escaping.
+    Returns a row per ``conv_id`` and ``part`` of up to ``part_turns`` turns, from 0 to the one that
+    ``is_last``, with ``n_turns``, the ``cost`` and list of its ``repairs`` (``turn``, ``action``,
+    ``role``), the ``roles`` of the messages that it opens and the ``text`` of those messages in
+    full. The texts of a conversation's parts, joined in order, are its rendering. An insertion
+    names the turn that it precedes, or null at the end. Escaping is a repair that costs nothing.
 
     A null text is empty, and a null or unknown role is relabelled. Equal rows count once. Turns
     with one number are ordered by role and text, and those without a number come last. Rows
@@ -280,11 +304,15 @@ def format_conversations(
         F.lit(START).alias("before"),
         F.lit(END).alias("after"),
     )
-    if n_long:
-        parts = parts.unionByName(_long_parts(long, repair, part_turns))
     schema = (
-        f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, part bigint, n_turns int, "
-        "cost bigint, repairs array<struct<turn:bigint,action:string,role:string>>, "
-        "roles array<string>, text string"
+        f"{_part_key(rows)}, is_last boolean, n_turns int, cost bigint, "
+        "repairs array<struct<turn:bigint,action:string,role:string>>, roles array<string>, "
+        "text string, carried string"
     )
-    return map_rows(parts, partial(_render, repair, template), schema)
+    render = partial(map_rows, function=partial(_render, repair, template), schema=schema)
+    rendered = render(parts)
+    if n_long:
+        in_parts = render(_long_parts(long, repair, part_turns))
+        rendered = rendered.unionByName(_with_whole_messages(in_parts))
+    closed = F.concat_ws("", "text", F.when(F.size("roles") > 0, template.closing))
+    return rendered.select("conversation.*", *rendered.columns[1:-2], closed.alias("text"))
