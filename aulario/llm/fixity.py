@@ -1,106 +1,116 @@
 """Auditing replicas of WARC files with Merkle trees.
 
-Each record is hashed where it is read, and only hashes are shuffled. A *node* on level 1 hashes, in
-offset order, the records that start in one range of ``range_bytes`` of a file. A node on each
-further level hashes ``fan_out`` neighbouring ranges, up to one root per file. Replicas are compared
-at their roots, and only the children of nodes that differ are looked at, so the cost of an audit
-of stored trees follows the damage.
+The stored bytes of each record are hashed where they are read, and only hashes are shuffled. A
+*node* hashes the records of one range of offsets in their order, a node of the next level hashes a
+range of those ranges, and so on up to one root per file. Replicas are compared at their roots, and
+only the children of nodes that differ are looked at, so the cost of an audit follows the damage.
+
+Ranges do not start at fixed offsets, but at records whose name has a certain remainder, and are
+named after them. So a byte that is lost or inserted changes no range but its own.
 """
 
-from collections.abc import Mapping, Sequence
+import hashlib
+import re
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulario.llm.warc import read_warc
+from aulario.llm.warc import scan_warc
 from aulario.operators.joins import join_usually_small
+from aulario.operators.ordered import last_seen, scan_in_order
 from aulario.sources.folders import stage
 
-RANGE_BYTES = 2**16
 FAN_OUT = 32
-
-
-def _parent(width: int) -> Column:
-    return F.floor(F.col("node") / width).alias("parent")
+LEAVES = "offset bigint, length bigint, digest binary, node bigint"
+_RECORD_ID = re.compile(rb"(?:[^\r]++\r\n)+?WARC-Record-ID:[ \t]*([^\r]*)", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
 class MerkleTrees:
     """The trees of all replicas, as tables of ``replica``, ``file``, ``node`` and ``digest``.
 
-    ``levels`` go from the records, whose node is their offset, up to the roots. ``widths`` tells
-    for each level but the last how many node numbers share a parent.
+    ``levels`` go from the records up to the roots. Each row also has the ``offset`` and ``length``
+    of its range, and the list of the nodes ``above`` it.
     """
 
     levels: Sequence[DataFrame]
-    widths: Sequence[int]
 
     @property
     def roots(self) -> DataFrame:
         """One ``digest`` per ``replica`` and ``file``."""
-        return self.levels[-1].drop("node")
+        return self.levels[-1].select("replica", "file", "digest")
 
 
-def leaf(record: Column | str) -> Column:
-    """The SHA-256 ``digest`` and the ``length`` of a record's bytes; a null record is empty."""
-    data = F.coalesce(record, F.lit(b""))
-    digest = F.unhex(F.sha2(data, 256))
-    return F.struct(digest.alias("digest"), F.octet_length(data).alias("length"))
+def _leaves(stretches: Iterator[tuple]) -> Iterator[tuple]:
+    """A record is named by its id, or else its digest, and by its count in the file."""
+    seen: Counter[bytes] = Counter()
+    for offset, length, digest, record in stretches:
+        node = None
+        if record is not None:
+            identity = found[1] if (found := _RECORD_ID.match(record)) else digest
+            seen[identity] += 1
+            name = hashlib.sha256(b"%d %b" % (seen[identity], identity)).digest()
+            node = int.from_bytes(name[:8], signed=True)
+        yield offset, length, digest, node
 
 
-def build_trees(
-    records: DataFrame, range_bytes: int = RANGE_BYTES, fan_out: int = FAN_OUT
-) -> MerkleTrees:
-    """The trees over rows of ``replica``, ``file``, ``offset`` and the record's ``leaf``.
+def build_trees(leaves: DataFrame, fan_out: int = FAN_OUT) -> MerkleTrees:
+    """The trees over rows of ``replica``, ``file`` and ``LEAVES``; a null ``node`` is unreadable.
 
     A null file has the empty name. A row has no place in a tree, and is left out, if its replica or
-    leaf is null or its offset is null or negative. Equal rows count once, and different records at
-    one offset all count. Other columns are ignored.
+    digest is null or its offset is null or negative. Equal rows count once, and different records
+    under one name all count. Other columns are ignored.
     """
-    if range_bytes < 1 or fan_out < 2:
-        raise ValueError("a range needs a byte and a node two children")
-    leaves = records.where("replica IS NOT NULL AND leaf IS NOT NULL AND offset >= 0").select(
-        F.col("replica").cast("string"),
-        F.coalesce("file", F.lit("")).alias("file"),
-        F.col("offset").cast("long").alias("node"),
-        "leaf.*",
-    )
-    levels, widths = [stage(leaves, "merkle")], []
-    last_node = levels[0].agg(F.max("node")).first()[0] or 0
-    child = F.concat(F.lpad(F.hex("node"), 16, "0"), F.hex("digest"))
-    in_order = F.unhex(F.array_join(F.sort_array(F.collect_set(child)), ""))
-    while last_node or not widths:
-        widths.append(fan_out if widths else range_bytes)
-        parents = levels[-1].groupBy("replica", "file", _parent(widths[-1]))
-        hashed = parents.agg(F.unhex(F.sha2(in_order, 256)).alias("digest"))
-        levels.append(stage(hashed.withColumnRenamed("parent", "node"), "merkle"))
-        last_node //= widths[-1]
-    return MerkleTrees(levels, widths)
+    if fan_out < 2:
+        raise ValueError("a node needs two children")
+    file, own = ["replica", "file"], ["offset", "length", "digest", "node"]
+    placed = leaves.where("replica IS NOT NULL AND digest IS NOT NULL AND offset >= 0")
+    placed = stage(placed.select(*file, *own).fillna({"file": ""}), "merkle")
+    longest = placed.groupBy(*file).count().agg(F.max("count")).first()[0] or 0
+    widths = [fan_out**level for level in range(1, 63) if fan_out**level < longest]
+    starts = {f"up{n}": last_seen(F.when(F.col("node") % n == 0, F.col("node"))) for n in widths}
+    if starts:
+        placed = scan_in_order(placed, file, ["offset", "digest"], **starts)
+    # No multiple of a width is -1, so that can name the range with which a file begins.
+    above = F.array(*(F.coalesce(name, F.lit(-1)) for name in starts), F.lit(-1).cast("long"))
+    levels = [placed.select(*file, *own, above.alias("above"))]
+    children = F.sort_array(F.collect_set(F.struct("offset", F.hex("digest").alias("hex"))))
+    for _ in range(len(widths) + 1):
+        parents = levels[-1].groupBy(*file, "above").agg(
+            F.min("offset").alias("offset"),
+            (F.max(F.col("offset") + F.col("length")) - F.min("offset")).alias("length"),
+            F.unhex(F.sha2(F.unhex(F.array_join(children["hex"], "")), 256)).alias("digest"),
+        )
+        moved_up = {"node": F.col("above")[0], "above": F.slice("above", 2, len(widths))}
+        levels.append(stage(parents.withColumns(moved_up), "merkle"))
+    return MerkleTrees(levels)
 
 
 def _disagreements(nodes: DataFrame, n_replicas: int) -> DataFrame:
     """The nodes, named ``parent``, that some replica lacks or hashes differently."""
-    differs = (F.count("*") < n_replicas) | (F.min("digest") != F.max("digest"))
+    differs = (F.count("*") != n_replicas) | (F.min("digest") != F.max("digest"))
     compared = nodes.groupBy("file", F.col("node").alias("parent")).agg(differs.alias("differs"))
     return compared.where("differs").drop("differs")
 
 
-def _findings(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    """Vote on what stands at each offset; holding nothing there is a vote too."""
-    held = leaves.groupBy("file", "node", "replica").agg(
-        F.array_join(F.sort_array(F.collect_set(F.lower(F.hex("digest")))), ",").alias("sha256"),
-        F.max("length").alias("length"),
+def _findings(nodes: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    """Vote on what stands under each name; holding nothing under it is a vote too."""
+    hashes = F.array_join(F.sort_array(F.collect_set(F.lower(F.hex("digest")))), ",")
+    holding = F.struct(hashes.alias("sha256"), F.max("length").alias("length"))
+    held = nodes.groupBy("file", "node", "replica").agg(
+        F.struct(holding.alias("what"), F.min("offset").alias("offset")).alias("own")
     )
-    vote = F.struct("replica", F.struct("sha256", "length"))
-    votes = F.array(*(F.col("held")[replica] for replica in replicas))
+    votes = F.array(*(F.col("held")[replica]["what"] for replica in replicas))
 
     def has_majority(own: Column) -> Column:
         return 2 * F.size(F.filter(votes, lambda other: other.eqNullSafe(own))) > len(replicas)
 
-    winners = F.filter(votes, has_majority)
-    found, expected = F.col("held")[F.col("replica")], F.get("winners", 0)
+    own = F.col("held")[F.col("replica")]
+    found, expected = own["what"], F.get("winners", 0)
     finding = (
         F.when(F.size("winners") == 0, "disputed")
         .when(found.eqNullSafe(expected), None)
@@ -108,14 +118,15 @@ def _findings(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
         .when(expected.isNull(), "extra")
         .otherwise("altered")
     )
+    each = {"winners": F.filter(votes, has_majority), "replica": F.explode(F.lit(list(replicas)))}
     return (
         held.groupBy("file", "node")
-        .agg(F.map_from_entries(F.collect_list(vote)).alias("held"))
-        .withColumns({"winners": winners, "replica": F.explode(F.lit(list(replicas)))})
+        .agg(F.map_from_entries(F.collect_list(F.struct("replica", "own"))).alias("held"))
+        .withColumns(each)
         .select(
             "replica",
             "file",
-            F.col("node").alias("offset"),
+            F.coalesce(own["offset"], F.array_min(F.map_values("held")["offset"])).alias("offset"),
             finding.alias("finding"),
             found["length"].alias("length"),
             expected["length"].alias("expected_length"),
@@ -129,28 +140,35 @@ def _findings(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
 def audit(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
     """One row per ``replica``, ``file`` and ``offset`` at which it departs from the majority.
 
-    ``finding`` is ``altered``, ``missing`` or ``extra``. Without a majority, as between two
-    replicas, every replica is ``disputed``. ``length`` and ``sha256`` tell what was found, and
+    ``finding`` is ``altered``, ``missing`` or ``extra`` for a record; a missing one has its least
+    offset in the other replicas. Without a majority, as between two replicas, every replica is
+    ``disputed``. A stretch that is no whole record is ``unreadable``, even if all replicas have it.
+    Records that such damage has only moved are not reported, and a file that differs in nothing but
+    their order is ``reordered``. ``length`` and ``sha256`` tell what was found, and
     ``expected_length`` and ``expected_sha256`` what the majority holds. A replica with no rows is
-    missing everything. Bytes inserted or lost move all later records of a file, which are then
-    missing at their old offsets and extra at their new ones. Intact or empty replicas give no rows.
+    missing everything. Intact or empty replicas give no rows.
     """
     replicas = sorted(set(replicas))
     if len(replicas) < 2:
         raise ValueError("an audit needs two replicas or more")
-    levels = [level.where(F.col("replica").isin(replicas)) for level in trees.levels]
-    suspects = levels.pop()
-    for level, width in zip(reversed(levels), reversed(trees.widths)):
+    *levels, roots = (level.where(F.col("replica").isin(replicas)) for level in trees.levels)
+    suspects = roots
+    for level in reversed(levels):
         differing = _disagreements(suspects, len(replicas))
-        children = level.select("*", _parent(width))
+        children = level.withColumn("parent", F.col("above")[0])
         suspects = join_usually_small(children, differing, ["file", "parent"], ["node"])
-    return _findings(suspects, replicas)
+    stretch = "replica", "file", "offset", "length", "lower(hex(digest)) AS sha256"
+    unreadable = levels[0].where("node IS NULL").selectExpr(*stretch, "'unreadable' AS finding")
+    of_records = _findings(suspects.where("node IS NOT NULL"), replicas)
+    found = stage(of_records.unionByName(unreadable, allowMissingColumns=True), "findings")
+    of_files = _findings(roots, replicas).join(found.select("file"), "file", "left_anti")
+    return found.unionByName(of_files.withColumn("finding", F.lit("reordered")))
 
 
 def audit_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """``audit`` for copies of a folder of WARC files, given by the names of the replicas."""
     copies = (
-        read_warc(spark, path, leaf=leaf("record")).withColumn("replica", F.lit(name))
+        scan_warc(spark, path, _leaves, LEAVES).withColumn("replica", F.lit(name))
         for name, path in folders.items()
     )
     return audit(build_trees(reduce(DataFrame.union, copies)), list(folders))

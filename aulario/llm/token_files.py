@@ -1,18 +1,14 @@
 """Writing a corpus as compressed files of token ids, and reading any documents back from them.
 
 A folder holds ``.zst`` files (see ``shards``), whose names sort in the order of their documents,
-and the Parquet table ``manifest``, which is written last. Tasks open the files through Arrow, so
-the folder must be on HDFS, S3, Google or Azure storage, or a disk that all machines have mounted.
+and the Parquet table ``manifest``, which is written last. ``storage`` tells where it may be.
 """
 
-import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from aulario.llm.batches import decoded, per_worker, slices, utf8
 from aulario.llm.shards import DamagedShard, Layout, ShardReader, write_shard
+from aulario.llm.storage import new_file, open_file, part_name
 from aulario.llm.streams import as_batches, map_ordered_groups
 from aulario.llm.tokens import ID_TYPE, Encoder
 from aulario.operators.ordered import running_sum, scan_in_order
@@ -28,14 +25,6 @@ from aulario.sources.folders import children, qualified, stage
 
 _SHARD = "file string, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
-_WRITE_BUFFER = 2**20
-
-
-def _storage(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a fully qualified Hadoop path, and the path in its terms."""
-    if folder.startswith("file:"):
-        return LocalFileSystem(), re.sub("^file:/+", "/", folder)
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
 def _running_totals(rows: DataFrame, order: list[str], **amounts) -> DataFrame:
@@ -71,14 +60,9 @@ def write_token_files(
                 yield doc_id, np.append(ids, ID_TYPE.type(end_id))
 
     def written(documents: Iterator[tuple]) -> Iterator[tuple]:
-        task, (storage, root) = TaskContext.get(), _storage(folder)
         for nth, first in enumerate(documents):
-            name = f"{task.partitionId():07d}-{nth:05d}.zst"
-            draft = f"{root}/.{name}.{task.taskAttemptId()}"
-            storage.create_dir(root)
-            with storage.open_output_stream(draft, None, _WRITE_BUFFER) as file:
+            with new_file(folder, name := part_name(nth, ".zst")) as file:
                 summary = write_shard(file, chain([first], documents), layout)
-            storage.move(draft, f"{root}/{name}")
             yield name, *summary
         pa.default_memory_pool().release_unused()
 
@@ -142,9 +126,8 @@ def read_token_files(
         requests = _requests_by_shard(manifest, wanted).join(manifest, "shard")
 
     def read(shard: dict, own: Iterator[tuple]) -> Iterator[tuple]:
-        storage, root = _storage(folder)
         try:
-            with storage.open_input_file(f"{root}/{shard['file']}") as file:
+            with open_file(f"{folder}/{shard['file']}") as file:
                 reader = ShardReader(file)
                 for (asked,) in own:
                     places = range(len(reader)) if asked is None else reader.places_of(asked)

@@ -1,22 +1,40 @@
-"""WARC files (ISO 28500), written and read through Spark's text source on any file system."""
+"""WARC files (ISO 28500), written and read as streams, one task to a file."""
 
+import hashlib
+import re
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from aulario.operators.ordered import running_sum, scan_in_order
-from aulario.sources.folders import depth, stage
+from aulario.llm.batches import slices
+from aulario.llm.storage import new_file, open_file, part_name
+from aulario.llm.streams import as_batches
+from aulario.session import shuffle_partitions
+from aulario.sources.folders import children, depth, qualified, touch
 
 _CRLF = "\r\n"
 _RECORD_END = _CRLF * 2
-_RECORD_START = "WARC/1."
+_END = _RECORD_END.encode()
 _UUID_GROUPS = r"(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+_GZIP = 16 + zlib.MAX_WBITS
+# How a plain record or a gzip member begins.
+_OPENING, _MAX_OPENING = re.compile(rb"(WARC/1\.\d\r\n)|\x1f\x8b\x08"), 10
+_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,18})", re.IGNORECASE)
+_STEP, _AHEAD = 2**14, 2**22
 
 
 def _resource_record(url: Column, html: Column, captured_at: str) -> Column:
     digest = F.sha2(html, 256)
-    uuid = F.regexp_replace(F.md5(F.concat(url, digest)), _UUID_GROUPS, "$1-$2-3$3-8$4-$5")
+    unique = F.concat_ws(" ", F.lit(captured_at), F.monotonically_increasing_id(), url, digest)
+    uuid = F.regexp_replace(F.md5(unique), _UUID_GROUPS, "$1-$2-3$3-8$4-$5")
     header = (
-        f"{_RECORD_START}1",
+        "WARC/1.1",
         "WARC-Type: resource",
         "WARC-Record-ID: <urn:uuid:%s>",
         "WARC-Date: %s",
@@ -26,67 +44,139 @@ def _resource_record(url: Column, html: Column, captured_at: str) -> Column:
         "Content-Length: %s",
     )
     values = uuid, F.lit(captured_at), url, digest, F.octet_length(html)
-    return F.concat(F.format_string(_CRLF.join(header) + _RECORD_END, *values), html)
-
-
-def page_records(pages: DataFrame, captured_at: str) -> DataFrame:
-    """The ``record`` that ``write_warc`` writes for each row, without its closing blank lines."""
-    url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"\p{Cntrl}", "")
-    record = _resource_record(url, F.coalesce("html", F.lit("")), captured_at)
-    return pages.select(record.alias("record"))
+    head = F.format_string(_CRLF.join(header) + _RECORD_END, *values)
+    return F.concat(head, html, F.lit(_RECORD_END)).cast("binary")
 
 
 def write_warc(
-    pages: DataFrame, folder: str, captured_at: str, records_per_file: int = 50_000
+    pages: DataFrame,
+    folder: str,
+    captured_at: str,
+    records_per_file: int = 50_000,
+    compress: bool = False,
 ) -> None:
     """Write each row's ``url`` and ``html`` as a resource record, into a new folder of part files.
 
-    ``captured_at`` is a UTC time such as ``2024-01-31T12:00:00Z``. A null page is empty, a null
-    address is ``about:blank``, and control characters are taken out of addresses. Equal rows give
-    equal records, and other columns are ignored.
+    ``captured_at`` is a UTC time such as ``2024-01-31T12:00:00Z``. With ``compress``, each record
+    is a gzip member of its own. A null page is empty, a null address is ``about:blank``, and
+    control characters are taken out of addresses. A page of any length is one record, equal rows
+    get different ids, and other columns are ignored; no rows give no files.
     """
-    records = page_records(pages, captured_at)
-    records.write.option("maxRecordsPerFile", records_per_file).text(folder, lineSep=_RECORD_END)
+    spark = pages.sparkSession
+    if children(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    folder, suffix = qualified(spark, folder), ".warc.gz" if compress else ".warc"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (own for batch in slices(batches) for own in batch["record"].to_pylist())
+        for nth, first in enumerate(records):
+            with new_file(folder, name := part_name(nth, suffix)) as file:
+                for record in chain([first], islice(records, records_per_file - 1)):
+                    file.write(zlib.compress(record, wbits=_GZIP) if compress else record)
+            yield pa.record_batch({"file": [name]})
 
+    url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"\p{Cntrl}", "")
+    rows = pages.select(url, F.coalesce("html", F.lit(""))).toDF("url", "html")
+    records = rows.select(_resource_record(*map(F.col, rows.columns), captured_at).alias("record"))
+    records.mapInArrow(write, "file string").write.format("noop").mode("append").save()
+    touch(spark, f"{folder}/_SUCCESS")
+
+
+class _Scanner:
+    """Reads one file from record to record, holding a few megabytes of it."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._held, self._held_from = file, file.size(), b"", 0
+
+    def _read(self, start: int, length: int) -> bytes:
+        end = min(start + length, self._size)
+        if start < end and not self._held_from <= start <= end <= self._held_from + len(self._held):
+            self._held_from, self._held = start, self._file.read_at(end - start + _AHEAD, start)
+        return self._held[start - self._held_from : end - self._held_from]
+
+    def _plain(self, start: int) -> tuple[int, bytes] | None:
+        length = _STEP
+        while _END not in (ahead := self._read(start, length)) and length < _AHEAD:
+            length *= 4
+        head, blank_line, _ = ahead.partition(_END)
+        if not (blank_line and (declared := _LENGTH.search(head))):
+            return None
+        end = start + len(head) + int(declared[1]) + 2 * len(_END)
+        is_closed = self._read(end - len(_END), len(_END)) == _END
+        return (end, self._read(start, end - start)) if is_closed else None
+
+    def _member(self, start: int) -> tuple[int, bytes] | None:
+        unpacker, parts = zlib.decompressobj(_GZIP), []
+        while not unpacker.eof and (stored := self._read(start, _STEP)):
+            start += len(stored)
+            try:
+                parts.append(unpacker.decompress(stored))
+            except zlib.error:
+                return None
+        return (start - len(unpacker.unused_data), b"".join(parts)) if unpacker.eof else None
+
+    def _record_at(self, start: int) -> tuple[int, bytes] | None:
+        """The end and the bytes of the whole record that starts here, if one does."""
+        if opening := _OPENING.match(self._read(start, _MAX_OPENING)):
+            return self._plain(start) if opening[1] else self._member(start)
+        return None
+
+    def _next_record(self, start: int) -> int:
+        for base in range(start, self._size, _STEP):
+            for opening in _OPENING.finditer(self._read(base, _STEP + _MAX_OPENING)):
+                if self._record_at(base + opening.start()):
+                    return base + opening.start()
+        return self._size
+
+    def stretches(self) -> Iterator[tuple[int, int, bytes, bytes | None]]:
+        """The offset, length and SHA-256 of each stored stretch, and its record unless damaged."""
+        start = 0
+        while start < self._size:
+            end, record = self._record_at(start) or (self._next_record(start), None)
+            digest = hashlib.sha256()
+            for at in range(start, end, _AHEAD):
+                digest.update(self._read(at, min(_AHEAD, end - at)))
+            yield start, end - start, digest.digest(), record
+            start = end
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file below a folder, and as ``file`` the path from that folder on.
+
+    Names that start with a dot or an underscore are skipped, as always in Spark.
+    """
+    above = rf"^[^/]*(//[^/]*)?(/[^/]+){{0,{depth(spark, folder)}}}/"
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    files = listed.select("path", F.regexp_replace("path", above, "").alias("file"))
+    return files.repartition(shuffle_partitions(spark))
 
-def _path_below(levels: int) -> Column:
-    """The path of a scanned file without its first ``levels`` folders; at least its name."""
-    above = rf"^[^/]*(//[^/]*)?(/[^/]+){{0,{levels}}}/"
-    escaped = F.regexp_replace("_metadata.file_path", above, "")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
+def scan_warc(
+    spark: SparkSession, folder: str, describe: Callable[[Iterator], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Each ``file`` below a folder, with the rows that ``describe`` makes of its stretches."""
+    schema = f"file string, {schema}"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-def read_warc(spark: SparkSession, folder: str, **columns: Column) -> DataFrame:
-    """The ``file`` and byte ``offset`` of each record in the WARC files below a folder.
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for own in (own for batch in batches for own in batch.to_pylist()):
+            with open_file(own["path"]) as file:
+                yield from ((own["file"], *row) for row in describe(_Scanner(file).stretches()))
 
-    ``file`` is the path from that folder on, so it is the same in every copy of an archive. Names
-    that start with a dot or an underscore are skipped, as always in Spark.
+    files = list_files(spark, folder)
+    return files.mapInArrow(lambda batches: as_batches(rows(batches), arrow_schema), schema)
 
-    ``columns`` are expressions over ``record``, the record's bytes, which by default is returned
-    itself. They are computed where the record is read, and only they are stored and shuffled.
 
-    Files are read once, in splits, so they may be of any size. Offsets in gzipped files refer to
-    the unpacked bytes. Records are told apart by the blank lines and the version that stand between
-    them, and no header is trusted, so a damaged file is read to its end. For the same reason, a
-    WARC file nested in a record comes back as several rows. Only the last record of a file includes
-    its closing blank lines.
+def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``record`` in the WARC files below a folder, plain or gzipped record by record.
+
+    ``offset``, ``length`` and the SHA-256 ``digest`` are those of its stored bytes in ``file``.
+    Records end where their ``Content-Length`` or their gzip member does, whatever they contain.
+    Only where that fails is the next whole record searched for, and the stretch up to it is a row
+    with a null ``record``. So the rows of a file cover all its bytes, however damaged it is.
     """
-    columns, border = columns or {"record": F.col("record")}, _RECORD_END + _RECORD_START
-    piece, split = F.col("value"), F.col("_metadata.file_block_start")
-    opens_file = (split == 0) & piece.startswith(_RECORD_START)
-    record = F.when(opens_file, piece).otherwise(F.concat(F.lit(_RECORD_START), piece))
-    pieces = spark.read.text(folder, lineSep=border, recursiveFileLookup=True).select(
-        _path_below(depth(spark, folder)).alias("file"),
-        split.alias("_split"),
-        F.monotonically_increasing_id().alias("_nth"),
-        (F.octet_length(piece) + len(border)).cast("long").alias("_size"),
-        record.cast("binary").alias("record"),
-    )
-    wanted = (column.alias(name) for name, column in columns.items())
-    read = stage(pieces.select(*pieces.columns[:-1], *wanted), "warc")
-    summed = scan_in_order(read, ["file"], ["_split", "_nth"], _end=running_sum(F.col("_size")))
-    offset = F.greatest(F.col("_end") - F.col("_size") - len(_RECORD_START), F.lit(0))
-    return summed.select("file", offset.alias("offset"), *columns)
+    schema = "offset bigint, length bigint, digest binary, record binary"
+    return scan_warc(spark, folder, iter, schema)
 
 
 def parse_records(records: DataFrame) -> DataFrame:

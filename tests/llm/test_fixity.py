@@ -1,27 +1,28 @@
 """WARC files and their audit. The pages and all damage to them are made up for the tests."""
 
+import gzip
 import hashlib
 import re
 
 import pytest
 
 from aulario.llm import fixity
-from aulario.llm.fixity import audit, audit_folders, build_trees, leaf
+from aulario.llm.fixity import LEAVES, audit, audit_folders, build_trees
 from aulario.llm.warc import parse_records, read_warc, write_warc
-from aulario.session import overridden
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 PAGES = [(f"https://site.example/é/{n}", prose(n, n, "fr") + "\r\n" * (n % 4)) for n in range(150)]
 PAGES += [(None, None), ("https://site.example/a\r\nb", "x" * 1_000_000), PAGES[3]]
-RECORDS = "replica string, file string, offset long, record binary"
+FORGED = "WARC/1.0\r\nWARC-Target-URI: https://forged.example/\r\nContent-Length: 1\r\n\r\nx"
+PAGES += [("https://site.example/quotes", f"a\r\n\r\n{FORGED}\r\n\r\nb")]
 
 
-@pytest.fixture(scope="module")
-def archive(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=[False, True], ids=["plain", "gzipped"])
+def archive(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("archive") / "warc"
     pages = with_clashing_columns(spark.createDataFrame(PAGES, "url string, html string"))
-    write_warc(pages.coalesce(1), str(folder), "2024-01-31T12:00:00Z", records_per_file=100)
+    write_warc(pages.coalesce(1), str(folder), "2024-01-31T12:00:00Z", 100, compress=request.param)
     return folder
 
 
@@ -39,56 +40,71 @@ def records_of(data):
 
 
 def trees_of(spark, rows, **shape):
-    records = spark.createDataFrame(rows, RECORDS).withColumn("leaf", leaf("record"))
-    return build_trees(with_clashing_columns(records), **shape)
+    """Rows of replica, file, offset and record; a record is named by its offset."""
+    leaves = [(*row[:3], len(row[3]), hashlib.sha256(row[3]).digest(), row[2]) for row in rows]
+    table = spark.createDataFrame(leaves, f"replica string, file string, {LEAVES}")
+    return build_trees(with_clashing_columns(table), **shape)
 
 
-def test_files_follow_the_standard_and_read_back_in_splits(spark, archive):
-    expected = []
+def test_files_follow_the_standard_and_read_back_whole(spark, archive):
+    expected, ids = [], set()
     for file in archive.glob("part-*"):
-        for offset, fields, block in records_of(file.read_bytes()):
+        unpack = gzip.decompress if file.suffix == ".gz" else bytes
+        for _, fields, block in records_of(unpack(file.read_bytes())):
             assert fields["WARC-Block-Digest"] == f"sha256:{hashlib.sha256(block).hexdigest()}"
-            assert re.fullmatch("<urn:uuid:[0-9a-f-]{36}>", fields["WARC-Record-ID"])
-            expected.append((file.name, offset, "resource", fields["WARC-Target-URI"], block, True))
-    assert sorted(row[4] for row in expected) == sorted((html or "").encode() for _, html in PAGES)
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "20011"}):
-        assert_same_rows(parse_records(read_warc(spark, str(archive))), expected)
-
-
-def test_damage_to_real_files_is_located(spark, archive, tmp_path):
-    intact = sorted((file.name, file.read_bytes()) for file in archive.glob("part-*"))
-    (name, data), (other_name, other) = intact
-    offsets = [offset for offset, _, _ in records_of(data)]
-    flipped = data[: offsets[40] + 300] + b"\xff" + data[offsets[40] + 301 :]
-    replicas = {
-        "a": {name: flipped, other_name: other},
-        "b": {name: data[: offsets[98] + 50], other_name: other},
-        "c": {name: data},
+            ids.add(re.fullmatch("<urn:uuid:[0-9a-f-]{36}>", fields["WARC-Record-ID"])[0])
+            expected.append((file.name, "resource", fields["WARC-Target-URI"], block, True))
+    assert sorted(row[3] for row in expected) == sorted((html or "").encode() for _, html in PAGES)
+    assert len(ids) == len(PAGES)
+    records = read_warc(spark, str(archive))
+    assert_same_rows(parse_records(records).drop("offset"), expected)
+    for name, offset, length, digest, record in records.collect():
+        stored = (archive / name).read_bytes()[offset : offset + length]
+        assert (hashlib.sha256(stored).digest(), unpack(stored)) == (digest, record)
+
+
+def test_damage_to_stored_bytes_is_located(spark, archive, tmp_path):
+    (name, data), (other, _) = sorted((f.name, f.read_bytes()) for f in archive.glob("part-*"))
+    places = read_warc(spark, str(archive)).select("file", "offset").collect()
+    at = sorted(offset for file, offset in places if file == name)
+    flipped, middle = bytearray(data), at[41] - 30
+    flipped[middle] ^= 1
+    lost_record, false_starts = ["unreadable", "missing"], b"WARC/1.\x1f\x8b\x08" * 3000
+    damage = {
+        "flipped": (flipped, {40: lost_record if name.endswith(".gz") else ["altered"]}),
+        "first byte": (b"?" + data[1:], {0: lost_record}),
+        "byte lost": (data[:middle] + data[middle + 1 :], {40: lost_record}),
+        "cut": (data[: at[98] + 50], {98: lost_record, 99: ["missing"]}),
+        "record lost": (data[: at[7]] + data[at[8] :], {7: ["missing"]}),
+        "record twice": (data[: at[8]] + data[at[7] :], {8: ["extra"]}),
+        "junk": (data[: at[3]] + false_starts + data[at[3] :], {3: ["unreadable"]}),
+        "turned": (data[at[50] :] + data[: at[50]], {0: ["reordered"]}),
     }
-    for replica, files in replicas.items():
+    expected = [("c", other, offset, "missing") for file, offset in places if file == other]
+    for replica in "abc":
         (tmp_path / replica).mkdir()
-        for file, content in files.items():
-            (tmp_path / replica / file).write_bytes(content)
-    found = audit_folders(spark, {replica: str(tmp_path / replica) for replica in replicas})
-    expected = [("a", name, offsets[40], "altered"), ("b", name, offsets[98], "altered")]
-    expected += [("b", name, offsets[99], "missing")]
-    expected += [("c", other_name, offset, "missing") for offset, _, _ in records_of(other)]
+        (tmp_path / replica / other).write_bytes((archive / other).read_bytes() * (replica != "c"))
+    for nth, (file, (damaged, findings)) in enumerate(damage.items()):
+        struck = "abc"[nth % 3]
+        for replica in "abc":
+            (tmp_path / replica / file).write_bytes(damaged if replica == struck else data)
+        expected += [(struck, file, at[n], own) for n in findings for own in findings[n]]
+    found = audit_folders(spark, {replica: str(tmp_path / replica) for replica in "abc"})
     assert_same_rows(found.select("replica", "file", "offset", "finding"), expected)
 
 
 def test_a_root_hashes_the_records_in_offset_order(spark):
-    def parent(children):
-        return hashlib.sha256(b"".join(at.to_bytes(8) + own for at, own in children)).digest()
+    def digest(*parts):
+        return hashlib.sha256(b"".join(parts)).digest()
 
     rows = [("a", "f", offset, bytes([offset])) for offset in (12, 3, 0)]
-    leaves = [(offset, hashlib.sha256(bytes([offset])).digest()) for offset in (0, 3, 12)]
-    root = parent([(0, parent(leaves[:2])), (1, parent(leaves[2:]))])
-    assert_same_rows(trees_of(spark, rows, range_bytes=10).roots, [("a", "f", root)])
+    root = digest(digest(digest(b"\0"), digest(b"\3")), digest(digest(bytes([12]))))
+    assert_same_rows(trees_of(spark, rows, fan_out=2).roots, [("a", "f", root)])
 
 
 def test_only_differing_branches_are_descended(spark, monkeypatch):
-    rows = [(r, f, at, b"same") for r in "abc" for f in "fg" for at in range(0, 2560, 10)]
-    rows[77] = ("a", "f", 770, b"rot")
+    rows = [(r, f, at, b"same") for r in "abc" for f in "fg" for at in range(512)]
+    rows[77] = ("a", "f", 77, b"rot")
     compared, compare = [], fixity._disagreements
 
     def counting(nodes, n_replicas):
@@ -96,14 +112,14 @@ def test_only_differing_branches_are_descended(spark, monkeypatch):
         return compare(nodes, n_replicas)
 
     monkeypatch.setattr(fixity, "_disagreements", counting)
-    found = audit(trees_of(spark, rows, range_bytes=40, fan_out=8), list("abc"))
+    found = audit(trees_of(spark, rows, fan_out=8), list("abc"))
     digests = [hashlib.sha256(record).hexdigest() for record in (b"rot", b"same")]
-    assert_same_rows(found, [("a", "f", 770, "altered", 3, 4, *digests)])
+    assert_same_rows(found, [("a", "f", 77, "altered", 3, 4, *digests)])
     assert compared == [3 * 2, 3 * 8, 3 * 8]
 
 
 def test_ties_and_odd_rows(spark):
-    rows = [(replica, None, 0, None) for replica in "aab"] + [("c", "", 0, b"")]
+    rows = [(replica, None, 0, b"") for replica in "aab"] + [("c", "", 0, b"")]
     rows += [(None, "f", 0, b"x"), ("a", "f", None, b"x"), ("a", "f", 5, b"extra")]
     rows += [("a", "g", 0, b"1"), ("b", "g", 0, b"2")]
     rows += [(replica, "h", 0, b"1") for replica in "abc"] + [("b", "h", 0, b"2")]
@@ -120,7 +136,7 @@ def test_no_pages(spark, tmp_path):
 
 def test_files_in_subfolders_are_audited_under_their_paths(spark, tmp_path):
     # Made-up records; one replica has a deliberately altered copy of one of two namesakes.
-    record = b"WARC/1.1\r\nContent-Length: 4\r\n\r\ntext\r\n\r\n"
+    record = b"WARC/1.1\r\nWARC-Record-ID: <urn:x:1>\r\nContent-Length: 4\r\n\r\ntext\r\n\r\n"
     files = ["top.warc", "2024/01/crawl.warc", "2024/02 a+b%/crawl.warc"]
     folders = {"a": tmp_path / "a", "b": tmp_path / "far away/b", "c": tmp_path / "c"}
     for folder in folders.values():
