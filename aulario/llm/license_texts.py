@@ -30,6 +30,11 @@ _NAMES = {
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
 }
+_NAMES |= {
+    f"{identifier}-or-later": [f"{name} or later", f"{name} or any later version"]
+    for identifier, (name, *_) in _NAMES.items()
+    if "GPL" in identifier
+}
 
 _GNU_NOTICE = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
@@ -37,6 +42,21 @@ _GNU_NOTICE = (
     "License, or (at your option) any later version."
 )
 
+_BSD_NOTICE = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met:"
+)
+_BSD_CLAUSES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution.",
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission.",
+)
+
 # SPDX identifier -> the granting sentence of its standard notice.
 _GRANTS = {
     "MIT": (
@@ -60,6 +80,7 @@ _GRANTS = {
     "GPL-3.0-or-later": _GNU_NOTICE.format("General", "3"),
     "LGPL-3.0-or-later": _GNU_NOTICE.format("Lesser General", "3"),
     "AGPL-3.0-or-later": _GNU_NOTICE.format("Affero General", "3"),
+    "LicenseRef-BSD": _BSD_NOTICE,
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
@@ -67,16 +88,27 @@ _GRANTS = {
 # Pairs of identifier and wording.
 TEMPLATES = (
     *(
-        (identifier, f"{verb} under {name}")
+        (identifier, f"{verb} {under} {name}")
         for identifier, names in _NAMES.items()
         for name in names
         for verb in ("Licensed", "Released", "Distributed")
+        for under in ("under", "under the terms of")
     ),
+    *((identifier, f"SPDX-License-Identifier: {identifier}") for identifier in _NAMES),
     *_GRANTS.items(),
+    *(
+        (f"BSD-{count}-Clause", " ".join([_BSD_NOTICE, *clauses[:count]]))
+        for count in (2, 3)
+        for clauses in (_BSD_CLAUSES, [f"* {clause[3:]}" for clause in _BSD_CLAUSES])
+    ),
 )
 
-# Every template holds one of these words, and only the text around them is examined.
-CUES = ("distributed", "license", "licensed", "permission", "released", "reserved")
+# Wordings that take a notice back when they stand just before it, or widen it just after it.
+DENIAL = (
+    r"(\b(?:not|cannot|never|no\s+longer|neither|nor|formerly|previously)|n['’]t)"
+    r"(?:[^\w.!?;]+(?:be|been|being|yet|\w+ly))*"
+)
+RIDER = r"\+|-(?!only)\w+|[^\w.!?;]+or\W+(?:at your option\W+)?(?:any\W+)?(?:later|newer|higher)"
 
 # Words that change what a notice allows. Like numbers, they may not differ from the template.
 DECISIVE_WORDS = (

@@ -1,17 +1,20 @@
 """Finding license notices by conditional compression.
 
-Every template is tried at every cue, such as "licensed". The words around the cue that the template
-could cover form a block, which is compressed alone and then with the template as a raw Zstandard
-dictionary. It shrinks by about as much of the template as it contains, whatever the line breaks and
-comment marks. Templates are ranked by that saving, and the winners are aligned with their blocks
-word by word, which confirms or refutes them exactly.
+For each template, a text is a row of overlapping blocks of words. A block is compressed alone and
+then with the template as a raw Zstandard dictionary. It shrinks by about as much of the template as
+it contains, whatever the line breaks and comment marks. Templates are ranked by that saving, and
+the winners are aligned with their blocks word by word, which confirms or refutes them exactly.
+
+Most blocks need not be compressed. A notice may differ from its template in d words, so of d + 1
+pieces of the template it has one as it stands. Skipping blocks without any changes no result.
 
 Each text is scanned in the task that reads it; nothing is shuffled.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, cached_property
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.llm.batches import decoded, map_slices, per_worker, utf8
-from aulario.llm.license_texts import CUES, DECISIVE_WORDS, TEMPLATES
+from aulario.llm.license_texts import DECISIVE_WORDS, DENIAL, RIDER, TEMPLATES
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+_DENIAL, _RIDER = re.compile(rf"(?i){DENIAL}[^\w.!?;]+\Z"), re.compile(f"(?i){RIDER}")
+_DENIAL_WORDS = 6
 # Literals stay uncompressed in this mode, so a saving comes from matches with the dictionary alone.
 _MATCHES_ONLY = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4}
 # Blocks that do not shrink at all are stored raw, which would hide small savings.
@@ -88,44 +93,62 @@ def _as_block(words: Sequence[str]) -> bytes:
     return _PADDING + f" {' '.join(words)} ".encode() + _PADDING
 
 
+def _pieces(words: Sequence[str]) -> list[Sequence[str]]:
+    """The words in one more run than a notice may have differences, the shortest kept long."""
+    count = len(words) // 3 + 1
+    sizes = [(len(words) + nth) // count for nth in range(count)]
+    cuts = (accumulate(sizes[turn:] + sizes[:turn], initial=0) for turn in range(count))
+    splits = ([words[start:end] for start, end in pairwise(own)] for own in cuts)
+    return max(splits, key=lambda pieces: min(len("".join(piece)) for piece in pieces))
+
+
 class _Template:
     def __init__(self, name: str, words: list[str], unaided: zstandard.ZstdCompressor) -> None:
-        self.name, self.words = name, words
+        self.name, self.words, self.slack = name, words, len(words) // 3
         own = _as_block(words)
         self.compress = _compressor(own).compress
         self.full_saving = max(1, len(unaided.compress(own)) - len(self.compress(own)))
-        self._slack, self._places = len(words) // 3, {}
-        for place, word in enumerate(words):
-            self._places.setdefault(word, []).append(place)
+        # Block n is the two strides from stride n on, so every notice lies wholly in a block.
+        self.stride = len(words) + self.slack
 
-    def block_around(self, cue: str, at: int) -> tuple[int, int]:
-        """The words that it could cover; a cue that it lacks may stand for any of its own."""
-        places = self._places.get(cue, range(len(self.words)))
-        return max(0, at - places[-1] - self._slack), at - places[0] + len(self.words) + self._slack
+    def matches(self, words: list[str], first: int, last: int) -> Iterator[tuple]:
+        """The runs between two places that are within the slack of this wording, closest first."""
+        block = words[first:last]
+        present = set(block)
+        if sum(word not in present for word in self.words) <= self.slack:
+            start, end, differences = align(self.words, block)
+            if len(differences) <= self.slack:
+                yield first + start, first + end, differences
+                yield from self.matches(words, first, first + start)
+                yield from self.matches(words, first + end, last)
 
 
 class LicenseScanner:
-    """Looks for ``templates``, pairs of identifier and wording, around each of the ``cues``.
+    """Looks for ``templates``, pairs of identifier and wording, anywhere in a text.
 
     A template wins if it saves ``min_saving`` of what it saves on its own wording. It is confirmed
-    if at most ``max_differences`` of its words differ, and none of them is a number or one of the
-    ``decisive`` words. A winner that differs in up to a third of its words is reported unconfirmed.
+    if at most ``max_differences`` of its words differ, none of them is a number or one of the
+    ``decisive`` words, and the words around it neither deny nor widen it. A winner that differs in
+    up to a third of its words is reported unconfirmed.
     """
 
     def __init__(
         self,
         templates: Sequence[tuple[str, str]] = TEMPLATES,
-        cues: Sequence[str] = CUES,
         decisive: Sequence[str] = DECISIVE_WORDS,
         min_saving: float = 0.4,
         max_differences: float = 0.1,
     ) -> None:
-        self._cues, self._decisive = frozenset(cues), frozenset(decisive)
+        self._decisive = frozenset(decisive)
         self._min_saving, self._max_differences = min_saving, max_differences
         self._wordings = [(name, _WORD.findall(wording.lower())) for name, wording in templates]
-        for identifier, words in self._wordings:
-            if self._cues.isdisjoint(words):
-                raise ValueError(f"a wording of {identifier} has no cue and could never be found")
+        # By first word, each piece with the numbers of the templates that it belongs to.
+        self._pieces: dict[str, dict[tuple, list[int]]] = {}
+        for number, (identifier, words) in enumerate(self._wordings):
+            if not words:
+                raise ValueError(f"a wording of {identifier} has no words")
+            for piece in _pieces(words):
+                self._pieces.setdefault(piece[0], {}).setdefault(tuple(piece), []).append(number)
 
     def __getstate__(self) -> dict:
         """Compressors cannot be pickled; each worker builds its own."""
@@ -139,8 +162,18 @@ class LicenseScanner:
     def _templates(self) -> list[_Template]:
         return [_Template(*wording, self._unaided) for wording in self._wordings]
 
-    def _winners(self, words: list[str], cue_at: int) -> list[tuple]:
-        """The saving, template and block of those that shrink their block enough, best first."""
+    def candidate_blocks(self, words: list[str]) -> set[tuple[int, int]]:
+        """The numbers of a template and of a block, wherever that holds one of its pieces."""
+        blocks = set()
+        for at, word in enumerate(words):
+            for piece, numbers in self._pieces[word].items() if word in self._pieces else ():
+                if tuple(words[at : at + len(piece)]) == piece:
+                    strides = ((own, at // self._templates[own].stride) for own in numbers)
+                    blocks.update((own, max(0, nth - n)) for own, nth in strides for n in (0, 1))
+        return blocks
+
+    def _winners(self, words: list[str], blocks: Iterable[tuple[int, int]]) -> list[tuple]:
+        """The saving, template and bounds of the blocks that shrink enough, best first."""
 
         @cache
         def block(first: int, last: int) -> tuple[bytes, int]:
@@ -148,11 +181,11 @@ class LicenseScanner:
             return data, len(self._unaided.compress(data))
 
         winners = []
-        for own in self._templates:
-            bounds = own.block_around(words[cue_at], cue_at)
-            data, alone = block(*bounds)
+        for number, nth in sorted(blocks):
+            own = self._templates[number]
+            data, alone = block(*(bounds := (nth * own.stride, (nth + 2) * own.stride)))
             if (saving := (alone - len(own.compress(data))) / own.full_saving) >= self._min_saving:
-                winners.append((saving, own, *bounds))
+                winners.append((round(saving, 3), own, *bounds))
         return sorted(winners, key=lambda winner: -winner[0])
 
     def _confirms(self, template: _Template, differences: list[tuple]) -> bool:
@@ -163,42 +196,35 @@ class LicenseScanner:
             and not any(map(str.isdigit, "".join(changed)))
         )
 
-    def _covering(self, words: list[str], cue_at: int) -> list[Notice]:
-        """The winners that cover a cue, placed in words; only the verbatim ones if any are."""
-        winners, found = self._winners(words, cue_at), []
-        for saving, template, first, _ in winners:
-            size = len(template.words)
-            for start in range(max(first, cue_at - size + 1), cue_at + 1):
-                if words[start : start + size] == template.words:
-                    verdict = round(saving, 3), True, []
-                    found.append(Notice(template.name, start, start + size, *verdict))
-        if found:
-            return found
-        for saving, template, first, last in winners:
-            start, end, differences = align(template.words, words[first:last])
-            if start <= cue_at - first < end and 3 * len(differences) <= len(template.words):
-                verdict = round(saving, 3), self._confirms(template, differences), differences
-                found.append(Notice(template.name, first + start, first + end, *verdict))
-        return found
-
-    def mentions_cue(self, texts: list[str]) -> list[bool]:
-        """For each text, whether it is worth scanning."""
-        pattern = "|".join(map(re.escape, self._cues))
+    def has_candidates(self, texts: list[str]) -> list[bool]:
+        """For each text, whether it may have ``candidate_blocks``; this splits no words."""
+        pieces = (piece for own in self._pieces.values() for piece in own)
+        pattern = "|".join("[^a-z0-9]+".join(map(re.escape, piece)) for piece in pieces)
         return pc.match_substring_regex(pa.array(texts), pattern, ignore_case=True).to_pylist()
 
     def scan(self, text: str) -> list[Notice]:
-        """The notices of a text in order; of those that cover the same cue, the closest stays."""
-        matches = list(_WORD.finditer(text))
-        words, notices, taken = [match[0].lower() for match in matches], [], set()
-        cues = [at for at, word in enumerate(words) if word in self._cues]
-        found = [notice for at in cues for notice in self._covering(words, at)]
-        found.sort(key=lambda own: (not own.confirmed, len(own.differences), own.start - own.end))
-        for notice in found:
-            covered = [at for at in range(notice.start, notice.end) if words[at] in self._cues]
-            if taken.isdisjoint(covered):
-                taken.update(covered)
-                start, end = matches[notice.start].start(), matches[notice.end - 1].end()
-                notices.append(notice._replace(start=start, end=end))
+        """The notices of a text in order.
+
+        Of those that overlap, the one stays that has most words right less twice its differences,
+        then the longer, then the one with the greater saving, then the first license by name.
+        """
+        found, spans = [], list(_WORD.finditer(text))
+        words = [span[0].lower() for span in spans]
+        for saving, template, *bounds in self._winners(words, self.candidate_blocks(words)):
+            for first, last, differences in template.matches(words, *bounds):
+                start, end = spans[first].start(), spans[last - 1].end()
+                denial = _DENIAL.search(text, spans[max(0, first - _DENIAL_WORDS)].start(), start)
+                around = [own[0].strip(" ,\n") for own in (denial, _RIDER.match(text, end)) if own]
+                confirmed = self._confirms(template, differences) and not around
+                rank = 3 * len(differences) - len(template.words), first - last, -saving
+                differences += [(None, own.lower()) for own in around]
+                notice = Notice(template.name, start, end, saving, confirmed, differences)
+                found.append((rank, notice))
+        notices, taken = [], bytearray(len(text))
+        for _, own in sorted(found, key=lambda ranked: (ranked[0], ranked[1][:3])):
+            if 1 not in taken[own.start : own.end]:
+                taken[own.start : own.end] = b"\1" * (own.end - own.start)
+                notices.append(own)
         return sorted(notices, key=lambda own: own.start)
 
 
@@ -206,14 +232,15 @@ def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> Dat
     """For each row: ``doc_id``, its confirmed ``licenses`` by name, and all its ``notices``.
 
     A notice is a ``Notice``; one that is not confirmed resembles a license but departs from it, and
-    its ``differences`` say how. Null and empty texts have empty lists. Every row is scanned on its
-    own, whether its id is null or repeated. Other columns are ignored; no rows give no rows.
+    its ``differences`` say how. Null and empty texts have empty lists, and a text of any length is
+    scanned in full. Every row is scanned on its own, whether its id is null or repeated. Other
+    columns are ignored; no rows give no rows.
     """
     own_scanner = per_worker(docs.sparkSession, scanner or LicenseScanner())
 
     def scan(doc_ids: list, raw: list) -> Iterator[tuple]:
         texts, tool = list(map(decoded, raw)), own_scanner()
-        for doc_id, text, is_candidate in zip(doc_ids, texts, tool.mentions_cue(texts)):
+        for doc_id, text, is_candidate in zip(doc_ids, texts, tool.has_candidates(texts)):
             notices = tool.scan(text) if is_candidate else []
             yield doc_id, sorted({own.license for own in notices if own.confirmed}), notices
 

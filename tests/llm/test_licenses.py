@@ -1,5 +1,8 @@
 """The license scan on notices that the tests plant in made-up prose."""
 
+import random
+from itertools import product
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,6 +14,7 @@ from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, read_rows
 
 SCANNER = LicenseScanner()
+GPL = "the GNU General Public License, version 2"
 
 
 def edit_distance(one, other):
@@ -72,7 +76,7 @@ def test_a_decisive_difference_refutes_a_winner(text, difference):
         ),
     ],
 )
-def test_every_template_is_tried_at_every_cue(text, name, word):
+def test_any_one_word_may_differ(text, name, word):
     for seed in range(10):
         (notice,) = SCANNER.scan(f"{prose(seed, 50)} {text}. {prose(-seed, 50)}")
         assert (notice.license, [found for _, found in notice.differences]) == (name, [word])
@@ -83,13 +87,52 @@ def test_notices_side_by_side_do_not_hide_each_other():
     assert [own.confirmed for own in SCANNER.scan(text)] == [True, True, False]
 
 
-def test_cues_in_ordinary_prose_are_no_notices():
+def test_legal_words_in_ordinary_prose_are_no_notices():
     assert not SCANNER.scan("The licensed pilot was released, and reserved a table by permission.")
 
 
-def test_a_template_without_a_cue_is_refused():
-    with pytest.raises(ValueError, match="no cue"):
-        LicenseScanner([("Own", "Do as you please")])
+@pytest.mark.parametrize(
+    ("text", "name", "confirmed"),
+    [
+        ("This file is not licensed under the MIT License", "MIT", False),
+        ("It isn't currently\n# released under the MIT License", "MIT", False),
+        ("Do not sell. Licensed under the MIT License", "MIT", True),
+        (f"Licensed under {GPL} or later", "GPL-2.0-or-later", True),
+        (f"Licensed under {GPL} or (at your option) any later version", "GPL-2.0", False),
+        ("SPDX-License-Identifier: GPL-2.0+", "GPL-2.0", False),
+        ("// SPDX-License-Identifier: MIT", "MIT", True),
+        ("Licensed under the terms of the MIT License", "MIT", True),
+        (dict(TEMPLATES)["MIT"].replace("Permission", "Permision"), "MIT", True),
+        (dict(TEMPLATES)["MPL-2.0"].replace("License", "Licence"), "MPL-2.0", True),
+        (dict(TEMPLATES)["BSD-3-Clause"].replace("copyright holder", "X"), "BSD-3-Clause", True),
+    ],
+)
+def test_the_words_in_and_around_a_notice_decide(text, name, confirmed):
+    assert SCANNER.has_candidates([text]) == [True]
+    assert [(own.license, own.confirmed) for own in SCANNER.scan(text)] == [(name, confirmed)]
+
+
+def test_skipping_blocks_changes_no_result():
+    class Ungated(LicenseScanner):
+        def candidate_blocks(self, words):
+            return set(product(range(len(TEMPLATES)), range(len(words) // 4 + 1)))
+
+    ungated, chance, n_found = Ungated(), random.Random(0), 0
+    for seed, (_, wording) in enumerate([*TEMPLATES[::9], *TEMPLATES[-16:]] * 2):
+        words = wording.split()
+        for _ in range(chance.randint(1, len(words) // 3 + 1)):
+            at = chance.randrange(len(words))
+            words[at : at + 1] = chance.choice([[], ["other"], [words[at], "the"]])
+        text = f"{prose(seed, seed % 17)} {' '.join(words)} {prose(-seed, 5)}"
+        notices = ungated.scan(text)
+        assert (SCANNER.scan(text) if SCANNER.has_candidates([text])[0] else []) == notices
+        n_found += bool(notices)
+    assert n_found > 50
+
+
+def test_any_wording_can_be_a_template_and_a_tie_goes_to_the_first_name():
+    scanner = LicenseScanner([("Own-B", "Do as you please"), ("Own-A", "Do as you please")])
+    assert [own.license for own in scanner.scan("Well: do as you please!")] == ["Own-A"]
 
 
 def test_odd_rows_need_no_shuffle(spark):
