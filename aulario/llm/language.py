@@ -27,6 +27,7 @@ _FEATURE_BITS = 18
 _ODD = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_A_TIME = 2**16
 _CELLS_AT_A_TIME = 2**20
+_SPARE_TEXTS = 64
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Training:
 
     At most ``max_texts`` labelled texts are drawn, in equal parts per language, and at most
     ``landmarks`` of them become landmarks. Each language needs one, so that is also the most
-    languages that are learned: the most frequent ones.
+    languages that are learned: those with the most different texts.
     """
 
     max_n: int = 4
@@ -126,8 +127,11 @@ def _has_letter() -> Column:
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
-    """Up to ``per_language`` different texts of each language, the ``nth`` in hash order."""
-    rates = {lang: 2 * per_language / count for lang, count in counts.items()}
+    """The ``per_language`` different texts of each language with the least hashes, as ``nth``.
+
+    ``counts`` of different texts let all but a safe surplus of them stay out of the shuffle.
+    """
+    rates = {lang: (2 * per_language + _SPARE_TEXTS) / count for lang, count in counts.items()}
     rate = F.create_map(*(F.lit(part) for pair in rates.items() for part in pair))[F.col("lang")]
     draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
     return (
@@ -157,8 +161,9 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     language. Only the landmarks and one kernel row per sampled text are collected.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    counts = dict(frequent.limit(training.landmarks).collect())
+    different = F.approx_count_distinct("text").alias("count")
+    sizes = labelled.where(_has_letter()).groupBy("lang").agg(different)
+    counts = dict(sizes.orderBy(F.desc("count"), "lang").limit(training.landmarks).collect())
     untrained = LanguageModel((), np.zeros((0, 0), np.float32), training.max_n)
     if not counts:
         return untrained
