@@ -1,11 +1,14 @@
 """Near-duplicate embeddings, found by NN-descent (Dong, Charikar and Li, 2011).
 
 Every vector keeps a short list of its nearest known neighbours, seeded from buckets of random
-hyperplanes. In each round the neighbours and reverse neighbours of a vector are compared with each
-other, since a neighbour's neighbour is likely a neighbour. Vectors that are linked already pool
-their neighbourhoods, so a group of copies is joined once and not once per member. A list that
-fills up with links is doubled. The rounds end when they find no more links. A sample is then held
-against exact search, and the descent goes on from fresh seeds if its recall is too low.
+hyperplanes. These pass through the mean of the vectors, which often share a direction, and a bucket
+that is still large is cut by further ones.
+
+In each round the neighbours and reverse neighbours of a vector are compared with each other, since
+a neighbour's neighbour is likely a neighbour. Vectors that are linked already pool their
+neighbourhoods, so a group of copies is joined once and not once per member. A list that fills up
+with links is doubled. The rounds end when they find no more links. A sample is then held against
+exact search, and the descent goes on from fresh seeds if its recall is too low.
 
 Nothing is lost where even the longest list is *crowded* with links. Such a component is compared
 with every vector that is near enough to its centre to link with a member, and grows until no link
@@ -27,13 +30,20 @@ from pyspark.sql import functions as F
 from aulario.llm.batches import map_groups, map_rows, map_slices
 from aulario.llm.blocks import block_pairs, blocks_around, facing_blocks
 from aulario.llm.components import as_stars, components
-from aulario.operators.joins import never_broadcast, salted_join, with_group_totals
+from aulario.operators.joins import (
+    join_usually_small,
+    never_broadcast,
+    salted_join,
+    with_group_totals,
+)
 from aulario.sources.folders import Keep, stage, workspace
 
 log = logging.getLogger(__name__)
 
 # More than the error of an angle that is taken from a cosine near 1.
 _ANGLE_SLACK = 1e-6
+# Hyperplanes that are held back for buckets which have over so many times their intended size.
+_SPARE_PLANES, _OVERSIZE = 20, 8
 
 
 @dataclass(frozen=True)
@@ -42,9 +52,12 @@ class Descent:
 
     Lists start with ``neighbours`` entries and are doubled up to ``doublings`` times. A pass seeds
     them from ``tables`` sets of buckets of about ``bucket_size`` vectors, and descends until a
-    round adds no more than ``min_gain`` of the links. Passes go on, up to ``max_passes``, until
-    ``audit_size`` sampled vectors have on average ``min_recall`` of their true links, both those in
-    crowded components and the others. A task compares about ``block_size`` vectors at a time.
+    round adds no more than ``min_gain`` of the links. A task compares about ``block_size`` vectors
+    at a time.
+
+    The audit draws ``audit_size`` vectors, up to ``max_draws`` times, until ``min_audited`` of them
+    have a link. Passes go on, up to ``max_passes``, until those have on average ``min_recall`` of
+    their true links, in crowded components and outside. Below ``required_recall`` the job fails.
     """
 
     threshold: float = 0.93
@@ -55,7 +68,10 @@ class Descent:
     min_gain: float = 1e-4
     max_rounds: int = 10
     audit_size: int = 4096
+    max_draws: int = 16
+    min_audited: int = 100
     min_recall: float = 0.99
+    required_recall: float = 0.9
     max_passes: int = 6
     block_size: int = 1024
 
@@ -103,22 +119,48 @@ def _content() -> Column:
     return F.concat(F.unhex(F.sha2("vector", 256)), F.hex("space").cast("binary")).alias("content")
 
 
-def _seed_buckets(nodes: DataFrame, plan: Descent, seed: int) -> DataFrame:
+def _with_means(nodes: DataFrame) -> DataFrame:
+    """Add the ``mean`` of the unit vectors of each node's space."""
+
+    def add_up(spaces: list, sizes: list, vectors: list) -> Iterator[tuple]:
+        for space, rows in _by_space(spaces).items():
+            yield space, _unit_rows([vectors[at] for at in rows]).sum(axis=0) / sizes[rows[0]]
+
+    columns = nodes.select("space", "space_size", "vector")
+    means = (
+        map_slices(columns, add_up, "space bigint, share array<double>")
+        .select("space", F.posexplode("share").alias("axis", "share"))
+        .groupBy("space", "axis")
+        .agg(F.round(F.sum("share"), 6).alias("mean"))  # the same in any order of additions
+        .groupBy("space")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("mean"))
+    )
+    return join_usually_small(nodes, means, ["space"], ["node"])
+
+
+def _seed_buckets(nodes: DataFrame, plan: Descent, seed: int, keep: Keep) -> DataFrame:
     """Each ``node`` in one ``group`` per table: the vectors on its side of a few hyperplanes."""
 
-    def hash_slice(ids: list, spaces: list, sizes: list, vectors: list) -> Iterator[tuple]:
+    def hash_slice(ids: list, spaces: list, sizes: list, vectors: list, means: list) -> Iterator:
         for space, rows in _by_space(spaces).items():
-            unit = _unit_rows([vectors[at] for at in rows])
+            centred = _unit_rows([vectors[at] for at in rows]) - means[rows[0]]
             bits = max(0, math.floor(math.log2(sizes[rows[0]] / plan.bucket_size)))
-            shape = plan.tables if bits else 1, unit.shape[1], bits
-            sides = unit @ np.random.default_rng(seed).standard_normal(shape) > 0
-            for at, codes in zip(rows, (sides @ 2 ** np.arange(bits)).T.tolist()):
+            shape = plan.tables if bits else 1, centred.shape[1], bits + _SPARE_PLANES
+            sides = centred @ np.random.default_rng(seed).standard_normal(shape) > 0
+            for at, codes in zip(rows, (sides @ 2 ** np.arange(shape[2])).T.tolist()):
                 yield ids[at], space, codes
 
-    columns = nodes.select("node", "space", "space_size", "vector")
-    coded = map_slices(columns, hash_slice, "node bigint, space bigint, codes array<bigint>")
+    def bucket(further_planes: str) -> Column:
+        return F.expr(f"xxhash64(space, table, code >> int({_SPARE_PLANES} - {further_planes}))")
+
+    columns = nodes.select("node", "space", "space_size", "vector", "mean")
+    coded = keep(map_slices(columns, hash_slice, "node bigint, space bigint, codes array<bigint>"))
     each = coded.select("node", "space", F.posexplode("codes").alias("table", "code"))
-    return each.select(F.xxhash64("space", "table", "code").alias("group"), "node")
+    each = each.withColumn("bucket", bucket("0"))
+    large = each.groupBy("bucket").count().where(F.col("count") > _OVERSIZE * plan.bucket_size)
+    needed = f"least(zeroifnull(floor(log2(count / {plan.bucket_size}))), {_SPARE_PLANES})"
+    sized = join_usually_small(each, large, ["bucket"], ["node"], how="left")
+    return sized.select(F.xxhash64("bucket", bucket(needed)).alias("group"), "node")
 
 
 def _neighbourhoods(graph: DataFrame) -> DataFrame:
@@ -186,6 +228,7 @@ class _Graph:
 
     def __init__(self, nodes: DataFrame, plan: Descent, keep: Keep) -> None:
         self._nodes, self._plan, self._keep, self._joins = nodes, plan, keep, count()
+        self._centred = _with_means(nodes)
         self.lists: DataFrame | None = None
         self.n_links = 0
         self._divided: list[DataFrame] = []
@@ -233,7 +276,7 @@ class _Graph:
 
     def descend(self, seed: int) -> None:
         """Seed the lists, then join neighbourhoods until that finds no more links."""
-        self.refine(_seed_buckets(self._nodes, self._plan, seed))
+        self.refine(_seed_buckets(self._centred, self._plan, seed, self._keep))
         for _ in range(self._plan.max_rounds):
             if self.refine(_neighbourhoods(self.lists)) <= self._plan.min_gain * self.n_links:
                 break
@@ -241,11 +284,20 @@ class _Graph:
 
 
 def _true_links(nodes: DataFrame, plan: Descent) -> dict[int, int]:
-    """What ``_link_counts`` should give for those of ``audit_size`` sampled nodes with links."""
-    columns = nodes.select("node", "space", "vector")
-    draw = F.pmod(F.xxhash64("vector"), F.lit(max(1, nodes.count())))
-    sample = columns.where(draw < 2 * plan.audit_size).orderBy(draw, "node").limit(plan.audit_size)
-    drawn, queries = sample.collect(), {}
+    """What ``_link_counts`` should give for a random sample of the nodes that have links."""
+    lot, found = F.xxhash64("vector"), {}
+    shuffled = nodes.select("node", "space", "vector").orderBy(lot, "node")
+    for nth in range(plan.max_draws):
+        drawn = shuffled.offset(nth * plan.audit_size).limit(plan.audit_size).collect()
+        found |= _exact_counts(drawn, nodes, plan)
+        if len(found) >= plan.min_audited or len(drawn) < plan.audit_size:
+            break
+    return found
+
+
+def _exact_counts(drawn: list, nodes: DataFrame, plan: Descent) -> dict[int, int]:
+    """The links of those of a few nodes that have any, by comparing them with all nodes."""
+    queries = {}
     for space, rows in _by_space([row.space for row in drawn]).items():
         ids, _, vectors = zip(*(drawn[at] for at in rows))
         queries[space] = np.array(ids), _unit_rows(vectors)
@@ -259,7 +311,8 @@ def _true_links(nodes: DataFrame, plan: Descent) -> dict[int, int]:
                 links = is_link @ np.array([copies[at] for at in block])
                 yield from zip(sampled[links > 0].tolist(), links[links > 0].tolist())
 
-    found = map_slices(nodes.select(*columns.columns, "copies"), search, "node bigint, n bigint")
+    everyone = nodes.select("node", "space", "vector", "copies")
+    found = map_slices(everyone, search, "node bigint, n bigint")
     return dict(found.groupBy("node").sum("n").collect())
 
 
@@ -416,10 +469,10 @@ def _per_node(nodes: DataFrame, lists: DataFrame, plan: Descent, keep: Keep) ->
     )
 
 
-def _recall(results: DataFrame, true_links: dict[int, int]) -> float:
+def _recall(results: DataFrame, true_links: dict[int, int]) -> float | None:
     """The mean share of their true links that some nodes got: in crowds or outside, the lower."""
     if not true_links:
-        return 1.0
+        return None
     sampled = results.where(f"node IN ({', '.join(map(str, true_links))})")
     shares: dict[bool, list[float]] = {}
     for node, crowded, n in sampled.selectExpr("node", "crowded", "n_links - copies + 1").collect():
@@ -427,16 +480,19 @@ def _recall(results: DataFrame, true_links: dict[int, int]) -> float:
     return min(sum(own) / len(own) for own in shares.values())
 
 
-def _search(nodes: DataFrame, plan: Descent, keep: Keep) -> tuple[DataFrame, float]:
+def _search(nodes: DataFrame, plan: Descent, keep: Keep) -> tuple[DataFrame, float | None]:
     """The result of ``_per_node`` after as many passes as the audit asks for, and its recall."""
     graph, true_links = _Graph(nodes, plan, keep), _true_links(nodes, plan)
     for seed in range(plan.max_passes):
         graph.descend(seed)
         results = keep(_per_node(nodes, graph.lists, plan, keep))
-        if (recall := _recall(results, true_links)) >= plan.min_recall:
+        if (recall := _recall(results, true_links)) is None or recall >= plan.min_recall:
             break
     else:
-        log.warning("recall is still %.3f after %d passes", recall, plan.max_passes)
+        shortfall = f"recall is still {recall:.3f} after {plan.max_passes} passes"
+        if recall < plan.required_recall:
+            raise RuntimeError(f"{shortfall}; allow more tables or passes")
+        log.warning(shortfall)
     return results, recall
 
 
@@ -447,7 +503,7 @@ def near_duplicate_vectors(embeddings: DataFrame, plan: Descent = Descent()) ->
     in double precision, reaches the threshold; no link is false. ``component_id`` is the least id
     that links reach, and the row with that id is ``kept``. All rows have the same recall: that of
     the returned links to other vectors, inside crowded components or outside, whichever is lower.
-    It is 1 if the audited vectors have no link to miss, so rare links need a larger ``audit_size``.
+    It is null if no audited vector has a link, so that there was nothing to measure.
 
     A row links with nothing, and is kept, if its id, label or vector is null, or if the vector is
     empty or zero or holds a null or non-finite number. Vectors of different lengths never link.

@@ -1,10 +1,12 @@
 """NN-descent against the cosines of all pairs."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from aulario.llm import neighbours
 from aulario.llm.neighbours import Descent, near_duplicate_vectors
 from tests.llm.support import least_reachable, with_clashing_columns
 from tests.support import assert_same_rows
@@ -52,7 +54,7 @@ def test_descent_mends_poor_seeds_and_the_audit_measures_it(spark):
     true_links = {row[0]: row[1] for row in brute_force(vectors, labels) if row[1]}
 
     def recall(**effort):
-        plan = Descent(tables=2, bucket_size=8, **effort)
+        plan = Descent(tables=2, bucket_size=8, required_recall=0, **effort)
         found = near_duplicate_vectors(table_of(spark, vectors, labels), plan).collect()
         shares = [row.n_links / true_links[row.vec_id] for row in found if row.n_links]
         assert max(shares) <= 1
@@ -92,11 +94,37 @@ def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
     labels = np.zeros(len(vectors), int)
     assert [row[1] for row in brute_force(vectors, labels)] == [1] * 100 + [399] * 400
     plan = Descent(tables=1, bucket_size=2, max_rounds=0, max_passes=1)
-    found = near_duplicate_vectors(table_of(spark, vectors, labels), plan).collect()
+    table = table_of(spark, vectors, labels)
+    with pytest.raises(RuntimeError, match="recall is still"):
+        near_duplicate_vectors(table.where("vec_id < 100"), plan)
+    found = near_duplicate_vectors(table, replace(plan, required_recall=0)).collect()
     of_pairs = sum(row.n_links for row in found if row.vec_id < 100) / 100
     assert of_pairs < 0.9 and found[0].audit_recall == pytest.approx(of_pairs)
 
 
+def test_vectors_that_share_a_direction_get_small_buckets_and_full_recall(spark, monkeypatch):
+    chance, sizes, seed_buckets = np.random.default_rng(5), [], neighbours._seed_buckets
+
+    def measured(*arguments):
+        seats = seed_buckets(*arguments)
+        sizes.append([row["count"] for row in seats.groupBy("group").count().collect()])
+        return seats
+
+    monkeypatch.setattr(neighbours, "_seed_buckets", measured)
+    vectors = chance.standard_normal((4096, 64)) + math.sqrt(0.7 / 0.3)
+    vectors[:100] = vectors[100:200] + 0.4 * chance.standard_normal((100, 64))
+    table = table_of(spark, vectors, np.zeros(len(vectors), int))
+    found = near_duplicate_vectors(table, Descent(audit_size=512)).collect()
+    assert sum(size**2 for size in sizes[0]) / sum(sizes[0]) < 1.5 * Descent.bucket_size
+    assert sum(row.component_id == row.vec_id - 100 for row in found) >= 95
+    assert found[0].audit_recall >= 0.99
+
+
+def test_recall_is_null_where_nothing_links(spark):
+    found = near_duplicate_vectors(table_of(spark, np.eye(3), np.zeros(3, int)))
+    assert_same_rows(found, [(n, 0, n, True, None) for n in range(3)])
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(at, vector, 0) for at, vector in enumerate(alone)]
