@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given, extra ones included. An empty
-table passes through every stage as an empty table.
+table passes through every stage as an empty table, and a text of any length is read in full.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document goes only if nothing else is left of it. Null and short texts stay as they are.
     """
     cleaned = passages.drop_repeats(on_all_cores(docs))
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
