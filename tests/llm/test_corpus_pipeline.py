@@ -80,6 +80,14 @@ def test_a_run_packs_exactly_what_was_drawn(spark, corpus, after):
     assert {row[:5] for row in found} == {row[:5] for row in after["packing"]}
 
 
+def test_later_stages_take_null_and_empty_texts(spark):
+    docs = documents(spark, [*PLANTED[:2], (2, None), (3, ""), CLEAN[0]]).drop("n_chars")
+    found = {name: apply(spark, docs, "").collect() for name, apply in corpus_pipeline.STAGES[1:]}
+    assert set(found["near_dedup"]) == set(found["substring_dedup"]) == set(docs.collect())
+    assert set(found["mixing"]) <= set(docs.collect())
+    assert [row.length for row in found["packing"] if row.doc_id] == [1] * 4
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
