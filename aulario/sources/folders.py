@@ -1,11 +1,15 @@
 """Folders on shared storage: looking into them, and scratch space for intermediate tables."""
 
+import io
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 STORE_SETTING = "spark.aulario.store"
 
@@ -57,6 +61,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_empty_file(spark: SparkSession, schema: StructType, path: str) -> None:
+    """Make a Parquet file with these columns and no rows, unless there is one at the path."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        pq.write_table(to_arrow_schema(schema).empty_table(), content := io.BytesIO())
+        with closing(file_system.create(location, False)) as file:
+            file.write(content.getvalue())
+
+
 def store_folder(spark: SparkSession) -> str | None:
     """Where jobs keep parsed facts and the index of capture files for later jobs, if anywhere."""
     return spark.conf.get(STORE_SETTING, None)

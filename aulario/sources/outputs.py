@@ -20,7 +20,15 @@ from pyspark.sql.types import StructType
 from aulario.operators.dedupe import latest
 from aulario.operators.joins import narrow_to, never_broadcast
 from aulario.session import shuffle_partitions
-from aulario.sources.folders import children, counting, exists, qualified, touch, write_counted
+from aulario.sources.folders import (
+    children,
+    counting,
+    exists,
+    qualified,
+    touch,
+    write_counted,
+    write_empty_file,
+)
 
 log = logging.getLogger(__name__)
 
@@ -174,6 +182,8 @@ class BucketedTable(Table):
                 return super()._write(rows)
             n_buckets = shuffle_partitions(self.spark)
             self.mark(f"buckets/{n_buckets}")
+            # Spark writes no file for an empty bucket, and other readers need one for the columns.
+            write_empty_file(self.spark, self._stored_schema, f"{self.path}/schema_00000.parquet")
         dealt = self._dealt(self.digested(rows).to(self._stored_schema))
         with self._in_catalog(rows.sparkSession, n_buckets) as name:
             n_rows = counting(dealt, lambda writer: writer.insertInto(name))

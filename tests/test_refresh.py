@@ -85,7 +85,8 @@ def test_a_stopped_refresh_leaves_no_trace_and_compaction_loses_nothing(deliver,
     assert deliver.table.read().count() == 7
     monkeypatch.setattr(refresh, "COMPACT_EVERY", 3)
     assert deliver(11, pages) == {"removed": 1}
-    assert deliver.stored("live_teachings/v2").count() == 6
+    by_revision = deliver.stored("live_teachings/v2").groupBy("revision").count()
+    assert_same_rows(by_revision, [(0, 7), (3, 2)])
 
 
 def test_changes_at_every_level_at_once_and_late_captures(deliver):
