@@ -15,7 +15,7 @@ Each operator takes and returns DataFrames; ``queries`` applies them to a folder
 ``structure``      drops faulty turns and repairs conversations by a run-length dynamic programme
 ``divergence``     compares the sources of each language by their use of terms
 ``token_files``    writes token ids as seekable Zstandard files and reads any documents back
-``warc``           writes and reads WARC files
+``warc``           writes WARC files, and reads them however damaged they are
 ``fixity``         locates damage in replicas of such files with Merkle trees
 =================  ===========================================================================
 """

@@ -281,7 +281,8 @@ def near_duplicate_groups(docs: DataFrame, rule: MinHash = MinHash()) -> DataFra
 
     A null or blank text has no shingles and links with nothing. Rows that share a ``doc_id`` are
     one document, linked through any of its texts. A row without ``doc_id`` links with nothing and
-    is kept, with a null component. Other columns are ignored; no rows give no rows.
+    is kept, with a null component. A text of any length is shingled in full. Other columns are
+    ignored; no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), utf8("text"))
     texts = texts.toDF(*_TEXT_KEY, "text")

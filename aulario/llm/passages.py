@@ -222,7 +222,7 @@ def remove_repeats(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
 
     Null and short texts come back as they are. Rows equal in id and text are one document and get
     the same result. Rows without an id come last, and a hash of the text orders rows with equal
-    ids. Other columns are ignored; no rows give no rows.
+    ids. A text of any length is searched in full. Other columns are ignored; no rows give no rows.
     """
     removed_chars = F.coalesce(F.length("row.text") - F.length("text"), F.lit(0)).cast("long")
     return _cleaned(docs.select("doc_id", "text"), chunker).select(
