@@ -101,7 +101,8 @@ def _findings(nodes: DataFrame, replicas: Sequence[str]) -> DataFrame:
     """Vote on what stands under each name; holding nothing under it is a vote too."""
     hashes = F.array_join(F.sort_array(F.collect_set(F.lower(F.hex("digest")))), ",")
     holding = F.struct(hashes.alias("sha256"), F.max("length").alias("length"))
-    held = nodes.groupBy("file", "node", "replica").agg(
+    together = nodes.repartition("file", "node")  # one shuffle, before digests are spelled out
+    held = together.groupBy("file", "node", "replica").agg(
         F.struct(holding.alias("what"), F.min("offset").alias("offset")).alias("own")
     )
     votes = F.array(*(F.col("held")[replica]["what"] for replica in replicas))
