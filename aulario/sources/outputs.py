@@ -36,6 +36,7 @@ log = logging.getLogger(__name__)
 DIGEST = "key_digest"
 # Up to this many keys are handed to the scan, which then skips all other buckets and pages.
 FEW_KEYS = 1000
+BUCKETS_SETTING, _BUCKETS_PER_CORE = "spark.aulario.buckets", 4
 
 # RFC 4180 in UTF-8. Naming the line separator keeps CR and CRLF inside quoted values untouched.
 _CSV = {
@@ -133,13 +134,19 @@ class Table:
         return exists(self.spark, f"{self.path}/_{note}")
 
 
+def _buckets_of_new_table(spark: SparkSession) -> int:
+    """What the session says, or else its shuffle partitions, but no more than a few per core."""
+    by_cores = _BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BUCKETS_SETTING, None) or min(shuffle_partitions(spark), by_cores))
+
+
 @dataclass(frozen=True)
 class BucketedTable(Table):
     """A Parquet table that is bucketed and sorted by the ``DIGEST`` of its ``key``.
 
     A batch is brought to the stored rows, which are never shuffled. One digest stands for the whole
-    key because Spark cannot use buckets for a join in which null equals null. A new table gets as
-    many buckets as the session has shuffle partitions. One that was written plain stays plain.
+    key because Spark cannot use buckets for a join in which null equals null. A table that was
+    written plain stays plain.
     """
 
     key: Sequence[str] = ()
@@ -173,14 +180,14 @@ class BucketedTable(Table):
         return rows if DIGEST in rows.columns else rows.withColumn(DIGEST, digest)
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
-        n_buckets = self.n_buckets() or shuffle_partitions(self.spark)
+        n_buckets = self.n_buckets() or _buckets_of_new_table(self.spark)
         return self.digested(rows).repartition(n_buckets, DIGEST)
 
     def _write(self, rows: DataFrame) -> int:
         if not (n_buckets := self.n_buckets()):
             if any(name[0] not in "_." for name in children(self.spark, self.path)):
                 return super()._write(rows)
-            n_buckets = shuffle_partitions(self.spark)
+            n_buckets = _buckets_of_new_table(self.spark)
             self.mark(f"buckets/{n_buckets}")
             # Spark writes no file for an empty bucket, and other readers need one for the columns.
             write_empty_file(self.spark, self._stored_schema, f"{self.path}/schema_00000.parquet")
@@ -279,7 +286,7 @@ class KeyedTable:
     An update appends the changed rows and ``read`` picks the winners, so a batch writes its own
     size rather than the table's, and batches may come in any order, twice or in part. Rows are
     stored in buckets, so neither shuffles the table. ``compact`` moves on to a version without the
-    superseded rows, with as many buckets as the session then has shuffle partitions.
+    superseded rows, with as many buckets as a new table would then get.
     """
 
     table: Table
