@@ -184,6 +184,7 @@ EXPECTED = {
             ("C", "Arte", T4, [("Sede", "Enna")]),
         ],
     ),
+    "teacher_workload": (None, [(1, None, None, 4, 0, 18, 18.0)]),
     "course_wide_table": (None, [("Sede", 2, 1, 4), ("sede", 1, 1, 4)]),
 }
 
@@ -203,3 +204,17 @@ def found(spark, tmp_path_factory):
 def test_query(found, name):
     (columns, rows), result = EXPECTED[name], found[name].result()
     assert_same_rows(result.select(columns.split()) if columns else result, rows)
+
+
+def test_teachers_share_the_credits_of_a_page_that_counts_once(spark, tmp_path):
+    lines = table(
+        "row_id id_corso source_url cfu docente_titolare error",
+        (1, "A", "u1", "6", "Neri"),
+        (2, "B", "u1", "9.0", " Rossi\xa0 A \r\n\nROSSI A\nRossi A"),
+        (3, "B", "u1", None, None, "gone"),
+        (4, "A", "u2", "3", "Rossi A"),
+        (5, "A", "u3", "tre", " "),
+    )
+    found = QUERIES["teacher_workload"](spark, write_tables(tmp_path, teaching_exports=lines))
+    expected = [("Rossi A", 2, 1, 12, 7.5), ("ROSSI A", 1, 1, 9, 4.5), (None, 1, 0, 0, 0.0)]
+    assert_same_rows(found.drop("site_id", "anno_di_offerta"), expected)
