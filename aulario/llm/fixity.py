@@ -12,7 +12,7 @@ named after them. So a byte that is lost or inserted changes no range but its ow
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from aulario.llm.warc import scan_warc
 from aulario.operators.joins import join_usually_small
-from aulario.operators.ordered import last_seen, scan_in_order
 from aulario.sources.folders import stage
 
 FAN_OUT = 32
-LEAVES = "offset bigint, length bigint, digest binary, node bigint"
+_NAME_BITS = 64
+LEAVES = "offset bigint, length bigint, digest binary, node bigint, ranges array<bigint>"
 _RECORD_ID = re.compile(rb"(?:[^\r]++\r\n)+?WARC-Record-ID:[ \t]*([^\r]*)", re.IGNORECASE)
 
 
@@ -54,10 +54,21 @@ def _leaves(stretches: Iterator[tuple]) -> Iterator[tuple]:
             identity = found[1] if (found := _RECORD_ID.match(record)) else digest
             seen[identity] += 1
             name = hashlib.sha256(b"%d %b" % (seen[identity], identity)).digest()
-            node = int.from_bytes(name[:8], signed=True)
+            node = int.from_bytes(name[: _NAME_BITS // 8], signed=True)
         yield offset, length, digest, node
 
 
+def in_ranges(leaves: Iterable[tuple], fan_out: int = FAN_OUT) -> Iterator[tuple]:
+    """Add its ``ranges``, narrowest first, to each leaf of a file; they come in order of offset."""
+    ranges: list[int] = []
+    for *leaf, node in leaves:
+        opened = 0
+        while node is not None and opened < _NAME_BITS and node % fan_out ** (opened + 1) == 0:
+            opened += 1
+        ranges = [node] * opened + ranges[opened:]
+        yield *leaf, node, ranges
+
+
 def build_trees(leaves: DataFrame, fan_out: int = FAN_OUT) -> MerkleTrees:
     """The trees over rows of ``replica``, ``file`` and ``LEAVES``; a null ``node`` is unreadable.
 
@@ -69,23 +80,21 @@ def build_trees(leaves: DataFrame, fan_out: int = FAN_OUT) -> MerkleTrees:
         raise ValueError("a node needs two children")
     file, own = ["replica", "file"], ["offset", "length", "digest", "node"]
     placed = leaves.where("replica IS NOT NULL AND digest IS NOT NULL AND offset >= 0")
-    placed = stage(placed.select(*file, *own).fillna({"file": ""}), "merkle")
+    placed = stage(placed.select(*file, *own, "ranges").fillna({"file": ""}), "merkle")
     longest = placed.groupBy(*file).count().agg(F.max("count")).first()[0] or 0
-    widths = [fan_out**level for level in range(1, 63) if fan_out**level < longest]
-    starts = {f"up{n}": last_seen(F.when(F.col("node") % n == 0, F.col("node"))) for n in widths}
-    if starts:
-        placed = scan_in_order(placed, file, ["offset", "digest"], **starts)
-    # No multiple of a width is -1, so that can name the range with which a file begins.
-    above = F.array(*(F.coalesce(name, F.lit(-1)) for name in starts), F.lit(-1).cast("long"))
+    height = sum(fan_out**level < longest for level in range(1, _NAME_BITS))
+    # No multiple of the fan-out is -1, so that can name the range with which a file begins.
+    named = (F.coalesce(F.get("ranges", level), F.lit(-1)) for level in range(height))
+    above = F.array(*named, F.lit(-1).cast("long"))
     levels = [placed.select(*file, *own, above.alias("above"))]
     children = F.sort_array(F.collect_set(F.struct("offset", F.hex("digest").alias("hex"))))
-    for _ in range(len(widths) + 1):
+    for _ in range(height + 1):
         parents = levels[-1].groupBy(*file, "above").agg(
             F.min("offset").alias("offset"),
             (F.max(F.col("offset") + F.col("length")) - F.min("offset")).alias("length"),
             F.unhex(F.sha2(F.unhex(F.array_join(children["hex"], "")), 256)).alias("digest"),
         )
-        moved_up = {"node": F.col("above")[0], "above": F.slice("above", 2, len(widths))}
+        moved_up = {"node": F.col("above")[0], "above": F.slice("above", 2, height)}
         levels.append(stage(parents.withColumns(moved_up), "merkle"))
     return MerkleTrees(levels)
 
@@ -168,8 +177,12 @@ def audit(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
 
 def audit_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """``audit`` for copies of a folder of WARC files, given by the names of the replicas."""
+
+    def leaves(stretches: Iterator[tuple]) -> Iterator[tuple]:
+        return in_ranges(_leaves(stretches))
+
     copies = (
-        scan_warc(spark, path, _leaves, LEAVES).withColumn("replica", F.lit(name))
+        scan_warc(spark, path, leaves, LEAVES).withColumn("replica", F.lit(name))
         for name, path in folders.items()
     )
     return audit(build_trees(reduce(DataFrame.union, copies)), list(folders))

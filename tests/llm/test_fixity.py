@@ -3,11 +3,12 @@
 import gzip
 import hashlib
 import re
+from itertools import groupby
 
 import pytest
 
 from aulario.llm import fixity
-from aulario.llm.fixity import LEAVES, audit, audit_folders, build_trees
+from aulario.llm.fixity import LEAVES, audit, audit_folders, build_trees, in_ranges
 from aulario.llm.warc import parse_records, read_warc, write_warc
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -41,8 +42,12 @@ def records_of(data):
 
 def trees_of(spark, rows, **shape):
     """Rows of replica, file, offset and record; a record is named by its offset."""
-    leaves = [(*row[:3], len(row[3]), hashlib.sha256(row[3]).digest(), row[2]) for row in rows]
-    table = spark.createDataFrame(leaves, f"replica string, file string, {LEAVES}")
+    leaves = []
+    for file, own in groupby(rows, lambda row: row[:2]):
+        own = sorted(own, key=lambda row: row[2] or 0)
+        hashed = ((at, len(record), hashlib.sha256(record).digest(), at) for *_, at, record in own)
+        leaves += [(*file, *leaf) for leaf in in_ranges(hashed, **shape)]
+    table = spark.createDataFrame(leaves[::-1], f"replica string, file string, {LEAVES}")
     return build_trees(with_clashing_columns(table), **shape)
 
 
