@@ -1,6 +1,6 @@
 """Structured Streaming jobs over files that arrive in an inbox, one folder per input table.
 
 Rows may arrive in any order or days late, and captures and attempts more than once. None may be
-dropped, so these jobs put no watermark on a row's own time. The streams of captures keep bounded
-state or none. The monitors remember a few bytes per key for good, on disk through RocksDB.
+dropped, so these jobs put no watermark on a row's own time. Their state is bounded all the same:
+a key is remembered for some hours after it arrived, and older rows are looked up in a table.
 """

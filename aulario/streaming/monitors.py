@@ -1,85 +1,124 @@
 """Watching a crawl while it runs: its requests, its hosts and its writes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aulario.operators.dedupe import first_arrivals
 from aulario.plans.exports import RUN
 from aulario.plans.fetches import MAX_ATTEMPTS
-from aulario.streaming.runner import Inbox, keep_totals, read_inbox, replay
+from aulario.streaming.runner import Batch, Inbox, catch_up, read_inbox, replay
+from aulario.streaming.totals import Totals, claim, count_once
+
+
+def _one_if(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)
 
 
-def track_requests(spark: SparkSession, inbox: str | Inbox, output_dir: str) -> DataFrame:
+def track_requests(
+    spark: SparkSession, inbox: str | Inbox, output_dir: str, memory_hours: float = 6
+) -> DataFrame:
     """Keep ``request_outcomes``: whether each request is done, failed or pending; returns it.
 
-    The two streams meet in one aggregate instead of a stream-stream join, so either may come first
-    and the state is one row per request rather than every attempt.
+    The two streams add to the same totals instead of being joined, so either may come first and
+    nothing waits for a partner. The stream remembers ids for ``memory_hours``.
     """
+    totals = Totals(
+        spark,
+        f"{output_dir}/request_outcomes",
+        "request_id bigint, requested boolean, n_attempts bigint, done_at timestamp",
+        {"requested": F.max, "n_attempts": F.sum, "done_at": F.min},
+    )
     requests = read_inbox(spark, inbox, "teaching_requests").where("url != ''")
-    attempts = read_inbox(spark, inbox, "fetch_log").select(
-        "request_id", "attempt_id", F.when(F.col("ok"), F.col("started_at")).alias("done_at")
+    asked = requests.selectExpr(
+        "request_id", "requested_at AS made_at", "true AS requested", "0 AS n_attempts"
     )
+    tried = read_inbox(spark, inbox, "fetch_log").selectExpr(
+        "request_id",
+        "attempt_id",
+        "started_at AS made_at",
+        "1 AS n_attempts",
+        "IF(ok, started_at, NULL) AS done_at",
+    )
+    events, key = asked.unionByName(tried, allowMissingColumns=True), ["request_id", "attempt_id"]
+    counted = count_once(events, key, "made_at", timedelta(hours=memory_hours), totals)
     outcome = (
         F.when(F.col("done_at").isNotNull(), "done")
         .when(F.col("n_attempts") >= MAX_ATTEMPTS, "failed")
         .otherwise("pending")
     )
-    totals = (
-        requests.select("request_id")
-        .unionByName(first_arrivals(attempts, ["attempt_id"]), allowMissingColumns=True)
-        .groupBy("request_id")
-        .agg(
-            F.bool_or(F.col("attempt_id").isNull()).alias("requested"),
-            F.count("attempt_id").alias("n_attempts"),
-            F.min("done_at").alias("done_at"),
-        )
-        .select("request_id", outcome.alias("outcome"), "n_attempts", "done_at", "requested")
-    )
-    outcomes = totals.where("requested").drop("requested")
-    return keep_totals(outcomes, ["request_id"], f"{output_dir}/request_outcomes")
-
-
-def track_hosts(spark: SparkSession, inbox: str | Inbox, output_dir: str) -> DataFrame:
-    """Keep ``fetch_health``: attempts, failures, retries and load time per host and UTC hour."""
-    attempts = read_inbox(spark, inbox, "fetch_log").drop("request_id", "url", "page_id", "error")
-    totals = (
-        first_arrivals(attempts, ["attempt_id"])
-        .select("*", F.window("started_at", "1 hour")["start"].alias("hour_start"))
-        .groupBy("host", "hour_start")
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.count_if(~F.col("ok")).alias("n_failed"),
-            F.count_if(F.col("attempt") > 0).alias("n_retries"),
-            F.avg(F.when(F.col("ok"), F.col("elapsed_ms"))).alias("mean_ms"),
-        )
+    known = counted.where("requested")
+    return known.select("request_id", outcome.alias("outcome"), "n_attempts", "done_at")
+
+
+def track_hosts(
+    spark: SparkSession, inbox: str | Inbox, output_dir: str, memory_hours: float = 6
+) -> DataFrame:
+    """Keep ``fetch_health``: attempts, failures, retries and load time per host and UTC hour.
+
+    The stream remembers ids for ``memory_hours``. An hour stays open to attempts of any age.
+    """
+    load_ms = F.when(F.col("ok"), F.col("elapsed_ms"))
+    amounts = {
+        "n_attempts": F.lit(1),
+        "n_failed": _one_if(~F.col("ok")),
+        "n_retries": _one_if(F.col("attempt") > 0),
+        "n_timed": _one_if(load_ms.isNotNull()),
+        "total_ms": load_ms,
+    }
+    columns = "host string, hour_start timestamp, " + ", ".join(f"{own} bigint" for own in amounts)
+    totals = Totals(spark, f"{output_dir}/fetch_health", columns, dict.fromkeys(amounts, F.sum))
+    attempts = read_inbox(spark, inbox, "fetch_log").select(
+        "attempt_id",
+        "started_at",
+        "host",
+        F.window("started_at", "1 hour")["start"].alias("hour_start"),
+        *(amount.alias(name) for name, amount in amounts.items()),
     )
-    return keep_totals(totals, ["host", "hour_start"], f"{output_dir}/fetch_health")
+    memory = timedelta(hours=memory_hours)
+    counted = count_once(attempts, ["attempt_id"], "started_at", memory, totals)
+    timing = "total_ms", "n_timed"
+    return counted.withColumn("mean_ms", F.try_divide(*timing)).drop(*timing)
 
 
 def track_runs(spark: SparkSession, inbox: str | Inbox, output_dir: str) -> DataFrame:
     """Keep ``run_progress``: the lines, distinct teachings and failures of each run; returns it.
 
-    Streams cannot count distinct values, so each teaching leaves a mark the first time it is seen
-    and another the first time it loads. The failures are the difference between the two counts.
+    A teaching counts as failed when it is first seen, which is taken back when it first loads. The
+    stream has no state: both marks are looked up among those stored for the runs of the batch.
     """
-    lines = read_inbox(spark, inbox, "teaching_exports")
-    marks = F.when(F.isnull("error"), F.lit(["seen", "loaded"])).otherwise(F.lit(["seen"]))
-    marked = lines.select(*RUN, "id_corso", "source_url", F.explode(marks).alias("mark"))
-    firsts = first_arrivals(marked, marked.columns)
-    seen, loaded = (F.count_if(F.col("mark") == mark) for mark in ("seen", "loaded"))
-    totals = (
-        lines.select(*RUN, "flush_no", "written_at")
-        .unionByName(firsts.select(*RUN, "mark"), allowMissingColumns=True)
-        .groupBy(*RUN)
-        .agg(
-            F.count_if(F.isnull("mark")).alias("n_written"),
-            seen.alias("n_teachings"),
-            (seen - loaded).alias("n_failed"),
+    totals = Totals(
+        spark,
+        f"{output_dir}/run_progress",
+        "site_id bigint, run_id bigint, n_written bigint, n_teachings bigint, n_failed bigint, "
+        "last_flush_no int, last_written_at timestamp",
+        dict.fromkeys(["n_written", "n_teachings", "n_failed"], F.sum)
+        | dict.fromkeys(["last_flush_no", "last_written_at"], F.max),
+    )
+    teaching, is_seen = [*RUN, "id_corso", "source_url"], F.col("mark") == "seen"
+    earned = F.when(F.bool_or(F.isnull("error")), F.lit(["seen", "loaded"]))
+
+    def store(lines: DataFrame, batch: Batch) -> None:
+        teachings = lines.groupBy(*teaching).agg(
+            F.count("*").alias("n_written"),
             F.max("flush_no").alias("last_flush_no"),
             F.max("written_at").alias("last_written_at"),
+            earned.otherwise(F.lit(["seen"])).alias("marks"),
         )
-    )
-    return keep_totals(totals, RUN, f"{output_dir}/run_progress")
+        runs, ends = Observation(), (F.min("run_id").alias("first"), F.max("run_id").alias("last"))
+        teachings = batch.keep(teachings.observe(runs, *ends))
+        spans = {"run_id": (runs.get["first"], runs.get["last"])}
+        marks = teachings.select(*teaching, F.explode("marks").alias("mark"))
+        new = claim(marks, marks.columns, f"{totals.path}_counted", batch, spans=spans).select(
+            *RUN,
+            _one_if(is_seen).alias("n_teachings"),
+            F.when(is_seen, 1).otherwise(-1).alias("n_failed"),
+        )
+        totals.add(teachings.unionByName(new, allowMissingColumns=True), batch)
+
+    arrivals = read_inbox(spark, inbox, "teaching_exports")
+    catch_up(arrivals.select(*teaching, "flush_no", "written_at", "error"), totals.path, store)
+    return totals.read()
 
 
 def stream_request_outcomes(

@@ -1,17 +1,17 @@
 """Reading an inbox as a stream, keeping a table current from it, and replaying archived tables."""
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from aulario.operators.dedupe import latest
 from aulario.session import overridden
-from aulario.sources.folders import exists, is_folder, scratch_folder
-from aulario.sources.outputs import KeyedTable, Table
+from aulario.sources.folders import Keep, exists, is_folder, scratch_folder, workspace
+from aulario.sources.outputs import KeyedTable
 from aulario.sources.tables import SCHEMAS, read_table
 
 COMPACT_EVERY = 50
@@ -49,38 +49,50 @@ def read_inbox(spark: SparkSession, inbox: str | Inbox, table: str) -> DataFrame
     return reader.schema(SCHEMAS[table]).parquet(inbox.folders[table], pathGlobFilter=pattern)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:
-    """Process whatever arrived since the progress saved beside the table at ``path``, then stop."""
-    unset = {key: value for key, value in _STATE_STORE.items() if not spark.conf.get(key, None)}
-    writer = writer.option("checkpointLocation", f"{path}_progress").trigger(availableNow=True)
-    with overridden(spark, unset):
-        query = writer.start()
-    query.awaitTermination()
+@dataclass(frozen=True)
+class Batch:
+    """One portion of a stream. It has the same ``number`` and rows when it runs again.
 
+    What ``keep`` writes down is removed when the batch ends.
+    """
 
-def keep_current(
-    changes: DataFrame, table: KeyedTable, prepare: Callable[[DataFrame, int], DataFrame]
-) -> None:
-    """Put each prepared batch into the table. Running a batch again after a crash is harmless."""
+    number: int
+    keep: Keep
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.put(prepare(batch, batch_id))
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            table.compact()
+    @property
+    def compacts(self) -> bool:
+        """Whether it is this batch's turn to tidy up the tables."""
+        return self.number % COMPACT_EVERY == COMPACT_EVERY - 1
+
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """The rows with this batch's number as ``batch_id``."""
+        return rows.withColumn("batch_id", F.lit(self.number).cast("bigint"))
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(store)
-    catch_up(changes.sparkSession, writer, table.table.path)
 
+def catch_up(stream: DataFrame, path: str, store: Callable[[DataFrame, Batch], None]) -> None:
+    """Store whatever arrived since the progress saved beside the table at ``path``, then stop."""
+    spark = stream.sparkSession
 
-def keep_totals(totals: DataFrame, key: Sequence[str], path: str) -> DataFrame:
-    """Store a streaming aggregate by writing only the groups that a batch changed; returns it."""
+    def store_batch(rows: DataFrame, number: int) -> None:
+        with workspace(spark, "batch") as keep:
+            store(rows, Batch(number, keep))
 
-    def stamp(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    unset = {key: value for key, value in _STATE_STORE.items() if not spark.conf.get(key, None)}
+    writer = stream.writeStream.foreachBatch(store_batch).trigger(availableNow=True)
+    with overridden(spark, unset):
+        query = writer.start(checkpointLocation=f"{path}_progress")
+    query.awaitTermination()
+
+
+def keep_current(changes: DataFrame, table: KeyedTable) -> None:
+    """Put each batch's latest row per key into the table. Running a batch again is harmless."""
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        table.put(latest(rows, table.key, table.order))
+        if batch.compacts:
+            table.compact()
 
-    table = KeyedTable(Table.like(stamp(totals, 0), path), key, ["batch_id"])
-    keep_current(totals, table, stamp)
-    return table.read().drop("batch_id")
+    catch_up(changes, table.table.path, store)
 
 
 def _watchable(spark: SparkSession, data_dir: str, table: str, output_dir: str) -> str:

@@ -5,13 +5,15 @@ import random
 import time
 from datetime import UTC, datetime, timedelta
 
+import duckdb
 import pytest
 
 from aulario.operators.dedupe import first_arrivals
-from aulario.sources.outputs import KeyedTable, Table
+from aulario.queries import equivalent_sql
+from aulario.sources.outputs import Table
 from aulario.streaming import captures, monitors, runner
 from tests.sites import teaching_page
-from tests.support import assert_same_rows, read_rows, write_rows
+from tests.support import assert_same_rows, plan_of, read_rows, write_rows
 
 STREAMS = [
     (captures.ingest_teachings, captures.stream_teaching_ingest, ["catalog_pages"]),
@@ -44,24 +46,71 @@ def test_any_cut_with_restarts_and_compaction(
     assert_same_rows(result, replayed(spark, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    ("job", "replayed", "table", "last_write"),
+    [
+        (monitors.track_hosts, monitors.stream_fetch_health, "fetch_log", 3),
+        (monitors.track_runs, monitors.stream_run_progress, "teaching_exports", 2),
+    ],
+)
 def test_a_batch_that_dies_after_writing_is_not_counted_twice(
-    spark, awkward_dir, tmp_path, monkeypatch
+    spark, awkward_dir, tmp_path, monkeypatch, job, replayed, table, last_write
 ):
-    inbox, output, put = tmp_path / "inbox", str(tmp_path / "output"), KeyedTable.put
+    """The second batch writes the ledger, the compacted totals and its own share, in that order."""
+    inbox, output, append, written = tmp_path / "inbox", str(tmp_path / "output"), Table.append, []
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
 
-    def dying(table, rows):
-        put(table, rows)
-        raise ConnectionError
+    def dying(stored, rows):
+        written.append(append(stored, rows))
+        if len(written) == last_write:
+            raise ConnectionError
 
-    deliver(awkward_dir, inbox, "fetch_log", 0)
-    monitors.track_hosts(spark, str(inbox), output)
-    deliver(awkward_dir, inbox, "fetch_log", 1)
+    deliver(awkward_dir, inbox, table, 0)
+    job(spark, str(inbox), output)
+    deliver(awkward_dir, inbox, table, 1)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="ConnectionError"):
-        patch.setattr(KeyedTable, "put", dying)
-        monitors.track_hosts(spark, str(inbox), output)
-    deliver(awkward_dir, inbox, "fetch_log", 2)
-    result = monitors.track_hosts(spark, str(inbox), output)
-    assert_same_rows(result, monitors.stream_fetch_health(spark, awkward_dir))
+        patch.setattr(Table, "append", dying)
+        job(spark, str(inbox), output)
+    monkeypatch.undo()
+    deliver(awkward_dir, inbox, table, 2)
+    database = duckdb.connect()
+    database.execute(f"CREATE VIEW {table} AS FROM '{awkward_dir}/{table}.parquet'")
+    expected = database.sql(equivalent_sql(replayed)).fetchall()
+    assert_same_rows(job(spark, str(inbox), output), expected)
+
+
+def test_a_monitor_forgets_ids_and_still_counts_a_very_late_copy_once(spark, tmp_path):
+    def track(times):
+        rows = [{"attempt_id": n, "host": "h", "started_at": at} for n, at in times.items()]
+        write_rows(tmp_path / f"inbox/fetch_log/{time.time_ns()}.parquet", "fetch_log", rows)
+        return monitors.track_hosts(spark, str(tmp_path / "inbox"), str(tmp_path), 1e-5)
+
+    now = datetime.now(UTC)
+    first = {0: now - timedelta(days=400), 1: now, 2: now + timedelta(days=1)}
+    for times in (first, {3: now}, {4: now}):
+        track(times)
+    state = spark.read.load(str(tmp_path / "fetch_health_progress"), "statestore")
+    assert_same_rows(state.select("key.attempt_id"), [(3,), (4,)])
+    assert [path.name for path in tmp_path.glob("*_progress/state/*")] == ["0"]
+    hours = track(first | {5: first[0]})
+    assert "Exchange" not in plan_of(hours)
+    assert [hour.n_attempts for hour in hours.sort("hour_start").collect()] == [2, 3, 1]
+
+
+def test_a_later_success_takes_a_failure_back_without_any_state(spark, tmp_path):
+    def track(*lines):
+        known = {"site_id": 1, "id_corso": "C", "flush_no": 0}
+        rows = [known | dict(zip(("run_id", "source_url", "error"), line)) for line in lines]
+        path = tmp_path / f"inbox/teaching_exports/{time.time_ns()}.parquet"
+        write_rows(path, "teaching_exports", rows)
+        runs = monitors.track_runs(spark, str(tmp_path / "inbox"), str(tmp_path))
+        return runs.select("run_id", "n_written", "n_teachings", "n_failed")
+
+    first = track((1, "a", "timeout"), (1, "a", "timeout"), (1, "b", None), (2, "a", "timeout"))
+    assert_same_rows(first, [(1, 3, 2, 1), (2, 1, 1, 1)])
+    track((1, "a", None), (1, "b", "timeout"))
+    assert_same_rows(track(), [(1, 5, 2, 0), (2, 1, 1, 1)])
+    assert not list(tmp_path.glob("*_progress/state/*"))
 
 
 def test_live_files_follow_a_replayed_archive(spark, awkward_dir, tmp_path):
