@@ -28,6 +28,7 @@ _SKIPPABLE_SIZE, _FOOTER_SIZE = map(struct.calcsize, (_SKIPPABLE, _FOOTER))
 _FRAME = np.dtype([("stored", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 _DOCUMENT = np.dtype([("has_id", "?"), ("doc_id", "<i8"), ("n_frames", "<u4")])
 _READ_BYTES = 4 * 2**20
+_CHECKED_AT_ONCE = 1024
 
 
 class DamagedShard(ValueError):
@@ -139,12 +140,33 @@ class ShardReader:
         first, stop = (int(self._doc_ids.searchsorted(doc_id, side)) for side in ("left", "right"))
         return range(self._n_without_id + first, self._n_without_id + stop)
 
+    def _doc_id(self, place: int) -> int | None:
+        nth = place - self._n_without_id
+        return int(self._doc_ids[nth]) if nth >= 0 else None
+
+    def _start(self, place: int) -> int:
+        return int(self._plain_offsets[self._first_frames[place]]) // self._id_type.itemsize
+
+    def summary(self) -> tuple[int | None, int | None, int, int]:
+        """What ``write_shard`` returned for this file."""
+        return self._doc_id(0), self._doc_id(len(self) - 1), len(self), self._start(len(self))
+
     def documents(self, places: range) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """For consecutive places: the document's id, the file's tokens before it, and its ids."""
         borders = self._first_frames[places.start : places.stop + 1].tolist()
         frames = self._unpacked(borders[0], borders[-1])
         for place, first, stop in zip(places, borders, borders[1:]):
-            nth = place - self._n_without_id
-            start = int(self._plain_offsets[first]) // self._id_type.itemsize
             ids = np.frombuffer(b"".join(islice(frames, stop - first)), self._id_type)
-            yield int(self._doc_ids[nth]) if nth >= 0 else None, start, ids
+            yield self._doc_id(place), self._start(place), ids
+
+    def damaged_documents(self) -> Iterator[tuple[int | None, int, int, str]]:
+        """Check all frames. For each document with a bad one: its id, start, length and fault."""
+        place = 0
+        while place < len(self):
+            try:
+                for _ in self.documents(range(place, min(place + _CHECKED_AT_ONCE, len(self)))):
+                    place += 1
+            except DamagedShard as error:
+                start, end = self._start(place), self._start(place + 1)
+                yield self._doc_id(place), start, end - start, str(error)
+                place += 1

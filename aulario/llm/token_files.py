@@ -4,7 +4,8 @@ A folder holds ``.zst`` files (see ``shards``), whose names sort in the order of
 and the Parquet table ``manifest``, which is written last. ``storage`` tells where it may be.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -25,6 +26,8 @@ from aulario.sources.folders import children, qualified, stage
 
 _SHARD = "file string, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+_DAMAGE = "file string, doc_id bigint, n_docs bigint, start bigint, n_tokens bigint, fault string"
+_SUMMARY = ("first_id", "last_id", "n_docs", "n_tokens")
 
 
 def _running_totals(rows: DataFrame, order: list[str], **amounts) -> DataFrame:
@@ -107,6 +110,22 @@ def _requests_by_shard(manifest: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _opened(folder: str, shard: dict) -> Iterator[ShardReader]:
+    """A file of the manifest. One that is sound in itself may still be another than was written."""
+    with open_file(f"{folder}/{shard['file']}") as file:
+        reader = ShardReader(file)
+        if reader.summary() != tuple(shard[name] for name in _SUMMARY):
+            raise DamagedShard("the file is not the one that the manifest describes")
+        yield reader
+
+
+def _per_shard(requests: DataFrame, order: list[str], read: Callable, schema: str) -> DataFrame:
+    by_shard = requests.select(F.struct("file", "start", *_SUMMARY).alias("shard"), *order)
+    partitions = shuffle_partitions(requests.sparkSession)
+    return map_ordered_groups(by_shard, order, read, schema, partitions)
+
+
 def read_token_files(
     spark: SparkSession, folder: str, wanted: DataFrame | None = None
 ) -> DataFrame:
@@ -115,7 +134,7 @@ def read_token_files(
     Returns ``doc_id``, ``start`` (the tokens of all stored documents before it), ``n_tokens`` and
     ``ids`` (little-endian unsigned 32-bit numbers). Only files that can hold a wanted id are
     opened, and only the frames of wanted documents are fetched and unpacked. A frame that fails its
-    checksum stops the job with its file and number.
+    checksum stops the job with its file and number, as does a file that contradicts the manifest.
 
     Wanted ids that are null or not stored find nothing, and repeated ones count once.
     """
@@ -127,8 +146,7 @@ def read_token_files(
 
     def read(shard: dict, own: Iterator[tuple]) -> Iterator[tuple]:
         try:
-            with open_file(f"{folder}/{shard['file']}") as file:
-                reader = ShardReader(file)
+            with _opened(folder, shard) as reader:
                 for (asked,) in own:
                     places = range(len(reader)) if asked is None else reader.places_of(asked)
                     for doc_id, start, ids in reader.documents(places):
@@ -137,5 +155,27 @@ def read_token_files(
         except DamagedShard as error:
             raise DamagedShard(f"{folder}/{shard['file']}: {error}") from error
 
-    by_shard = requests.select(F.struct("file", "start").alias("shard"), "doc_id")
-    return map_ordered_groups(by_shard, ["doc_id"], read, _DOCUMENT, shuffle_partitions(spark))
+    return _per_shard(requests, ["doc_id"], read, _DOCUMENT)
+
+
+def find_damage(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every frame of every file, and list all that cannot be read; no rows if all is sound.
+
+    A row names the ``file``, the ``fault``, and the ``n_tokens`` from ``start`` that are lost. A bad
+    frame costs only its own ``doc_id``. A file that is missing, cut, exchanged or damaged in its
+    seek table gives one row for all its ``n_docs``, with a null ``doc_id``.
+    """
+    folder = qualified(spark, folder)
+
+    def check(shard: dict, _: Iterator[tuple]) -> Iterator[tuple]:
+        whole = shard["file"], None, shard["n_docs"], shard["start"], shard["n_tokens"]
+        try:
+            with _opened(folder, shard) as reader:
+                for doc_id, start, n_tokens, fault in reader.damaged_documents():
+                    yield shard["file"], doc_id, 1, shard["start"] + start, n_tokens, fault
+        except FileNotFoundError:
+            yield *whole, "the file is missing"
+        except DamagedShard as error:
+            yield *whole, str(error)
+
+    return _per_shard(read_manifest(spark, folder), [], check, _DAMAGE)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from aulario.llm import queries
 from aulario.llm.shards import DamagedShard, Layout, ShardReader, write_shard
-from aulario.llm.token_files import read_token_files, write_token_files
+from aulario.llm.token_files import find_damage, read_token_files, write_token_files
 from aulario.llm.tokens import WordEncoder
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, read_rows
@@ -151,6 +151,28 @@ def test_wanted_documents_need_no_other_file_or_frame(spark, unmerged, write, ex
         read(0)
 
 
+def test_all_damage_is_listed_in_one_pass(spark, unmerged, write, expected, tmp_path):
+    rows = [(n, prose(n, 30)) for n in range(80)]
+    flipped, cut, missing, exchanged, *_, last = write(rows).sort("shard").collect()
+    assert find_damage(spark, str(tmp_path)).isEmpty()
+
+    data = bytearray((tmp_path / flipped.file).read_bytes())
+    for frame in (0, data.rindex(zstandard.FRAME_HEADER)):
+        data[frame] ^= 1
+    (tmp_path / flipped.file).write_bytes(data)
+    (tmp_path / cut.file).write_bytes((tmp_path / cut.file).read_bytes()[:-1])
+    (tmp_path / missing.file).unlink()
+    (tmp_path / exchanged.file).write_bytes((tmp_path / last.file).read_bytes())
+
+    hit = [expected(rows)[doc_id] for doc_id in (flipped.first_id, flipped.last_id)]
+    lost = [(flipped.file, doc_id, 1, start, n_tokens) for doc_id, start, n_tokens, _ in hit]
+    lost += [(s.file, None, s.n_docs, s.start, s.n_tokens) for s in (cut, missing, exchanged)]
+    assert_same_rows(find_damage(spark, str(tmp_path)).drop("fault"), lost)
+    wanted = spark.createDataFrame([(exchanged.first_id,)], "doc_id long")
+    with pytest.raises(Exception, match="not the one that the manifest describes"):
+        read_token_files(spark, str(tmp_path), wanted).collect()
+
+
 def test_copies_of_one_row_are_spread_over_tasks(unmerged, write):
     manifest = write([(1, "same")] * 400, Layout()).collect()
     assert sum(row.n_docs for row in manifest) == 400 > 2 * max(row.n_docs for row in manifest)
@@ -158,6 +180,7 @@ def test_copies_of_one_row_are_spread_over_tasks(unmerged, write):
 
 def test_no_rows_give_no_files_and_a_used_folder_is_refused(spark, write, tmp_path):
     assert write([]).isEmpty() and read_token_files(spark, str(tmp_path)).isEmpty()
+    assert find_damage(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileExistsError):
         write([(1, "more")])
 
