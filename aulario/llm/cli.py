@@ -12,6 +12,7 @@ COMMANDS = (
     queries.near_duplicate_documents,
     queries.documents_without_repeats,
     queries.source_mixture,
+    queries.mixture_residuals,
     queries.packed_sequences,
     queries.document_fingerprints,
     queries.near_duplicate_embeddings,
@@ -21,6 +22,11 @@ COMMANDS = (
     queries.source_divergence,
     queries.stored_token_ids,
 )
+# Parameter of a query -> the option that sets it.
+_OPTIONS = {
+    "output_dir": ("--output", {"required": True, "help": "folder for the files it writes"}),
+    "topic_column": ("--topic-column", {"help": "column of documents; default: guess by keywords"}),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -35,8 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(query=query)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
-        if "output_dir" in inspect.signature(query).parameters:
-            command.add_argument("--output", required=True, help="folder for the files it writes")
+        for name in _OPTIONS.keys() & inspect.signature(query).parameters:
+            flag, details = _OPTIONS[name]
+            command.add_argument(flag, dest=name, **details)
     return parser
 
 
@@ -44,8 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one query, and save its result or show the first rows."""
     arguments = build_parser().parse_args(argv)
     spark = build_session(f"aulario {arguments.query.__name__}")
-    output = [arguments.output] if "output" in arguments else []
-    result = arguments.query(spark, arguments.data, *output)
+    options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
+    result = arguments.query(spark, arguments.data, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

@@ -117,6 +117,9 @@ def calibrate(
     rows count each time. Raking ends when a sweep moves no more than ``tolerance`` of the sample's
     tokens between cells. A value with fewer tokens than its target gives all that it has, and the
     sample falls short. Where margins contradict each other the last one prevails.
+
+    ``settled`` is false if raking was still moving after ``max_sweeps``. ``targets`` has the tokens
+    that each of the cell's values should get, and ``residuals`` tells how near they came.
     """
     if not margins or not 0 < fraction <= 1:
         raise ValueError("at least one margin and a fraction in (0, 1] are needed")
@@ -135,18 +138,43 @@ def calibrate(
         cells = keep(cells)
         probability = F.least("weight", F.lit(1.0))
         moved = F.sum(F.col("tokens") * F.abs(probability - F.col("probability"))).alias("tokens")
+        settled = False
         for _ in range(max_sweeps):
             for dimension in dimensions:
                 cells = dimension.raked(cells)
             change = Observation()
             cells = keep(cells.observe(change, moved).withColumn("probability", probability))
-            if (change.get["tokens"] or 0) <= tolerance * budget:
+            if settled := (change.get["tokens"] or 0) <= tolerance * budget:
                 break
         else:
             log.warning("the margins were still moving after %d sweeps", max_sweeps)
         # Rounding hides the order in which sums were added up, so that reruns draw the same rows.
         rounded = F.round("probability", 9).alias("probability")
-        return stage(cells.select("cell", "tokens", rounded), "cells")
+        targets = F.array(*(F.zeroifnull(own.target) for own in dimensions)).alias("targets")
+        fit = rounded, targets, F.lit(settled).alias("settled")
+        return stage(cells.select("cell", "tokens", *fit), "cells")
+
+
+def residuals(cells: DataFrame, margins: Sequence[Margin]) -> DataFrame:
+    """For each ``value`` of each ``margin`` of calibrated cells, how far it is from its target.
+
+    Returns its ``tokens``, its ``target``, the tokens that a draw is ``expected`` to give it, the
+    ``residual`` by which those exceed the target, and whether the raking had ``settled``.
+    """
+    names = F.lit([margin.column for margin in margins]).alias("margin")
+    own = F.arrays_zip(names, F.col("cell").alias("value"), F.col("targets").alias("target"))
+    expected = F.sum(F.col("tokens") * F.col("probability"))
+    return (
+        cells.select(F.inline(own), "tokens", "probability", "settled")
+        .groupBy("margin", "value")
+        .agg(
+            F.sum("tokens").alias("tokens"),
+            F.max("target").alias("target"),
+            expected.alias("expected"),
+            (expected - F.max("target")).alias("residual"),
+            F.bool_and("settled").alias("settled"),
+        )
+    )
 
 
 def draw(docs: DataFrame, margins: Sequence[Margin], cells: DataFrame, seed: int = 0) -> DataFrame:

@@ -28,7 +28,7 @@ MIXTURE = (
     mixing.Margin("lang", smoothing=0.7),
     mixing.Margin("source", smoothing=0.5),
 )
-# Documents carry no topic, so they are sorted by these marks; the rest is general prose.
+# Documents that carry no topic are sorted by these marks; the rest is general prose.
 TOPIC_KEYWORDS = {
     "legal": ("License", "license", "Copyright", "rights reserved"),
     "technical": (" = ", "```", "://"),
@@ -46,9 +46,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_input(spark, data_dir, "documents"))
 
 
-def mixture_columns() -> list[Column]:
-    """All that ``MIXTURE`` needs to know about a document."""
-    topic = mixing.keyword_topic("text", TOPIC_KEYWORDS, "general")
+def mixture_columns(topic_column: str | None = None) -> list[Column]:
+    """All that ``MIXTURE`` needs to know about a document; its topic is given or else guessed."""
+    guessed = mixing.keyword_topic("text", TOPIC_KEYWORDS, "general")
+    topic = F.col(topic_column).cast("string") if topic_column else guessed
     known = map(F.col, ("doc_id", "source", "lang"))
     return [*known, topic.alias("topic"), mixing.word_count("text").alias("n_tokens")]
 
@@ -67,12 +68,23 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack(checked, SEQUENCE_TOKENS)
 
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mixture(
+    spark: SparkSession, data_dir: str, topic_column: str | None = None
+) -> DataFrame:
     """Each document's chance of being in the training mixture, and whether it is drawn."""
-    docs = stage(read_input(spark, data_dir, "documents").select(*mixture_columns()), "mixture")
+    described = read_input(spark, data_dir, "documents").select(*mixture_columns(topic_column))
+    docs = stage(described, "mixture")
     return mixing.draw(docs, MIXTURE, mixing.calibrate(docs, MIXTURE, MIXTURE_FRACTION))
 
 
+def mixture_residuals(
+    spark: SparkSession, data_dir: str, topic_column: str | None = None
+) -> DataFrame:
+    """By how many tokens the mixture misses the target of each topic, language and source."""
+    docs = read_input(spark, data_dir, "documents").select(*mixture_columns(topic_column))
+    return mixing.residuals(mixing.calibrate(docs, MIXTURE, MIXTURE_FRACTION), MIXTURE)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share 85% of their three-word shingles."""
     rule = minhash.MinHash(shingle_words=3, threshold=0.85)

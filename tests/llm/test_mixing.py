@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aulario.llm import mixing
-from aulario.llm.mixing import Margin, calibrate, draw, keyword_topic, word_count
+from aulario.llm import cli, mixing
+from aulario.llm.mixing import Margin, calibrate, draw, keyword_topic, residuals, word_count
 from aulario.llm.queries import source_mixture
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import assert_same_rows, plan_of
@@ -81,6 +81,27 @@ def test_odd_rows_and_targets_that_cannot_be_met(spark):
     assert_same_rows(drawn.where("sampled AND source != 'big'").select("doc_id"), [(7,), (7,)])
 
 
+def test_residuals_show_raking_that_was_stopped_early(spark, rows):
+    cells = calibrate(spark.createDataFrame(rows, SCHEMA), MARGINS, 0.25, max_sweeps=1)
+    found = {(row.margin, row.value): row for row in residuals(cells, MARGINS).collect()}
+    assert len(found) == 7 and not any(row.settled for row in found.values())
+    big, news = found["source", "big"], found["topic", "news"]
+    assert big.target == pytest.approx(0.4 * 0.25 * sum(row[-1] for row in rows))
+    assert abs(news.residual) < 1 < 0.01 * big.target < abs(big.residual)
+
+
+def test_the_command_line_takes_a_given_topic_column(spark, tmp_path):
+    docs = documents(spark, [(n, "one two") for n in range(100)])
+    subject = F.when(F.col("doc_id") < 80, "law")
+    docs.withColumn("subject", subject).write.parquet(str(tmp_path / "documents.parquet"))
+    command = ["mixture_residuals", "--data", str(tmp_path), "--topic-column", "subject"]
+    given = cli.build_parser().parse_args(command)
+    topics = given.query(spark, given.data, given.topic_column).where("margin = 'topic'")
+    law = round(100 / (1 + 0.25**0.9))
+    found = topics.selectExpr("value", "tokens", "round(expected)", "round(residual)", "settled")
+    assert_same_rows(found, [("law", 160, law, 0, True), (None, 40, 100 - law, 0, True)])
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert draw(docs, MARGINS, calibrate(docs, MARGINS, 0.5)).isEmpty()
