@@ -1,13 +1,14 @@
 """The stack of open elements, which is all that Python does with a catalogue's pages.
 
 It gets a page's tags, and answers with positions. Unclosed elements end where a browser ends them,
-and links and other formatting elements that a block cuts short are opened again after it.
+links and other formatting elements that a block cuts short are opened again after it, and those
+that end inside a later block are split at its start.
 """
 
 import re
 import sys
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence, Set
+from collections.abc import Iterable, Iterator, Mapping, Sequence, Set
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -42,6 +43,8 @@ _NOT_INLINE = _BLOCKS | _TABLE_PARTS | _BEFORE_BODY | _names("body col iframe no
 _WITH_TEXT = frozenset(ESCAPED_TEXT + RAW_TEXT)
 # A browser opens at most three equal formatting elements again, and nests 512 deep at most.
 _MAX_EQUAL, _MAX_REOPENED = 3, 512
+# The standard carries a formatting element into this many nested blocks at most.
+_MAX_SPLITS = 8
 
 # What a tag closes, as (open elements that it looks for, open elements that end the search).
 _CLOSE_P = ({"p"}, _SCOPE | {"button"})
@@ -156,6 +159,7 @@ class _Outline:
         self.innermost: dict[str, int] = {}  # per name that is open, the position of the deepest
         self.previous = -1
         self.cut_short: list[tuple[str, int, int]] = []  # formatting elements to open again
+        self.straddling: dict[int, list[tuple]] = {}  # per block's token, those that end inside it
 
     def start(self, name: str, at: int, tag_no: int) -> None:
         elements, sibling = self.elements, self.previous
@@ -191,6 +195,10 @@ class _Outline:
             depth = bisect_left(self.stack, pos, key=lambda entry: entry[0][_POS])
             self.end(depth)
             self.stack[depth][0][_PARENT] = self.elements[pos][_PARENT]
+            still_open = self.stack[depth : depth + _MAX_REOPENED]
+            blocks = [element for element, inner, _ in still_open if inner in _SPECIAL]
+            for *_, at, _ in blocks[:_MAX_SPLITS]:
+                self.straddling.setdefault(at, []).append((name, *self.elements[pos][-2:]))
             return
         waiting = [tag_no for *_, tag_no in self.cut_short]
         while self.previous != pos:
@@ -203,6 +211,14 @@ class _Outline:
                     waiting.append(tag_no)
                     self.cut_short.append((inner, at, tag_no))
 
+    def split(self, formatting: Sequence[tuple]) -> None:
+        """End these elements ahead of a block; other formatting elements go on around the block."""
+        for name, *_ in formatting:
+            if name in self.innermost:
+                self.close({name}, _SCOPE)
+            while self.cut_short:
+                self.start(*self.cut_short.pop())
+
     def forget(self, name: str) -> bool:
         """End the innermost formatting element of this name that waits to be opened again."""
         if found := next((entry for entry in self.cut_short if entry[0] == name), None):
@@ -210,7 +226,7 @@ class _Outline:
         return bool(found)
 
 
-def _nest(tokens: _Tokens) -> _Outline:
+def _nest(tokens: _Tokens, straddling: Mapping[int, list[tuple]]) -> _Outline:
     page, in_body = _Outline(), False
     texts, stack, innermost, cut_short = page.texts, page.stack, page.innermost, page.cut_short
     for at, (name, opens, closes, breaks_line, closes_itself, _, tag_no) in tokens:
@@ -227,6 +243,8 @@ def _nest(tokens: _Tokens) -> _Outline:
             for wanted, barriers in closes:
                 if not wanted.isdisjoint(innermost):
                     page.close(wanted, barriers)
+        if carried := straddling and straddling.get(at):
+            page.split(carried)
         if breaks_line:
             texts.append(-1)
         while cut_short and (opens or not name) and name not in _NOT_INLINE:
@@ -241,11 +259,27 @@ def _nest(tokens: _Tokens) -> _Outline:
                     page.previous = page.end()
                 elif name in _WITH_TEXT:
                     texts.append(at)
+                elif carried:
+                    for formatting in reversed(carried):
+                        page.start(*formatting)
     while stack:
         page.end()
     return page
 
 
+def _outline(kinds: Sequence[_Token], codes: list[int]) -> _Outline:
+    """A page is read a second time only if it shows that elements had to be split earlier on."""
+
+    def arranged() -> _Tokens:
+        tokens = enumerate(map(kinds.__getitem__, codes))
+        tokens = _outside_templates(tokens) if "template" in names else tokens
+        return _fostered(tokens) if "table" in names else tokens
+
+    names = {kinds[code].name for code in set(codes)}
+    page = _nest(arranged(), {})
+    return _nest(arranged(), page.straddling) if page.straddling else page
+
+
 def nest_pages(pages: pa.Array) -> pa.Array:
     """The ``OUTLINE_TYPE`` of each list of tokens in an Arrow batch; null stays null."""
     coded = pages.flatten().dictionary_encode()
@@ -253,10 +287,7 @@ def nest_pages(pages: pa.Array) -> pa.Array:
     codes, lengths = coded.indices.to_numpy(), pages.value_lengths().fill_null(0).to_numpy()
     texts, numbers, text_ends, element_ends = [], [np.empty(0, np.int32)], [0], [0]
     for start, end in pairwise([0, *lengths.cumsum().tolist()]):
-        own = codes[start:end].tolist()
-        tokens, names = enumerate(map(kinds.__getitem__, own)), {kinds[n].name for n in set(own)}
-        tokens = _outside_templates(tokens) if "template" in names else tokens
-        page = _nest(_fostered(tokens) if "table" in names else tokens)
+        page = _outline(kinds, codes[start:end].tolist())
         texts += page.texts
         numbers.append(np.fromiter(chain.from_iterable(page.elements), np.int32))
         text_ends.append(len(texts))
