@@ -32,11 +32,12 @@ _IS_READABLE = "status IN ('ok', 'no_data')"
 
 @dataclass(frozen=True)
 class _SheetStyle:
-    """How rows are filled. ``teaching_row`` sees the structs ``course`` and ``legacy_record``."""
+    """How rows are filled. ``teaching_row`` sees ``legacy_record`` and what is ``inherited``."""
 
     course_facts: Sequence[Fact]
     course_cells: Column
     teaching_row: Column
+    inherited: Sequence[str] = ()
 
 
 def _labelled_style() -> _SheetStyle:
@@ -64,6 +65,7 @@ def _overlaid_style() -> _SheetStyle:
         [course.positional_cells],
         pairs_or_empty(F.col("positional_cells")),
         F.col("course").withField("cells", overlaid),
+        inherited=["course"],
     )
 
 
@@ -79,13 +81,15 @@ def _walk_courses(departments: DataFrame, pages: DataFrame, style: _SheetStyle)
 
 
 def _walk_teachings(courses: DataFrame, pages: DataFrame, style: _SheetStyle) -> DataFrame:
-    links = walk.follow(courses.drop("status"), "list_url", walk.listed_teachings(pages), "inner")
+    listed = walk.follow(courses, "list_url", walk.listed_teachings(pages), "inner")
+    link = "site_id", "year_pos", *_PLACE, "teaching_url"
+    links = stage(listed.select(*link, *style.inherited), "teaching-links")
     records = pages.select("url", "legacy_status", "legacy_record")
     status = F.coalesce("legacy_status", F.lit("no_data"))
     return (
         walk.follow(links, "teaching_url", records, spread_by=walk.COURSE_PATH)
         .withColumns({"status": status, "row": F.when(status == "ok", style.teaching_row)})
-        .select("site_id", "year_pos", *_PLACE, "teaching_url", "status", "row")
+        .select(*link, "status", "row")
     )
 
 

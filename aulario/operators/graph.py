@@ -73,7 +73,7 @@ def breadth_first(
         frontier = visited.where(F.col("depth") > depth - stride).withColumnRenamed("node", "src")
         leaving = narrow_to(jumps, frontier, "src").withColumnRenamed("dst", "node")
         found = (
-            salted_join(leaving, frontier, ["src"], ["node"], "inner")
+            salted_join(leaving, frontier, ["src"], ["node"], "inner", like=jumps)
             .groupBy(*key)
             .agg((F.min("depth") + stride).alias("depth"))
             .join(narrow_to(visited, leaving, "node"), key, "left_anti")

@@ -16,6 +16,7 @@ from aulario.operators.dedupe import latest
 from aulario.operators.graph import groups_by_shared_item
 from aulario.operators.joins import salted_join
 from aulario.operators.ordered import running_sum, scan_in_order
+from aulario.sources.folders import stage
 from aulario.sources.tables import read_table
 
 COURSE = ("site_id", "id_corso")
@@ -197,7 +198,7 @@ def course_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_teaching_lines(spark, data_dir).select(
         F.struct(*COURSE).alias("node"), F.col("source_url").alias("item")
     )
-    members = groups_by_shared_item(pages)
+    members = stage(groups_by_shared_item(pages), "groups")
     sizes = members.groupBy("root").agg(F.count("*").alias("group_size"))
     return salted_join(members, sizes, ["root"], ["node"]).select(
         "node.*",

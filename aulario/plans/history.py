@@ -102,6 +102,7 @@ def offer_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         COURSE,
         ["id_insegnamento"],
         "inner",
+        like=taught,
     )
     # A teaching speaks twice: as part of its own edition, and as the past of the next one.
     votes = F.array(

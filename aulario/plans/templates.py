@@ -74,8 +74,8 @@ def _uphill(shapes: DataFrame) -> DataFrame:
     members = stage(ranks.join(never_broadcast(shapes.select("node", "steps")), "node"), "buckets")
     shared = F.size(F.array_intersect("steps", "other.steps"))
     either = F.size(F.array_union("steps", "other.steps"))
-    waiting, edges, first, last = members.where("rank > 1"), [], 1, 1
-    while not edges or not waiting.isEmpty():
+    waiting, n_waiting, edges, first, last = members.where("rank > 1"), None, [], 1, 1
+    while n_waiting != 0:
         other = F.struct("node", "steps").alias("other")
         tried = members.where(F.col("rank").between(first, last)).select("bucket", other)
         found = (
@@ -86,7 +86,8 @@ def _uphill(shapes: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("distance", "other.node"))["node"].alias("dst"))
         )
         edges.append(stage(found, "uphill"))
-        waiting = waiting.where(F.col("rank") > last).join(edges[-1], "node", "left_anti")
+        unsettled = waiting.where(F.col("rank") > last).join(edges[-1], "node", "left_anti")
+        waiting, n_waiting = stage_counted(unsettled, "waiting")
         first, last = last + 1, 16 * last
     return reduce(DataFrame.union, edges).toDF("src", "dst")
 
@@ -106,7 +107,7 @@ def cluster_templates(pages: DataFrame) -> DataFrame:
     climbed = shapes.join(connected_components(_uphill(shapes)), "node", "left").withColumn(
         "cluster_id", F.coalesce("root", "node")["page_id"]
     )
-    size = -F.sum("node.rarity")
+    climbed, size = stage(climbed, "climbed"), -F.sum("node.rarity")
     clusters = climbed.groupBy("cluster_id").agg(
         size.alias("cluster_size"),
         (F.sum("n_read") / size).alias("fit_rate"),

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from aulario.operators import joins
 from aulario.queries import QUERIES
 from aulario.session import build_session
 from aulario.sources.tables import SCHEMAS
@@ -86,27 +87,37 @@ def crawl(data_dir):
 @pytest.fixture(scope="session")
 def results(request, spark, data_dir):
     """The selected queries, run side by side: on small tables each mostly waits for planning."""
-    running, open_writer = threading.local(), DataFrameWriter.__init__
+    running, open_writer, hot_keys = threading.local(), DataFrameWriter.__init__, joins.hot_keys
 
     def noting_the_plan(writer, rows):
         if hasattr(running, "plans"):
             running.plans.append(rows._jdf.queryExecution().sparkPlan().toString())
         open_writer(writer, rows)
 
+    def noting_the_sample(rows, key):
+        if hasattr(running, "sampled"):
+            running.sampled.append(plan_of(rows.select(key)))
+        return hot_keys(rows, key)
+
     def run(name):
-        running.plans = []
+        running.plans, running.sampled = [], []
         result = QUERIES[name](spark.newSession(), data_dir)
         plan = "".join([*running.plans, plan_of(result)])
-        return SimpleNamespace(plan=plan, columns=result.dtypes, table=result.toArrow())
+        found = {"columns": result.dtypes, "table": result.toArrow()}
+        return SimpleNamespace(plan=plan, sampled=running.sampled, **found)
 
     cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
     names = dict.fromkeys(case["query_name"] for case in cases if "query_name" in case)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(8) as pool:
         patch.setattr(DataFrameWriter, "__init__", noting_the_plan)
+        patch.setattr(joins, "hot_keys", noting_the_sample)
         return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture
 def result(results, query_name):
-    """One query's ``columns``, its Arrow ``table``, and the ``plan`` of it and of all it writes."""
+    """One query's ``columns``, its Arrow ``table``, and the ``plan`` of it and of all it writes.
+
+    ``sampled`` lists the plans of the rows in which its joins looked for hot keys.
+    """
     return results[query_name].result()

@@ -115,3 +115,8 @@ def test_courses_without_a_list_enter_no_join(result):
 @pytest.mark.parametrize("query_name", QUERIES)
 def test_no_cross_join_and_no_python_row_by_row(result):
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", result.plan)
+
+
+@pytest.mark.parametrize("query_name", QUERIES)
+def test_hot_keys_are_sought_only_in_stored_rows(result):
+    assert not [plan for plan in result.sampled if "Exchange" in plan]
