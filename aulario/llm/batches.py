@@ -58,6 +58,25 @@ def slices(
             yield batch
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow``, after which each task hands the memory that it freed back to the system.
+
+    A worker outlives its tasks, and so would the peaks of Arrow's allocator and of the C library's,
+    which serves NumPy and the tokenizers.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        for pool in pa.default_memory_pool(), pa.system_memory_pool():
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def _as_batches(rows: list[tuple], schema: pa.Schema) -> list[pa.RecordBatch]:
     if not rows:
         return []
@@ -81,9 +100,8 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes):
             yield from _as_batches(list(function(*_as_lists(batch))), arrow_schema)
-        pa.default_memory_pool().release_unused()  # the worker lives on, and so would its peak
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -140,4 +158,4 @@ def map_groups(
 
     keys_first = rows.select(*key, *(name for name in rows.columns if name not in key))
     fixed = [] if merge_small else [shuffle_partitions(rows.sparkSession)]
-    return keys_first.repartition(*fixed, *key).sortWithinPartitions(*key).mapInArrow(run, schema)
+    return map_batches(keys_first.repartition(*fixed, *key).sortWithinPartitions(*key), run, schema)

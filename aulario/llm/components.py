@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulario.llm.batches import map_batches
 from aulario.operators.graph import is_star_forest
 from aulario.operators.joins import with_group_totals
 from aulario.sources.folders import stage
@@ -44,7 +45,7 @@ def _contracted(edges: DataFrame) -> DataFrame:
         if held:
             yield _folded(held)
 
-    return edges.mapInArrow(contract, "src bigint, dst bigint")
+    return map_batches(edges, contract, "src bigint, dst bigint")
 
 
 def components(links: DataFrame) -> DataFrame:
