@@ -161,9 +161,9 @@ def read_token_files(
 def find_damage(spark: SparkSession, folder: str) -> DataFrame:
     """Check every frame of every file, and list all that cannot be read; no rows if all is sound.
 
-    A row names the ``file``, the ``fault``, and the ``n_tokens`` from ``start`` that are lost. A bad
-    frame costs only its own ``doc_id``. A file that is missing, cut, exchanged or damaged in its
-    seek table gives one row for all its ``n_docs``, with a null ``doc_id``.
+    A row names the ``file``, the ``fault``, and the ``n_tokens`` from ``start`` that are lost. A
+    bad frame costs only its own ``doc_id``. A file that is missing, cut, exchanged or damaged in
+    its seek table gives one row for all its ``n_docs``, with a null ``doc_id``.
     """
     folder = qualified(spark, folder)
 
