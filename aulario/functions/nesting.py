@@ -56,6 +56,7 @@ _CLOSED_BY_START = {
     **{name: [({"dt", "dd"}, _ITEM_SCOPE), _CLOSE_P] for name in ("dt", "dd")},
     **{name: [_CLOSE_CELL] for name in ("td", "th")},
     **{name: [_CLOSE_CELL, _CLOSE_ROW, (_ROW_GROUPS, {"table"})] for name in _ROW_GROUPS},
+    **{name: [({"select"}, _SCOPE)] for name in ("input", "select")},
     "tr": [_CLOSE_CELL, _CLOSE_ROW],
     "li": [({"li"}, _ITEM_SCOPE), _CLOSE_P],
     "option": [({"option"}, _SPECIAL)],
@@ -118,6 +119,10 @@ def _outside_templates(tokens: _Tokens) -> Iterator[tuple[int, _Token]]:
             yield at, token
 
 
+def _implied_end(name: str) -> _Token:
+    return _Token(name, False, [({name}, set())])
+
+
 def _fostered(tokens: _Tokens) -> _Tokens:
     """Move whatever stands in a table, but in none of its cells, to just before the table."""
     runs, tables, strays = [[]], [], []  # a table is the run before it and its open parts
@@ -125,9 +130,12 @@ def _fostered(tokens: _Tokens) -> _Tokens:
         (name, opens, *_), target = token, runs[-1]
         before, parts = tables[-1] if tables else (target, ["td"])
         if name == "table" or (tables and name in (_TABLE_PARTS if opens else parts)):
-            before += [(at, _Token(own, False, [({own}, set())])) for own in reversed(strays)]
+            before += [(at, _implied_end(own)) for own in reversed(strays)]
             strays.clear()
             if name == "table" and opens:
+                if parts[-1] not in _CELLS:  # only a cell can hold another table
+                    target.append((at, _implied_end(name)))
+                    tables.pop()
                 tables.append((target, ["table"]))
                 runs.append(target := [])
             elif name == "table":
@@ -243,6 +251,7 @@ def _nest(tokens: _Tokens, straddling: Mapping[int, list[tuple]]) -> _Outline:
             for wanted, barriers in closes:
                 if not wanted.isdisjoint(innermost):
                     page.close(wanted, barriers)
+                    opens = opens and name != "select"  # within a select it only ends that one
         if carried := straddling and straddling.get(at):
             page.split(carried)
         if breaks_line:

@@ -29,6 +29,7 @@ _TAG = rf"</?[a-z][^\s/>]*+{_REST_OF_TAG}"
 _LONE_BRACKET = "<(?![a-z!?]|/.)"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))|<(?:[!?]|/(?=[^a-z]))[^>]*+>?"
 _CUT_TAG = "</?[a-z].*+"
+_ISLAND_START = "<(?:svg|math|/foreignObject)"
 _ATTRIBUTE = r"""([^\s/=>]++)(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)["']?+)?"""
 
 
@@ -53,11 +54,20 @@ def _island_token() -> str:
     return "|".join(["[^<]++", *code, _TAG, _LONE_BRACKET])
 
 
-def _island(inner: str = "(?!)") -> str:
-    """An SVG or MathML element, up to where HTML takes over again."""
-    border = f"<(?:/?(?:{_ONLY_HTML})|foreignObject|/svg|/math){_AFTER_NAME}"
-    content = f"(?:(?!{border})(?:{inner}|{_island_token()}|{_COMMENT}))*+"
-    return rf"{_start_tag('svg|math')}(?<!/>){content}(?:</(?:svg|math)\s*+>)?+"
+def _island_content(inner: str = "(?!)", up_to: str = "(?!)") -> str:
+    border = f"<(?:/?(?:{_ONLY_HTML})|foreignObject|/svg|/math|{up_to}){_AFTER_NAME}"
+    return f"(?:(?!{border})(?:{inner}|{_island_token()}|{_COMMENT}))*+"
+
+
+def _island() -> str:
+    """SVG or MathML, from its start or from the end of embedded HTML, until HTML takes over again.
+
+    A pattern cannot count nested islands, but a further end tag shows that one is still open.
+    """
+    start, end = f"{_start_tag('svg|math')}(?<!/>)", r"</(?:svg|math)\s*+>"
+    content = _island_content(f"{start}{_island_content()}(?:{end})?+")
+    outer_ends = f"(?:{_island_content(up_to='svg|math')}{end})*+"
+    return rf"(?:{start}|</foreignObject\s*+>){content}(?:{end}{outer_ends})?+"
 
 
 def _cut(text: Column, token: str) -> Column:
@@ -69,17 +79,17 @@ def tokenize(html: Column) -> Column:
     """The tokens of a page, without comments, declarations and a tag that the page's end cuts."""
 
     def opened_up(token: Column) -> Column:
-        is_island = token.rlike(r"(?i)\A<(?:svg|math)")
+        is_island = token.rlike(rf"(?i)\A{_ISLAND_START}")
         return F.when(is_island, _cut(token, _island_token())).otherwise(F.array(token))
 
     def with_islands(tokens: Column) -> Column:
-        has_any = html.rlike("(?i)<(?:svg|math)")
+        has_any = html.rlike(f"(?i){_ISLAND_START}")
         return F.when(has_any, F.flatten(F.transform(tokens, opened_up))).otherwise(tokens)
 
     plain = ("style", *ESCAPED_TEXT, *RAW_TEXT)
-    whole = [_script(), _island(_island()), *(_start_tag(n) + _up_to_end_tag(n) for n in plain)]
+    whole = [_script(), _island(), *(_start_tag(n) + _up_to_end_tag(n) for n in plain)]
     initials = "".join(sorted({name[0] for name in ("script", "svg", "math", *plain)}))
-    token = f"[^<]++|(?=<[{initials}])(?:{'|'.join(whole)})|{_TAG}|{_LONE_BRACKET}"
+    token = f"[^<]++|(?=<[{initials}]|</foreign)(?:{'|'.join(whole)})|{_TAG}|{_LONE_BRACKET}"
     return let(_cut(html, token), with_islands)
 
 
