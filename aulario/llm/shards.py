@@ -159,6 +159,16 @@ class ShardReader:
             ids = np.frombuffer(b"".join(islice(frames, stop - first)), self._id_type)
             yield self._doc_id(place), self._start(place), ids
 
+    def tokens(self, start: int, stop: int) -> np.ndarray:
+        """The file's ids from ``start`` up to ``stop``, out of only the frames that hold them."""
+        width, offsets = self._id_type.itemsize, self._plain_offsets
+        if not 0 <= start < stop <= offsets[-1] // width:
+            raise IndexError(f"the file has no tokens from {start} to {stop}")
+        first = int(offsets.searchsorted(start * width, "right")) - 1
+        plain = b"".join(self._unpacked(first, int(offsets.searchsorted(stop * width))))
+        skipped = start * width - int(offsets[first])
+        return np.frombuffer(plain, self._id_type, stop - start, skipped)
+
     def damaged_documents(self) -> Iterator[tuple[int | None, int, int, str]]:
         """Check all frames. For each document with a bad one: its id, start, length and fault."""
         place = 0

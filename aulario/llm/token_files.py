@@ -1,4 +1,4 @@
-"""Writing a corpus as compressed files of token ids, and reading any documents back from them.
+"""Writing a corpus as compressed files of token ids, and reading any documents or spans back.
 
 A folder holds ``.zst`` files (see ``shards``), whose names sort in the order of their documents,
 and the Parquet table ``manifest``, which is written last. ``storage`` tells where it may be.
@@ -20,12 +20,14 @@ from aulario.llm.shards import DamagedShard, Layout, ShardReader, write_shard
 from aulario.llm.storage import new_file, open_file, part_name
 from aulario.llm.streams import as_batches, map_ordered_groups
 from aulario.llm.tokens import ID_TYPE, Encoder
+from aulario.operators.joins import join_usually_small
 from aulario.operators.ordered import running_sum, scan_in_order
 from aulario.session import shuffle_partitions
 from aulario.sources.folders import children, qualified, stage
 
 _SHARD = "file string, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+_STRETCH = "start bigint, length bigint, first bigint, ids binary"
 _DAMAGE = "file string, doc_id bigint, n_docs bigint, start bigint, n_tokens bigint, fault string"
 _SUMMARY = ("first_id", "last_id", "n_docs", "n_tokens")
 
@@ -120,6 +122,14 @@ def _opened(folder: str, shard: dict) -> Iterator[ShardReader]:
         yield reader
 
 
+@contextmanager
+def _named_in_errors(folder: str, shard: dict) -> Iterator[None]:
+    try:
+        yield
+    except DamagedShard as error:
+        raise DamagedShard(f"{folder}/{shard['file']}: {error}") from error
+
+
 def _per_shard(requests: DataFrame, order: list[str], read: Callable, schema: str) -> DataFrame:
     by_shard = requests.select(F.struct("file", "start", *_SUMMARY).alias("shard"), *order)
     partitions = shuffle_partitions(requests.sparkSession)
@@ -145,19 +155,66 @@ def read_token_files(
         requests = _requests_by_shard(manifest, wanted).join(manifest, "shard")
 
     def read(shard: dict, own: Iterator[tuple]) -> Iterator[tuple]:
-        try:
-            with _opened(folder, shard) as reader:
-                for (asked,) in own:
-                    places = range(len(reader)) if asked is None else reader.places_of(asked)
-                    for doc_id, start, ids in reader.documents(places):
-                        data = ids.astype(ID_TYPE).tobytes()
-                        yield doc_id, shard["start"] + start, len(ids), data
-        except DamagedShard as error:
-            raise DamagedShard(f"{folder}/{shard['file']}: {error}") from error
+        with _named_in_errors(folder, shard), _opened(folder, shard) as reader:
+            for (asked,) in own:
+                places = range(len(reader)) if asked is None else reader.places_of(asked)
+                for doc_id, start, ids in reader.documents(places):
+                    yield doc_id, shard["start"] + start, len(ids), ids.astype(ID_TYPE).tobytes()
 
     return _per_shard(requests, ["doc_id"], read, _DOCUMENT)
 
 
+def _spans_by_shard(manifest: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each ``span``, cut into the stretches from ``first`` to ``stop`` that lie in one file each.
+
+    Spans and files meet in blocks as long as an average file, so the join is one on equal keys.
+    """
+    total, n_files = manifest.agg(F.zeroifnull(F.sum("n_tokens")), F.count("*")).first()
+    size = total // max(n_files, 1) + 1
+
+    def in_blocks(rows: DataFrame, start: str, stop: str) -> DataFrame:
+        blocks = f"sequence({start} DIV {size}, ({stop} - 1) DIV {size})"
+        return rows.withColumn("block", F.explode(F.expr(blocks)))
+
+    asked = (
+        spans.selectExpr("bigint(start) AS start", "bigint(length) AS length")
+        .where(f"start >= 0 AND start < {total} AND length > 0")
+        .distinct()
+        .selectExpr("start AS span", "length", f"start + least(length, {total} - start) AS end")
+    )
+    files = in_blocks(manifest, "start", "start + n_tokens")
+    met = join_usually_small(in_blocks(asked, "span", "end"), files, ["block"], ["span", "length"])
+    return met.selectExpr(
+        "*",
+        f"greatest(span, start, block * {size}) AS first",
+        f"least(end, start + n_tokens, (block + 1) * {size}) AS stop",
+    ).where("first < stop")
+
+
+def read_token_spans(spark: SparkSession, folder: str, spans: DataFrame) -> DataFrame:
+    """Stretches of the stored corpus, taken as one run of tokens, such as the windows of a batch.
+
+    Returns each ``start`` and ``length`` of ``spans`` with its ``ids`` (little-endian unsigned
+    32-bit numbers). A span may cross documents and files, and must fit into one row. Only the
+    frames that it touches are fetched and checked, however long their document is.
+
+    A span that runs past the end has fewer ids than its length. One that starts outside the corpus,
+    is empty or has a null finds nothing, and repeated ones count once. Other columns are ignored.
+    """
+    folder = qualified(spark, folder)
+    requests = _spans_by_shard(read_manifest(spark, folder), spans)
+
+    def read(shard: dict, own: Iterator[tuple]) -> Iterator[tuple]:
+        with _named_in_errors(folder, shard), _opened(folder, shard) as reader:
+            for first, stop, *span in own:
+                ids = reader.tokens(first - shard["start"], stop - shard["start"])
+                yield *span, first, ids.astype(ID_TYPE).tobytes()
+
+    stretches = _per_shard(requests, ["first", "stop", "span", "length"], read, _STRETCH)
+    in_order = F.expr("listagg(ids) WITHIN GROUP (ORDER BY first)")
+    return stretches.groupBy("start", "length").agg(in_order.alias("ids"))
+
+
 def find_damage(spark: SparkSession, folder: str) -> DataFrame:
     """Check every frame of every file, and list all that cannot be read; no rows if all is sound.
 

@@ -4,7 +4,7 @@ import io
 import os
 import struct
 import zlib
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -14,7 +14,12 @@ from tokenizers import Tokenizer
 
 from aulario.llm import queries
 from aulario.llm.shards import DamagedShard, Layout, ShardReader, write_shard
-from aulario.llm.token_files import find_damage, read_token_files, write_token_files
+from aulario.llm.token_files import (
+    find_damage,
+    read_token_files,
+    read_token_spans,
+    write_token_files,
+)
 from aulario.llm.tokens import WordEncoder
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, read_rows
@@ -95,6 +100,20 @@ def test_a_reader_fetches_only_the_frames_of_its_document():
     assert not list(reader.documents(reader.places_of(4)))
 
 
+def test_a_span_needs_only_its_own_frames_of_a_long_document():
+    data, stream = shard_bytes(), [token for _, ids in STORED for token in ids]
+    reader = ShardReader(io.BytesIO(data))
+    for start, stop in combinations([0, 1, 2, 64, 65, 66, 201, 204, len(stream)], 2):
+        assert reader.tokens(start, stop).tolist() == stream[start:stop]
+    with pytest.raises(IndexError):
+        reader.tokens(0, len(stream) + 1)
+
+    reader = ShardReader(io.BytesIO(data.replace(zstandard.FRAME_HEADER, bytes(4), 2)))
+    assert reader.tokens(65, 202).tolist() == stream[65:202]
+    with pytest.raises(DamagedShard, match="frame 1"):
+        reader.tokens(64, 66)
+
+
 def test_no_flipped_bit_and_no_cut_gives_wrong_ids():
     data = shard_bytes()
     intact, n_caught = read_all(data), 0
@@ -151,6 +170,18 @@ def test_wanted_documents_need_no_other_file_or_frame(spark, unmerged, write, ex
         read(0)
 
 
+def test_spans_are_slices_of_the_whole_corpus(spark, unmerged, write, expected, tmp_path):
+    rows = [(0, None), (1, prose("long", 3000)), *((n, prose(n, 30)) for n in range(2, 80))]
+    assert write(rows).count() > 3
+    stream = b"".join(row[3] for row in expected(rows))
+    total = len(stream) // 4
+    spans = {(at, 257) for at in range(0, total, 100)} | {(0, total), (total - 1, 2**63 - 1)}
+    void = [(total, 1), (-1, 5), (3, 0), (3, -2), (None, 1), (1, None)]
+    asked = spark.createDataFrame([*spans, *spans, *void], "start long, length long")
+    found = read_token_spans(spark, str(tmp_path), asked.selectExpr("*", "0 AS ids", "0 AS block"))
+    assert_same_rows(found, [(at, n, stream[4 * at : 4 * (at + n)]) for at, n in spans])
+
+
 def test_all_damage_is_listed_in_one_pass(spark, unmerged, write, expected, tmp_path):
     rows = [(n, prose(n, 30)) for n in range(80)]
     flipped, cut, missing, exchanged, *_, last = write(rows).sort("shard").collect()
@@ -181,6 +212,7 @@ def test_copies_of_one_row_are_spread_over_tasks(unmerged, write):
 def test_no_rows_give_no_files_and_a_used_folder_is_refused(spark, write, tmp_path):
     assert write([]).isEmpty() and read_token_files(spark, str(tmp_path)).isEmpty()
     assert find_damage(spark, str(tmp_path)).isEmpty()
+    assert read_token_spans(spark, str(tmp_path), spark.sql("SELECT 0 start, 9 length")).isEmpty()
     with pytest.raises(FileExistsError):
         write([(1, "more")])
 
