@@ -82,10 +82,14 @@ def _store_for(facts: Sequence[Fact], folder: str) -> FactStore:
     return FactStore(f"{folder}/facts/{version}", parse)
 
 
-def _latest_per(key: str, captures: DataFrame, facts: Sequence[Fact]) -> DataFrame:
+def _latest_per(
+    key: str, captures: DataFrame, facts: Sequence[Fact], loaded_only: bool = False
+) -> DataFrame:
     if folder := store_folder(captures.sparkSession):
         names = list(dict.fromkeys(wanted.name for wanted in facts))
-        return _store_for(facts, folder).latest_per(key, captures, names)
+        return _store_for(facts, folder).latest_per(key, captures, names, loaded_only)
+    if loaded_only:
+        captures = captures.where(F.isnotnull("html"))
     return _parse_latest(key, captures, facts)
 
 
@@ -109,8 +113,7 @@ def captures_with(captures: DataFrame, wanted: Fact) -> DataFrame:
 
 def current_pages(captures: DataFrame, *facts: Fact) -> DataFrame:
     """One row per url: its latest capture that has markup, with that capture's facts."""
-    loaded = captures.where(F.col("html").isNotNull())
-    return _latest_per("url", loaded, facts)
+    return _latest_per("url", captures, facts, loaded_only=True)
 
 
 def page_index(captures: DataFrame, *facts: Fact) -> DataFrame:

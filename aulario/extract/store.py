@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aulario.functions import markup, nesting, references, tags
 from aulario.operators.dedupe import latest
 from aulario.operators.joins import narrow_to, salted_join
+from aulario.sources.captures import CaptureFiles, in_files, markup_digest
 from aulario.sources.folders import stage, stage_counted
 from aulario.sources.outputs import BucketedTable
 from aulario.sources.tables import CAPTURE_ORDER
@@ -32,6 +33,11 @@ def extractor_version(rules: Mapping[str, Column]) -> str:
     return hashlib.sha256("\n".join(texts).encode()).hexdigest()[:16]
 
 
+def _with_content(rows: DataFrame) -> DataFrame:
+    both = F.concat_ws(" ", F.hex("_markup"), "url")
+    return rows.withColumn("content", F.unhex(F.sha2(both, 256)))
+
+
 @dataclass(frozen=True)
 class FactStore:
     """A bucketed table of facts by ``content``, the digest of a page's address and markup.
@@ -43,18 +49,29 @@ class FactStore:
     path: str
     parse: Callable[[DataFrame], DataFrame]
 
-    def latest_per(self, key: str, captures: DataFrame, names: Sequence[str]) -> DataFrame:
+    def latest_per(
+        self, key: str, captures: DataFrame, names: Sequence[str], loaded_only: bool = False
+    ) -> DataFrame:
         """The latest capture of each ``key``, with the named facts in place of its markup.
 
-        Markup is only hashed. If the store lacks its facts, it is parsed and they are added.
+        Pages whose facts the store lacks are parsed, and the facts are added. If the captures can
+        be traced to their files, markup is read only from new files and from those that hold such
+        pages. Otherwise all of it is hashed. ``loaded_only`` passes over captures without markup.
         """
-        digest = F.unhex(F.sha2(F.concat_ws(" ", F.octet_length("url"), "url", "html"), 256))
-        digested = captures.withColumn("content", digest)
-        chosen = stage(latest(digested.drop("html"), [key], CAPTURE_ORDER), "contents")
-        table = BucketedTable.like(self.parse(digested), self.path, key=["content"])
-        new, n_new = stage_counted(table.lacking(chosen.select("content").distinct()), "contents")
+        hashed = _with_content(captures.withColumn("_markup", markup_digest()))
+        if files := CaptureFiles.behind(captures):
+            listed = _with_content(files.with_digests(captures))
+        else:
+            listed = hashed.withColumn("_file", F.lit(0))
+        if loaded_only:
+            listed = listed.where("octet_length(_markup) > 0")
+        chosen = stage(latest(listed.drop("html", "_markup"), [key], CAPTURE_ORDER), "contents")
+        table = BucketedTable.like(self.parse(hashed), self.path, key=["content"])
+        contents = chosen.groupBy("content").agg(F.min("_file").alias("file"))
+        new, n_new = stage_counted(table.lacking(contents), "contents")
         if n_new:
-            table.append_new(self.parse(narrow_to(digested, new, "content")))
+            unread = in_files(hashed, new) if files else hashed
+            table.append_new(self.parse(narrow_to(unread, new, "content")))
         log.info("%d pages parsed for %s", n_new, self.path)
         known = table.matching(chosen).select("content", *names)
         found = salted_join(chosen, known, ["content"], [key], "inner")

@@ -1,16 +1,18 @@
-"""Finding the captures of given addresses without reading all markup."""
+"""Finding the captures of given addresses, and telling pages apart, without reading all markup."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.operators.dedupe import latest
-from aulario.operators.joins import join_usually_small, narrow_to
+from aulario.operators.joins import join_usually_small, narrow_to, never_broadcast
 from aulario.sources.files import path_in_file_system
 from aulario.sources.folders import stage, stage_counted, store_folder
-from aulario.sources.outputs import BucketedTable, Table
-from aulario.sources.tables import CAPTURE_ORDER, SCHEMAS, on_all_cores
+from aulario.sources.outputs import DIGEST, BucketedTable, Table
+from aulario.sources.tables import CAPTURE_ORDER, ORIGIN, SCHEMAS, on_all_cores
 
 
 def _file_id(path: Column, size: str, modified: str) -> Column:
@@ -18,10 +20,22 @@ def _file_id(path: Column, size: str, modified: str) -> Column:
     return F.xxhash64(path_in_file_system(path), size, modified).alias("file")
 
 
-def _in_files(scan: DataFrame, files: DataFrame) -> DataFrame:
+def _own_file() -> Column:
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return _file_id(path, "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def in_files(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of a scan that lie in a ``file`` of ``files``; no other file is opened."""
     # One number per file, of which Spark's driver holds the whole list anyway.
     listed = ", ".join(f"{row.file}L" for row in files.select("file").distinct().collect())
-    return scan.where(f"file IN ({listed})" if listed else "false")
+    placed = scan.withColumn("_file", _own_file())
+    return placed.where(f"_file IN ({listed})" if listed else "false").drop("_file")
+
+
+def markup_digest() -> Column:
+    """The SHA-256 of ``html``, or no bytes if it is null."""
+    return F.unhex(F.coalesce(F.sha2("html", 256), F.lit("")))
 
 
 @dataclass(frozen=True)
@@ -36,26 +50,65 @@ class CaptureFiles:
         """The table ``catalog_pages`` in a folder of input tables."""
         return cls(spark, f"{data_dir}/catalog_pages.parquet")
 
+    @classmethod
+    def behind(cls, captures: DataFrame) -> "CaptureFiles | None":
+        """The files of these captures, if each is a row of them whose markup is unchanged."""
+        if not (path := captures.schema["html"].metadata.get(ORIGIN)):
+            return None
+        try:
+            captures.select("_metadata")
+        except AnalysisException:  # a union, for one, does not know where its rows are from
+            return None
+        return cls(captures.sparkSession, path)
+
     def _scan(self) -> DataFrame:
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        file = _file_id(path, "_metadata.file_size", "_metadata.file_modification_time")
-        return self.spark.read.schema(SCHEMAS["catalog_pages"]).parquet(self.path).select("*", file)
+        stored = self.spark.read.schema(SCHEMAS["catalog_pages"]).parquet(self.path)
+        return stored.select("*", _own_file())
 
     def _listing(self) -> DataFrame:
         files = self.spark.read.load(self.path, "binaryFile")
         listed = files.select(_file_id(F.col("path"), "length", "modificationTime"))
         return stage(listed.coalesce(self.spark.sparkContext.defaultParallelism), "files")
 
-    def _indexed(self, urls: DataFrame, store: str) -> DataFrame:
-        """The ``file`` of each address's current capture, after indexing any files that are new."""
-        present, scan = self._listing(), self._scan().where("html IS NOT NULL")
-        entries = scan.select("url", "file", *CAPTURE_ORDER)
-        index = BucketedTable.like(entries, f"{store}/page_files", key=["url"])
-        covered = Table.like(present, f"{store}/indexed_files")
+    def _catch_up(self, ledger: str, take_in: Callable[[DataFrame], object]) -> DataFrame:
+        """Hand over the rows of the files that a ledger lacks, then enter them; returns all files.
+
+        After a stop between the two steps, the same rows are handed over again.
+        """
+        present = self._listing()
+        covered = Table.like(present, ledger)
         new, n_new = stage_counted(covered.lacking(present, ["file"]), "files")
         if n_new:
-            index.append(latest(_in_files(entries, new), ["url", "file"], CAPTURE_ORDER))
+            take_in(in_files(self._scan(), new))
             covered.append(new)
+        return present
+
+    def with_digests(self, captures: DataFrame) -> DataFrame:
+        """Rows of these files with their ``_file``, and with ``_markup`` in place of ``html``.
+
+        That is the ``markup_digest``, which the session's store keeps for each row of each file.
+        Markup is read only from files that the store has never seen. A row may come back twice.
+        """
+        store, place = store_folder(self.spark), F.struct(_own_file(), "_metadata.row_index")
+        entry = place.alias("_place"), markup_digest().alias("_markup")
+        index = BucketedTable.like(self._scan().select(*entry), f"{store}/digests", key=["_place"])
+        self._catch_up(f"{store}/digested_files", lambda rows: index.append(rows.select(*entry)))
+        placed = index.digested(captures.withColumn("_place", place).drop("html"))
+        found = placed.join(never_broadcast(index.scan().select(DIGEST, "_markup")), DIGEST, "left")
+        unknown = F.raise_error(F.lit(f"files in {self.path} changed while they were read"))
+        return found.withColumns(
+            {"_file": F.col("_place.file"), "_markup": F.coalesce("_markup", unknown)}
+        ).drop(DIGEST, "_place")
+
+    def _indexed(self, urls: DataFrame, store: str) -> DataFrame:
+        """The ``file`` of each address's current capture, after indexing any files that are new."""
+
+        def entries(rows: DataFrame) -> DataFrame:
+            loaded = rows.where("html IS NOT NULL").select("url", "file", *CAPTURE_ORDER)
+            return latest(loaded, ["url", "file"], CAPTURE_ORDER)
+
+        index = BucketedTable.like(entries(self._scan()), f"{store}/page_files", key=["url"])
+        present = self._catch_up(f"{store}/indexed_files", lambda rows: index.append(entries(rows)))
         found = join_usually_small(index.matching(urls), present, ["file"], ["url"])
         return latest(found, ["url"], CAPTURE_ORDER)
 
@@ -68,7 +121,7 @@ class CaptureFiles:
         scan, store = self._scan(), store_folder(self.spark)
         if len(scan.inputFiles()) > 1:
             places = self._indexed(urls, store) if store else narrow_to(scan, urls, "url")
-            scan = _in_files(scan, places)
+            scan = in_files(scan, places)
         return narrow_to(on_all_cores(scan.drop("file")), urls, "url")
 
 

@@ -6,6 +6,8 @@ from aulario.fields import FIELDS
 from aulario.functions.arrays import PAIRS
 
 CAPTURE_ORDER = ("captured_at", "page_id")
+# A note on the column ``html`` that names its table. Any change to the column drops the note.
+ORIGIN = "origin"
 
 _CAPTURE = "page_id bigint, url string, host string, captured_at timestamp, html string"
 _EXPORT_LINE = "row_id bigint, site_id bigint, run_id bigint, flush_no int, written_at timestamp"
@@ -55,7 +57,8 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 
 def read_captures(spark: SparkSession, data_dir: str, name: str = "catalog_pages") -> DataFrame:
     """The captured pages of a crawl, ready for parsing."""
-    return on_all_cores(read_table(spark, data_dir, name))
+    origin = {ORIGIN: f"{data_dir}/{name}.parquet"}
+    return on_all_cores(read_table(spark, data_dir, name).withMetadata("html", origin))
 
 
 def read_crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

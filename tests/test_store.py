@@ -5,7 +5,9 @@ import os
 from datetime import UTC, datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aulario import CaptureFiles, extract_teachings
 from aulario.extract.facts import current_pages, fact
@@ -13,7 +15,8 @@ from aulario.functions import dom
 from aulario.queries import QUERIES
 from aulario.session import overridden
 from aulario.sources.folders import STORE_SETTING
-from aulario.sources.tables import SCHEMAS
+from aulario.sources.outputs import Table
+from aulario.sources.tables import SCHEMAS, read_captures
 from tests.model.crawl import Crawl
 from tests.sites import teaching_page
 from tests.support import assert_same_rows, plan_of, read_rows, write_rows
@@ -93,3 +96,64 @@ def test_without_a_store_markup_is_read_from_those_files_only(spark, archive):
     found = titles(spark, archive, [1, 300])
     make_unreadable(archive[1:-1])
     assert_same_rows(found, [(1, 0), (300, 5)])
+
+
+@fact()
+def heading():
+    return dom.text(dom.find(dom.match("h1")))
+
+
+def headings(captures):
+    return {row.url[-1]: row.heading for row in current_pages(captures, heading).collect()}
+
+
+def deliver(folder, name, *rows):
+    path = folder / "catalog_pages.parquet" / f"{name}.parquet"
+    write_rows(path, "catalog_pages", [capture(*row) for row in rows])
+    return path
+
+
+def erase_markup(path):
+    """Made-up damage that spares all other columns, the file's size and its date."""
+    data, before = bytearray(path.read_bytes()), path.stat()
+    group = pq.read_metadata(path).row_group(0)
+    html = group.column(pq.read_schema(path).names.index("html"))
+    start, size = html.dictionary_page_offset, html.total_compressed_size
+    data[start : start + size] = bytes(size)
+    path.write_bytes(data)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_later_job_reads_markup_only_from_new_and_rewritten_files(spark, tmp_path, parsed):
+    old = deliver(tmp_path, "old", (1, "a", "<h1>A"), (2, "b", "<h1>B"), (3, "b", None))
+    deliver(tmp_path, "rewritten", (4, "c", "<h1>C"))
+    assert headings(read_captures(spark, str(tmp_path))) == {"a": "A", "b": "B", "c": "C"}
+    erase_markup(old)
+    deliver(tmp_path, "rewritten", (4, "c", "<h1>C2"))
+    deliver(tmp_path, "new", (5, "b", "<h1>B"), (6, "d", "<h1>D"), (6, "d", "<h1>D"))
+    expected = {"a": "A", "b": "B", "c": "C2", "d": "D"}
+    assert headings(read_captures(spark, str(tmp_path))) == expected
+    assert parsed() == [3, 2]
+
+
+def test_altered_and_united_captures_are_not_taken_for_their_files(spark, tmp_path):
+    deliver(tmp_path, "only", (1, "a", "<h1>a"))
+    captures = read_captures(spark, str(tmp_path))
+    assert CaptureFiles.behind(captures.where("page_id > 0").withColumn("url", F.upper("url")))
+    altered = captures.withColumn("html", F.upper("html"))
+    joined = read_captures(spark, str(tmp_path)).select("url").join(captures, "url")
+    assert not any(map(CaptureFiles.behind, [altered, joined, captures.union(altered)]))
+
+
+def test_a_stop_before_files_are_entered_repeats_no_page(spark, tmp_path, parsed, monkeypatch):
+    def stop_at_the_ledger(table, rows, append=Table.append):
+        if table.path.endswith("digested_files"):
+            raise InterruptedError
+        return append(table, rows)
+
+    deliver(tmp_path, "only", (1, "a", "<h1>A"))
+    captures = read_captures(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", stop_at_the_ledger)
+        headings(captures)
+    assert_same_rows(current_pages(captures, heading).select("heading"), [("A",)])
