@@ -1,6 +1,7 @@
 """Running NumPy code over rows and bounded groups of rows, a few megabytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import TypeVar
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aulario.session import shuffle_partitions
+from aulario.session import overridden, shuffle_partitions
 
 T = TypeVar("T")
 
@@ -47,6 +48,15 @@ def per_worker(spark: SparkSession, tool: T) -> Callable[[], T]:
     return own_copy
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs of a ``with`` block send rows to Python ``SLICE_BYTES`` at a time.
+
+    Slicing a batch bounds only what is made of it. The batch itself is held whole on both sides,
+    outside the JVM's heap, and by default it is as large as ten thousand documents happen to be.
+    """
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
