@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.llm import language, minhash, mixing, passages, queries
+from aulario.llm.batches import small_batches
 from aulario.sources.folders import stage, workspace
 from aulario.sources.tables import on_all_cores
 
@@ -20,7 +21,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     without a letter or unlike every learned language. Repeated rows are judged one by one.
     """
     docs = on_all_cores(docs)
-    return language.keep_identified(docs, language.fit_language_model(docs))
+    with small_batches(spark):
+        model = language.fit_language_model(docs)
+    return language.keep_identified(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     One row stays per ``doc_id``. Null and blank texts, and rows without an id, are in no group.
     """
     rule = minhash.MinHash(shingle_words=5, threshold=0.8)
-    return minhash.drop_near_duplicates(on_all_cores(docs), rule)
+    with small_batches(spark):
+        return minhash.drop_near_duplicates(on_all_cores(docs), rule)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +41,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes only if nothing else is left of it. Null and short texts stay as they are.
     """
-    cleaned = passages.drop_repeats(on_all_cores(docs))
+    with small_batches(spark):
+        cleaned = passages.drop_repeats(on_all_cores(docs))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
@@ -57,7 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place each piece of every row in a sequence of 2,048 tokens; a null text is empty."""
-    return queries.pack_documents(on_all_cores(docs))
+    with small_batches(spark):
+        return queries.pack_documents(on_all_cores(docs))
 
 
 STAGES = [
