@@ -28,6 +28,20 @@ def last(items: Column) -> Column:
     return F.try_element_at(items, F.lit(-1))
 
 
+def running_totals(numbers: Column) -> Column:
+    """Each number plus all before it. Every pass doubles the stretch that has been summed."""
+
+    def doubled(sums: Column, bit: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), bit)
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    def summed(own: Column) -> Column:
+        bits = F.sequence(F.lit(0), F.log2(F.greatest(F.size(own) - 1, F.lit(1))).cast("int"))
+        return F.aggregate(bits, own, doubled)
+
+    return let(numbers, summed)
+
+
 def pair(label: Column, val: Column) -> Column:
     """One labelled value."""
     return F.struct(label.alias("label"), val.alias("val"))

@@ -3,15 +3,17 @@
 Spark looks a key up in a map by going through it, which would cost labels times cells for each row.
 Here a label's code, the number of its column, is found by bisection in a sorted dictionary. The
 cells are sorted by code and merged with the gaps between them, so a row costs labels plus cells.
+In CSV text a gap is only a run of commas, which is made in one step however long it is.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aulario.functions.arrays import let, pairs_or_empty
+from aulario.functions.csv_text import csv_field, csv_record
 
 _DICTIONARY = "array<struct<label:string,code:int>>"
 _STRIDES = f"array({', '.join(str(2**bit) for bit in reversed(range(30)))})"
@@ -60,14 +62,35 @@ def _merged(cells: Column) -> Column:
     return F.flatten(F.transform(cells, with_gap))
 
 
-def values_for(pairs: Column, dictionary: Column) -> Column:
-    """For each label by its code, the value of the last pair that has it; null if there is none."""
+def _as_text(cells: Column) -> Column:
+    """Like ``_merged``, as CSV fields that each follow a comma."""
+
+    def with_gap(cell: Column, nth: Column) -> Column:
+        n_commas = cell["code"] - F.coalesce(F.get(cells, nth - 1)["code"], F.lit(-1))
+        field = F.concat_ws("", F.repeat(F.lit(","), n_commas), csv_field(cell["val"]))
+        return F.when(n_commas > 0, field)
+
+    return F.array_join(F.transform(cells, with_gap), "")
+
+
+def _laid_out(pairs: Column, dictionary: Column, merge: Callable[[Column], Column]) -> Column:
+    """What ``merge`` makes of the sorted cells, which end in an empty one for the last label."""
 
     def spread(known: Column) -> Column:
         width = F.size(known)
         strides = F.filter(F.expr(_STRIDES), lambda stride: stride < width)
         cells = let(strides, lambda own: _coded(pairs_or_empty(pairs), known, own))
-        beyond = _cell(width, F.lit(0), F.lit(None).cast("string"))
-        return F.slice(let(F.sort_array(F.array_append(cells, beyond)), _merged), 1, width)
+        closing = _cell(width - 1, F.lit(-1), F.lit(None).cast("string"))
+        return let(F.sort_array(F.array_append(cells, closing)), merge)
 
     return let(dictionary, spread)
+
+
+def values_for(pairs: Column, dictionary: Column) -> Column:
+    """For each label by its code, the value of the last pair that has it; null if there is none."""
+    return _laid_out(pairs, dictionary, _merged)
+
+
+def csv_line(leading: Column, pairs: Column, dictionary: Column) -> Column:
+    """The CSV record of one or more ``leading`` values, followed by ``values_for`` the labels."""
+    return F.concat(csv_record(leading), _laid_out(pairs, dictionary, _as_text))

@@ -7,11 +7,15 @@ of its own. All quantifiers are possessive, so matching takes linear time and co
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aulario.functions.arrays import let, running_totals
+
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 # A quote counts only at the start of a field. One that never closes runs to the end of the text.
 _FIELD = f'(?:"{_IN_QUOTES}"?)?+{_BARE}'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# The same as ",++", but Java passes over a run of empty fields in one tight loop.
+_COMMAS = "(?>,+)"
+_RECORD = rf"({_FIELD}(?:{_COMMAS}{_FIELD})*+)(?:\r?\n|\z)"
 _QUOTED_AND_REST = f'(?s)"({_IN_QUOTES})"?(.*)'
 
 
@@ -22,26 +26,42 @@ def csv_records(text: Column) -> Column:
     return F.array_remove(records, "")
 
 
+def _unquoted(field: Column) -> Column:
+    quoted, trailing = (F.regexp_extract(field, _QUOTED_AND_REST, n) for n in (1, 2))
+    plain = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), trailing)
+    return F.when(field.startswith('"'), plain).otherwise(field)
+
+
 def csv_fields(record: Column) -> Column:
     """The values of one record, with their quoting undone."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(fields, _unquoted)
 
-    def unquote(field: Column) -> Column:
-        quoted, trailing = (F.regexp_extract(field, _QUOTED_AND_REST, n) for n in (1, 2))
-        plain = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), trailing)
-        return F.when(field.startswith('"'), plain).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(fields, unquote)
+def csv_filled_fields(record: Column) -> Column:
+    """The ``column``, from 0, and ``val`` of each non-empty field; nothing is made of the rest."""
 
+    def placed(n_commas: Column, field: Column) -> Column:
+        return F.struct((n_commas - 1).alias("column"), _unquoted(field).alias("val"))
+
+    def filled(text: Column) -> Column:
+        pattern = F.lit(f"({_COMMAS})({_FIELD})")
+        commas, fields = (F.regexp_extract_all(text, pattern, n) for n in (1, 2))
+        found = F.zip_with(running_totals(F.transform(commas, F.octet_length)), fields, placed)
+        return F.filter(found, lambda field: field["val"] != "")
+
+    return let(F.concat(F.lit(","), record), filled)
 
-def csv_record(fields: Column) -> Column:
-    """The record that has these values; null is written as an empty field."""
 
-    def quote(field: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
+def csv_field(value: Column) -> Column:
+    """A value as it stands in a record, in quotes if it needs them."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(value)
 
-    return F.array_join(F.transform(fields, quote), ",", "")
+
+def csv_record(fields: Column) -> Column:
+    """The record that has these values; null is written as an empty field."""
+    return F.array_join(F.transform(fields, csv_field), ",", "")
 
 
 def ends_inside_quotes(record: Column) -> Column:

@@ -16,11 +16,12 @@ from aulario.fields import NO_SECTIONS
 from aulario.functions.arrays import last_wins, pair, pairs_or_empty
 from aulario.functions.text import course_title, heading_code, spelled_flag
 from aulario.operators.ordered import numbered
-from aulario.operators.wide import distinct_headings, filled_cells, label_columns, spread
+from aulario.operators.wide import label_columns
 from aulario.plans import walk
 from aulario.sources.folders import scratch_folder, stage
 from aulario.sources.outputs import Table, publish, quarantine
 from aulario.sources.tables import read_captures, read_crawl
+from aulario.sources.wide_csv import publish_wide_csv
 
 log = logging.getLogger(__name__)
 
@@ -184,9 +185,7 @@ def legacy_sheet_csv(
     row = ["site_id", "seq"]
     rows = stage(sheet.select(*row, spreadsheet_cells().alias("cells")), "cells")
     labels = label_columns(rows, "cells", row)
-    layout = {"file_format": "csv", "headings": distinct_headings(labels, row)}
-    wide = spread(rows.orderBy(*row), "cells", labels)
-    return filled_cells(publish(wide, f"{output_dir}/sheet_csv", **layout), labels, row)
+    return publish_wide_csv(rows, row, "cells", labels, f"{output_dir}/sheet_csv")
 
 
 def legacy_teaching_records(

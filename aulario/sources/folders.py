@@ -61,6 +61,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files in a folder whose names end in ``old`` the ending ``new``."""
+    file_system, location = _locate(spark, folder)
+    for name in children(spark, folder):
+        if name.endswith(old):
+            names = (location.suffix(f"/{own}") for own in (name, name.removesuffix(old) + new))
+            if not file_system.rename(*names):
+                raise OSError(f"cannot rename {name} in {folder}")
+
+
 def write_empty_file(spark: SparkSession, schema: StructType, path: str) -> None:
     """Make a Parquet file with these columns and no rows, unless there is one at the path."""
     file_system, location = _locate(spark, path)
