@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from aulario.operators.dedupe import first_arrivals
 from aulario.queries import equivalent_sql
@@ -148,6 +149,21 @@ def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
     assert state.numRowsTotal == 3 and state.customMetrics["numDroppedDuplicateRows"] < 30
 
 
+def test_the_captures_of_one_file_are_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    read_facts = captures.read_facts
+
+    def naming_the_task(rows, *facts):
+        return read_facts(rows, *facts).withColumn("url", F.spark_partition_id().cast("string"))
+
+    monkeypatch.setattr(captures, "read_facts", naming_the_task)
+    html = '<h1 class="corso-title">A</h1><div class="insegnamento-accordion"><dl class=accordion>'
+    rows = [{"page_id": n % 100, "url": "u", "html": html} for n in range(200)]
+    write_rows(tmp_path / "inbox/catalog_pages/0.parquet", "catalog_pages", rows)
+    stored = captures.ingest_teachings(spark, str(tmp_path / "inbox"), str(tmp_path)).collect()
+    assert sorted(row.page_id for row in stored) == list(range(100))
+    assert len({row.source_url for row in stored}) == 8
+
+
 def test_unusable_captures_are_quarantined_with_a_reason(spark, tmp_path):
     heading = '<h1 class="corso-title">{}</h1>'
     accordion = '<div class="insegnamento-accordion"><dl class="accordion"></dl></div>'
