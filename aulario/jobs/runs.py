@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aulario.functions.arrays import first, pair
-from aulario.functions.cells import label_dictionary, values_for
-from aulario.functions.csv_text import csv_fields, csv_record, csv_records
+from aulario.functions.cells import csv_line, label_dictionary
+from aulario.functions.csv_text import csv_fields, csv_filled_fields, csv_record, csv_records
 from aulario.jobs.legacy import legacy_catalog_sheet, spreadsheet_cells
 from aulario.operators.joins import join_usually_small, never_broadcast, with_group_totals
 from aulario.operators.ordered import numbered, running_sum, scan_in_order
@@ -103,14 +103,21 @@ class SheetFiles:
     def _lines(self, index: DataFrame) -> DataFrame:
         below_header = F.explode(F.slice("records", 2, F.size("records"))).alias("record")
         records = self._files(index).select("sheet", "labels", below_header)
-        fields = F.col("fields")
-        cells = F.zip_with("labels", _labelled(fields), pair)
-        return compute_once(records, fields=csv_fields(F.col("record"))).select(
+
+        def leading(column: int) -> Column:
+            found = first(F.filter("fields", lambda field: field["column"] == column))
+            return F.coalesce(found["val"], F.lit(""))
+
+        def cell(field: Column) -> Column:
+            return pair(F.get("labels", field["column"] - len(_LEADING)), field["val"])
+
+        labelled = F.filter("fields", lambda field: field["column"] >= len(_LEADING))
+        return compute_once(records, fields=csv_filled_fields(F.col("record"))).select(
             "sheet",
-            fields[1].cast("bigint").alias("line_no"),
-            fields[0].alias("run"),
+            leading(1).cast("bigint").alias("line_no"),
+            leading(0).alias("run"),
             "labels",
-            F.filter(cells, lambda cell: cell["val"] != "").alias("cells"),
+            F.transform(labelled, cell).alias("cells"),
         )
 
     def read(self) -> DataFrame:
@@ -129,7 +136,7 @@ class SheetFiles:
         )
         opens_file = F.col("line_no") == F.greatest("first_line", F.col("part") * size)
         leading = F.array("run", F.col("line_no").cast("string"))
-        record = csv_record(F.concat(leading, values_for(F.col("cells"), F.col("dictionary"))))
+        record = csv_line(leading, F.col("cells"), F.col("dictionary"))
         header = F.when(opens_file, csv_record(F.concat(F.lit(_LEADING), "labels")))
         (
             lines.withColumn("part", F.expr(f"line_no DIV {size}"))

@@ -1,9 +1,11 @@
 """Spreadsheets that keep every run."""
 
 import csv
+import time
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from aulario.jobs.runs import SheetFiles, legacy_runs_export
 from aulario.sources.outputs import Table
@@ -69,6 +71,19 @@ def test_a_run_without_new_labels_writes_only_its_own_lines(spark, tmp_path):
     assert_same_rows(sheets.read().select("sheet", "line_no", "labels"), expected)
 
 
+def test_empty_columns_of_a_sheet_cost_little(spark, tmp_path):
+    def seconds(n_labels):
+        cell = F.expr(f"array(struct(string(id % {n_labels}) AS label, 'v' AS val))").alias("cells")
+        rows = spark.range(5_000).select(F.lit(1).alias("book"), F.lit(0).alias("run"), "id", cell)
+        sheets, started = SheetFiles(spark, str(tmp_path / str(n_labels))), time.monotonic()
+        sheets.append(rows, "book", order="id")
+        assert sheets.read().agg(F.sum(F.size("cells"))).first()[0] == 5_000
+        return time.monotonic() - started
+
+    narrow = seconds(5)
+    assert seconds(5_000) < 3 * narrow  # a thousand times the fields, as many of them filled
+
+
 def test_the_stored_sheet_is_exported_with_all_its_runs(spark, awkward_dir, tmp_path):
     for _ in range(2):
         totals = legacy_runs_export(spark, awkward_dir, str(tmp_path))
