@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aulario.extract import teaching
-from aulario.extract.facts import Fact, current_pages, read_facts
+from aulario.extract.facts import Fact, current_pages, read_facts, small_page_batches
 from aulario.fields import FIELDS
 from aulario.functions.urls import address
 from aulario.operators.dedupe import latest
@@ -97,7 +97,8 @@ class LiveTeachings:
         """Take in the captures; returns the ``old`` and ``new`` links of each page that changed."""
         names = [fact.name for fact in catalog.TEACHING_TABLE_FACTS]
         age, facts = F.struct(*CAPTURE_ORDER), F.struct(*names)
-        arrived = keep(current_pages(captures, *catalog.TEACHING_TABLE_FACTS))
+        with small_page_batches(captures.sparkSession):
+            arrived = keep(current_pages(captures, *catalog.TEACHING_TABLE_FACTS))
         stored = self._pages.read(arrived).select("url", age.alias("age"), facts.alias("old"))
         both = arrived.join(never_broadcast(stored), "url", "left")
         newer = keep(both.where(F.isnull("age") | (F.col("age") < age)))
