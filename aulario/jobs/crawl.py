@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulario.extract.facts import page_index
+from aulario.extract.facts import page_index, small_page_batches
 from aulario.fields import FIELD_HEADINGS
 from aulario.functions.text import spelled_flag
 from aulario.operators.dedupe import latest
@@ -136,9 +136,10 @@ def catalog_incremental_append(
     pages = page_index(captures, *catalog.TEACHING_LINK_FACTS)
     links = catalog.teaching_links_of_year(sites, pages, year_position)
     missing = stage(table.lacking(links), "teaching-links")
-    records = catalog.linked_records(missing, CaptureFiles.of_crawl(spark, data_dir))
-    crawled = catalog.teaching_table(missing, records)
-    n_new = table.append(crawled.withColumn("origin", F.lit("new")))
+    with small_page_batches(spark):
+        records = catalog.linked_records(missing, CaptureFiles.of_crawl(spark, data_dir))
+        crawled = catalog.teaching_table(missing, records)
+        n_new = table.append(crawled.withColumn("origin", F.lit("new")))
     log.info("%d exported and %d new teachings added to %s", n_earlier, n_new, table.path)
     is_error = F.col("error").isNotNull().alias("is_error")
     return table.read().select(*TEACHING_KEY, "origin", "id_insegnamento", "title", "cfu", is_error)
