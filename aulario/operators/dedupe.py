@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -44,10 +43,10 @@ def unless_superseded(text: Column, key: str, order: Sequence[str]) -> Column:
     """
 
     def is_latest(keys: pa.Array, ages: pa.Array) -> pa.Array:
-        latest_first = pc.sort_indices(ages, [(name, "descending") for name in order]).to_numpy()
-        key_numbers = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
-        _, firsts = np.unique(key_numbers[latest_first], return_index=True)
-        return pa.array(np.isin(np.arange(len(keys)), latest_first[firsts]))
+        # All in Arrow, as a conversion to or from NumPy would load pandas into every worker.
+        latest_first = pc.sort_indices(ages, [(name, "descending") for name in order])
+        best_rank = pc.index_in(keys, keys.take(latest_first))
+        return pc.equal(pc.sort_indices(latest_first), best_rank)
 
     wins = F.arrow_udf(is_latest, "boolean").asNondeterministic()
     return F.when(wins(key, F.struct(*order)), text)
