@@ -6,6 +6,7 @@ from aulario.queries import QUERIES
 
 JOBS = [
     "legacy_runs_export",
+    "course_links",
 ]
 
 
