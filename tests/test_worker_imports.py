@@ -8,6 +8,7 @@ JOBS = [
     "legacy_runs_export",
     "course_links",
     "catalog_dead_ends",
+    "module_closure",
 ]
 
 
