catalog_refresh: read the stored pages once per walk, not at every level

Symptom: A refresh scanned and sorted the whole page table at each of the six levels of the walk, joined the changed pages twice, and copied a first load through two scratch tables.
Evidence: On 14,148 captures the job read 315,758 rows in 157 stages, with 83 exchanges and 33 sort-merge joins.
Fix: A delivery that makes up a quarter or more of the stored pages reads their links once and sets them aside by level; smaller ones keep their keyed lookups. Lost and gained paths share one join, and a first load goes straight into its table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3001 -> 3040 s, shuffle 3.29 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.84 GB, longest task 117 -> 127 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 14614 -> 14057 s, shuffle 20.03 -> 19.80 GB, spill 0.00 -> 0.00 GB, read 26.40 -> 16.79 GB, longest task 212 -> 241 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 3416 -> 2965 s, shuffle 3.30 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.84 GB, longest task 124 -> 122 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,7 +7,9 @@ new ones. Only that difference is walked on, and a teaching stays while any path
 """
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,7 +27,7 @@ from aulario.plans.exports import TEACHING_KEY
 from aulario.plans.teachings import TEACHING_COLUMNS
 from aulario.plans.visits import STEP_FACTS, VISIT, Level
 from aulario.plans.walk import follow
-from aulario.sources.folders import Keep, scratch_folder, stage, workspace
+from aulario.sources.folders import Keep, scratch_folder, stage, staged_by, workspace
 from aulario.sources.outputs import DIGEST
 from aulario.sources.revisions import RevisedTable, Revisions
 from aulario.sources.tables import CAPTURE_ORDER, SCHEMAS, read_crawl
@@ -34,6 +36,8 @@ log = logging.getLogger(__name__)
 
 FIRST_LOAD_BEFORE = "2025-09-15T00:00:00Z"
 COMPACT_EVERY = 50
+# A delivery that makes up this share of the stored pages is walked after one pass over them all.
+BULK_SHARE = 0.25
 # The visits to one address are stored under this many keys, since most courses may share a page.
 _SPREAD = 32
 _VISITOR = ["site_id", "context"]
@@ -57,6 +61,14 @@ def _described(rows: DataFrame) -> DataFrame:
     return rows.withColumn("changed_fields", differing).withColumn("change", change)
 
 
+def _rerouted(touched: DataFrame, changed: DataFrame) -> DataFrame:
+    """The paths that visits lose with the ``old`` links of their pages and gain with the new."""
+    sides = "inline(array(struct(old AS page, -1 AS sign), struct(new AS page, 1 AS sign)))"
+    reopened = follow(touched, "url", changed, "inner", _VISITOR)
+    both = reopened.selectExpr(*VISIT, "n_paths", sides)
+    return visits.step(both, visits.any_successors(F.col("page")), F.col("sign"))
+
+
 class LiveTeachings:
     """The table ``live_teachings`` in a folder, and the ``live_…`` tables that keep it current."""
 
@@ -93,6 +105,12 @@ class LiveTeachings:
         wanted = links.select(address(F.col(url)).alias("url"))
         return self._pages.read(wanted, ["url", *(fact.name for fact in facts)])
 
+    def _load_pages(self, captures: DataFrame) -> None:
+        """Take in the first captures, which have no stored pages to be compared with."""
+        with small_page_batches(captures.sparkSession):
+            arrived = current_pages(captures, *catalog.TEACHING_TABLE_FACTS)
+            self._pages.append(arrived.select(*self._pages.schema.names))
+
     def _store_pages(self, captures: DataFrame, keep: Keep) -> DataFrame:
         """Take in the captures; returns the ``old`` and ``new`` links of each page that changed."""
         names = [fact.name for fact in catalog.TEACHING_TABLE_FACTS]
@@ -101,32 +119,53 @@ class LiveTeachings:
             arrived = keep(current_pages(captures, *catalog.TEACHING_TABLE_FACTS))
         stored = self._pages.read(arrived).select("url", age.alias("age"), facts.alias("old"))
         both = arrived.join(never_broadcast(stored), "url", "left")
-        newer = keep(both.where(F.isnull("age") | (F.col("age") < age)))
-        self._pages.append(newer.select(*self._pages.schema.names))
         old, new = (side.dropFields(teaching.record.name) for side in (F.col("old"), facts))
-        changed = newer.where(~facts.eqNullSafe(F.col("old")))
-        return changed.select("url", old.alias("old"), new.alias("new"))
+        compared = both.withColumns({"differs": ~facts.eqNullSafe(F.col("old")), "old": old})
+        newer = keep(compared.where(F.isnull("age") | (F.col("age") < age)))
+        self._pages.append(newer.select(*self._pages.schema.names))
+        return newer.where("differs").select("url", "old", new.alias("new"))
 
     def _visits_to(self, pages: DataFrame) -> DataFrame:
         keys = pages.selectExpr("url AS address", f"explode(sequence(0, {_SPREAD - 1})) AS spread")
         return self._links.read(keys, [*VISIT, "n_paths"])
 
-    def _walk_on(self, changes: DataFrame, keep: Keep) -> DataFrame:
+    @contextmanager
+    def _page_finder(self, in_bulk: bool) -> Iterator[Callable[[DataFrame, Level], DataFrame]]:
+        """A function from the visits of one level to the pages on which they continue.
+
+        A lookup of many addresses reads the whole table, and there is one for each level.
+        ``in_bulk``, the table is read once instead, and the pages that have links are set aside.
+        """
+        if not in_bulk:
+            yield lambda due, level: self._facts_at(due, "url", STEP_FACTS[level])
+            return
+
+        def columns(facts: Sequence[Fact]) -> list[str]:
+            return ["url", *(fact.name for fact in facts)]
+
+        pages = self._pages.read(columns=columns(catalog.TEACHING_LINK_FACTS))
+        with staged_by(visits.by_level(pages), "level", "steps") as steps:
+            yield lambda _, level: visits.at_level(steps, level).select(columns(STEP_FACTS[level]))
+
+    def _walk_on(self, changes: DataFrame, keep: Keep, in_bulk: bool) -> DataFrame:
         """These visits and all that they lead to on the current pages, level by level."""
-        found, levels = [], set()
+        found, waiting = [], defaultdict(list)
 
         def note(rows: DataFrame) -> None:
             seen = Observation()
             found.append(keep(visits.netted(rows).observe(seen, F.collect_set("level"))))
-            levels.update(*seen.get.values())
+            for level in map(Level, *seen.get.values()):
+                waiting[level].append(visits.at_level(found[-1], level))
 
         note(changes)
-        for level, facts in STEP_FACTS.items():
-            if level in levels:
-                due = visits.at_level(reduce(DataFrame.union, found), level)
-                pages = self._facts_at(due, "url", facts).select("url", F.struct("*").alias("page"))
-                opened = follow(due, "url", pages, spread_by=_VISITOR)
-                note(visits.step(opened, visits.successors(level, F.col("page"))))
+        leads_on = any(level in waiting for level in STEP_FACTS)
+        with self._page_finder(in_bulk and leads_on) as pages_of:
+            for level in STEP_FACTS:
+                if level in waiting:
+                    due = reduce(DataFrame.union, waiting[level])
+                    pages = pages_of(due, level).select("url", F.struct("*").alias("page"))
+                    opened = follow(due, "url", pages, spread_by=_VISITOR)
+                    note(visits.step(opened, visits.successors(level, F.col("page"))))
         return reduce(DataFrame.union, found)
 
     def _store_teachings(self, affected: DataFrame, keep: Keep) -> DataFrame:
@@ -166,12 +205,15 @@ class LiveTeachings:
             homes = keep(visits.netted(visits.home_visits(sites).union(before)))
             self._homes.append(homes)
 
-            changed = self._store_pages(captures, keep)
-            touched = keep(self._visits_to(changed))
-            reopened = follow(touched, "url", changed, "inner", _VISITOR)
-            lost = visits.step(reopened, visits.any_successors(F.col("old")), sign=-1)
-            gained = visits.step(reopened, visits.any_successors(F.col("new")))
-            walked = self._walk_on(homes.union(lost).union(gained), keep)
+            if held := self._pages.n_bytes():
+                changed = self._store_pages(captures, keep)
+                touched = keep(self._visits_to(changed))
+                starts = homes.union(_rerouted(touched, changed))
+            else:
+                self._load_pages(captures)
+                starts, touched = homes, homes.limit(0)
+            in_bulk = held <= (1 - BULK_SHARE) * self._pages.n_bytes()
+            walked = self._walk_on(starts, keep, in_bulk)
             spread = F.pmod(F.hash(*_VISITOR), F.lit(_SPREAD))
             keys = {"address": address(F.col("url")), "spread": spread}
             self._links.append(walked.withColumns(keys))

@@ -83,7 +83,21 @@ def any_successors(page: Column) -> Column:
     return F.coalesce(*cases)
 
 
-def step(visits: DataFrame, following: Column, sign: int = 1) -> DataFrame:
+def by_level(pages: DataFrame) -> DataFrame:
+    """Each page once per ``level`` at which its ``successors`` may differ from a missing page's."""
+    leads_on = {
+        Level.HOME: F.size("years") > 0,
+        Level.YEAR: F.size("department_urls") > 0,
+        Level.DEPARTMENT: F.isnotnull("department_name"),
+        Level.COURSE: F.isnotnull("course_page"),
+        Level.LIST: F.size("cards") > 0,
+        Level.GATED_CARD: F.isnotnull("modules"),
+    }
+    levels = F.array(*(F.when(leads_on[level], level.value) for level in STEP_FACTS))
+    return pages.withColumn("level", F.explode(levels)).where("level IS NOT NULL")
+
+
+def step(visits: DataFrame, following: Column, sign: int | Column = 1) -> DataFrame:
     """The visits ``following`` each, with its paths times ``sign``."""
     paths = (sign * F.col("n_paths")).alias("n_paths")
     return visits.select("site_id", F.inline(following), paths).where("url IS NOT NULL")

@@ -55,6 +55,14 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def bytes_in(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder; 0 if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file, unless there is one at the path."""
     file_system, location = _locate(spark, path)
@@ -140,6 +148,19 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def staged_by(rows: DataFrame, column: str, purpose: str) -> Iterator[DataFrame]:
+    """Like ``stage``, for one ``with`` block. A filter on ``column`` reads only its own rows."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    try:
+        rows.write.parquet(folder, mode="append", partitionBy=column)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """A function like ``stage``, for tables that are removed at the end of the ``with`` block."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aulario.sources.folders import children, touch
+from aulario.sources.folders import bytes_in, children, touch
 from aulario.sources.outputs import DIGEST, BucketedTable, Versions
 
 
@@ -60,6 +60,10 @@ class RevisedTable:
         schema = StructType([*self.schema]).add("revision", "integer")
         return Versions(BucketedTable(self.revisions.spark, self.path, schema, key=self.key))
 
+    def n_bytes(self) -> int:
+        """The size of the log's files; 0 if it has not been created."""
+        return bytes_in(self.revisions.spark, self._versions.current().path)
+
     def read(self, keys: DataFrame | None = None, columns: Sequence[str] = ()) -> DataFrame:
         """The current rows, of all or some ``keys`` and with all or some ``columns``."""
         stored = self._versions.current()

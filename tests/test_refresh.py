@@ -9,7 +9,7 @@ import pytest
 from aulario.jobs import refresh
 from aulario.jobs.refresh import LiveTeachings
 from aulario.plans.visits import Level
-from aulario.sources.outputs import Table
+from aulario.sources.outputs import BucketedTable, Table
 from aulario.sources.tables import read_table
 from tests.model.crawl import Crawl
 from tests.sites import list_page, site_pages, teaching_page
@@ -98,3 +98,36 @@ def test_changes_at_every_level_at_once_and_late_captures(deliver):
     pages |= dict.fromkeys(f"{ONE}/{failed}" for failed in ("?anno=1", "d1", "c1", "l1"))
     assert deliver(11, pages, site_ids=(1, 3)).keys() == {"added", "changed", "removed"}
     assert not deliver(1, site_pages(1), site_ids=(1, 3))
+
+
+def test_a_large_delivery_does_not_scan_the_pages_at_every_level(spark, tmp_path, monkeypatch):
+    scan, scans, deliver = BucketedTable.scan, [], Deliveries(spark, tmp_path)
+
+    def counted(table, keys=None):
+        scans.append("live_pages" in table.path)
+        return scan(table, keys)
+
+    monkeypatch.setattr(BucketedTable, "scan", counted)
+    assert deliver(10, site_pages(1)) == {"added": 3}
+    assert sum(scans) == 2  # for the links and for the records
+    scans.clear()
+    assert deliver(11, site_pages(2)) == {"added": 3}
+    assert sum(scans) == 3  # and for the comparison
+
+
+@pytest.mark.parametrize("share", [0, 2], ids=["in bulk", "by lookups"])
+def test_odd_pages_are_walked_alike_either_way(spark, tmp_path, monkeypatch, share):
+    monkeypatch.setattr(refresh, "BULK_SHARE", share)
+    pages = site_pages(1) | site_pages(2)
+    # One page is department, course and list at once, and one teaching is split into nothing.
+    pages[f"{ONE}/d0"] = "</p>".join(pages[f"{ONE}/{name}0"] for name in "cld")
+    pages[f"{ONE}/d0"] = pages[f"{ONE}/d0"].replace('"c0"', '"d0"').replace('"l0"', '"d0#list"')
+    pages |= {
+        f"{ONE}/l1": "".join(map(GATED.format, ("t1", "t2", "t2", "gone", ""))),
+        f"{ONE}/t1": SPLIT.partition("<li>")[0],
+        f"{ONE}/l2": "",
+        f"{TWO}/d0": pages[f"{TWO}/d0"].replace("corsi-group-title", ""),
+        f"{TWO}/c1": None,
+        None: list_page("t0"),
+    }
+    assert Deliveries(spark, tmp_path)(10, pages) == {"added": 4}
