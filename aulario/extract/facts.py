module_credit_check: read only the pages and sections that can state credits

Symptom: Nearly all CPU went into parsing every page that mentions the heading class and building all of its sections, to get one number.
Evidence: On 142,010 captures the job took 2,645 CPU s/GB (JVM 1,879, Python 676, GC 89), with 108 s of JVM CPU in the parsing stage.
Fix: Credits are looked for only on pages that mention the teaching's section list, without which there are none, and sections other than the general ones are dropped before their content is read.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2036 -> 1483 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 166 -> 116 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 10223 -> 6931 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.78 GB, longest task 274 -> 191 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1842 -> 1312 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 148 -> 106 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -42,7 +42,7 @@ class Fact:
 
     name: str
     marker: str | None
-    column: Callable[[], Column]
+    column: Callable[..., Column]
 
 
 def fact(marker: str | None = None) -> Callable[[Callable[[], Column]], Fact]:

@@ -1,9 +1,12 @@
 """Teaching pages of the current layout: title, sections and the flat record."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aulario.extract.facts import fact
+from aulario.fields import CREDIT_SECTIONS
 from aulario.functions import dom
 from aulario.functions.arrays import first, last_wins, let, pair
 from aulario.functions.dom import match
@@ -74,8 +77,14 @@ def _entries(content: Column) -> Column:
 
 
 @fact("insegnamento-accordion")
-def sections() -> Column:
-    """The titled sections of the page, each header once; see ``aulario.functions.sections``."""
+def sections(headers: Sequence[str] = ()) -> Column:
+    """The titled sections of the page, each header once; see ``aulario.functions.sections``.
+
+    If ``headers`` are named, the other sections are left out before their content is read.
+    """
+
+    def is_wanted(found: Column) -> Column:
+        return found["header"].isin(*headers) if headers else found["header"] != ""
 
     def terms(accordion: Column) -> Column:
         def starts_section(e: Column) -> Column:
@@ -97,7 +106,7 @@ def sections() -> Column:
         return let(_entries(winner["content"]), table_or_text)
 
     in_page_order = F.sort_array(F.flatten(F.transform(_accordions(), terms)))
-    titled = F.filter(F.transform(in_page_order, headed), lambda found: found["header"] != "")
+    titled = F.filter(F.transform(in_page_order, headed), is_wanted)
     return F.transform(last_wins(titled, "header"), read)
 
 
@@ -120,7 +129,7 @@ def record() -> Column:
     return F.when(complete, let(title_match.column()["title"], flatten))
 
 
-@fact("corso-title")
+@fact("insegnamento-accordion")
 def cfu() -> Column:
     """The credits of ``record``, for jobs that need none of its fields."""
-    return F.when(is_usable.column(), credits_in(credits_text(sections.column())))
+    return F.when(is_usable.column(), credits_in(credits_text(sections.column(CREDIT_SECTIONS))))
