stream_teaching_upsert: shuffle and sort each batch's records once

Symptom: Whole records were shuffled by URL to pick the latest and again into the table's buckets, where a fixed number of tasks sorted them however large the batch was.
Evidence: 14,148 and 142,010 captures shuffled 21 and 89 MB, the larger with 4 exchanges and 7 sorts.
Fix: The latest record is picked by the key's digest, in the session's partitions rounded up to a multiple of the buckets, so each task writes its already sorted rows straight into one bucket. A batch now writes up to one file per partition instead of one per bucket.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1969 -> 1580 s, shuffle 0.88 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.89 GB, longest task 74 -> 64 s, peak JVM execution memory of a task 35 -> 69 MB; at 6 GB of input CPU 10570 -> 7256 s, shuffle 5.30 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 5.28 GB, longest task 262 -> 182 s, peak JVM execution memory of a task 203 -> 340 MB; with hot keys, at 1 GB of input CPU 2012 -> 1602 s, shuffle 0.88 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.89 GB, longest task 82 -> 57 s, peak JVM execution memory of a task 35 -> 69 MB.

@@ -4,6 +4,7 @@ Each kind can be written again after a crash at any point. One job writes to a t
 """
 
 import logging
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from aulario.operators.dedupe import latest
 from aulario.operators.joins import narrow_to, never_broadcast
-from aulario.session import shuffle_partitions
+from aulario.session import overridden, shuffle_partitions
 from aulario.sources.folders import (
     children,
     counting,
@@ -140,6 +141,20 @@ def _buckets_of_new_table(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_SETTING, None) or min(shuffle_partitions(spark), by_cores))
 
 
+def _one_bucket_per_task(spark: SparkSession, n_buckets: int) -> dict[str, str]:
+    """Settings under which each partition of a shuffle by ``DIGEST`` is written as it comes.
+
+    Shuffles and buckets use the same hash, so with a multiple of ``n_buckets`` partitions each lies
+    within one bucket. A writer that may keep a second file open does not sort by bucket first.
+    """
+    per_bucket = math.ceil(shuffle_partitions(spark) / n_buckets)
+    return {
+        "spark.sql.shuffle.partitions": str(per_bucket * n_buckets),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.maxConcurrentOutputFileWriters": "2",
+    }
+
+
 @dataclass(frozen=True)
 class BucketedTable(Table):
     """A Parquet table that is bucketed and sorted by the ``DIGEST`` of its ``key``.
@@ -147,9 +162,13 @@ class BucketedTable(Table):
     A batch is brought to the stored rows, which are never shuffled. One digest stands for the whole
     key because Spark cannot use buckets for a join in which null equals null. A table that was
     written plain stays plain.
+
+    ``grouped`` says that the rows to be appended come out of an aggregate by ``DIGEST``. Its
+    shuffle and sort then serve the buckets too.
     """
 
     key: Sequence[str] = ()
+    grouped: bool = False
 
     def n_buckets(self) -> int | None:
         """The number of buckets; None if the table is absent or plain."""
@@ -163,9 +182,10 @@ class BucketedTable(Table):
     def _in_catalog(self, spark: SparkSession, n_buckets: int) -> Iterator[str]:
         """A passing name for the folder, since Spark knows of buckets only through its catalog."""
         name = f"aulario_{uuid.uuid4().hex}"
+        order = "" if self.grouped else f"SORTED BY ({DIGEST})"
         spark.sql(
             f"CREATE TABLE {name} ({self._stored_schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {n_buckets} BUCKETS LOCATION :path",
+            f"CLUSTERED BY ({DIGEST}) {order} INTO {n_buckets} BUCKETS LOCATION :path",
             {"path": qualified(spark, self.path)},
         )
         try:
@@ -191,8 +211,10 @@ class BucketedTable(Table):
             self.mark(f"buckets/{n_buckets}")
             # Spark writes no file for an empty bucket, and other readers need one for the columns.
             write_empty_file(self.spark, self._stored_schema, f"{self.path}/schema_00000.parquet")
-        dealt = self._dealt(self.digested(rows).to(self._stored_schema))
-        with self._in_catalog(rows.sparkSession, n_buckets) as name:
+        spark, rows = rows.sparkSession, self.digested(rows).to(self._stored_schema)
+        dealt = rows.sortWithinPartitions(DIGEST) if self.grouped else self._dealt(rows)
+        settings = _one_bucket_per_task(spark, n_buckets) if self.grouped else {}
+        with overridden(spark, settings), self._in_catalog(spark, n_buckets) as name:
             n_rows = counting(dealt, lambda writer: writer.insertInto(name))
         self.mark("SUCCESS")
         return n_rows
@@ -306,9 +328,13 @@ class KeyedTable:
         stored = self._versions.current()
         return self._winners(stored.scan() if keys is None else stored.matching(keys)).drop(DIGEST)
 
-    def put(self, rows: DataFrame) -> int:
-        """Insert or update without consulting the stored rows; returns the number written."""
-        return self._versions.current().append(rows)
+    def put(self, rows: DataFrame, latest_only: bool = False) -> int:
+        """Insert or update without consulting the stored rows; returns the number written.
+
+        ``latest_only`` writes just the greatest of these rows for each key, at no further shuffle.
+        """
+        stored = replace(self._versions.current(), grouped=latest_only)
+        return stored.append(self._winners(stored.digested(rows)) if latest_only else rows)
 
     def upsert(self, batch: DataFrame) -> int:
         """Write only the rows that are new or newer than the stored ones; returns their number."""

@@ -8,7 +8,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulario.operators.dedupe import latest
 from aulario.session import overridden
 from aulario.sources.folders import Keep, exists, is_folder, scratch_folder, workspace
 from aulario.sources.outputs import KeyedTable
@@ -88,7 +87,7 @@ def keep_current(changes: DataFrame, table: KeyedTable) -> None:
     """Put each batch's latest row per key into the table. Running a batch again is harmless."""
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        table.put(latest(rows, table.key, table.order))
+        table.put(rows, latest_only=True)
         if batch.compacts:
             table.compact()
 
